@@ -1,0 +1,131 @@
+"""Stored findings about consecutive reports, kept exact as loads arrive in any order."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wakeline.analytics import tracks
+from wakeline.analytics.dark import dark_gaps
+from wakeline.functions.clock import DAY, slot_number
+from wakeline.operators.joins import lookup_join, measured
+from wakeline.operators.picking import stacked
+from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
+from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
+from wakeline.sources.tables import AppendTable, KeyedTable
+
+_Step = Callable[[DataFrame], DataFrame]
+
+
+class TrackLedger:
+    """Keeps ``findings`` equal to ``find`` over every report applied so far.
+
+    ``find`` must judge each pair of a vessel's consecutive marks on its own. ``to_marks`` reduces
+    the ``input_columns`` of positions to the rows and columns that it needs to do so.
+
+    A report can be any amount late, so marks are stored by day and not held in stream state. A load
+    reads back only its own days, plus the first and last mark of its vessels' other days. Findings
+    are computed on that context with and without the load, and the difference is applied. What the
+    missing middles of other days wrongly suggest shows on both sides and cancels out.
+
+    Applying a load twice changes nothing. After a failure, apply the same load again before any other.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        input_columns: Sequence[str],
+        to_marks: _Step,
+        mark_schema: str,
+        find: _Step,
+        finding_schema: str,
+        finding_key: Sequence[str],
+    ) -> None:
+        self.input_columns = input_columns
+        self.findings = KeyedTable(spark, f"{path}/findings", finding_schema, finding_key)
+        self._marks = AppendTable(spark, f"{path}/marks", mark_schema, REPORT_KEY, dated_by="event_time")
+        self._day_ends = KeyedTable(
+            spark, f"{path}/day_ends", f"{mark_schema}, day bigint, side int", ["mmsi", "day", "side"]
+        )
+        self._to_marks = to_marks
+        self._find = find
+
+    def apply(self, positions: DataFrame) -> DataFrame:
+        """Take in a load. Returns the findings that it added, and those that it removed as ``withdrawn``."""
+        with self._marks.appending(self._to_marks(positions)) as arrived:
+            if self._day_ends.exists():
+                vessels = measured(arrived.select("mmsi").distinct())
+                same_days = lookup_join(self._marks.read_days_of(arrived), vessels, ["mmsi"], "left_semi")
+                day_ends = lookup_join(self._day_ends.read(), vessels, ["mmsi"], "left_semi")
+                context = stacked(same_days, day_ends.select(*arrived.columns))
+                changes = _difference(self._find(context), self._find(stacked(context, arrived)))
+                whole_days = stacked(same_days, arrived)
+            else:
+                changes, whole_days = self._find(arrived), arrived
+            applied = self.findings.upsert(changes)
+            self._day_ends.upsert(_day_ends(whole_days))
+        return applied
+
+
+def dark_gap_ledger(spark: SparkSession, path: str, rule: DarkRule = DEFAULT_DARK_RULE) -> TrackLedger:
+    """A ledger of dark gaps. Keep the rule's threshold fixed for the ledger's life."""
+
+    def slot_ends(positions: DataFrame) -> DataFrame:
+        # No dark gap fits inside a slot as long as the threshold, so its middle need not be stored.
+        slots = positions.groupBy("mmsi", slot_number("event_time", rule.gap_threshold_seconds))
+        ends = slots.agg(F.array_distinct(F.array(F.min("event_time"), F.max("event_time"))).alias("ends"))
+        return ends.select("mmsi", F.explode("ends").alias("event_time"))
+
+    return TrackLedger(
+        spark,
+        path,
+        input_columns=REPORT_KEY,
+        to_marks=slot_ends,
+        mark_schema="mmsi bigint, event_time timestamp_ntz",
+        find=lambda marks: dark_gaps(marks, rule),
+        finding_schema="mmsi bigint, dark_start timestamp_ntz, dark_end timestamp_ntz, gap_seconds bigint",
+        finding_key=["mmsi", "dark_start", "dark_end"],
+    )
+
+
+def crossing_ledger(spark: SparkSession, path: str) -> TrackLedger:
+    """A ledger of region crossings."""
+
+    def sightings(positions: DataFrame) -> DataFrame:
+        return tracks.distinct_reports(tracks.region_sightings(positions), *LOG_POSITION, "region")
+
+    return TrackLedger(
+        spark,
+        path,
+        input_columns=[*REPORT_KEY, *LOG_POSITION, "latitude", "longitude"],
+        to_marks=sightings,
+        mark_schema="mmsi bigint, event_time timestamp_ntz, kafka_partition int, kafka_offset bigint, region string",
+        find=tracks.region_crossings,
+        finding_schema=(
+            "mmsi bigint, crossed_at timestamp_ntz, previous_time timestamp_ntz, from_region string, to_region string"
+        ),
+        finding_key=["mmsi", "crossed_at", "previous_time", "from_region", "to_region"],
+    )
+
+
+def _day_ends(marks: DataFrame) -> DataFrame:
+    """The first (``side`` 0) and last mark of each vessel-day. Of copies, the first in the log counts."""
+    mark = F.struct(*marks.drop("mmsi").columns)
+    ties = [name for name in LOG_POSITION if name in marks.columns]
+    first = F.min_by(mark, F.struct("event_time", *ties))
+    last = F.max_by(mark, F.struct("event_time", *map(F.bitwise_not, ties)))
+    return (
+        marks.groupBy("mmsi", slot_number("event_time", DAY).alias("day"))
+        .agg(F.array(first, last).alias("ends"))
+        .select("mmsi", "day", F.posexplode("ends").alias("side", "mark"))
+        .select("mmsi", "mark.*", "day", "side")
+    )
+
+
+def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows in only one of two frames, ``withdrawn`` if that is the old one."""
+    both = stacked(old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1)))
+    balance = both.groupBy(*new.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+    return balance.select(*new.columns, (F.col("sign") < 0).alias("withdrawn"))

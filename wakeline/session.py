@@ -1,0 +1,23 @@
+"""A Spark session with the settings that the jobs run best with."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The first run of the position stream remembers its whole backlog, which does not belong on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(app_name: str = "wakeline", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Whatever ``settings`` or the cluster's configuration say takes precedence."""
+    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

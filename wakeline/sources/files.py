@@ -1,0 +1,61 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on whichever file system its path names."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path)
+        self._spark = spark
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._system.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        """Whether this is a single file."""
+        return self.exists() and self._system.getFileStatus(self._hadoop_path).isFile()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
+
+    def publish_as(self, target: "Location") -> None:
+        """Give this file or folder its final name, which must be free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file. Readers see the old content or the new, never a part."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        draft = hadoop.Path(self._hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(draft, self._hadoop_path, options)
