@@ -1,6 +1,8 @@
 """Comparing a DataFrame with the result of a DuckDB statement or with other rows."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -18,19 +20,22 @@ _SPARK_TYPES = {
 
 def run_sql(statement, folder):
     """The column names with their Spark types, and the rows, of a statement over a capture's tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in Path(folder).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+            if table.stem in statement:
+                files = table / "*.parquet" if table.is_dir() else table
+                connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.execute(statement)
         columns = [(name, _SPARK_TYPES.get(str(type_), str(type_))) for name, type_, *_ in result.description]
         return columns, result.fetchall()
 
 
 def assert_matches_sql(frame, statement, folder):
+    """Equal in columns, types and rows. Returns the number of rows."""
     columns, expected = run_sql(statement, folder)
-    assert frame.dtypes == columns
+    assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
     assert_same_rows(frame.collect(), expected)
+    return len(expected)
 
 
 def assert_same_rows(actual, expected):
@@ -41,6 +46,20 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+@contextmanager
+def checks_started(request, check):
+    """Futures of ``check(name)`` for the selected tests that use the requesting fixture, by their ``name``.
+
+    On small data a query mostly waits for Spark to plan and schedule, so several run at a time.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {item.callspec.params["name"]: pool.submit(check, item.callspec.params["name"]) for item in users}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _order(row):
     return [f"{value + 0.0:.5e}" if isinstance(value, float) else repr(value) for value in row]
 

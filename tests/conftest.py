@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from wakeline.session import build_session
+from tests.hostile import write_hostile_capture
+from wakeline.operators.joins import BROADCAST_LIMIT_SETTING
+from wakeline.operators.skew import HOT_KEY_SETTING
+from wakeline.runtime.session import build_session
 from wakeline.sources.lake import Lake
 
 
@@ -16,8 +19,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run many plans over few rows, where the optimizing compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -30,11 +36,31 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cramped(spark):
+    """A session in which no lookup fits a broadcast and 20 rows make a key hot, as on very large data."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set(HOT_KEY_SETTING, "20")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_capture(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_capture(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"))
+    """An empty lake. Its streams keep two state stores, as each one costs several files in every batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return Lake(session, str(tmp_path / "lake"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.analytics.frames import decode, inspected, valid_reports
+from wakeline.analytics.frames import decode, inspected, to_log_records, valid_reports
 from wakeline.functions.clock import HOUR, MINUTE, floor_time, hour_of, micros_between, seconds_between
 from wakeline.functions.columns import first_match, share
 from wakeline.functions.frames import POSITION_REPORT, SHIP_PROFILE, receiver_time_of
@@ -13,8 +13,8 @@ from wakeline.operators.joins import lookup_join, measured
 from wakeline.operators.picking import stacked, top_rows
 from wakeline.operators.quantiles import order_statistics, percentile_rank
 from wakeline.operators.sequences import consecutive_pairs
+from wakeline.runtime.scratch import materialize
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
-from wakeline.sources.scratch import materialize
 
 _BLOCK = ["kafka_partition", "block"]
 _FRESHNESS = {
@@ -197,6 +197,15 @@ def heavy_senders(frames: DataFrame, one_in: int = 200) -> DataFrame:
     return with_total.where(F.col("frames") * one_in > F.col("total_frames"))
 
 
+def load_by_key(frames: DataFrame) -> DataFrame:
+    """The ``frames`` and ``payload_bytes`` that each ``msg_key`` puts on the log; keyless frames share a row."""
+    return (
+        to_log_records(frames)
+        .groupBy(F.col("key").cast("string").alias("msg_key"))
+        .agg(F.count("*").alias("frames"), F.sum(F.length("value")).alias("payload_bytes"))
+    )
+
+
 def _with_block(records: DataFrame) -> DataFrame:
     return records.withColumn("block", F.shiftright("kafka_offset", 6))
 

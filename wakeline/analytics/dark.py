@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.analytics.tracks import distinct_reports, recency
+from wakeline.analytics.tracks import recency
 from wakeline.functions.clock import DAY, MINUTE, epoch_seconds, minute_text, seconds_between, slot_number
 from wakeline.functions.columns import ColumnOrName, column, exact_mean, rounded
 from wakeline.operators.picking import top_rows
@@ -112,19 +112,20 @@ def most_suspicious(events: DataFrame, limit: int = 12) -> DataFrame:
 def _ordinary_gaps(positions: DataFrame, rule: DarkRule) -> DataFrame:
     """One row for each vessel second, with the ``ordinary_gap`` since the previous one, else null.
 
-    Tracks are sorted a day at a time. An ordinary gap reaches back at most one threshold, so each
-    day also borrows the reports of that last stretch before it, and nothing is left to stitch.
+    Each day of a track is shuffled as the set of its seconds, which repeats cannot enlarge and the day's
+    length bounds. An ordinary gap reaches back at most one threshold, so a day also borrows that last
+    stretch before it, as negative seconds, and nothing is left to stitch.
     """
     threshold = rule.gap_threshold_seconds
     length = max(DAY, threshold)
-    second = F.col("second")
-    own_segment = F.floor(second / length)
-    gap = second - F.lag(second).over(Window.partitionBy("mmsi", "segment").orderBy(second))
+    second, gap = F.col("second"), (F.col("second") - F.col("previous")).cast("long")
     return (
-        distinct_reports(positions)
-        .select("mmsi", epoch_seconds("event_time").alias("second"))
-        .withColumn("segment", F.explode(F.sequence(own_segment, F.floor((second + threshold) / length))))
-        .withColumn("gap", gap)
-        .where(F.col("segment") == own_segment)
-        .select("mmsi", F.when(F.col("gap") <= threshold, F.col("gap")).alias("ordinary_gap"))
+        positions.select("mmsi", epoch_seconds("event_time").alias("second"))
+        .withColumn("segment", F.explode(F.sequence(F.floor(second / length), F.floor((second + threshold) / length))))
+        .groupBy("mmsi", "segment")
+        .agg(F.sort_array(F.collect_set((second - F.col("segment") * length).cast("int"))).alias("second"))
+        .withColumn("previous", F.array_prepend("second", F.lit(None)))
+        .select("mmsi", F.inline(F.arrays_zip("second", "previous")))
+        .where(second >= 0)
+        .select("mmsi", F.when(gap <= threshold, gap).alias("ordinary_gap"))
     )

@@ -4,16 +4,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.dark import LAST_KNOWN, dark_gaps
+from wakeline.analytics.ports import with_port
+from wakeline.analytics.profiles import with_draughts
 from wakeline.analytics.tankers import of_tankers, with_tanker_label
 from wakeline.analytics.tracks import distinct_reports, latest_reports, report_pairs
 from wakeline.functions.clock import MINUTE, seconds_between, slot_number
+from wakeline.functions.columns import first_match
 from wakeline.functions.geo import grid_cell
-from wakeline.operators.joins import as_of_join, lookup_join
-from wakeline.operators.picking import highest_per_key, lowest_per_key, stacked
+from wakeline.operators.joins import lookup_join
+from wakeline.operators.picking import stacked
+from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
-from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
-from wakeline.sources.scratch import materialize
 
+_GAP = ("mmsi", "dark_start", "dark_end")
+_LAST_PLACE = ("last_latitude", "last_longitude")
+_CELL = ("cell_lat", "cell_lon")
 _CELLS_PER_DEGREE = 4
 _SLOT_SECONDS = 10 * MINUTE
 
@@ -48,50 +53,44 @@ def feed_outages(positions: DataFrame, min_seconds: int = 10 * MINUTE) -> DataFr
 def coverage_during_gaps(positions: DataFrame) -> DataFrame:
     """For each dark gap, the share of its 10-minute slots in which anyone was heard where it began.
 
-    High coverage suggests a transponder switched off, low coverage a dead zone. A cell's history is
-    packed into words of 64 slots, so a gap is checked with a mask for each word that it overlaps.
+    High coverage suggests a transponder switched off, low coverage a dead zone.
     """
-    word_key = ["cell_lat", "cell_lon", "word"]
-    history = (
-        distinct_reports(positions, "latitude", "longitude")
-        .select(*grid_cell("latitude", "longitude", _CELLS_PER_DEGREE), _slot("event_time").alias("slot"))
-        .withColumn("word", F.shiftright("slot", 6))
-        .groupBy(*word_key)
-        .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("heard"))
-    )
+    gaps = dark_gaps(positions, last_known=("latitude", "longitude"))
+    return _with_coverage(gaps, positions).select(*_GAP, *_CELL, "slots", "heard_slots", "coverage")
 
-    gap_key = ["mmsi", "dark_start", "dark_end"]
-    first, last = _slot("dark_start") + 1, _slot("dark_end") - 1
-    word_start = F.col("word") * 64
-    gap_words = (
-        dark_gaps(positions, last_known=("latitude", "longitude"))
-        .select(*gap_key, *grid_cell("last_latitude", "last_longitude", _CELLS_PER_DEGREE))
-        .withColumn("word", F.explode(F.sequence(F.shiftright(first, 6), F.shiftright(last, 6))))
-        .withColumn("low", F.greatest(first - word_start, F.lit(0)).cast("int"))
-        .withColumn("high", F.least(last - word_start, F.lit(63)).cast("int"))
+
+def explain_gaps(positions: DataFrame, zones: DataFrame, min_coverage: float = 0.5) -> DataFrame:
+    """Each dark gap with the most innocent ``explanation`` that fits it, and the evidence.
+
+    In order: a feed outage, if without the ``outage_seconds`` it would not be dark; in port, where
+    transponders are often off; a dead zone, if its ``coverage`` is low. The rest are unexplained.
+    """
+    gaps = with_port(dark_gaps(positions, last_known=("latitude", "longitude")), zones, *_LAST_PLACE)
+    gaps = materialize(_with_coverage(gaps, positions))
+    # No report lies inside an outage, so an outage is either wholly inside a vessel's gap or outside it.
+    lost = materialize(_outage_seconds_so_far(positions))
+    for end in ("dark_start", "dark_end"):
+        gaps = lookup_join(gaps.withColumn("slot", _slot(end)), lost.toDF("slot", f"lost_by_{end}"), ["slot"])
+    outage_seconds = F.col("lost_by_dark_end") - F.col("lost_by_dark_start")
+    explanations = (
+        (F.col("gap_seconds") - outage_seconds <= DEFAULT_DARK_RULE.gap_threshold_seconds, "feed outage"),
+        (F.col("port_name").isNotNull(), "in port"),
+        (F.col("coverage") < min_coverage, "dead zone"),
     )
-    heard_in_gap = F.expr("bit_count(heard & shiftleft(-1L, low) & shiftrightunsigned(-1L, 63 - high))")
-    return (
-        lookup_join(gap_words, history, word_key)
-        .groupBy(*gap_key, "cell_lat", "cell_lon")
-        .agg((last - first + 1).alias("slots"), F.zeroifnull(F.sum(heard_in_gap)).alias("heard_slots"))
-        .withColumn("coverage", F.col("heard_slots") / F.col("slots"))
+    return gaps.select(
+        *_GAP,
+        "gap_seconds",
+        outage_seconds.alias("outage_seconds"),
+        "port_name",
+        "coverage",
+        first_match(explanations, "unexplained").alias("explanation"),
     )
 
 
 def draught_changes(positions: DataFrame, profiles: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
     """The tankers' dark gaps across which the declared draught changed: cargo moved unseen."""
-    gaps = materialize(dark_gaps(of_tankers(positions, profiles), rule).drop("gap_seconds"))
-    draught = F.col("max_draught")
-    usable = profiles.dropna(subset=list(REPORT_KEY)).where((draught > 0) & (draught < float("inf")))
-    usable = lookup_join(usable, gaps.select("mmsi").distinct(), ["mmsi"], "left_semi")
-    last_of_second = highest_per_key(usable, REPORT_KEY, LOG_POSITION, ["max_draught"])
-    first_of_second = lowest_per_key(usable, REPORT_KEY, LOG_POSITION, ["max_draught"])
-
-    gaps = as_of_join(gaps, "dark_start", last_of_second, [draught.alias("draught_before")])
-    gaps = as_of_join(gaps, "dark_end", first_of_second, [draught.alias("draught_after")], forward=True)
-    before, after = F.col("draught_before"), F.col("draught_after")
-    return gaps.where(before != after).withColumn("direction", F.when(after > before, "loaded").otherwise("discharged"))
+    gaps = dark_gaps(of_tankers(positions, profiles), rule).select(*_GAP)
+    return with_draughts(gaps, "dark_start", "dark_end", profiles).dropna(subset="direction")
 
 
 def silent_vessels(positions: DataFrame, profiles: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
@@ -123,5 +122,42 @@ def hotspots(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFr
     )
 
 
+def _with_coverage(gaps: DataFrame, positions: DataFrame) -> DataFrame:
+    """Replace a gap's last place by its cell, and add its ``slots``, those heard there, and their share.
+
+    A cell's history is packed into words of 64 slots, so a gap needs one mask for each word that it overlaps.
+    """
+    history = (
+        distinct_reports(positions, "latitude", "longitude")
+        .select(*grid_cell("latitude", "longitude", _CELLS_PER_DEGREE), _slot("event_time").alias("slot"))
+        .groupBy(*_CELL, F.shiftright("slot", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("heard"))
+    )
+    gaps = gaps.select(*gaps.drop(*_LAST_PLACE).columns, *grid_cell(*_LAST_PLACE, _CELLS_PER_DEGREE))
+    first, last = _slot("dark_start") + 1, _slot("dark_end") - 1
+    word_start = F.col("word") * 64
+    gap_words = (
+        gaps.withColumn("word", F.explode(F.sequence(F.shiftright(first, 6), F.shiftright(last, 6))))
+        .withColumn("low", F.greatest(first - word_start, F.lit(0)).cast("int"))
+        .withColumn("high", F.least(last - word_start, F.lit(63)).cast("int"))
+    )
+    heard_in_gap = F.expr("bit_count(heard & shiftleft(-1L, low) & shiftrightunsigned(-1L, 63 - high))")
+    return (
+        lookup_join(gap_words, history, [*_CELL, "word"])
+        .groupBy(*gaps.columns)
+        .agg((last - first + 1).alias("slots"), F.zeroifnull(F.sum(heard_in_gap)).alias("heard_slots"))
+        .withColumn("coverage", F.col("heard_slots") / F.col("slots"))
+    )
+
+
+def _outage_seconds_so_far(positions: DataFrame) -> DataFrame:
+    """For each slot with a report, the length of all feed outages before it. Grows only with the calendar."""
+    timeline = Window.orderBy("slot")
+    silence = seconds_between(F.lag(F.max("event_time")).over(timeline), F.min("event_time"))
+    outage = F.when(silence > _SLOT_SECONDS, silence).otherwise(0).alias("outage")
+    slots = positions.withColumn("slot", _slot("event_time")).groupBy("slot").agg(outage)
+    return slots.select("slot", F.sum("outage").over(timeline).alias("seconds"))
+
+
 def _slot(time: str) -> Column:
     return slot_number(time, _SLOT_SECONDS)

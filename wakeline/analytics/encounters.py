@@ -8,8 +8,8 @@ from wakeline.functions.clock import MINUTE, slot_number, slot_start
 from wakeline.operators.graph import nearest_sources
 from wakeline.operators.picking import lowest_per_key
 from wakeline.operators.proximity import close_pairs
+from wakeline.runtime.scratch import materialize
 from wakeline.sources.schemas import LOG_POSITION
-from wakeline.sources.scratch import materialize
 
 _SLOT_SECONDS = 10 * MINUTE
 

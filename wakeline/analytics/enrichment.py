@@ -8,7 +8,7 @@ from wakeline.functions.vessels import mmsi_prefix, ship_mid
 from wakeline.operators.joins import lookup_join
 from wakeline.operators.picking import lowest_per_key
 from wakeline.operators.proximity import similar_spellings
-from wakeline.sources.scratch import materialize
+from wakeline.runtime.scratch import materialize
 
 UNKNOWN_FLAG = "Unknown"
 

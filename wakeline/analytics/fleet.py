@@ -10,6 +10,8 @@ from wakeline.functions.geo import region_of
 from wakeline.functions.vessels import category_of, product_of
 from wakeline.sources.lookups import Lookups
 
+_DECLARED = ("ship_name", "ship_type", "destination_raw")
+
 
 def current_positions(positions: DataFrame) -> DataFrame:
     """Each vessel's newest report, rounded for display, and the ``region`` of the rounded position."""
@@ -30,7 +32,7 @@ def current_positions(positions: DataFrame) -> DataFrame:
 
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """Each vessel's newest name, ship type and typed destination, with its ``category`` and ``product``."""
-    return classified(latest_profiles(profiles, "ship_name", "ship_type", "destination_raw"))
+    return classified(latest_profiles(profiles, *_DECLARED))
 
 
 def current_classes(profiles: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def classified(vessels: DataFrame) -> DataFrame:
 
 def current_fleet(positions: DataFrame, profiles: DataFrame) -> DataFrame:
     """``current_positions`` with ``current_profiles``. A vessel without a profile is of unknown class."""
-    return classified(current_positions(positions).join(current_profiles(profiles), "mmsi", "left"))
+    return classified(current_positions(positions).join(latest_profiles(profiles, *_DECLARED), "mmsi", "left"))
 
 
 def snapshot(positions: DataFrame, profiles: DataFrame, lookups: Lookups) -> DataFrame:

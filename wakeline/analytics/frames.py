@@ -38,14 +38,10 @@ def to_bronze(log: DataFrame) -> DataFrame:
     )
 
 
-def to_log_records(frames: DataFrame, partitions: int) -> DataFrame:
-    """Frames as records for the log, keyed by the unvalidated MMSI, in the Kafka connector's columns.
-
-    A key always maps to the same ``partition``. Frames without one are spread evenly.
-    """
+def to_log_records(frames: DataFrame) -> DataFrame:
+    """Frames as records for the log, keyed by the unvalidated MMSI, in the Kafka connector's columns."""
     station = JsonField(FRAME_FIELDS["mmsi"].path, "string")
     key = F.nullif(F.col(f"frame.{station.path}"), F.lit(""))
-    spread = F.when(key.isNull(), F.xxhash64(*LOG_POSITION)).otherwise(F.xxhash64(key))
     stamp = F.struct(F.lit(RECEIVE_TIME_HEADER).alias("key"), F.col("edge_ingest_ts").cast("binary").alias("value"))
     return (
         frames.where(F.col("raw_payload").isNotNull())
@@ -54,7 +50,6 @@ def to_log_records(frames: DataFrame, partitions: int) -> DataFrame:
             key.cast("binary").alias("key"),
             F.col("raw_payload").cast("binary").alias("value"),
             F.array(stamp).alias("headers"),
-            F.pmod(spread, F.lit(partitions)).cast("int").alias("partition"),
             F.col("kafka_partition").alias("source_partition"),
             F.col("kafka_offset").alias("source_offset"),
         )

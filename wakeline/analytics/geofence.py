@@ -9,7 +9,7 @@ from wakeline.analytics.frames import decode
 from wakeline.functions.columns import first_match
 from wakeline.functions.frames import DEFAULT_MESSAGE_TYPES
 from wakeline.functions.geo import BOX_FIELDS, BOX_PATTERN, grid_cell, in_box, parse_boxes
-from wakeline.operators.joins import lookup_join, with_covered_cells
+from wakeline.operators.joins import grid_index, lookup_join
 from wakeline.sources.schemas import LOG_POSITION
 
 _PLACE = ("station_latitude", "station_longitude")
@@ -37,19 +37,14 @@ def subscription_coverage(subscriptions: DataFrame, frames: DataFrame) -> DataFr
     and have a box in its grid cell.
     """
     checked = _with_checked_boxes(subscriptions)
-    watched = checked.where("is_valid").select("subscription_id", "message_types", F.inline("boxes"))
-    index_key = ["message_type", "cell_lat", "cell_lon"]
-    index = (
-        with_covered_cells(watched, _CELLS_PER_DEGREE)
-        .withColumn("message_type", F.explode("message_types"))
-        .groupBy(*index_key)
-        .agg(F.collect_set(F.struct("subscription_id", *BOX_FIELDS)).alias("boxes"))
-    )
+    wanted = checked.where("is_valid").withColumn("message_type", F.explode("message_types"))
+    watched = wanted.select("message_type", "subscription_id", F.inline("boxes"))
+    index = grid_index(watched, _CELLS_PER_DEGREE, "message_type")
 
     located = decode(frames, ["message_type", "mmsi", *_PLACE]).select("*", *grid_cell(*_PLACE, _CELLS_PER_DEGREE))
     receivers = F.array_distinct(F.filter("boxes", lambda box: in_box(box, *_PLACE))["subscription_id"])
     received = (
-        lookup_join(located, index, index_key, "inner")
+        lookup_join(located, index, ["message_type", "cell_lat", "cell_lon"], "inner")
         .select("mmsi", F.explode(receivers).alias("subscription_id"))
         .groupBy("subscription_id")
         .agg(F.count("*").alias("frames"), F.count_distinct("mmsi").alias("vessels"))

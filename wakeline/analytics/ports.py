@@ -4,30 +4,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.enrichment import with_destination
-from wakeline.analytics.profiles import distinct_profiles
-from wakeline.analytics.tankers import with_tanker_label
-from wakeline.analytics.tracks import distinct_reports
-from wakeline.functions.clock import HOUR, MINUTE, seconds_between
+from wakeline.analytics.profiles import distinct_profiles, with_draughts
+from wakeline.analytics.tankers import of_tankers, with_tanker_label
+from wakeline.analytics.tracks import daily_tracks
+from wakeline.functions.clock import HOUR, MINUTE, day_of, seconds_between
 from wakeline.functions.geo import BOX_FIELDS, grid_cell, in_box
 from wakeline.functions.vessels import IDLE_BELOW_KNOTS
-from wakeline.operators.joins import as_of_join, lookup_join, with_covered_cells
+from wakeline.operators.joins import as_of_join, grid_index, lookup_join
 from wakeline.operators.quantiles import exact_median
 from wakeline.operators.sequences import long_runs
-from wakeline.sources.scratch import materialize
+from wakeline.runtime.scratch import materialize
 
 _CELLS_PER_DEGREE = 2
 
 
-def with_port(reports: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the ``port_name`` of the lowest-numbered zone that holds each report, or null at sea."""
-    cell = ["cell_lat", "cell_lon"]
-    zone = F.struct("zone_id", "port_name", *BOX_FIELDS)
-    index = with_covered_cells(zones, _CELLS_PER_DEGREE).groupBy(*cell)
-    index = index.agg(F.sort_array(F.collect_list(zone)).alias("zones"))
-    located = reports.select("*", *grid_cell("latitude", "longitude", _CELLS_PER_DEGREE))
-    holding = F.filter("zones", lambda box: in_box(box, "latitude", "longitude"))
-    port_name = F.get(holding, 0)["port_name"]
-    return lookup_join(located, index, cell).select(*reports.columns, port_name.alias("port_name"))
+def with_port(
+    rows: DataFrame, zones: DataFrame, latitude: str = "latitude", longitude: str = "longitude"
+) -> DataFrame:
+    """Add the ``port_name`` of the lowest-numbered zone that holds each row's position, or null at sea."""
+    index = grid_index(zones.select("zone_id", "port_name", *BOX_FIELDS), _CELLS_PER_DEGREE)
+    located = rows.select("*", *grid_cell(latitude, longitude, _CELLS_PER_DEGREE))
+    holding = F.filter("boxes", lambda box: in_box(box, latitude, longitude))
+    port_name = F.get(holding, 0)["port_name"].alias("port_name")
+    return lookup_join(located, index, ["cell_lat", "cell_lon"]).select(*rows.columns, port_name)
 
 
 def port_calls(positions: DataFrame, zones: DataFrame, min_seconds: int = 30 * MINUTE) -> DataFrame:
@@ -89,6 +88,44 @@ def trade_corridors(calls: DataFrame, profiles: DataFrame) -> DataFrame:
     return traffic.join(exact_median(sailed, corridor, "seconds", "median_seconds"), corridor)
 
 
+def daily_port_traffic(calls: DataFrame) -> DataFrame:
+    """For each port and day with any movement: arrivals, departures, and the vessels there at the day's end.
+
+    A call that is still open has not departed. Occupancy is a running balance over a port's days.
+    """
+    departure_day = F.when(~F.col("is_open"), day_of("departed_at"))
+    moves = F.stack(F.lit(2), day_of("arrived_at"), F.lit(1), departure_day, F.lit(-1)).alias("day", "change")
+    return (
+        calls.select("port_name", moves)
+        .dropna(subset="day")
+        .groupBy("port_name", "day")
+        .agg(
+            F.count_if(F.col("change") > 0).alias("arrivals"),
+            F.count_if(F.col("change") < 0).alias("departures"),
+            F.sum(F.sum("change")).over(Window.partitionBy("port_name").orderBy("day")).alias("vessels_in_port"),
+        )
+    )
+
+
+def tanker_cargo_moves(calls: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each port, the finished tanker calls, and how many left deeper or lighter than they came.
+
+    ``net_loadings`` is positive for a port that exports and negative for one that imports.
+    """
+    finished = of_tankers(calls.where(~F.col("is_open")), profiles)
+    stays = finished.select("mmsi", "port_name", "arrived_at", "departed_at")
+    return (
+        with_draughts(stays, "arrived_at", "departed_at", profiles)
+        .groupBy("port_name")
+        .agg(
+            F.count("*").alias("tanker_calls"),
+            F.count_if(F.col("direction") == "loaded").alias("loadings"),
+            F.count_if(F.col("direction") == "discharged").alias("discharges"),
+        )
+        .withColumn("net_loadings", F.col("loadings") - F.col("discharges"))
+    )
+
+
 def destination_accuracy(calls: DataFrame, profiles: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each port, how many arriving vessels had last declared a destination, and how many this one."""
     arrivals = materialize(calls.select("mmsi", "port_name", "arrived_at"))
@@ -107,4 +144,4 @@ def destination_accuracy(calls: DataFrame, profiles: DataFrame, aliases: DataFra
 
 
 def _located_reports(positions: DataFrame, zones: DataFrame) -> DataFrame:
-    return with_port(distinct_reports(positions, "latitude", "longitude", "sog"), zones)
+    return with_port(daily_tracks(positions, "latitude", "longitude", "sog"), zones)

@@ -7,9 +7,9 @@ from wakeline.analytics.tracks import distinct_reports
 from wakeline.functions.clock import day_of
 from wakeline.operators.graph import with_component
 from wakeline.operators.joins import as_of_join, lookup_join
-from wakeline.operators.picking import highest_per_key
+from wakeline.operators.picking import highest_per_key, lowest_per_key
+from wakeline.runtime.scratch import materialize
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
-from wakeline.sources.scratch import materialize
 
 _ARRIVAL_ORDER = ("silver_processed_ts", *LOG_POSITION)
 _DECLARED = ("ship_name", "imo", "ship_type", "destination_raw", "max_draught")
@@ -33,6 +33,25 @@ def reports_with_profile(positions: DataFrame, profiles: DataFrame) -> DataFrame
     return as_of_join(reports, "event_time", distinct_profiles(profiles, *shown), profile)
 
 
+def with_draughts(periods: DataFrame, start: str, end: str, profiles: DataFrame) -> DataFrame:
+    """Add the vessel's last declared draught up to ``start`` and its first from ``end`` on, however far off.
+
+    They are ``draught_before`` and ``draught_after``, each null if there is none. ``direction`` is
+    loaded or discharged where they differ, else null.
+    """
+    periods = materialize(periods)
+    draught = F.col("max_draught")
+    usable = profiles.dropna(subset=list(REPORT_KEY)).where((draught > 0) & (draught < float("inf")))
+    usable = lookup_join(usable, periods.select("mmsi").distinct(), ["mmsi"], "left_semi")
+    last_of_second = highest_per_key(usable, REPORT_KEY, LOG_POSITION, ["max_draught"])
+    first_of_second = lowest_per_key(usable, REPORT_KEY, LOG_POSITION, ["max_draught"])
+
+    periods = materialize(as_of_join(periods, start, last_of_second, [draught.alias("draught_before")]))
+    periods = as_of_join(periods, end, first_of_second, [draught.alias("draught_after")], forward=True)
+    before, after = F.col("draught_before"), F.col("draught_after")
+    return periods.withColumn("direction", F.when(after > before, "loaded").when(after < before, "discharged"))
+
+
 def versions(profiles: DataFrame) -> DataFrame:
     """Runs of equal profiles as numbered versions, each valid until the next begins.
 

@@ -1,15 +1,21 @@
 """A vessel's track: one report for each second, and what happens from one report to the next."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, day_of, seconds_between
+from wakeline.functions.columns import ColumnOrName
 from wakeline.functions.geo import distance_nm, region_of
 from wakeline.functions.vessels import SOG_NOT_AVAILABLE
-from wakeline.operators.picking import highest_per_key, lowest_per_key
-from wakeline.operators.sequences import consecutive_pairs
+from wakeline.operators.picking import highest_per_key, lowest_per_key, stacked
+from wakeline.operators.skew import hot_keys, split
+from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
 
+VESSEL_DAY = ("mmsi", "day")
+
 
 def distinct_reports(positions: DataFrame, *columns: str) -> DataFrame:
     """One row for each vessel and second, with the ``columns`` of the copy that is first in the log."""
@@ -18,9 +24,9 @@ def distinct_reports(positions: DataFrame, *columns: str) -> DataFrame:
     return reports.select(*REPORT_KEY, *columns)
 
 
-def recency() -> list[Column]:
+def recency() -> list[ColumnOrName]:
     """An order whose highest row is the newest report, and of its copies the first in the log."""
-    return [F.col("event_time"), *map(F.bitwise_not, LOG_POSITION)]
+    return ["event_time", *map(F.bitwise_not, LOG_POSITION)]
 
 
 def latest_reports(positions: DataFrame, *columns: str) -> DataFrame:
@@ -28,12 +34,31 @@ def latest_reports(positions: DataFrame, *columns: str) -> DataFrame:
     return highest_per_key(positions, ["mmsi"], recency(), ["event_time", *columns])
 
 
+def daily_tracks(positions: DataFrame, *columns: str) -> DataFrame:
+    """The ``distinct_reports`` with their ``day``, partitioned by vessel-day and sorted by time.
+
+    Windows over a vessel-day then need no further shuffle. ``positions`` is read more than once.
+    """
+    return _by_vessel_day(_without_floods(positions, columns), columns)
+
+
 def report_pairs(positions: DataFrame, *columns: str) -> DataFrame:
-    """Each report after a vessel's first, with ``prev_time``, ``prev_<column>`` and ``gap_seconds``."""
-    reports = distinct_reports(positions, *columns)
+    """Each report after a vessel's first, with its ``day``, ``prev_time``, ``prev_<column>`` and ``gap_seconds``.
+
+    A track is sorted one day at a time. Each day opens with a copy of the vessel's last report before it.
+    """
+    dated = positions.withColumn("day", day_of("event_time"))
+    openers = (
+        highest_per_key(dated, VESSEL_DAY, recency(), ["event_time", *columns])
+        .withColumn("day", F.lead("day").over(Window.partitionBy("mmsi").orderBy("day")))
+        .dropna(subset="day")
+    )
+    in_day = Window.partitionBy(*VESSEL_DAY).orderBy("event_time")
+    previous = {"prev_time": "event_time"} | {f"prev_{name}": name for name in columns}
     return (
-        consecutive_pairs(reports, "mmsi", "event_time", day_of("event_time"), columns)
-        .withColumnRenamed("prev_event_time", "prev_time")
+        _by_vessel_day(stacked(_without_floods(positions, columns), openers), columns)
+        .withColumns({alias: F.lag(name).over(in_day) for alias, name in previous.items()})
+        .dropna(subset="prev_time")
         .withColumn("gap_seconds", seconds_between("prev_time", "event_time"))
     )
 
@@ -63,6 +88,25 @@ def position_jumps(positions: DataFrame) -> DataFrame:
     return legs(positions).where("is_jump").select("mmsi", "prev_time", "event_time", "distance_nm", "implied_knots")
 
 
+def daily_activity(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
+    """For each vessel and day, the legs that ended on it: the distance sailed, the time dark and the jumps.
+
+    Jumps add no distance. A day on which a large share of the legs are jumps points to a shared MMSI.
+    """
+    is_dark = F.col("gap_seconds") > rule.gap_threshold_seconds
+    return (
+        legs(positions)
+        .groupBy(*VESSEL_DAY)
+        .agg(
+            F.count("*").alias("legs"),
+            F.count_if("is_jump").alias("jumps"),
+            F.sum(F.when(F.col("is_jump"), 0.0).otherwise(F.col("distance_nm"))).alias("sailed_nm"),
+            F.sum(F.when(is_dark, 0).otherwise(F.col("gap_seconds"))).alias("tracked_seconds"),
+            F.sum(F.when(is_dark, F.col("gap_seconds")).otherwise(0)).alias("dark_seconds"),
+        )
+    )
+
+
 def region_sightings(positions: DataFrame) -> DataFrame:
     """Each row's vessel, time and log position, with the ``region`` in place of the coordinates."""
     return positions.select(*REPORT_KEY, *LOG_POSITION, region_of("latitude", "longitude").alias("region"))
@@ -81,3 +125,19 @@ def region_crossings(sightings: DataFrame) -> DataFrame:
             F.col("region").alias("to_region"),
         )
     )
+
+
+def _without_floods(positions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Dated positions in which no vessel-day is too large for one task.
+
+    Only the flooded vessel-days pay for a deduplication of their own. It is combined in each task and
+    spread by second, and leaves them at most 86,400 rows.
+    """
+    kept = [*LOG_POSITION, *columns]
+    dated = positions.select(*REPORT_KEY, day_of("event_time").alias("day"), *kept)
+    floods, ordinary = split(dated, hot_keys(dated, VESSEL_DAY))
+    return ordinary.unionByName(lowest_per_key(floods, ["event_time", *VESSEL_DAY], LOG_POSITION, kept))
+
+
+def _by_vessel_day(dated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return lowest_per_key(dated.repartition(*VESSEL_DAY), [*VESSEL_DAY, "event_time"], LOG_POSITION, columns)

@@ -11,7 +11,7 @@ from wakeline.functions.geo import grid_cell
 from wakeline.functions.vessels import IDLE_BELOW_KNOTS, category_of, measured_speed
 from wakeline.operators.graph import with_component
 from wakeline.operators.joins import lookup_join
-from wakeline.sources.scratch import materialize
+from wakeline.runtime.scratch import materialize
 
 _CELLS_PER_DEGREE = 16
 _CELL = ["cell_lat", "cell_lon"]

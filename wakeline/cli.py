@@ -1,4 +1,4 @@
-"""The command line: the scheduled refresh, repairs, live monitors and the ready-made queries."""
+"""The command line: the scheduled refresh, continuous streams, repairs and the ready-made queries."""
 
 import argparse
 import json
@@ -7,7 +7,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.analytics.frames import valid_reports
 from wakeline.plans import maintenance, publish
@@ -15,14 +15,16 @@ from wakeline.plans.export import export_metrics
 from wakeline.plans.gold import rebuild_gold
 from wakeline.plans.refresh import Refresh, StageError
 from wakeline.queries.catalog import all_queries
-from wakeline.session import build_session
+from wakeline.runtime.scratch import tidy_steps
+from wakeline.runtime.session import build_session
 from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_LATENESS, DEFAULT_STORAGE_RULE, DarkRule, StorageRule
 from wakeline.sources.kafka import KafkaLog
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups, read_aliases, read_countries
 from wakeline.sources.schemas import LOG_RECORDS
 from wakeline.sources.tables import stream_parquet
-from wakeline.streaming import monitors
+from wakeline.streaming import bronze, monitors, silver
+from wakeline.streaming.runner import wait_for
 
 PASSWORD_VARIABLE = "WAKELINE_KAFKA_PASSWORD"
 
@@ -38,90 +40,100 @@ _MONITORS: dict[str, Callable[[Lake, str | None], monitors.Monitor]] = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(argv)
+    if options.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:28}{query.purpose}")
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
+    spark = build_session(f"wakeline-{options.command}", dict(options.conf))
     try:
-        options.run(options)
+        with tidy_steps(spark):
+            options.run(spark, options)
     except (StageError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _refresh(options: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Drain the log and bring every table and the metrics file up to date."""
-    rules = _rules(options)
-    spark = build_session()
-    log = stream_parquet(spark, options.log, LOG_RECORDS) if options.log else _kafka(options).stream(spark)
+    lake, log, lookups = Lake(spark, options.lake), _log(spark, options), _lookups(spark, options)
+    _print(Refresh(lake, log, lookups, options.lateness, *_rules(options), options.known_duplicate_offsets).run())
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep bronze and silver current from the log, until stopped."""
     lake, lookups = Lake(spark, options.lake), _lookups(spark, options)
-    _print(Refresh(lake, log, lookups, options.lateness, *rules, options.known_duplicate_offsets).run())
+    ingest = bronze.start_ingest(_log(spark, options), lake, options.every)
+    wait_for(ingest, *silver.start_all(lake, lookups, options.lateness, options.every))
 
 
-def _rebuild(options: argparse.Namespace) -> None:
-    """Recompute silver, gold and the metrics file from all of bronze."""
-    rules = _rules(options)
-    spark = build_session()
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recompute gold and the metrics file from silver as it stands."""
     lake, lookups = Lake(spark, options.lake), _lookups(spark, options)
-    maintenance.rebuild_silver(lake, lookups)
-    rebuild_gold(lake, lookups.countries, *rules)
+    rebuild_gold(lake, lookups.countries, *_rules(options))
     _print(export_metrics(lake, lookups).drop("document").first().asDict())
 
 
-def _merge_late(options: argparse.Namespace) -> None:
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recompute the silver tables from all of bronze."""
+    lake = Lake(spark, options.lake)
+    maintenance.rebuild_silver(lake, _lookups(spark, options))
+    _print(silver.summarize(lake).first().asDict())
+
+
+def _merge_late(spark: SparkSession, options: argparse.Namespace) -> None:
     """Insert the reports in bronze that came too late for the position stream."""
-    spark = build_session()
     lake = Lake(spark, options.lake)
     inserted = maintenance.merge_reports(lake.positions, lake.bronze.read(), read_countries(spark, options.countries))
     _print({"inserted": inserted.count()})
 
 
-def _monitor(options: argparse.Namespace) -> None:
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep one of the live tables current from bronze."""
-    table = _MONITORS[options.name](Lake(build_session(), options.lake), options.every).drained()
+    table = _MONITORS[options.name](Lake(spark, options.lake), options.every).drained()
     _print({"rows": table.count()})
 
 
-def _publish(options: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replay bronze's frames to a log, keyed by vessel."""
-    frames = Lake(build_session(), options.lake).bronze.read()
+    frames = Lake(spark, options.lake).bronze.read()
     if options.log:
         publish.publish_to_folder(frames, options.log, options.partitions)
     else:
         publish.publish_to_kafka(frames, _kafka(options))
 
 
-def _query(options: argparse.Namespace) -> None:
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a capture."""
-    result = all_queries()[options.name].run(build_session(), options.data)
+    result = all_queries()[options.name].run(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
 
 
-def _list(_: argparse.Namespace) -> None:
-    """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:28}{query.purpose}")
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wakeline", description="Ship-position lakehouse and analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *option_sets: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for add_options in option_sets:
+        for add_options in (*option_sets, _add_conf):
             add_options(subparser)
         return subparser
 
-    refresh = command("refresh", _refresh, _add_lake, _add_log, _add_countries, _add_aliases, _add_rules)
-    refresh.add_argument("--lateness", default=DEFAULT_LATENESS, help="how late a report may be (%(default)s)")
+    refresh = command("refresh", _refresh, _add_lake, _add_log, _add_lookups, _add_lateness, _add_rules)
     refresh.add_argument(
         "--known-duplicate-offsets", type=int, default=0, help="log positions that bronze is known to hold twice"
     )
-    command("rebuild", _rebuild, _add_lake, _add_countries, _add_aliases, _add_rules)
+    follow = command("follow", _follow, _add_lake, _add_log, _add_lookups, _add_lateness)
+    follow.add_argument("--every", default="5 minutes", help="interval between micro-batches (%(default)s)")
+    command("report", _report, _add_lake, _add_lookups, _add_rules)
+    command("rebuild", _rebuild, _add_lake, _add_lookups)
     command("merge-late", _merge_late, _add_lake, _add_countries)
 
     monitor = command("monitor", _monitor, _add_lake)
@@ -135,10 +147,18 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the capture")
     query.add_argument("--output", help="new folder for the whole result as Parquet; else the first rows are shown")
-    command("list", _list)
+    commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
 
+def _add_conf(parser: argparse.ArgumentParser) -> None:
+    def setting(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    parser.add_argument("--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
+
+
 def _add_lake(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="folder of the lake")
 
@@ -147,10 +167,15 @@ def _add_countries(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--countries", required=True, help="flag state by MID, as Parquet or a .json object")
 
 
-def _add_aliases(parser: argparse.ArgumentParser) -> None:
+def _add_lookups(parser: argparse.ArgumentParser) -> None:
+    _add_countries(parser)
     parser.add_argument("--aliases", required=True, help="port by cleaned destination, as Parquet or a .json object")
 
 
+def _add_lateness(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--lateness", default=DEFAULT_LATENESS, help="how late a report may be (%(default)s)")
+
+
 def _add_log(parser: argparse.ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--log", help="log records as Parquet")
@@ -183,6 +208,10 @@ def _lookups(spark: SparkSession, options: argparse.Namespace) -> Lookups:
     return Lookups(read_countries(spark, options.countries), read_aliases(spark, options.aliases))
 
 
+def _log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return stream_parquet(spark, options.log, LOG_RECORDS) if options.log else _kafka(options).stream(spark)
+
+
 def _kafka(options: argparse.Namespace) -> KafkaLog:
     password = os.environ.get(PASSWORD_VARIABLE, "")
     if not options.kafka_topic:

@@ -1,6 +1,6 @@
 """What the numbers that a vessel broadcasts mean: its MMSI, its ship type and its speed."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,6 +78,10 @@ def measured_speed(sog: ColumnOrName) -> Column:
     return F.when(column(sog) < SOG_NOT_AVAILABLE, column(sog))
 
 
-def _label(ship_type: ColumnOrName, labels: Mapping[str, Iterable[int]], otherwise: str) -> Column:
+def _label(ship_type: ColumnOrName, labels: Mapping[str, Sequence[int]], otherwise: str) -> Column:
     code = F.coalesce(column(ship_type), F.lit(0))
-    return first_match(((code.isin(*codes), label) for label, codes in labels.items()), otherwise)
+
+    def is_among(codes: Sequence[int]) -> Column:
+        return code.between(codes[0], codes[-1]) if isinstance(codes, range) else code.isin(*codes)
+
+    return first_match(((is_among(codes), label) for label, codes in labels.items()), otherwise)

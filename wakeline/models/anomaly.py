@@ -15,7 +15,7 @@ from wakeline.functions.columns import first_match
 from wakeline.functions.geo import grid_cell
 from wakeline.functions.vessels import SOG_NOT_AVAILABLE, category_of
 from wakeline.operators.joins import lookup_join
-from wakeline.sources.scratch import materialize
+from wakeline.runtime.scratch import materialize
 
 _CELLS_PER_DEGREE = 4
 _CELL = ["cell_lat", "cell_lon"]
@@ -78,15 +78,15 @@ def _surprises(sightings: DataFrame) -> DataFrame:
     def peer_share(alike: str, peers: str, prior: Column | float) -> Column:
         return (F.col(alike) - 1 + prior) / F.col(peers)
 
-    wider_groups = {
-        "class_in_cell": ["category", *_CELL],
-        "class_in_band": ["category", "band"],
-        "class": ["category"],
-        "all_in_cell": _CELL,
-    }
-    counts = vessels_by("alike", *_SITUATION).withColumn("all", vessels_by("all").scalar())
-    for name, key in wider_groups.items():
-        counts = lookup_join(counts, vessels_by(name, *key), key)
+    # There are nine classes and ten bands, so a cell has at most 90 situations, and so many are broadcast.
+    by_class = vessels_by("class_in_band", "category", "band").join(vessels_by("class", "category"), "category")
+    counts = (
+        vessels_by("alike", *_SITUATION)
+        .join(vessels_by("class_in_cell", "category", *_CELL), ["category", *_CELL])
+        .join(vessels_by("all_in_cell", *_CELL), _CELL)
+        .join(F.broadcast(by_class), ["category", "band"])
+        .withColumn("all", vessels_by("all").scalar())
+    )
 
     route = peer_share("class_in_cell", "class", peer_share("all_in_cell", "all", 0.5))
     speed = peer_share("alike", "class_in_cell", peer_share("class_in_band", "class", 0.5))

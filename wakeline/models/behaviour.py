@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.tracks import distinct_reports
 from wakeline.functions.vessels import IDLE_BELOW_KNOTS, measured_speed
-from wakeline.sources.scratch import materialize
+from wakeline.runtime.scratch import materialize
 
 FEATURES = ("mean_sog", "sog_stddev", "idle_share")
 

@@ -13,8 +13,8 @@ from wakeline.functions.clock import seconds_between
 from wakeline.functions.columns import first_match
 from wakeline.functions.vessels import IDLE_BELOW_KNOTS, is_cargo_type, is_tanker_type
 from wakeline.operators.picking import stacked
-from wakeline.plans.concurrency import together
-from wakeline.sources.scratch import materialize
+from wakeline.runtime.concurrency import together
+from wakeline.runtime.scratch import materialize
 
 CLASSES = ("tanker", "cargo", "other")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import lookup_join, measured
-from wakeline.sources.scratch import materialize, scratch_path
+from wakeline.runtime.scratch import materialize, scratch_path
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

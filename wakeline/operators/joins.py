@@ -1,8 +1,6 @@
 """Joins that do not send a hot key to one task: lookups, boxes on a grid, and as-of joins."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +8,11 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import DAY, epoch_seconds
 from wakeline.functions.columns import ColumnOrName
 from wakeline.operators.picking import stacked
-from wakeline.sources.scratch import materialize
+from wakeline.operators.skew import hot_keys, split
+from wakeline.runtime.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.wakeline.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 24 * 1024 * 1024
-_MAX_HOT_KEYS = 100_000
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,12 +29,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
     if facts.isStreaming:
         return facts.join(lookup, key, how)
 
-    hot_keys = F.broadcast(_hot_keys(facts, key))
-    is_hot = reduce(and_, (F.col(name).eqNullSafe(F.col(f"hot_{name}")) for name in key))
-    hot_lookup = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
-    hot = facts.join(hot_keys, is_hot, "left_semi").join(hot_lookup, key, how)
-    balanced = facts.join(hot_keys, is_hot, "left_anti").join(lookup, key, how)
-    return hot.unionByName(balanced)
+    hot = materialize(hot_keys(facts, key))
+    if hot.isEmpty():
+        return facts.join(lookup, key, how)
+    sides = split(facts, hot)
+    in_place = sides.hot.join(F.broadcast(split(lookup, hot).hot), key, how)
+    return in_place.unionByName(sides.balanced.join(lookup, key, how))
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -49,15 +47,23 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if _fits_broadcast(rows) or (is_plain_scan and rows.inputFiles()) else materialize(rows)
 
 
-def with_covered_cells(boxes: DataFrame, per_degree: float) -> DataFrame:
-    """Repeat each box for every grid cell that it touches, so that positions find it by an equi-join."""
+def grid_index(boxes: DataFrame, per_degree: float, *key: str) -> DataFrame:
+    """For each grid cell and any further ``key``, the sorted array of the ``boxes`` that touch the cell.
+
+    Positions then find their boxes by a ``lookup_join`` on the cell. The index is materialized, because
+    no estimate foresees how many cells a large box covers.
+    """
 
     def cells(low: str, high: str, limit: float) -> Column:
         first, last = (F.greatest(F.least(name, F.lit(limit)), F.lit(-limit)) for name in (low, high))
-        return F.sequence(F.floor(first * per_degree), F.floor(last * per_degree)).cast("array<int>")
+        return F.explode(F.sequence(F.floor(first * per_degree), F.floor(last * per_degree)).cast("array<int>"))
 
-    by_latitude = boxes.withColumn("cell_lat", F.explode(cells("min_lat", "max_lat", 90.0)))
-    return by_latitude.withColumn("cell_lon", F.explode(cells("min_lon", "max_lon", 180.0)))
+    return materialize(
+        boxes.withColumn("cell_lat", cells("min_lat", "max_lat", 90.0))
+        .withColumn("cell_lon", cells("min_lon", "max_lon", 180.0))
+        .groupBy(*key, "cell_lat", "cell_lon")
+        .agg(F.sort_array(F.collect_set(F.struct(*boxes.drop(*key).columns))).alias("boxes"))
+    )
 
 
 def as_of_join(
@@ -111,11 +117,3 @@ def as_of_join(
 def _fits_broadcast(rows: DataFrame) -> bool:
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def _hot_keys(facts: DataFrame, key: list[str]) -> DataFrame:
-    """The keys with more than one ``_MAX_HOT_KEYS``-th of all rows, of which there are fewer than that."""
-    counts = facts.groupBy(*key).count()
-    total = counts.agg(F.sum("count")).scalar()
-    hot = counts.where(F.col("count") > F.greatest(total / _MAX_HOT_KEYS, F.lit(1)))
-    return materialize(hot.select(*(F.col(name).alias(f"hot_{name}") for name in key)))

@@ -16,14 +16,14 @@ def lowest_per_key(
 
     This is an aggregation, not a window: each task keeps one row for a key before the shuffle.
     """
-    return _one_per_key(F.min_by, rows, key, order, columns)
+    return _one_per_key(F.min, rows, key, order, columns)
 
 
 def highest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], columns: Sequence[str]
 ) -> DataFrame:
     """Like ``lowest_per_key``, for each key's last row."""
-    return _one_per_key(F.max_by, rows, key, order, columns)
+    return _one_per_key(F.max, rows, key, order, columns)
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
@@ -44,7 +44,7 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 
 
 def _one_per_key(
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column], Column],
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[ColumnOrName],
@@ -52,5 +52,7 @@ def _one_per_key(
 ) -> DataFrame:
     if not columns:
         return rows.select(*key).distinct()
-    picked = rows.groupBy(*key).agg(pick(F.struct(*columns), F.struct(*order)).alias("picked"))
-    return picked.select(*key, "picked.*")
+    in_order = {term for term in order if isinstance(term, str)}
+    terms = (term if isinstance(term, str) else term.alias(f"term_{place}") for place, term in enumerate(order))
+    ranked = F.struct(*terms, *(name for name in columns if name not in in_order))
+    return rows.groupBy(*key).agg(pick(ranked).alias("picked")).select(*key, *(f"picked.{name}" for name in columns))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import day_of, seconds_between
+from wakeline.functions.clock import seconds_between
 
 
 def consecutive_pairs(
@@ -43,8 +43,8 @@ def consecutive_pairs(
 def long_runs(reports: DataFrame, label: str, min_seconds: int, max_gap_seconds: int | None = None) -> DataFrame:
     """The maximal runs of a vessel's reports that share a non-null ``label`` and last ``min_seconds``.
 
-    ``reports`` has one row for each (``mmsi``, ``event_time``), with ``latitude``, ``longitude`` and
-    ``sog``. A silence of more than ``max_gap_seconds`` also ends a run. The result has ``mmsi``, the
+    ``reports`` has one row for each (``mmsi``, ``event_time``), with its ``day``, ``latitude``, ``longitude``
+    and ``sog``. A silence of more than ``max_gap_seconds`` also ends a run. The result has ``mmsi``, the
     label, ``started_at``, ``ended_at``, ``reports``, ``start_latitude``, ``start_longitude``,
     ``min_sog``, ``sog_sum`` and ``is_open``, which marks a run that holds the vessel's last report.
 
@@ -66,8 +66,7 @@ def long_runs(reports: DataFrame, label: str, min_seconds: int, max_gap_seconds:
 
     in_day = Window.partitionBy("mmsi", "day").orderBy("event_time")
     pieces = (
-        reports.withColumn("day", day_of("event_time"))
-        .withColumns(
+        reports.withColumns(
             {
                 "continues": continues(in_day, "event_time", "event_time"),
                 "opens_day": F.lag("event_time").over(in_day).isNull(),

@@ -7,11 +7,11 @@ from wakeline.analytics import audits, dark, dashboard, fleet, tankers
 from wakeline.functions.clock import iso_text, utc_now
 from wakeline.functions.geo import REGION_NAMES
 from wakeline.operators.picking import side_by_side
-from wakeline.plans.concurrency import together
-from wakeline.sources.files import Location
+from wakeline.runtime.concurrency import together
+from wakeline.runtime.files import Location
+from wakeline.runtime.scratch import materialize
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups
-from wakeline.sources.scratch import materialize
 
 _LAYERS = ("bronze", "silver_positions", "silver_quarantine", "silver_ship_static", "gold_dark_events")
 _TIMES = ("latest_event_time", "latest_bronze_ingest", "latest_silver_processed", "latest_gold_computed")

@@ -8,7 +8,7 @@ from wakeline.analytics.enrichment import with_flag
 from wakeline.functions.clock import utc_now
 from wakeline.operators.joins import measured
 from wakeline.operators.picking import side_by_side
-from wakeline.plans.concurrency import together
+from wakeline.runtime.concurrency import together
 from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_STORAGE_RULE, DarkRule, StorageRule
 from wakeline.sources.lake import Lake
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from wakeline.analytics import frames as decoding
 from wakeline.analytics.tracks import distinct_reports, latest_reports
 from wakeline.operators.joins import lookup_join
-from wakeline.plans.concurrency import together
 from wakeline.plans.summaries import report
+from wakeline.runtime.concurrency import together
+from wakeline.runtime.scratch import materialize
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
-from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import AppendTable, KeyedTable
 
 _FIX = ("latitude", "longitude", "sog")

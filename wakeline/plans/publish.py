@@ -1,6 +1,7 @@
 """Replaying stored frames to a message log."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.analytics.frames import to_log_records
 from wakeline.sources.kafka import KafkaLog
@@ -11,14 +12,18 @@ DEFAULT_PARTITIONS = 4
 def publish_to_folder(frames: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Write frames as log records to a new folder, with a subfolder for each partition, and return them.
 
-    There is no shuffle. Every task adds its own files to the partitions, as producers do, so a key
-    that floods one partition does not flood one task.
+    A key always maps to the same partition, and frames without one are spread evenly. There is no
+    shuffle: every task adds its own files to the partitions, as producers do, so a key that floods
+    one partition does not flood one task.
     """
-    records = to_log_records(frames, partitions)
+    if partitions < 1:
+        raise ValueError("a log needs at least one partition")
+    spread = F.nvl2("key", F.xxhash64("key"), F.xxhash64("source_partition", "source_offset"))
+    records = to_log_records(frames).withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int"))
     records.write.partitionBy("partition").parquet(path)
     return frames.sparkSession.read.schema(records.schema).parquet(path)
 
 
 def publish_to_kafka(frames: DataFrame, log: KafkaLog) -> None:
     """Send frames to a topic, at least once."""
-    log.send(to_log_records(frames, partitions=1))
+    log.send(to_log_records(frames))

@@ -143,3 +143,14 @@ WITH {sql.FRAMES}
 SELECT mmsi, count(*) AS frames, sum(count(*)) OVER ()::BIGINT AS total_frames
 FROM frames WHERE mmsi IS NOT NULL GROUP BY mmsi QUALIFY 200 * count(*) > total_frames
 """
+
+
+def frames_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the frames and bytes that each message key puts on the log, to size and balance its partitions."""
+    return audits.load_by_key(Capture(spark, data_dir).frames())
+
+
+FRAMES_BY_KEY_SQL = f"""
+SELECT {sql.MESSAGE_KEY} AS msg_key, count(*) AS frames, sum(strlen(raw_payload))::BIGINT AS payload_bytes
+FROM bronze_frames WHERE raw_payload IS NOT NULL GROUP BY msg_key
+"""

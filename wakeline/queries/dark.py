@@ -7,11 +7,11 @@ from wakeline.analytics import dark, dark_context, tracks
 from wakeline.analytics.enrichment import with_flag
 from wakeline.analytics.frames import valid_reports
 from wakeline.plans import gold
-from wakeline.plans.ledgers import dark_gap_ledger
 from wakeline.plans.summaries import report
 from wakeline.queries import sql
+from wakeline.runtime.scratch import scratch_path
 from wakeline.sources.capture import Capture
-from wakeline.sources.scratch import scratch_path
+from wakeline.streaming.ledgers import dark_gap_ledger
 
 _CADENCE = f"""{sql.GAPS},
 cadence AS (
@@ -34,6 +34,19 @@ outages AS (
            {sql.seconds("outage_start", "outage_end")} AS outage_seconds
     FROM position_history QUALIFY outage_seconds > 600)"""
 
+_COVERAGE = f"""{sql.GAPS},
+heard AS (SELECT DISTINCT {sql.cell(4)}, floor(epoch(event_time) / 600) AS slot FROM reports),
+silences AS (
+    SELECT mmsi, dark_start, dark_end, {sql.cell(4, "prev_latitude", "prev_longitude")},
+           floor(epoch(dark_start) / 600) AS start_slot, floor(epoch(dark_end) / 600) AS end_slot
+    FROM dark),
+covered AS (
+    SELECT mmsi, dark_start, dark_end, s.cell_lat, s.cell_lon, (end_slot - start_slot - 1)::BIGINT AS slots,
+           count(slot) AS heard_slots, count(slot) / any_value(end_slot - start_slot - 1) AS coverage
+    FROM silences s LEFT JOIN heard h
+      ON h.cell_lat = s.cell_lat AND h.cell_lon = s.cell_lon AND slot > start_slot AND slot < end_slot
+    GROUP BY ALL)"""
+
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every report with the vessel's previous one, and measure the gap between them."""
@@ -136,18 +149,26 @@ def dark_event_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dark_context.coverage_during_gaps(Capture(spark, data_dir).positions())
 
 
-DARK_EVENT_COVERAGE_SQL = f"""
-WITH {sql.GAPS},
-heard AS (SELECT DISTINCT {sql.cell(4)}, floor(epoch(event_time) / 600) AS slot FROM reports),
-silences AS (
-    SELECT mmsi, dark_start, dark_end, {sql.cell(4, "prev_latitude", "prev_longitude")},
-           floor(epoch(dark_start) / 600) AS start_slot, floor(epoch(dark_end) / 600) AS end_slot
-    FROM dark)
-SELECT mmsi, dark_start, dark_end, s.cell_lat, s.cell_lon, (end_slot - start_slot - 1)::BIGINT AS slots,
-       count(slot) AS heard_slots, count(slot) / any_value(end_slot - start_slot - 1) AS coverage
-FROM silences s LEFT JOIN heard h
-  ON h.cell_lat = s.cell_lat AND h.cell_lon = s.cell_lon AND slot > start_slot AND slot < end_slot
-GROUP BY ALL
+DARK_EVENT_COVERAGE_SQL = f"WITH {_COVERAGE} SELECT * FROM covered"
+
+
+def dark_event_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each dark event down to a feed outage, a stay in port or a dead zone, or leave it unexplained."""
+    capture = Capture(spark, data_dir)
+    return dark_context.explain_gaps(capture.positions(), capture.port_zones())
+
+
+DARK_EVENT_EXPLANATIONS_SQL = f"""
+WITH {_COVERAGE}, {_OUTAGES},
+evidence AS (
+    SELECT mmsi, dark_start, dark_end, gap_seconds,
+           (SELECT coalesce(sum(o.outage_seconds), 0)::BIGINT FROM outages o
+            WHERE outage_start >= dark_start AND outage_end <= dark_end) AS outage_seconds,
+           {sql.port("prev_latitude", "prev_longitude")} AS port_name, coverage
+    FROM dark JOIN covered USING (mmsi, dark_start, dark_end))
+SELECT *, CASE WHEN gap_seconds - outage_seconds <= 1800 THEN 'feed outage' WHEN port_name IS NOT NULL THEN 'in port'
+               WHEN coverage < 0.5 THEN 'dead zone' ELSE 'unexplained' END AS explanation
+FROM evidence
 """
 
 
@@ -158,11 +179,7 @@ def dark_draught_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DARK_DRAUGHT_CHANGES_SQL = f"""
-WITH {sql.GAPS}, {sql.TANKERS},
-draughts AS (
-    SELECT mmsi, event_time, first(max_draught ORDER BY kafka_partition, kafka_offset) AS first_draught,
-           last(max_draught ORDER BY kafka_partition, kafka_offset) AS last_draught
-    FROM static_history WHERE event_time IS NOT NULL AND max_draught > 0 AND isfinite(max_draught) GROUP BY ALL)
+WITH {sql.GAPS}, {sql.TANKERS}, {sql.DRAUGHTS}
 SELECT d.mmsi, dark_start, dark_end, b.last_draught AS draught_before, a.first_draught AS draught_after,
        CASE WHEN draught_after > draught_before THEN 'loaded' ELSE 'discharged' END AS direction
 FROM (FROM dark SEMI JOIN tanker_list USING (mmsi)) d

@@ -8,9 +8,9 @@ from wakeline.functions.frames import FRAME_FIELDS
 from wakeline.plans.publish import publish_to_folder
 from wakeline.plans.summaries import report
 from wakeline.queries import sql
+from wakeline.runtime.scratch import scratch_path
 from wakeline.sources.capture import Capture
 from wakeline.sources.schemas import LOG_POSITION
-from wakeline.sources.scratch import scratch_path
 from wakeline.streaming import bronze
 from wakeline.streaming.runner import wait_for
 
@@ -30,10 +30,8 @@ def frame_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-FRAME_PUBLISH_SQL = """
-SELECT kafka_partition AS source_partition, kafka_offset AS source_offset,
-       nullif(json_extract_string(CASE WHEN json_valid(raw_payload) THEN raw_payload END, '$.MetaData.MMSI'), '')
-           AS msg_key,
+FRAME_PUBLISH_SQL = f"""
+SELECT kafka_partition AS source_partition, kafka_offset AS source_offset, {sql.MESSAGE_KEY} AS msg_key,
        raw_payload AS msg_value, edge_ingest_ts AS ingest_ts
 FROM bronze_frames WHERE raw_payload IS NOT NULL
 """

@@ -14,9 +14,7 @@ legs AS (
 
 _LOCATED = f"""{sql.GAPS},
 located AS (
-    SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY event_time DESC) AS age,
-           (SELECT arg_min(port_name, zone_id) FROM port_zones
-            WHERE latitude BETWEEN min_lat AND max_lat AND longitude BETWEEN min_lon AND max_lon) AS port_name
+    SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY event_time DESC) AS age, {sql.port()} AS port_name
     FROM reports)"""
 
 _CALLS = f"""{_LOCATED},
@@ -37,6 +35,21 @@ WITH {_LEGS} SELECT mmsi, prev_time, event_time, distance_nm, implied_knots FROM
 """
 
 
+def vessel_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each vessel's day: miles sailed, time tracked, time dark and impossible jumps."""
+    return tracks.daily_activity(Capture(spark, data_dir).positions())
+
+
+VESSEL_DAILY_ACTIVITY_SQL = f"""
+WITH {_LEGS}
+SELECT mmsi, event_time::DATE AS day, count(*) AS legs, count(*) FILTER (is_jump) AS jumps,
+       coalesce(sum(distance_nm) FILTER (NOT is_jump), 0) AS sailed_nm,
+       coalesce(sum(gap_seconds) FILTER (gap_seconds <= 1800), 0)::BIGINT AS tracked_seconds,
+       coalesce(sum(gap_seconds) FILTER (gap_seconds > 1800), 0)::BIGINT AS dark_seconds
+FROM legs GROUP BY mmsi, day
+"""
+
+
 def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a daily heat map of vessels, tankers and speed on a sixteenth-degree grid."""
     capture = Capture(spark, data_dir)
@@ -123,6 +136,38 @@ FROM voyages LEFT JOIN tanker_list t USING (mmsi) GROUP BY from_port, to_port
 """
 
 
+def port_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each port's arrivals and departures by day, and the vessels lying there at the day's end."""
+    return ports.daily_port_traffic(port_calls(spark, data_dir))
+
+
+PORT_DAILY_TRAFFIC_SQL = f"""
+WITH {_CALLS},
+stays AS (
+    SELECT port_name, arrived_at::DATE AS came, CASE WHEN NOT is_open THEN departed_at::DATE END AS went FROM calls),
+days AS (SELECT port_name, came AS day FROM stays UNION SELECT port_name, went FROM stays WHERE went IS NOT NULL)
+SELECT port_name, day, count(*) FILTER (came = day) AS arrivals, count(*) FILTER (went = day) AS departures,
+       count(*) FILTER (came <= day AND (went IS NULL OR went > day)) AS vessels_in_port
+FROM days JOIN stays USING (port_name) GROUP BY port_name, day
+"""
+
+
+def tanker_port_cargo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell exporting from importing ports by whether tankers leave them deeper or lighter than they came."""
+    return ports.tanker_cargo_moves(port_calls(spark, data_dir), Capture(spark, data_dir).profiles())
+
+
+TANKER_PORT_CARGO_SQL = f"""
+WITH {_CALLS}, {sql.TANKERS}, {sql.DRAUGHTS}
+SELECT port_name, count(*) AS tanker_calls, count(*) FILTER (a.first_draught > b.last_draught) AS loadings,
+       count(*) FILTER (a.first_draught < b.last_draught) AS discharges, loadings - discharges AS net_loadings
+FROM (FROM calls SEMI JOIN tanker_list USING (mmsi) WHERE NOT is_open) c
+ASOF LEFT JOIN draughts b ON b.mmsi = c.mmsi AND arrived_at >= b.event_time
+ASOF LEFT JOIN draughts a ON a.mmsi = c.mmsi AND departed_at <= a.event_time
+GROUP BY port_name
+"""
+
+
 def destination_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, port by port, how often arriving vessels had declared that port as their destination."""
     capture = Capture(spark, data_dir)

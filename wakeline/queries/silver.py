@@ -7,25 +7,30 @@ from wakeline.analytics.frames import to_bronze, valid_reports
 from wakeline.plans import maintenance
 from wakeline.plans.summaries import report
 from wakeline.queries import sql
+from wakeline.runtime.scratch import materialize, scratch_path
 from wakeline.sources.capture import Capture
 from wakeline.sources.schemas import LOG_POSITION, POSITION_HISTORY, REPORT_KEY
-from wakeline.sources.scratch import materialize, scratch_path
 from wakeline.sources.tables import AppendTable
 from wakeline.streaming import silver
 from wakeline.streaming.runner import wait_for
 
 
 def silver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream bronze into valid position reports with their flag state, one for each vessel and second.
-
-    The stream keeps whichever copy of a report it meets first, so no SQL can state its rows.
-    """
+    """Stream bronze into valid position reports with their flag state, one for each vessel and second."""
     capture = Capture(spark, data_dir)
     lake = capture.lake_over_frames()
     wait_for(silver.start_positions(lake, capture.countries()))
     return lake.positions.read().drop("silver_processed_ts")
 
 
+SILVER_POSITIONS_SQL = f"""
+WITH {sql.FRAMES}, {sql.gaps("valid")}
+SELECT {sql.SHIP_MID} AS mid, mmsi, ship_name, event_time, latitude, longitude, sog, cog, true_heading, nav_status,
+       kafka_partition, kafka_offset, bronze_ingest_ts, {sql.flag()} AS flag_country
+FROM reports
+"""
+
+
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the position reports that fail a quality check into quarantine, each with its reason."""
     lake = Capture(spark, data_dir).lake_over_frames()
@@ -117,12 +122,7 @@ def positions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.drop("silver_processed_ts")
 
 
-POSITIONS_BACKFILL_SQL = f"""
-WITH {sql.FRAMES}, {sql.gaps("valid")}
-SELECT {sql.SHIP_MID} AS mid, mmsi, ship_name, event_time, latitude, longitude, sog, cog, true_heading, nav_status,
-       kafka_partition, kafka_offset, bronze_ingest_ts, {sql.flag()} AS flag_country
-FROM reports
-"""
+POSITIONS_BACKFILL_SQL = SILVER_POSITIONS_SQL
 
 
 def positions_merge(spark: SparkSession, data_dir: str) -> DataFrame:

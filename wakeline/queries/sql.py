@@ -60,6 +60,12 @@ def distance(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
         + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)))))"""
 
 
+def port(latitude: str = "latitude", longitude: str = "longitude") -> str:
+    """The port of the lowest zone that holds a position."""
+    return f"""(SELECT arg_min(port_name, zone_id) FROM port_zones
+        WHERE {latitude} BETWEEN min_lat AND max_lat AND {longitude} BETWEEN min_lon AND max_lon)"""
+
+
 def with_destination(table: str) -> str:
     """A table with ``dest_clean``, ``destination`` and ``is_alias`` for its ``destination_raw``."""
     is_place = "dest_clean NOT IN ('', 'UNKNOWN', 'NA', 'N A', 'NIL', 'NONE', 'ORDER', 'ORDERS', 'FOR ORDER')"
@@ -157,6 +163,9 @@ GAPS = gaps()
 TANKERS = tanker_list()
 LOG_AS_FRAMES = "(SELECT *, decode(msg_value) AS raw_payload FROM log_records)"
 PROFILE_FRAMES = "(SELECT * FROM frames WHERE message_type = 'ShipStaticData')"
+MESSAGE_KEY = (
+    "nullif(json_extract_string(CASE WHEN json_valid(raw_payload) THEN raw_payload END, '$.MetaData.MMSI'), '')"
+)
 SHIP_MID = "CASE WHEN mmsi BETWEEN 200000000 AND 799999999 THEN left(mmsi::VARCHAR, 3) END"
 NEWEST_PROFILE_FIRST = (
     "event_time DESC NULLS LAST, silver_processed_ts DESC, kafka_partition DESC, kafka_offset DESC"
@@ -181,3 +190,9 @@ BROADCASTS = f"""
     broadcasts AS (
         SELECT DISTINCT ON (mmsi, event_time) * FROM static_history
         WHERE mmsi IS NOT NULL AND event_time IS NOT NULL ORDER BY {NEWEST_PROFILE_FIRST})"""
+
+DRAUGHTS = """
+    draughts AS (
+        SELECT mmsi, event_time, first(max_draught ORDER BY kafka_partition, kafka_offset) AS first_draught,
+               last(max_draught ORDER BY kafka_partition, kafka_offset) AS last_draught
+        FROM static_history WHERE event_time IS NOT NULL AND max_draught > 0 AND isfinite(max_draught) GROUP BY ALL)"""

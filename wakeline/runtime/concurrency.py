@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,9 @@ _Result = TypeVar("_Result")
 def together(spark: SparkSession, *actions: Callable[[], _Result]) -> list[_Result]:
     """The results of all actions, so that one fills the cores that another's last tasks leave idle.
 
-    The actions inherit the caller's job group and tags. If any fails, its error is raised once all have ended.
+    The actions inherit the caller's job group, tags and context variables. If any fails, its error
+    is raised once all have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

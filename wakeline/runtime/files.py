@@ -31,6 +31,15 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
 
+    def make_folder(self) -> None:
+        """Create this folder, unless something is there already."""
+        if not self.exists():
+            self._system.mkdirs(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove this file or folder. Only for what the running job has itself created."""
+        self._system.delete(self._hadoop_path, True)
+
     def publish_as(self, target: "Location") -> None:
         """Give this file or folder its final name, which must be free."""
         if target.exists():

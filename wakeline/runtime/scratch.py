@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.runtime.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_steps_written: ContextVar[list[str]] = ContextVar("steps_written")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that is not in use, inside this application's part of the shared folder."""
@@ -18,15 +25,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, without their lineage and with their true size known."""
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
+    _steps_written.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def tidy_steps(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` created in it. Use up their frames inside."""
+    created = []
+    outer = _steps_written.set(created)
+    try:
+        yield
+    finally:
+        _steps_written.reset(outer)
+        for path in created:
+            Location(spark, path).remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
     return context.getCheckpointDir()

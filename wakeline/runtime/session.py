@@ -1,23 +1,30 @@
-"""A Spark session with the settings that the jobs run best with."""
+"""A Spark session with the settings that the jobs run best with. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression triples the calls into the JVM that build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # The first run of the position stream remembers its whole backlog, which does not belong on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def build_session(app_name: str = "wakeline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Whatever ``settings`` or the cluster's configuration say takes precedence."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for name, value in _DEFAULTS.items():
+    """Get or create a session. ``settings`` take precedence over the defaults here."""
+    spark = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for name, value in _UNLESS_SET.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.runtime.scratch import scratch_path
 from wakeline.sources import schemas
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups, read_aliases, read_countries
-from wakeline.sources.scratch import scratch_path
 from wakeline.sources.tables import AppendTable, stream_parquet
 
 

@@ -12,13 +12,17 @@ _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """One topic. With a ``username``, the connection uses TLS and SASL PLAIN."""
+    """One topic. With a ``username``, the connection uses TLS and SASL PLAIN.
+
+    A backlog is read in tasks of at most ``records_per_task``, however few or uneven the log's partitions are.
+    """
 
     servers: str
     topic: str
     username: str | None = None
     password: str = field(default="", repr=False)
     login_module: str = _PLAIN_LOGIN
+    records_per_task: int = 1_000_000
 
     def connection_options(self) -> dict[str, str]:
         """The connector options that reading and writing share."""
@@ -37,6 +41,7 @@ class KafkaLog:
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "includeHeaders": "true",
+            "maxRecordsPerPartition": str(self.records_per_task),
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:

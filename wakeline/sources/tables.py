@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions.clock import day_of
 from wakeline.operators.picking import highest_per_key
-from wakeline.sources.files import Location
-from wakeline.sources.scratch import materialize
+from wakeline.runtime.files import Location
+from wakeline.runtime.scratch import materialize
 
 _COMMIT = "commit"
 _DATE = "event_date"
@@ -92,9 +92,9 @@ class AppendTable:
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days on which ``rows`` lie. Other days' files are not opened."""
-        days = rows.select(day_of(self._dated_by).alias(_DATE)).distinct()
-        # One row for each calendar day, however many rows there are.
-        return self.scan().join(F.broadcast(days), _DATE, "left_semi").drop(_COMMIT, _DATE)
+        # One entry for each calendar day, however many rows there are.
+        days = rows.agg(F.collect_set(day_of(self._dated_by))).scalar()
+        return self.scan().where(F.array_contains(days, F.col(_DATE))).drop(_COMMIT, _DATE)
 
     def read_since_start_of(self, rows: DataFrame, commits: Sequence[str] | None = None) -> DataFrame:
         """The stored rows from the lowest offset or time in ``rows`` on. Older data is skipped in the scan."""
@@ -107,15 +107,21 @@ class AppendTable:
     def scan(self, commits: Sequence[str] | None = None) -> DataFrame:
         """Like ``read``, with the partition columns."""
         schema = f"{self.schema}, {_COMMIT} string" + (f", {_DATE} date" if self._dated_by else "")
-        if not Location(self.spark, self.path).exists():
-            return self.spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if commits is None else rows.where(F.col(_COMMIT).isin(list(commits)))
+        reader = self.spark.read.schema(schema)
+        if commits:
+            return reader.option("basePath", self.path).parquet(*map(self._commit_path, commits))
+        if commits is None and Location(self.spark, self.path).exists():
+            return reader.parquet(self.path)
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def stream(self) -> DataFrame:
         """Every row, past and future, as a stream."""
         return stream_parquet(self.spark, self.path, self.schema)
 
+    def create(self) -> None:
+        """Make the table's folder, so that it can be streamed before its first commit."""
+        Location(self.spark, self.path).make_folder()
+
     def lacking(self, rows: DataFrame, commits: Sequence[str] | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored. ``rows`` is read several times and should be cheap."""
         stored_keys = self.read_since_start_of(rows, commits).select(*self.key).distinct()
@@ -140,6 +146,9 @@ class AppendTable:
             self.path, partitionBy=[_COMMIT, *self._partitions]
         )
 
+    def _commit_path(self, commit: str) -> str:
+        return f"{self.path}/{_COMMIT}={commit}"
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = rows.select(*self.columns)
         return declared.withColumn(_DATE, day_of(self._dated_by)) if self._dated_by else declared
@@ -150,7 +159,7 @@ class AppendTable:
         return staged
 
     def _publish(self, staged: Location, commit: str) -> Location:
-        target = Location(self.spark, f"{self.path}/{_COMMIT}={commit}")
+        target = Location(self.spark, self._commit_path(commit))
         staged.publish_as(target)
         return target
 

@@ -10,6 +10,7 @@ from wakeline.analytics.dark import dark_gaps
 from wakeline.functions.clock import DAY, slot_number
 from wakeline.operators.joins import lookup_join, measured
 from wakeline.operators.picking import stacked
+from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
 from wakeline.sources.tables import AppendTable, KeyedTable
@@ -59,7 +60,7 @@ class TrackLedger:
                 vessels = measured(arrived.select("mmsi").distinct())
                 same_days = lookup_join(self._marks.read_days_of(arrived), vessels, ["mmsi"], "left_semi")
                 day_ends = lookup_join(self._day_ends.read(), vessels, ["mmsi"], "left_semi")
-                context = stacked(same_days, day_ends.select(*arrived.columns))
+                context = materialize(stacked(same_days, day_ends.select(*arrived.columns)))
                 changes = _difference(self._find(context), self._find(stacked(context, arrived)))
                 whole_days = stacked(same_days, arrived)
             else:
@@ -92,15 +93,11 @@ def dark_gap_ledger(spark: SparkSession, path: str, rule: DarkRule = DEFAULT_DAR
 
 def crossing_ledger(spark: SparkSession, path: str) -> TrackLedger:
     """A ledger of region crossings."""
-
-    def sightings(positions: DataFrame) -> DataFrame:
-        return tracks.distinct_reports(tracks.region_sightings(positions), *LOG_POSITION, "region")
-
     return TrackLedger(
         spark,
         path,
         input_columns=[*REPORT_KEY, *LOG_POSITION, "latitude", "longitude"],
-        to_marks=sightings,
+        to_marks=tracks.region_sightings,
         mark_schema="mmsi bigint, event_time timestamp_ntz, kafka_partition int, kafka_offset bigint, region string",
         find=tracks.region_crossings,
         finding_schema=(

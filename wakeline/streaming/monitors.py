@@ -12,11 +12,11 @@ from wakeline.analytics.frames import inspected, valid_reports
 from wakeline.analytics.tracks import recency
 from wakeline.functions.frames import SHIP_PROFILE
 from wakeline.operators.joins import lookup_join, measured
-from wakeline.plans.ledgers import TrackLedger, crossing_ledger, dark_gap_ledger
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.lake import Lake
 from wakeline.sources.schemas import LOG_POSITION
 from wakeline.sources.tables import AppendTable, KeyedTable
+from wakeline.streaming.ledgers import TrackLedger, crossing_ledger, dark_gap_ledger
 from wakeline.streaming.runner import start, start_upserting, wait_for
 
 

@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.sources.files import Location
-from wakeline.sources.scratch import materialize
+from wakeline.runtime.files import Location
+from wakeline.runtime.scratch import materialize, tidy_steps
 from wakeline.sources.tables import AppendTable, KeyedTable
 
 _POLL_SECONDS = 1
@@ -21,17 +21,25 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``write``: at an interval such as "1 minute", or else until drained."""
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with tidy_steps(batch.sparkSession):
+            write(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(write).trigger(**trigger).start()
+    return writer.foreachBatch(write_and_tidy).trigger(**trigger).start()
 
 
-def start_appending(stream: DataFrame, table: AppendTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_appending(
+    stream: DataFrame, table: AppendTable, checkpoint: str, every: str | None = None, output_mode: str = "append"
+) -> StreamingQuery:
     """Append a stream to a table so that no row arrives twice.
 
     A commit is named for its checkpoint and micro-batch, so a replayed batch is recognised. Rows that
     others wrote, such as a backfill or this stream before it lost a checkpoint, are recognised by key.
     """
+    table.create()
     writer = _writer_name(Location(table.spark, checkpoint))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +51,7 @@ def start_appending(stream: DataFrame, table: AppendTable, checkpoint: str, ever
         by_others = [name for name in commits if not name.startswith(writer)]
         table.append(table.lacking(materialize(batch), by_others) if by_others else batch, commit)
 
-    return start(stream, checkpoint, write, every)
+    return start(stream, checkpoint, write, every, output_mode)
 
 
 def start_upserting(stream: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:

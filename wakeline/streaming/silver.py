@@ -11,29 +11,41 @@ from wakeline.operators.picking import side_by_side
 from wakeline.settings import DEFAULT_LATENESS
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups
-from wakeline.sources.schemas import REPORT_KEY
+from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
 from wakeline.streaming.runner import start_appending
 
 
-def start_positions(
-    lake: Lake, countries: DataFrame, lateness: str = DEFAULT_LATENESS, every: str | None = None
-) -> StreamingQuery:
-    """Stream valid reports into the positions table, one for each vessel and second.
+def first_arrivals(reports: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Deduplicate a stream of reports: of each vessel and second, the first in the log among the first to arrive.
 
-    The deduplication forgets a second once it lies ``lateness`` behind the newest report, and from
-    then on drops reports that old. ``plans.maintenance.merge_reports`` brings those in afterwards.
+    A second is forgotten once it lies ``lateness`` behind the newest report, and from then on reports
+    that old are dropped. ``plans.maintenance.merge_reports`` brings those in afterwards.
+
+    ``dropDuplicates`` would shuffle every copy to one task, as from a transponder with a frozen clock.
+    An aggregation combines the copies in each task first. It emits a key whenever a batch touches it,
+    and the key is new if no other batch has.
     """
+    report = F.struct(*LOG_POSITION, *reports.drop(*REPORT_KEY, *LOG_POSITION).columns)
     # A new stream's watermark is the start of 1970. Receivers with a reset clock must not fall below it.
     watermark_time = F.greatest(to_instant("event_time"), F.timestamp_seconds(F.lit(1)))
-    reports = (
-        frames.valid_reports(lake.bronze.stream(), *frames.REPORT_DETAILS)
-        .drop("topic", "kafka_timestamp", "edge_ingest_ts")
-        .withColumn("watermark_time", watermark_time)
+    return (
+        reports.withColumns({"watermark_time": watermark_time, "batch_time": F.current_timestamp()})
         .withWatermark("watermark_time", lateness)
-        .dropDuplicates([*REPORT_KEY, "watermark_time"])
+        .groupBy("watermark_time", *REPORT_KEY)
+        .agg(F.min(report).alias("report"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*REPORT_KEY, "report.*")
     )
+
+
+def start_positions(
+    lake: Lake, countries: DataFrame, lateness: str = DEFAULT_LATENESS, every: str | None = None
+) -> StreamingQuery:
+    """Stream valid reports into the positions table, one for each vessel and second."""
+    stored = lake.bronze.stream().select("raw_payload", *LOG_POSITION, "bronze_ingest_ts")
+    reports = first_arrivals(frames.valid_reports(stored, *frames.REPORT_DETAILS), lateness)
     positions = frames.to_silver_positions(reports, countries)
-    return start_appending(positions, lake.positions, lake.checkpoint("positions"), every)
+    return start_appending(positions, lake.positions, lake.checkpoint("positions"), every, "update")
 
 
 def start_quarantine(lake: Lake, every: str | None = None) -> StreamingQuery:
