@@ -67,4 +67,10 @@ def test_a_stray_route_and_an_odd_speed_stand_out_however_often_they_are_reporte
     assert all(0 <= days[mmsi].anomaly_score < 0.1 for mmsi in range(30))
     assert days[30].route_score > math.log(100) > days[30].speed_score
     assert days[31].speed_score > math.log(100) > days[31].route_score
-    assert (days[30].cell_lat, days[30].cell_lon) == (60, 100)
+
+
+def test_a_brief_excursion_shows_in_the_peak(spark):
+    usual = [report(mmsi, second, 10.0, 20.0) for mmsi in range(30) for second in range(50)]
+    days = score_vessel_days(positions(spark, [*usual, report(0, 99, 15.0, 25.0)]), profiles(spark, []))
+    assert values(days.where("peak_score > 1"), "mmsi", "cell_lat", "cell_lon") == [(0, 60, 100)]
+    assert max(values(days, "anomaly_score")) < 1

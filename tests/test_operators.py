@@ -43,7 +43,7 @@ def test_splitting_by_hot_keys_loses_no_row(cramped):
     assert values(balanced, "k") == [2] * 20
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_joins_the_same_rows(cramped, how):
     keys = [None] * 30 + [1] * 30 + [2] * 30 + list(range(12))
     facts = table(cramped, "n int, k int", enumerate(keys))

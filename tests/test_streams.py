@@ -8,7 +8,7 @@ from tests.faults import crashing_after
 from wakeline.functions.clock import HOUR
 from wakeline.plans import maintenance
 from wakeline.sources.schemas import LOG_RECORDS
-from wakeline.sources.tables import stream_parquet
+from wakeline.sources.tables import stream_log
 from wakeline.streaming import bronze, silver
 from wakeline.streaming.runner import wait_for
 
@@ -19,7 +19,7 @@ def ingest(lake, tmp_path):
 
     def run(*offsets):
         land(tmp_path / "log", LOG_RECORDS, [record("the same body", kafka_offset=offset) for offset in offsets])
-        wait_for(bronze.start_ingest(stream_parquet(lake.spark, str(tmp_path / "log"), LOG_RECORDS), lake))
+        wait_for(bronze.start_ingest(stream_log(lake.spark, str(tmp_path / "log")), lake))
         return values(lake.bronze.read(), "kafka_offset")
 
     return run
@@ -45,6 +45,14 @@ def test_bronze_stores_a_batch_once_when_it_dies_before_its_checkpoint(ingest, l
     assert ingest(4) == [1, 2, 3, 4]
 
 
+def test_bronze_carries_on_when_records_expire_before_a_failed_batch_is_replayed(ingest, lake, tmp_path):
+    with crashing_after(lake.bronze, "commits"), pytest.raises(StreamingQueryException):
+        ingest(1, 2)
+    (expired,) = (tmp_path / "log").iterdir()
+    expired.unlink()
+    assert ingest(3) == [3]
+
+
 def test_bronze_catches_up_without_its_checkpoint(ingest, lake, monkeypatch):
     ingest(5, 7)
     monkeypatch.setattr(lake, "checkpoint", lambda stream: lake.path(f"new-checkpoints/{stream}"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.analytics.frames import decode, inspected, to_log_records, valid_reports
@@ -61,22 +61,27 @@ def offset_gaps(frames: DataFrame) -> DataFrame:
 
 
 def duplicate_reports(positions: DataFrame) -> DataFrame:
-    """The vessel seconds that are stored more than once, and whether the copies disagree."""
+    """The vessel seconds that are stored more than once, and whether the copies disagree.
+
+    The repeated keys are found from the keys alone, and only their rows are shuffled in full.
+    """
     compared = ("latitude", "longitude", "sog")
-    records = positions.groupBy(*REPORT_KEY, *LOG_POSITION, *compared).count()
+    repeated = positions.groupBy(*REPORT_KEY).count().where("count > 1").drop("count")
+    copies = lookup_join(positions, repeated, REPORT_KEY, "left_semi")
 
     def differs(name: str) -> Column:
         some_missing = F.count(name).between(1, F.count("*") - 1)
         return some_missing | ~F.min(name).eqNullSafe(F.max(name))
 
     return (
-        records.groupBy(*REPORT_KEY)
+        copies.groupBy(*REPORT_KEY, *LOG_POSITION, *compared)
+        .count()
+        .groupBy(*REPORT_KEY)
         .agg(
             F.sum("count").alias("copies"),
             F.count("*").alias("log_positions"),
             F.greatest(*map(differs, compared)).alias("conflicting"),
         )
-        .where("copies > 1")
     )
 
 
@@ -155,12 +160,8 @@ def late_reports(frames: DataFrame, lateness_seconds: int = 2 * HOUR) -> DataFra
     ``is_lost`` marks those whose vessel second no punctual report supplies.
     """
     reports = materialize(valid_reports(frames).select(*LOG_POSITION, *REPORT_KEY, "bronze_ingest_ts"))
-    # One row for each load, so this window grows with the schedule and not with the data.
-    earlier_loads = Window.orderBy("bronze_ingest_ts").rowsBetween(Window.unboundedPreceding, -1)
-    cutoff = F.max(F.max("event_time")).over(earlier_loads) - F.make_dt_interval(secs=F.lit(lateness_seconds))
-    cutoffs = measured(reports.groupBy("bronze_ingest_ts").agg(cutoff.alias("cutoff")))
-
-    timed = lookup_join(reports, cutoffs, ["bronze_ingest_ts"])
+    cutoff = F.col("newest_before") - F.make_dt_interval(secs=F.lit(lateness_seconds))
+    timed = lookup_join(reports, _newest_before_each_load(reports), ["bronze_ingest_ts"]).withColumn("cutoff", cutoff)
     is_late = (F.col("event_time") <= F.col("cutoff")).eqNullSafe(True)
     late = materialize(timed.where(is_late).distinct())
     rescued = lookup_join(timed.where(~is_late), late.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
@@ -206,6 +207,19 @@ def load_by_key(frames: DataFrame) -> DataFrame:
     )
 
 
+def _newest_before_each_load(reports: DataFrame) -> DataFrame:
+    """A running maximum over the loads: within each hour, and over one row for each hour."""
+
+    def before(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    loads = reports.groupBy("bronze_ingest_ts").agg(F.max("event_time").alias("newest"))
+    loads = loads.withColumn("hour", hour_of("bronze_ingest_ts"))
+    hours = loads.groupBy("hour").agg(F.max(F.max("newest")).over(before(Window.orderBy("hour"))).alias("carried"))
+    in_hour = F.max("newest").over(before(Window.partitionBy("hour").orderBy("bronze_ingest_ts")))
+    return loads.join(hours, "hour").select("bronze_ingest_ts", F.greatest("carried", in_hour).alias("newest_before"))
+
+
 def _with_block(records: DataFrame) -> DataFrame:
     return records.withColumn("block", F.shiftright("kafka_offset", 6))
 

@@ -23,6 +23,7 @@ from wakeline.sources.schemas import LOG_POSITION
 RECEIVE_TIME_HEADER = "ingest_ts"
 REPORT_DETAILS = ("ship_name", "cog", "true_heading", "nav_status")
 PROFILE_FIELDS = ("static_name", "destination_raw", "ship_type", "imo", "max_draught")
+SILVER_FIELDS = tuple(name for name in FRAME_FIELDS if not name.startswith("station_"))
 
 
 def to_bronze(log: DataFrame) -> DataFrame:
@@ -57,7 +58,12 @@ def to_log_records(frames: DataFrame) -> DataFrame:
 
 
 def decode(frames: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Replace ``raw_payload`` by the named ``FRAME_FIELDS``, with null for whatever cannot be read."""
+    """Replace ``raw_payload`` by the named ``FRAME_FIELDS``, with null for whatever cannot be read.
+
+    Frames that were decoded before pass through, so several jobs can share one parse.
+    """
+    if "raw_payload" not in frames.columns:
+        return frames
 
     def value(name: str) -> Column:
         raw = F.col(f"frame.{FRAME_FIELDS[name].path}")
@@ -98,12 +104,12 @@ def to_silver_positions(reports: DataFrame, countries: DataFrame) -> DataFrame:
 
 def to_silver_profiles(frames: DataFrame, lookups: Lookups) -> DataFrame:
     """The ship profile messages, unchecked, with their flag state and normalized destination."""
-    # Profiles are a small part of the feed, and a text search costs far less than parsing.
-    # Only a Unicode escape could spell the type in another way.
-    payload = F.col("raw_payload")
-    candidates = frames.where(payload.contains(SHIP_PROFILE) | payload.contains("\\u"))
+    if "raw_payload" in frames.columns:
+        # Profiles are a small part of the feed, and a text search costs far less than parsing.
+        # Only a Unicode escape could spell the type in another way.
+        frames = frames.where(F.col("raw_payload").contains(SHIP_PROFILE) | F.col("raw_payload").contains("\\u"))
     profiles = (
-        decode(candidates, ["message_type", "mmsi", "ship_name", "event_time", *PROFILE_FIELDS])
+        decode(frames, ["message_type", "mmsi", "ship_name", "event_time", *PROFILE_FIELDS])
         .where(F.col("message_type") == SHIP_PROFILE)
         .withColumns({"mid": ship_mid("mmsi"), "ship_name": F.coalesce("static_name", "ship_name")})
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.analytics.tracks import distinct_reports
+from wakeline.analytics.tracks import VESSEL_DAY, distinct_reports
 from wakeline.functions.clock import day_of
 from wakeline.operators.graph import with_component
 from wakeline.operators.joins import as_of_join, lookup_join
@@ -55,32 +55,23 @@ def with_draughts(periods: DataFrame, start: str, end: str, profiles: DataFrame)
 def versions(profiles: DataFrame) -> DataFrame:
     """Runs of equal profiles as numbered versions, each valid until the next begins.
 
-    Changes are counted within each vessel-day. A summary of each day then says how many versions
-    came before it and when the next day's first broadcast is, so no history is sorted whole.
+    Runs are found within each vessel-day. A summary of each day then says how many versions came
+    before it and when the next day's first broadcast is, so no history is sorted whole.
     """
-    in_day = Window.partitionBy("mmsi", "day").orderBy("event_time")
-    broadcasts = (
-        distinct_profiles(profiles, *_DECLARED)
-        .select(*REPORT_KEY, day_of("event_time").alias("day"), F.struct(*_DECLARED).alias("declared"))
-        .withColumn("is_change", ~F.col("declared").eqNullSafe(F.lag("declared").over(in_day)))
-        .withColumn("next_time", F.lead("event_time").over(in_day))
-        .withColumn("number_in_day", F.count_if("is_change").over(in_day))
-    )
-
+    runs = materialize(_daily_runs(profiles))
     by_day = Window.partitionBy("mmsi").orderBy("day")
     carries_on = F.col("opening").eqNullSafe(F.lag("closing").over(by_day))
     days = (
-        broadcasts.groupBy("mmsi", "day")
+        runs.groupBy(*VESSEL_DAY)
         .agg(
             F.min("event_time").alias("first_time"),
             F.min_by("declared", "event_time").alias("opening"),
             F.max_by("declared", "event_time").alias("closing"),
-            F.count_if("is_change").alias("runs"),
+            F.count("*").alias("runs"),
         )
         .withColumn("new_versions", F.col("runs") - carries_on.cast("int"))
         .select(
-            "mmsi",
-            "day",
+            *VESSEL_DAY,
             (F.sum("new_versions").over(by_day) - F.col("runs")).alias("numbered_before"),
             F.lead("first_time").over(by_day).alias("next_day_time"),
         )
@@ -88,13 +79,13 @@ def versions(profiles: DataFrame) -> DataFrame:
 
     version_no = (F.col("numbered_before") + F.col("number_in_day")).cast("int").alias("version_no")
     return (
-        broadcasts.join(days, ["mmsi", "day"])
+        runs.join(days, list(VESSEL_DAY))
         .select("*", "declared.*")
         .groupBy("mmsi", version_no, *_DECLARED)
         .agg(
             F.min("event_time").alias("valid_from"),
             F.max_by(F.coalesce("next_time", "next_day_time"), "event_time").alias("valid_to"),
-            F.count("*").alias("broadcasts"),
+            F.sum("broadcasts").alias("broadcasts"),
         )
         .select("mmsi", "version_no", "valid_from", "valid_to", *_DECLARED, "broadcasts")
     )
@@ -115,3 +106,27 @@ def identity_groups(profiles: DataFrame) -> DataFrame:
         F.count_distinct("imo").alias("group_hulls"),
     )
     return lookup_join(grouped.select("mmsi", "component").distinct(), groups, ["component"]).drop("component")
+
+
+def _daily_runs(profiles: DataFrame) -> DataFrame:
+    """The first broadcast of each run within a vessel-day, with the run's number, length and successor."""
+    in_day = Window.partitionBy(*VESSEL_DAY).orderBy("event_time")
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        distinct_profiles(profiles, *_DECLARED)
+        .select(*REPORT_KEY, day_of("event_time").alias("day"), F.struct(*_DECLARED).alias("declared"))
+        .select(
+            "*",
+            F.lag("declared").over(in_day).alias("previous"),
+            (F.count("*").over(whole_day) - F.row_number().over(in_day) + 1).alias("remaining"),
+        )
+        .where(~F.col("declared").eqNullSafe(F.col("previous")))
+        .select(
+            *VESSEL_DAY,
+            "event_time",
+            "declared",
+            F.row_number().over(in_day).alias("number_in_day"),
+            (F.col("remaining") - F.lead("remaining", default=0).over(in_day)).alias("broadcasts"),
+            F.lead("event_time").over(in_day).alias("next_time"),
+        )
+    )

@@ -6,7 +6,7 @@ A tanker is any vessel that ever declared a tanker's ship type.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.analytics.tracks import distinct_reports
+from wakeline.analytics.tracks import daily_tracks, distinct_reports
 from wakeline.functions.clock import HOUR, day_of, hour_label, hour_of, seconds_between
 from wakeline.functions.columns import ColumnOrName, exact_mean, rounded
 from wakeline.functions.geo import box_diagonal_nm, region_of
@@ -36,9 +36,9 @@ def of_tankers(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup_join(rows, tanker_set(profiles).select("mmsi"), ["mmsi"], "left_semi")
 
 
-def hourly_presence(positions: DataFrame, *places: ColumnOrName) -> DataFrame:
-    """One row for each ``hour`` and ``mmsi`` with a report, and for each of any ``places``."""
-    return positions.select(*places, hour_of("event_time").alias("hour"), "mmsi").distinct()
+def hourly_presence(positions: DataFrame, *more: ColumnOrName) -> DataFrame:
+    """One row for each ``hour`` and ``mmsi`` with a report, and for each value of any ``more`` columns."""
+    return positions.select(*more, hour_of("event_time").alias("hour"), "mmsi").distinct()
 
 
 def flow_of(presence: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -58,8 +58,9 @@ def hourly_flow(positions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def regional_flow(positions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distinct vessels and tankers in each region and hour."""
-    reports = distinct_reports(positions, "latitude", "longitude")
-    return flow_of(hourly_presence(reports, region_of("latitude", "longitude").alias("region")), profiles)
+    reports = daily_tracks(positions, "latitude", "longitude")
+    presence = hourly_presence(reports, "day", region_of("latitude", "longitude").alias("region"))
+    return flow_of(presence.drop("day"), profiles)
 
 
 def recent_flow(flow: DataFrame, hours: int = 12) -> DataFrame:

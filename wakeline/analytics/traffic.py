@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.profiles import latest_profiles
 from wakeline.analytics.tankers import with_tanker_label
-from wakeline.analytics.tracks import distinct_reports
-from wakeline.functions.clock import day_of
+from wakeline.analytics.tracks import daily_tracks, distinct_reports
 from wakeline.functions.geo import grid_cell
 from wakeline.functions.vessels import IDLE_BELOW_KNOTS, category_of, measured_speed
 from wakeline.operators.graph import with_component
@@ -23,8 +22,8 @@ def density(positions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Reports, vessels, tankers and mean speed for each day and sixteenth-degree cell."""
     speed = measured_speed("sog")
     visits = (
-        distinct_reports(positions, "latitude", "longitude", "sog")
-        .groupBy(day_of("event_time").alias("day"), *grid_cell("latitude", "longitude", _CELLS_PER_DEGREE), "mmsi")
+        daily_tracks(positions, "latitude", "longitude", "sog")
+        .groupBy("day", *grid_cell("latitude", "longitude", _CELLS_PER_DEGREE), "mmsi")
         .agg(F.count("*").alias("reports"), F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds"))
     )
     return (

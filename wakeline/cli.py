@@ -21,8 +21,7 @@ from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_LATENESS, DEFAULT_STORA
 from wakeline.sources.kafka import KafkaLog
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups, read_aliases, read_countries
-from wakeline.sources.schemas import LOG_RECORDS
-from wakeline.sources.tables import stream_parquet
+from wakeline.sources.tables import stream_log
 from wakeline.streaming import bronze, monitors, silver
 from wakeline.streaming.runner import wait_for
 
@@ -209,7 +208,7 @@ def _lookups(spark: SparkSession, options: argparse.Namespace) -> Lookups:
 
 
 def _log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return stream_parquet(spark, options.log, LOG_RECORDS) if options.log else _kafka(options).stream(spark)
+    return stream_log(spark, options.log) if options.log else _kafka(options).stream(spark)
 
 
 def _kafka(options: argparse.Namespace) -> KafkaLog:

@@ -95,6 +95,12 @@ def distance_nm(lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, l
     return F.degrees(2 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))) * NM_PER_DEGREE
 
 
+def unit_vector(latitude: ColumnOrName, longitude: ColumnOrName) -> list[Column]:
+    """``x``, ``y`` and ``z`` of a position on a sphere of radius 1."""
+    north, east = F.radians(latitude), F.radians(longitude)
+    return [(F.cos(north) * F.cos(east)).alias("x"), (F.cos(north) * F.sin(east)).alias("y"), F.sin(north).alias("z")]
+
+
 def box_diagonal_nm(min_lat: Column, min_lon: Column, max_lat: Column, max_lon: Column) -> Column:
     """The diagonal of a box in nautical miles, with its width measured at the middle latitude."""
     height = max_lat - min_lat

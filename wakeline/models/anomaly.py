@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.profiles import latest_profiles
-from wakeline.analytics.tracks import distinct_reports
-from wakeline.functions.clock import day_of
+from wakeline.analytics.tracks import daily_tracks
 from wakeline.functions.columns import first_match
 from wakeline.functions.geo import grid_cell
 from wakeline.functions.vessels import SOG_NOT_AVAILABLE, category_of
@@ -30,7 +29,8 @@ def score_vessel_days(positions: DataFrame, profiles: DataFrame) -> DataFrame:
 
     ``route_score`` and ``speed_score`` are the mean, over the day's reports, of -ln(share of its
     peers that did the same): 0 when all did, and about 4.6 when one in a hundred did.
-    ``anomaly_score`` is their sum, and ``cell_lat`` and ``cell_lon`` say where the day was oddest.
+    ``anomaly_score`` is their sum. A brief excursion hardly moves a mean, so ``peak_score`` is that sum
+    for the day's oddest report, and ``cell_lat`` and ``cell_lon`` say where it was.
     """
     sightings = materialize(_sightings(positions, profiles))
 
@@ -38,7 +38,7 @@ def score_vessel_days(positions: DataFrame, profiles: DataFrame) -> DataFrame:
         weight = F.when(F.col(surprise).isNotNull(), F.col("reports"))
         return F.zeroifnull(F.sum(weight * F.col(surprise)) / F.sum(weight))
 
-    oddest = F.max(F.struct(F.round(F.col("route") + F.zeroifnull("speed"), 9), *_CELL))
+    oddest = F.max(F.struct(F.round(F.col("route") + F.zeroifnull("speed"), 9).alias("peak_score"), *_CELL))
     return (
         lookup_join(sightings, _surprises(sightings), _SITUATION, "inner")
         .groupBy("mmsi", "day", "category")
@@ -47,7 +47,7 @@ def score_vessel_days(positions: DataFrame, profiles: DataFrame) -> DataFrame:
             mean("route").alias("route_score"),
             mean("speed").alias("speed_score"),
             (mean("route") + mean("speed")).alias("anomaly_score"),
-            *(oddest[name].alias(name) for name in _CELL),
+            *(oddest[name].alias(name) for name in ("peak_score", *_CELL)),
         )
     )
 
@@ -57,8 +57,8 @@ def _sightings(positions: DataFrame, profiles: DataFrame) -> DataFrame:
     band = first_match(((F.col("sog") < end, number) for number, end in enumerate(_BANDS)), _NO_SPEED)
     place = grid_cell("latitude", "longitude", _CELLS_PER_DEGREE)
     counted = (
-        distinct_reports(positions, "latitude", "longitude", "sog")
-        .groupBy("mmsi", day_of("event_time").alias("day"), *place, band.alias("band"))
+        daily_tracks(positions, "latitude", "longitude", "sog")
+        .groupBy("mmsi", "day", *place, band.alias("band"))
         .agg(F.count("*").alias("reports"))
     )
     typed = lookup_join(counted, latest_profiles(profiles, "ship_type"), ["mmsi"])

@@ -32,8 +32,9 @@ def cluster_vessels(positions: DataFrame, clusters: int = 5) -> DataFrame:
     Clusters are numbered from the slowest to the fastest, so the numbers keep their meaning between runs.
     """
     habits = materialize(speed_habits(positions))
-    moments = habits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
-    if None in moments[FEATURES[0]]:
+    spreads = (F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
+    moments = habits.agg(F.count("*").alias("vessels"), *spreads).first()
+    if not moments.vessels:
         return habits.withColumn("cluster_id", F.lit(0))
 
     scaled = habits.withColumn("features", array_to_vector(F.array(*(_scaled(name, moments) for name in FEATURES))))

@@ -16,7 +16,7 @@ _DEFAULT_BROADCAST_BYTES = 24 * 1024 * 1024
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a ``lookup`` with one row for each key; ``how`` is left, inner or left_semi.
+    """Join ``facts`` to a ``lookup`` with one row for each key; ``how`` is left, inner, left_semi or left_anti.
 
     A lookup within the size limit is broadcast. Beyond it, the rows of hot keys stay where they are
     and only their few lookup rows are broadcast, while the remaining, balanced keys are shuffled.

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import NM_PER_DEGREE, distance_nm
+from wakeline.functions.geo import NM_PER_DEGREE, unit_vector
 from wakeline.operators.joins import lookup_join, measured
 
 _CELL = ["slot", "band", "sector"]
@@ -17,28 +17,25 @@ def close_pairs(fixes: DataFrame, radius_nm: float, crowd: int = 500) -> DataFra
     ``fixes`` has one row for each ``slot`` and ``mmsi``, with ``latitude`` and ``longitude``; it is
     read several times and should be cheap.
 
-    The globe is cut into latitude bands, and each band into as many sectors as keep them two radii
-    wide, which holds at the poles and across longitude 180. A fix lives in one cell and visits the
-    four or so that its circle touches. A cell with more than ``crowd`` fixes is split into shards
-    that are each visited, so a packed anchorage is shared among tasks and no pair is lost.
+    The globe is cut into latitude bands one radius high, and each band into as many sectors as keep them
+    two radii wide, which holds at the poles and across longitude 180. A fix lives in one cell and visits
+    the four or so that its circle touches in its own band and the next to the north. A cell with more
+    than ``crowd`` fixes is split into shards that are each visited, so a packed anchorage is shared
+    among tasks and no pair is lost.
     """
     # A hair wider than the radius, so that floating-point error at a cell's edge cannot hide a pair.
     reach = radius_nm / NM_PER_DEGREE * (1 + 1e-6)
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-
-    def band_of(lat: Column) -> Column:
-        return F.floor(lat / (2 * reach))
+    longitude, home_band = F.col("longitude"), F.floor(F.col("latitude") / reach)
 
     def sector_of(lon: Column) -> Column:
         return F.floor((lon + 180) / 360 * F.col("sectors"))
 
-    residents = _with_sectors(fixes.withColumn("band", band_of(latitude)), reach)
+    residents = _with_sectors(fixes.withColumn("band", home_band), reach)
     residents = residents.withColumn("sector", F.pmod(sector_of(longitude), "sectors"))
 
-    bands = F.sequence(band_of(latitude - reach), band_of(latitude + reach))
     west, east = sector_of(longitude - F.col("lon_reach")), sector_of(longitude + F.col("lon_reach"))
     visitors = (
-        _with_sectors(fixes.withColumn("band", F.explode(bands)), reach)
+        _with_sectors(fixes.withColumn("band", F.explode(F.array(home_band, home_band + 1))), reach)
         .withColumn("sector", F.explode(F.sequence(west, F.least(east, west + F.col("sectors") - 1))))
         .withColumn("sector", F.pmod("sector", "sectors"))
     )
@@ -47,21 +44,26 @@ def close_pairs(fixes: DataFrame, radius_nm: float, crowd: int = 500) -> DataFra
     crowded = measured(residents.groupBy(*_CELL).agg(shards).where("shards > 1"))
     shard_count = F.coalesce("shards", F.lit(1))
 
-    def side(rows: DataFrame, shard: Column, suffix: str) -> DataFrame:
-        own = (F.col(name).alias(f"{name}_{suffix}") for name in ("mmsi", "latitude", "longitude"))
+    def side(rows: DataFrame, shard: Column, *more: Column) -> DataFrame:
+        sharded = lookup_join(rows, crowded, _CELL).select(
+            *_CELL, shard.alias("shard"), "mmsi", *unit_vector("latitude", "longitude"), *more
+        )
         # The work is in the pairs, not in the bytes, so adaptive execution must not merge partitions.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sharded = lookup_join(rows, crowded, _CELL).select(*_CELL, shard.alias("shard"), *own)
-        return sharded.repartition(tasks, *_CELL, "shard")
+        return sharded.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_CELL, "shard")
+
+    hosts = side(residents, F.pmod(F.xxhash64("mmsi"), shard_count))
+    from_south = (F.col("band") > home_band).alias("from_south")
+    guests = side(visitors, F.explode(F.sequence(F.lit(0), shard_count - 1)), from_south)
 
-    at_home = side(residents, F.pmod(F.xxhash64("mmsi"), shard_count), "a")
-    visiting = side(visitors, F.explode(F.sequence(F.lit(0), shard_count - 1)), "b")
+    # The straight line through the globe orders pairs as the great circle does, and needs no trigonometry.
+    chord = 2 * math.sin(math.radians(radius_nm / NM_PER_DEGREE) / 2)
+    x, y, z = (F.col(f"guest.{axis}") - F.col(f"host.{axis}") for axis in "xyz")
+    guest, host = F.col("guest.mmsi"), F.col("host.mmsi")
     return (
-        visiting.join(at_home.hint("merge"), [*_CELL, "shard"])
-        .where(F.col("mmsi_a") < F.col("mmsi_b"))
-        .where(F.abs(F.col("latitude_a") - F.col("latitude_b")) <= reach)
-        .where(distance_nm("latitude_a", "longitude_a", "latitude_b", "longitude_b") <= radius_nm)
-        .select("slot", "mmsi_a", "mmsi_b")
+        guests.alias("guest")
+        .join(hosts.alias("host").hint("merge"), [*_CELL, "shard"])
+        .where((F.col("from_south") | (guest < host)) & (x * x + y * y + z * z <= chord * chord))
+        .select("slot", F.least(guest, host).alias("mmsi_a"), F.greatest(guest, host).alias("mmsi_b"))
     )
 
 
@@ -104,7 +106,7 @@ def similar_spellings(texts: DataFrame, words: DataFrame, max_edits: int) -> Dat
 
 def _with_sectors(rows: DataFrame, reach: float) -> DataFrame:
     """For each row's ``band``, the most longitude that ``reach`` can span there, and its number of sectors."""
-    poleward = F.greatest(F.abs("band"), F.abs(F.col("band") + 1)) * (2 * reach) + reach
+    poleward = F.greatest(F.abs("band"), F.abs(F.col("band") + 1)) * reach + reach
     stretch = math.sin(math.radians(reach) / 2) / F.cos(F.radians(F.least(poleward, F.lit(90.0))))
     lon_reach = F.degrees(2 * F.asin(F.least(stretch, F.lit(1.0))))
     sectors = F.greatest(F.floor(180 / F.col("lon_reach")), F.lit(1))

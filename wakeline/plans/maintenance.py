@@ -18,23 +18,20 @@ _FIX = ("latitude", "longitude", "sog")
 
 
 def backfill_positions(lake: Lake, countries: DataFrame) -> DataFrame:
-    """Rebuild the positions table from all of bronze, however late a report was, and return it.
+    """Rebuild the positions table from all of bronze, verify it and return it.
 
-    Unlike the stream, this always keeps the copy of a report that is first in the log.
+    Unlike the stream, this loses no late report, and its choice among copies does not depend on batches.
     """
-    lake.positions.overwrite(decoding.to_silver_positions(_first_valid_reports(lake.bronze.read()), countries))
-    positions = lake.positions.read()
-    repeated = positions.groupBy(*REPORT_KEY).count().where("count > 1")
-    report("positions backfill", repeated.agg(F.count("*").alias("duplicate_groups")))
-    return positions
+    return _replace_positions(lake, lake.bronze.read(), countries)
 
 
 def rebuild_silver(lake: Lake, lookups: Lookups) -> None:
     """Rebuild all three silver tables from bronze, as after a change to the checks or the lookup lists."""
-    frames = lake.bronze.read()
+    stored = lake.bronze.read().select("raw_payload", *LOG_POSITION, "bronze_ingest_ts")
+    frames = materialize(decoding.decode(stored, decoding.SILVER_FIELDS))
     together(
         lake.spark,
-        lambda: backfill_positions(lake, lookups.countries),
+        lambda: _replace_positions(lake, frames, lookups.countries),
         lambda: lake.quarantine.overwrite(decoding.processed_now(decoding.rejected_reports(frames))),
         lambda: lake.ship_static.overwrite(decoding.to_silver_profiles(frames, lookups)),
     )
@@ -73,6 +70,14 @@ def upsert_vessel_state(state: KeyedTable, positions: DataFrame) -> DataFrame:
     return state.read().join(held, "mmsi", "left").select(*REPORT_KEY, *_FIX, action.alias("action"))
 
 
+def _replace_positions(lake: Lake, frames: DataFrame, countries: DataFrame) -> DataFrame:
+    lake.positions.overwrite(decoding.to_silver_positions(_first_valid_reports(frames), countries))
+    positions = lake.positions.read()
+    repeated = positions.groupBy(*REPORT_KEY).count().where("count > 1")
+    report("positions_backfill", repeated.agg(F.count("*").alias("duplicate_groups")))
+    return positions
+
+
 def _first_valid_reports(frames: DataFrame) -> DataFrame:
     details = decoding.REPORT_DETAILS
     reports = decoding.valid_reports(frames, *details)

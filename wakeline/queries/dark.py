@@ -10,6 +10,7 @@ from wakeline.plans import gold
 from wakeline.plans.summaries import report
 from wakeline.queries import sql
 from wakeline.runtime.scratch import scratch_path
+from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.capture import Capture
 from wakeline.streaming.ledgers import dark_gap_ledger
 
@@ -72,10 +73,10 @@ def normal_cadence_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return dark.estimated_cadence(Capture(spark, data_dir).positions())
 
 
-def gold_dark_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dark_events(spark: SparkSession, data_dir: str, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
     """Find the silences of over 30 minutes, score them against each vessel's cadence and write the gold table."""
     capture = Capture(spark, data_dir)
-    events = gold.write_dark_events(capture.empty_lake(), capture.positions(), capture.countries())
+    events = gold.write_dark_events(capture.empty_lake(), capture.positions(), capture.countries(), rule)
     report("gold_dark_events", dark.summarize(events))
     return events.drop("gold_computed_ts")
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.analytics import frames, geofence
-from wakeline.functions.frames import FRAME_FIELDS
 from wakeline.plans.publish import publish_to_folder
 from wakeline.plans.summaries import report
 from wakeline.queries import sql
@@ -80,8 +79,8 @@ FROM fates GROUP BY kafka_partition
 
 def parse_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every raw frame into typed columns, with null for whatever cannot be read."""
-    fields = [name for name in FRAME_FIELDS if not name.startswith("station_")]
-    return frames.decode(Capture(spark, data_dir).frames(), fields).select(*LOG_POSITION, *fields)
+    decoded = frames.decode(Capture(spark, data_dir).frames(), frames.SILVER_FIELDS)
+    return decoded.select(*LOG_POSITION, *frames.SILVER_FIELDS)
 
 
 PARSE_FRAMES_SQL = f"""

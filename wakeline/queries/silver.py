@@ -8,6 +8,7 @@ from wakeline.plans import maintenance
 from wakeline.plans.summaries import report
 from wakeline.queries import sql
 from wakeline.runtime.scratch import materialize, scratch_path
+from wakeline.settings import DEFAULT_LATENESS
 from wakeline.sources.capture import Capture
 from wakeline.sources.schemas import LOG_POSITION, POSITION_HISTORY, REPORT_KEY
 from wakeline.sources.tables import AppendTable
@@ -15,11 +16,11 @@ from wakeline.streaming import silver
 from wakeline.streaming.runner import wait_for
 
 
-def silver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_positions(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Stream bronze into valid position reports with their flag state, one for each vessel and second."""
     capture = Capture(spark, data_dir)
     lake = capture.lake_over_frames()
-    wait_for(silver.start_positions(lake, capture.countries()))
+    wait_for(silver.start_positions(lake, capture.countries(), lateness))
     return lake.positions.read().drop("silver_processed_ts")
 
 

@@ -6,6 +6,7 @@ from wakeline.analytics import encounters, tankers
 from wakeline.analytics.enrichment import with_flag
 from wakeline.plans import gold
 from wakeline.queries import sql
+from wakeline.settings import DEFAULT_STORAGE_RULE, StorageRule
 from wakeline.sources.capture import Capture
 
 _STORAGE = f"{sql.GAPS}, {sql.TANKERS}, {sql.STORAGE}"
@@ -87,11 +88,11 @@ def tanker_flow_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return tankers.estimated_flow(sketches)
 
 
-def gold_floating_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_floating_storage(spark: SparkSession, data_dir: str, rule: StorageRule = DEFAULT_STORAGE_RULE) -> DataFrame:
     """Measure each tanker's spread, stay and speed, flag floating storage and write the gold table."""
     capture = Capture(spark, data_dir)
     lake = capture.empty_lake()
-    storage = gold.write_floating_storage(lake, capture.positions(), capture.profiles(), capture.countries())
+    storage = gold.write_floating_storage(lake, capture.positions(), capture.profiles(), capture.countries(), rule)
     return storage.drop("gold_computed_ts")
 
 

@@ -6,7 +6,7 @@ from wakeline.runtime.scratch import scratch_path
 from wakeline.sources import schemas
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups, read_aliases, read_countries
-from wakeline.sources.tables import AppendTable, stream_parquet
+from wakeline.sources.tables import AppendTable, stream_log, stream_parquet
 
 
 class Capture:
@@ -22,7 +22,7 @@ class Capture:
 
     def log_stream(self) -> DataFrame:
         """The log's records as a stream."""
-        return stream_parquet(self._spark, self._path("log_records"), schemas.LOG_RECORDS)
+        return stream_log(self._spark, self._path("log_records"))
 
     def frames(self) -> DataFrame:
         """Raw frames as bronze stores them."""

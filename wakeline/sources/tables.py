@@ -14,29 +14,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions.clock import day_of
+from wakeline.operators.joins import lookup_join
 from wakeline.operators.picking import highest_per_key
 from wakeline.runtime.files import Location
 from wakeline.runtime.scratch import materialize
+from wakeline.sources.schemas import LOG_RECORDS
 
 _COMMIT = "commit"
 _DATE = "event_date"
 _WITHDRAWN = "withdrawn"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or every file that appears below a folder.
+def stream_parquet(spark: SparkSession, path: str, schema: str, may_expire: bool = False) -> DataFrame:
+    """Stream a Parquet file, or every file that appears below a folder. All waiting files make one micro-batch.
 
-    Without ``files_per_batch``, all files that are waiting make one micro-batch.
+    With ``may_expire``, a file that has vanished before it is read is skipped instead of failing the stream.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=may_expire)
     if Location(spark, path).is_file():
         # The file source refuses a single file, but takes a pattern that matches only that file.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
+def stream_log(spark: SparkSession, path: str) -> DataFrame:
+    """A message log that is kept as Parquet, from its earliest record on and past any that have expired."""
+    return stream_parquet(spark, path, LOG_RECORDS, may_expire=True)
+
+
 class SnapshotTable:
     """A table that every run rewrites in full, with whatever schema the run gives it."""
 
@@ -125,7 +130,7 @@ class AppendTable:
     def lacking(self, rows: DataFrame, commits: Sequence[str] | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored. ``rows`` is read several times and should be cheap."""
         stored_keys = self.read_since_start_of(rows, commits).select(*self.key).distinct()
-        return rows.join(stored_keys, self.key, "left_anti")
+        return lookup_join(rows, stored_keys, self.key, "left_anti")
 
     def append(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
         """Add ``rows`` as one commit, and return them as written."""
