@@ -61,7 +61,8 @@ def checks_started(request, check):
 
 
 def _order(row):
-    return [f"{value + 0.0:.5e}" if isinstance(value, float) else repr(value) for value in row]
+    """Doubles count roughly at first, so that their last digits decide only between rows that are otherwise equal."""
+    return [f"{value + 0.0:.5e}" if isinstance(value, float) else repr(value) for value in row], repr(row)
 
 
 def _same(got, wanted):

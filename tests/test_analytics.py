@@ -36,6 +36,7 @@ def test_a_dark_event_starts_from_the_copy_that_is_first_in_the_log(spark):
     ("rule", "expected"),
     [
         (DarkRule(), [(1801, 1000.0, 0.4503), (3 * DAY, 1000.0, 1.0)]),
+        (DarkRule(estimate_cadence=True), [(1801, 200.0, 1.0), (3 * DAY, 200.0, 1.0)]),
         (DarkRule(100, 20.0), [(200, 100.0, 0.1), (1800, 100.0, 0.9), (1801, 100.0, 0.9005), (3 * DAY, 100.0, 1.0)]),
         (DarkRule(2 * DAY, 288.0), [(3 * DAY, 1800.0, 0.5)]),
     ],

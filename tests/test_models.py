@@ -1,7 +1,10 @@
 """The learned queries: held-out accuracy, cluster quality, planted anomalies and degenerate fleets."""
 
 import math
-from collections import Counter
+import random
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -11,7 +14,7 @@ from tests.comparing import assert_same_rows, run_sql
 from wakeline.models.anomaly import score_vessel_days
 from wakeline.models.behaviour import cluster_vessels
 from wakeline.models.vessel_class import CLASSES, predict_classes
-from wakeline.queries import learned, sql
+from wakeline.queries import fleet, learned, sql
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
@@ -24,6 +27,21 @@ def test_held_out_accuracy_clearly_beats_the_commonest_class(spark, data_root, s
     assert (right - commonest) / len(declared) >= 0.1
 
 
+def test_vessels_without_a_usable_declaration_are_classed_by_their_pace(spark):
+    rng = random.Random(5)
+    paces, types = (12.0, 18.0, 6.0), (84, 70, 30)
+    rows = [report(mmsi, time, sog=paces[mmsi % 3] + rng.random()) for mmsi in range(90) for time in range(5)]
+    rows += [report(mmsi, 9, sog=rng.choice([None, 102.3])) for mmsi in range(90)] + rows[:50]
+    declared = [profile(mmsi, ship_type=types[mmsi % 3]) for mmsi in range(1, 90)]
+    withdrawn = [profile(mmsi, 1, ship_type=code) for mmsi, code in [(1, 0), (2, None), (3, -1), (None, 80)]]
+    predicted = predict_classes(positions(spark, rows), profiles(spark, declared + withdrawn))
+    vessels = values(predicted, "mmsi", "declared_class", "predicted_class")
+    assert [vessel[:2] for vessel in vessels] == [(mmsi, CLASSES[mmsi % 3] if mmsi > 3 else None) for mmsi in range(90)]
+    is_right = [guess == CLASSES[mmsi % 3] for mmsi, _, guess in vessels]
+    assert all(is_right[:4])
+    assert fmean(is_right) >= 0.95
+
+
 def test_a_vessel_s_own_declaration_does_not_reach_its_prediction(spark):
     reports = positions(spark, [report(mmsi, 0, sog=40.0 if mmsi == 0 else 5.0) for mmsi in range(20)])
     declared = profiles(spark, [profile(mmsi, ship_type=80 if mmsi == 0 else 70) for mmsi in range(19)])
@@ -58,6 +76,33 @@ def test_vessels_that_all_behave_alike_share_a_cluster(spark):
     assert values(cluster_vessels(positions(spark, [*rows, report(9, 0, sog=102.3)])), "cluster_id") == [0] * 8
 
 
+def test_anomaly_scores_equal_a_report_by_report_computation(spark, hostile_capture):
+    statement = f"""
+        WITH {sql.GAPS}
+        SELECT mmsi, event_time::DATE, coalesce(category, 'Unknown / other'), sog, {sql.cell(4)}
+        FROM reports LEFT JOIN ({fleet.LATEST_STATIC_SQL}) USING (mmsi)"""
+    reports, vessels = [], defaultdict(set)
+    for mmsi, day, kind, sog, *cell in run_sql(statement, hostile_capture)[1]:
+        band = None if sog in (None, 102.3) else bisect_right([0.5, 3, 8, 13, 18, 24, 32, 45], sog)
+        reports.append((mmsi, day, kind, band, cell := tuple(cell)))
+        for group in ["all", cell, kind, (kind, cell), (kind, band), (kind, cell, band)]:
+            vessels[group].add(mmsi)
+
+    def share(mmsi, alike, peers, prior):
+        return (len(vessels[alike] - {mmsi}) + prior) / (len(vessels[peers] - {mmsi}) + 1)
+
+    routes, speeds = defaultdict(list), defaultdict(list)
+    for mmsi, day, kind, band, cell in reports:
+        routes[mmsi, day].append(-math.log(share(mmsi, (kind, cell), kind, share(mmsi, cell, "all", 0.5))))
+        if band is not None:
+            anywhere = share(mmsi, (kind, band), kind, 0.5)
+            speeds[mmsi, day].append(-math.log(share(mmsi, (kind, cell, band), (kind, cell), anywhere)))
+
+    expected = [(*key, len(routes[key]), fmean(routes[key]), fmean(speeds[key] or [0])) for key in routes]
+    scores = learned.track_anomaly_scores(spark, hostile_capture)
+    assert_same_rows(scores.select("mmsi", "day", "reports", "route_score", "speed_score").collect(), expected)
+
+
 def test_a_stray_route_and_an_odd_speed_stand_out_however_often_they_are_reported(spark):
     usual = [report(mmsi, second, 10.0, 20.0, 12.0) for mmsi in range(30) for second in range(3)]
     stray = [report(30, second, 15.0, 25.0, 12.0) for second in range(300)]

@@ -31,7 +31,8 @@ def test_picking_keeps_a_whole_row_and_sorts_nulls_lowest(spark):
 
 def test_rankings_and_summaries(spark):
     numbers = table(spark, "id int", zip(range(100)))
-    assert values(top_rows(numbers, [F.desc("id")], 2), "row_rank", "id") == [(1, 99), (2, 98)]
+    top = top_rows(numbers.withColumn("score", F.col("id") % 50), 3, ["score"], ["id"])
+    assert values(top, "row_rank", "id") == [(1, 49), (2, 99), (3, 48)]
     summary = side_by_side(numbers.where("id < 0"), numbers.agg(F.max("id").alias("top")))
     assert values(summary, "id", "top") == [(None, 99)]
 

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from wakeline.operators.joins import lookup_join
 from wakeline.queries import audits, dark, movement, tankers
 
 
@@ -45,3 +47,10 @@ def test_the_tanker_list_is_broadcast_only_while_it_fits(spark, cramped, final_p
 def test_only_flooded_days_are_shuffled_by_second(spark, cramped, final_plan, query):
     assert not any("event_time" in keys for keys in shuffle_keys(final_plan(query, spark)))
     assert any("event_time" in keys for keys in shuffle_keys(final_plan(query, cramped)))
+
+
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(900_000, True), (1_100_000, False)])
+def test_a_lookup_of_middling_size_is_broadcast_by_its_row_count(spark, capsys, keys, is_broadcast):
+    lookup = spark.range(keys).select(F.xxhash64("id").alias("k"), F.col("id").alias("v"))
+    lookup_join(spark.range(10).select(F.col("id").alias("k")), lookup, ["k"]).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast

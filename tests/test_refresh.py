@@ -18,6 +18,7 @@ from tests.building import (
     report,
     values,
 )
+from tests.comparing import run_sql
 from tests.faults import crashing_after
 from wakeline.cli import main
 from wakeline.functions.clock import HOUR
@@ -26,6 +27,7 @@ from wakeline.plans.export import export_metrics
 from wakeline.queries import audits
 from wakeline.queries.catalog import all_queries
 from wakeline.sources import schemas
+from wakeline.sources.capture import Capture
 from wakeline.sources.lake import Lake
 
 RACER = 563000002
@@ -117,6 +119,30 @@ def test_queries_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
 
 
+def test_the_document_s_lists_equal_the_report_queries_on_the_same_lake(spark, hostile_capture, tmp_path):
+    capture = Capture(spark, hostile_capture)
+    built = capture.lake_over_frames()
+    maintenance.rebuild_silver(built, capture.lookups())
+    gold.rebuild_gold(built, capture.countries())
+    document = json.loads(export_metrics(built, capture.lookups()).first().document)
+
+    built.positions.read().write.parquet(f"{tmp_path}/position_history.parquet")
+    built.ship_static.read().drop("destination").write.parquet(f"{tmp_path}/static_history.parquet")
+    for name in ("bronze_frames.parquet", "mid_countries.parquet", "destination_aliases.parquet"):
+        (tmp_path / name).symlink_to(Path(hostile_capture, name))
+    lists = {
+        "live_map_positions": document["vessel_positions"],
+        "region_congestion": document["regions"],
+        "flow_recent": document["commodity"]["flow"],
+        "floating_storage_top": document["commodity"]["floating_storage_top"],
+        **{name: entries for name, entries in document.items() if name in all_queries()},
+    }
+    assert len(lists) == 10
+    for name, entries in lists.items():
+        ranked = sorted(run_sql(all_queries()[name].sql, tmp_path)[1])
+        assert [tuple(entry.values()) for entry in entries] == [row[1:] for row in ranked] != [], name
+
+
 def test_commodity_is_empty_until_the_tanker_tables_are_built(lake):
     gold.write_dark_events(lake, lake.positions.read(), lookups(lake.spark).countries)
     headline = export_metrics(lake, lookups(lake.spark)).first()

@@ -51,29 +51,28 @@ def dark_gaps(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE, last_kno
 
 
 def normal_cadence(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
-    """Each vessel's numbers of ordinary and dark gaps, and the exact median of the ordinary ones.
+    """Each vessel's numbers of ordinary and dark gaps, and the median of the ordinary ones.
 
-    The median keeps one counter for each distinct gap length, so the threshold bounds its memory.
+    The exact median keeps one counter for each distinct gap length, so the threshold bounds its memory.
     A vessel without ordinary gaps is given the threshold.
     """
     ordinary = F.count("ordinary_gap")
-    median = F.coalesce(F.median("ordinary_gap"), F.lit(float(rule.gap_threshold_seconds)))
+    median = _estimated_median() if rule.estimate_cadence else F.median("ordinary_gap")
     return (
         _ordinary_gaps(positions, rule)
         .groupBy("mmsi")
         .agg(
             ordinary.alias("ordinary_gaps"),
             (F.count("*") - 1 - ordinary).alias("dark_gaps"),
-            median.alias("normal_gap_seconds"),
+            F.coalesce(median, F.lit(rule.gap_threshold_seconds)).cast("double").alias("normal_gap_seconds"),
         )
     )
 
 
 def estimated_cadence(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
     """An approximate lower median of the ordinary gaps, with memory that no threshold can raise."""
-    median = F.percentile_approx("ordinary_gap", 0.5, _MEDIAN_ACCURACY)
-    gaps = _ordinary_gaps(positions, rule).dropna(subset="ordinary_gap")
-    return gaps.groupBy("mmsi").agg(F.count("*").alias("ordinary_gaps"), median.alias("normal_gap_seconds"))
+    gaps = _ordinary_gaps(positions, rule).dropna(subset="ordinary_gap").groupBy("mmsi")
+    return gaps.agg(F.count("*").alias("ordinary_gaps"), _estimated_median().alias("normal_gap_seconds"))
 
 
 def confidence(gap_seconds: ColumnOrName, normal_gap_seconds: ColumnOrName, multiplier: float) -> Column:
@@ -104,11 +103,15 @@ def summarize(events: DataFrame) -> DataFrame:
 
 def most_suspicious(events: DataFrame, limit: int = 12) -> DataFrame:
     """The most confident, then longest, of the dark events with a ``flag_country``, ready for display."""
-    top = top_rows(events, [F.desc("confidence"), F.desc("gap_minutes"), "mmsi", "dark_start"], limit)
+    top = top_rows(events, limit, ["confidence", "gap_minutes"], ["mmsi", "dark_start"])
     times = (minute_text(name).alias(name) for name in ("dark_start", "dark_end"))
     return top.select("row_rank", "mmsi", "flag_country", *times, "gap_minutes", "confidence")
 
 
+def _estimated_median() -> Column:
+    return F.percentile_approx("ordinary_gap", 0.5, _MEDIAN_ACCURACY)
+
+
 def _ordinary_gaps(positions: DataFrame, rule: DarkRule) -> DataFrame:
     """One row for each vessel second, with the ``ordinary_gap`` since the previous one, else null.
 

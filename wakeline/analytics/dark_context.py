@@ -11,7 +11,7 @@ from wakeline.analytics.tracks import distinct_reports, latest_reports, report_p
 from wakeline.functions.clock import MINUTE, seconds_between, slot_number
 from wakeline.functions.columns import first_match
 from wakeline.functions.geo import grid_cell
-from wakeline.operators.joins import lookup_join
+from wakeline.operators.joins import lookup_join, measured
 from wakeline.operators.picking import stacked
 from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
@@ -133,7 +133,7 @@ def _with_coverage(gaps: DataFrame, positions: DataFrame) -> DataFrame:
         .groupBy(*_CELL, F.shiftright("slot", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("heard"))
     )
-    gaps = gaps.select(*gaps.drop(*_LAST_PLACE).columns, *grid_cell(*_LAST_PLACE, _CELLS_PER_DEGREE))
+    gaps = measured(gaps.select(*gaps.drop(*_LAST_PLACE).columns, *grid_cell(*_LAST_PLACE, _CELLS_PER_DEGREE)))
     first, last = _slot("dark_start") + 1, _slot("dark_end") - 1
     word_start = F.col("word") * 64
     gap_words = (

@@ -1,13 +1,13 @@
 """The dashboard's panels. ``fleet`` and ``vessels`` have one row for each vessel, from ``analytics.fleet``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.enrichment import with_destination
 from wakeline.functions.columns import exact_mean, first_match, percent, rounded
 from wakeline.functions.geo import OPEN_WATER, REGION_NAMES
 from wakeline.functions.vessels import IDLE_BELOW_KNOTS, SOG_NOT_AVAILABLE, TANKER_CATEGORY
-from wakeline.operators.picking import side_by_side, stacked, top_rows
+from wakeline.operators.picking import ranked, side_by_side, stacked, top_list, top_rows
 
 OVERSPEED_ABOVE_KNOTS = 30
 
@@ -18,8 +18,8 @@ _CONGESTION = {"Congested / anchorage": 3, "Mixed transit": 8, "Free-flowing": f
 def bars(vessels: DataFrame, label: str, limit: int = 12) -> DataFrame:
     """The ``label`` values with the most vessels, each with its size in percent of the largest."""
     counts = vessels.groupBy(label).agg(F.count("*").alias("vessels"))
-    largest = F.first("vessels").over(Window.orderBy("row_rank"))
-    return top_rows(counts, [F.desc("vessels"), label], limit).withColumn("pct_of_max", percent("vessels", largest))
+    pct_of_max = percent("entry.vessels", F.array_max("top.vessels")).alias("pct_of_max")
+    return ranked(top_list(counts, limit, ["vessels"], [label]), pct_of_max)
 
 
 def top_flags(vessels: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def live_map(fleet: DataFrame, limit: int = 320) -> DataFrame:
     """The most recently heard vessels of a fleet snapshot, with blanks in place of nulls."""
     shown = ("mmsi", "lat", "lon", "sog", "cog", "flag_country", "category", "product")
     return (
-        top_rows(fleet, [F.desc("event_time"), "mmsi"], limit)
+        top_rows(fleet, limit, ["event_time"], ["mmsi"])
         .select("row_rank", *shown, F.col("ship_name").alias("name"), "destination")
         .fillna({"sog": 0.0, "cog": 0, "name": "", "destination": ""})
     )
@@ -70,7 +70,7 @@ def product_by_region(fleet: DataFrame) -> DataFrame:
     """Vessels by cargo class, with a column for each region and a total."""
     regions = (F.count_if(F.col("region") == name).alias(short) for short, name in REGION_NAMES.items())
     matrix = fleet.groupBy("product").agg(*regions, F.count("*").alias("total"))
-    return top_rows(matrix, [F.desc("total"), "product"], 12)
+    return top_rows(matrix, 12, ["total"], ["product"])
 
 
 def speeders(fleet: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def speeders(fleet: DataFrame) -> DataFrame:
 def fastest(fleet: DataFrame, limit: int = 8) -> DataFrame:
     """The fastest ``speeders`` of a fleet with flag states."""
     name = F.coalesce("ship_name", F.lit("")).alias("name")
-    top = top_rows(speeders(fleet), [F.desc("sog"), "mmsi"], limit)
+    top = top_rows(speeders(fleet), limit, ["sog"], ["mmsi"])
     return top.select("row_rank", "mmsi", "flag_country", "category", "sog", name)
 
 

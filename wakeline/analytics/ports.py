@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.enrichment import with_destination
 from wakeline.analytics.profiles import distinct_profiles, with_draughts
-from wakeline.analytics.tankers import of_tankers, with_tanker_label
+from wakeline.analytics.tankers import with_tanker_label
 from wakeline.analytics.tracks import daily_tracks
 from wakeline.functions.clock import HOUR, MINUTE, day_of, seconds_between
 from wakeline.functions.geo import BOX_FIELDS, grid_cell, in_box
@@ -112,7 +112,7 @@ def tanker_cargo_moves(calls: DataFrame, profiles: DataFrame) -> DataFrame:
 
     ``net_loadings`` is positive for a port that exports and negative for one that imports.
     """
-    finished = of_tankers(calls.where(~F.col("is_open")), profiles)
+    finished = with_tanker_label(calls, profiles).where(F.col("is_tanker") & ~F.col("is_open"))
     stays = finished.select("mmsi", "port_name", "arrived_at", "departed_at")
     return (
         with_draughts(stays, "arrived_at", "departed_at", profiles)

@@ -25,10 +25,14 @@ def tanker_set(profiles: DataFrame) -> DataFrame:
     return declared.groupBy("mmsi").agg(F.max("ship_type").alias("ship_type"))
 
 
-def with_tanker_label(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``is_tanker``, which is never null."""
-    tankers = tanker_set(profiles).select("mmsi", F.lit(True).alias("is_tanker"))
-    return lookup_join(rows, tankers, ["mmsi"]).fillna({"is_tanker": False})
+def labelled_reports(positions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``is_tanker``, which is never null, to reports, of which one vessel may have any number."""
+    return lookup_join(positions, _labels(profiles), ["mmsi"]).fillna({"is_tanker": False})
+
+
+def with_tanker_label(summaries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Like ``labelled_reports``, for aggregates in which no vessel is hot. Spark picks the join by their sizes."""
+    return summaries.join(_labels(profiles), "mmsi", "left").fillna({"is_tanker": False})
 
 
 def of_tankers(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def regional_flow(positions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def recent_flow(flow: DataFrame, hours: int = 12) -> DataFrame:
     """The newest hours of an ``hourly_flow``, ready for display."""
-    newest = top_rows(flow, [F.desc("hour")], hours)
+    newest = top_rows(flow, hours, ["hour"])
     return newest.select("row_rank", hour_label("hour").alias("hour_label"), "vessels", "tankers", "tanker_share")
 
 
@@ -120,7 +124,7 @@ def floating_storage(positions: DataFrame, profiles: DataFrame, rule: StorageRul
 
 def likeliest_storage(storage: DataFrame, limit: int = 10) -> DataFrame:
     """The ``floating_storage`` rows, with a ``flag_country``, that are flagged and most confined."""
-    top = top_rows(storage, [F.desc("is_floating_storage"), "spread_nm", "mmsi"], limit)
+    top = top_rows(storage, limit, ["is_floating_storage"], ["spread_nm", "mmsi"])
     measures = ("span_hours", "spread_nm", "avg_sog", "n_points", "is_floating_storage")
     return top.select("row_rank", "mmsi", "flag_country", *measures)
 
@@ -153,6 +157,10 @@ def indicators(flow: DataFrame, storage: DataFrame) -> DataFrame:
     )
 
 
+def _labels(profiles: DataFrame) -> DataFrame:
+    return tanker_set(profiles).select("mmsi", F.lit(True).alias("is_tanker"))
+
+
 def _stays(positions: DataFrame, profiles: DataFrame, rule: StorageRule, *periods: ColumnOrName) -> DataFrame:
     """The unrounded measures of each tanker, in each of any ``periods``, and the rule's verdict on them."""
     south, west, north, east = F.min("latitude"), F.min("longitude"), F.max("latitude"), F.max("longitude")

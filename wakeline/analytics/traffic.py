@@ -40,10 +40,11 @@ def density(positions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def speed_quantiles(positions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Estimated typical and extreme speeds under way for each vessel class."""
-    under_way = distinct_reports(positions, "sog").where(measured_speed("sog") >= IDLE_BELOW_KNOTS)
+    typed = lookup_join(positions, latest_profiles(profiles, "ship_type"), ["mmsi"])
     quantiles = F.percentile_approx("sog", list(_SPEED_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        lookup_join(under_way, latest_profiles(profiles, "ship_type"), ["mmsi"])
+        distinct_reports(typed, "sog", "ship_type")
+        .where(measured_speed("sog") >= IDLE_BELOW_KNOTS)
         .groupBy(category_of("ship_type").alias("category"))
         .agg(
             F.count("*").alias("reports"),

@@ -1,6 +1,7 @@
 """The command line: the scheduled refresh, continuous streams, repairs and the ready-made queries."""
 
 import argparse
+import inspect
 import json
 import logging
 import os
@@ -40,8 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(argv)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:28}{query.purpose}")
+        _list(options.name)
         return 0
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -56,6 +56,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _list(chosen: str | None) -> None:
+    """List the ready-made queries, or describe one."""
+    queries = all_queries()
+    overview = "\n".join(f"{name:28}{query.purpose}" for name, query in queries.items())
+    print(inspect.getdoc(queries[chosen].run) if chosen else overview)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Drain the log and bring every table and the metrics file up to date."""
     lake, log, lookups = Lake(spark, options.lake), _log(spark, options), _lookups(spark, options)
@@ -146,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the capture")
     query.add_argument("--output", help="new folder for the whole result as Parquet; else the first rows are shown")
-    commands.add_parser("list", help="List the ready-made queries.")
+
+    listing = commands.add_parser("list", help=_list.__doc__, description=_list.__doc__)
+    listing.add_argument("name", nargs="?", choices=all_queries(), metavar="NAME")
     return parser
 
 
@@ -194,11 +203,12 @@ def _add_rules(parser: argparse.ArgumentParser) -> None:
     }
     for flag, (default, meaning) in rules.items():
         parser.add_argument(flag, type=type(default), default=default, metavar="N", help=f"{meaning} (%(default)s)")
+    parser.add_argument("--estimate-cadence", action="store_true", help="take an approximate lower median as cadence")
 
 
 def _rules(options: argparse.Namespace) -> tuple[DarkRule, StorageRule]:
     return (
-        DarkRule(options.gap_threshold, options.cadence_multiplier),
+        DarkRule(options.gap_threshold, options.cadence_multiplier, options.estimate_cadence),
         StorageRule(options.storage_radius, options.storage_span, options.storage_speed, options.storage_points),
     )
 

@@ -61,7 +61,7 @@ def _sightings(positions: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("mmsi", "day", *place, band.alias("band"))
         .agg(F.count("*").alias("reports"))
     )
-    typed = lookup_join(counted, latest_profiles(profiles, "ship_type"), ["mmsi"])
+    typed = counted.join(latest_profiles(profiles, "ship_type"), "mmsi", "left")
     return typed.withColumn("category", category_of("ship_type")).drop("ship_type")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,16 +12,21 @@ from wakeline.operators.picking import stacked
 from wakeline.operators.skew import hot_keys, split
 from wakeline.runtime.scratch import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.wakeline.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 24 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.wakeline.maxBroadcastRows"
+_DEFAULT_BROADCAST_ROWS = 1_000_000
+_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Spark itself broadcasts up to this size by default, so counting the rows would be wasted.
+_SMALL_BYTES = 10 * 1024 * 1024
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``lookup`` with one row for each key; ``how`` is left, inner, left_semi or left_anti.
 
-    A lookup within the size limit is broadcast. Beyond it, the rows of hot keys stay where they are
-    and only their few lookup rows are broadcast, while the remaining, balanced keys are shuffled.
+    A lookup within the limits on bytes and rows is broadcast. Beyond them, the rows of hot keys stay where
+    they are and only their few lookup rows are broadcast, while the remaining, balanced keys are shuffled.
     Spark's own skew handling is not enough here: it skips a join that directly follows an aggregation.
+
+    That route reads ``facts`` more than once. Facts with few rows for each key are better off with a plain join.
     """
     key = list(key)
     lookup = measured(lookup)
@@ -43,8 +49,8 @@ def measured(rows: DataFrame) -> DataFrame:
     Spark estimates an aggregate by the size of its input, so only writing it shows that a vessel
     list drawn from terabytes is a few megabytes.
     """
-    is_plain_scan = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
-    return rows if _fits_broadcast(rows) or (is_plain_scan and rows.inputFiles()) else materialize(rows)
+    is_stored = _optimized_plan(rows).children().isEmpty() and bool(rows.inputFiles())
+    return rows if _size_in_bytes(rows) <= _SMALL_BYTES or is_stored else materialize(rows)
 
 
 def grid_index(boxes: DataFrame, per_degree: float, *key: str) -> DataFrame:
@@ -115,5 +121,19 @@ def as_of_join(
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether ``measured`` rows are within the limits. A limit of 0 rows rules out every broadcast."""
+    max_rows = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    size = _size_in_bytes(rows)
+    if max_rows <= 0 or size > _MAX_BROADCAST_BYTES:
+        return False
+    return size <= _SMALL_BYTES or rows.count() <= max_rows
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The size of the files for a stored table, else Spark's estimate."""
+    return int(_optimized_plan(rows).stats().sizeInBytes())
+
+
+def _optimized_plan(rows: DataFrame) -> JavaObject:
+    # PySpark can print a plan's statistics, but has no public way to return them.
+    return rows._jdf.queryExecution().optimizedPlan()

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import ColumnOrName
@@ -26,10 +26,30 @@ def highest_per_key(
     return _one_per_key(F.max, rows, key, order, columns)
 
 
-def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
-    """The first ``limit`` rows in ``order``, led by a ``row_rank`` from 1. Only they meet in one task."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(limit).select(rank.alias("row_rank"), "*")
+def top_list(rows: DataFrame, limit: int, highest: Sequence[str], then_lowest: Sequence[str] = ()) -> DataFrame:
+    """One row whose array ``top`` holds, in order, the ``limit`` rows with the ``highest`` values.
+
+    Ties go to ``then_lowest``. Each task passes on only its own best ``limit`` rows.
+    """
+
+    def compare(left: Column, right: Column) -> Column:
+        ahead = F.struct(*(right[name] for name in highest), *(left[name] for name in then_lowest))
+        behind = F.struct(*(left[name] for name in highest), *(right[name] for name in then_lowest))
+        return F.when(ahead < behind, -1).when(ahead > behind, 1).otherwise(0)
+
+    best = rows.orderBy(*map(F.desc, highest), *then_lowest).limit(limit)
+    return best.agg(F.array_sort(F.collect_list(F.struct("*")), compare).alias("top"))
+
+
+def top_rows(rows: DataFrame, limit: int, highest: Sequence[str], then_lowest: Sequence[str] = ()) -> DataFrame:
+    """The entries of the ``top_list`` as rows, led by a ``row_rank`` from 1."""
+    return ranked(top_list(rows, limit, highest, then_lowest))
+
+
+def ranked(top: DataFrame, *more: Column) -> DataFrame:
+    """A ``top_list`` as rows, with a ``row_rank`` from 1 and any ``more`` columns of each ``entry``."""
+    entries = top.select("top", F.posexplode("top").alias("place", "entry"))
+    return entries.select((F.col("place") + 1).alias("row_rank"), "entry.*", *more)
 
 
 def stacked(*frames: DataFrame) -> DataFrame:
@@ -54,5 +74,5 @@ def _one_per_key(
         return rows.select(*key).distinct()
     in_order = {term for term in order if isinstance(term, str)}
     terms = (term if isinstance(term, str) else term.alias(f"term_{place}") for place, term in enumerate(order))
-    ranked = F.struct(*terms, *(name for name in columns if name not in in_order))
-    return rows.groupBy(*key).agg(pick(ranked).alias("picked")).select(*key, *(f"picked.{name}" for name in columns))
+    row = F.struct(*terms, *(name for name in columns if name not in in_order))
+    return rows.groupBy(*key).agg(pick(row).alias("picked")).select(*key, *(f"picked.{name}" for name in columns))

@@ -9,7 +9,10 @@ from wakeline.sources.capture import Capture
 
 
 def duplicate_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit exactly-once delivery: list the log positions that bronze holds more than once."""
+    """Audit exactly-once delivery: list the log positions that bronze holds more than once.
+
+    A sound table gives no rows. The same body at a new offset is a resend, not a duplicate.
+    """
     return audits.duplicate_offsets(Capture(spark, data_dir).frames())
 
 
@@ -19,7 +22,10 @@ SELECT kafka_partition, kafka_offset, count(*) AS copies FROM bronze_frames GROU
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find records lost between the log and bronze, as holes in each partition's offsets."""
+    """Find records lost between the log and bronze, as holes in each partition's offsets.
+
+    One row for each missing range. The log times on either side tell when the loss happened.
+    """
     return audits.offset_gaps(Capture(spark, data_dir).frames())
 
 
@@ -33,7 +39,11 @@ QUALIFY missing_records > 0
 
 
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the vessel seconds that the position history holds more than once, and whether the copies disagree."""
+    """List the vessel seconds that the position history holds more than once, and whether the copies disagree.
+
+    More ``copies`` than ``log_positions`` means that a record was stored twice. ``conflicting`` means that the
+    copies differ in place or speed, as when vessels share an MMSI.
+    """
     return audits.duplicate_reports(Capture(spark, data_dir).positions())
 
 
@@ -45,7 +55,10 @@ FROM position_history GROUP BY mmsi, event_time HAVING copies > 1
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rejected position reports by their first failing quality check."""
+    """Count the rejected position reports by their first failing quality check.
+
+    One row for each reason that occurs, commonest first. The counts add up to the quarantine table's size.
+    """
     return audits.quarantine_reasons(rejected_reports(Capture(spark, data_dir).frames()))
 
 
@@ -57,7 +70,10 @@ FROM checked WHERE reason_code IS NOT NULL GROUP BY reason_code
 
 
 def frame_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every bronze row: what it became in silver, or why it was left out."""
+    """Account for every bronze row: what it became in silver, or why it was left out.
+
+    Always six outcomes, which add up to bronze's size, so that no frame goes missing unnoticed.
+    """
     return audits.reconcile(Capture(spark, data_dir).frames())
 
 
@@ -73,7 +89,11 @@ UNION ALL SELECT 'unreadable', count(*) FROM frames WHERE message_type IS NULL
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, hour by hour, how long frames take from the receiver to the log and on to bronze."""
+    """Measure, hour by hour, how long frames take from the receiver to the log and on to bronze.
+
+    Delays are in microseconds and the percentiles are exact. A negative delay shows a receiver whose clock runs
+    ahead. Frames without a readable receive time count only towards the load delay.
+    """
     return audits.ingest_latency(Capture(spark, data_dir).frames())
 
 
@@ -93,7 +113,11 @@ FROM records GROUP BY hour
 
 
 def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the valid reports that the 2-hour lateness limit drops when bronze is processed load by load."""
+    """List the valid reports that the 2-hour lateness limit drops when bronze is processed load by load.
+
+    One row for each dropped record. ``is_lost`` marks those that no punctual copy makes up for, which
+    ``wakeline merge-late`` brings in.
+    """
     return audits.late_reports(Capture(spark, data_dir).frames())
 
 
@@ -111,7 +135,11 @@ FROM timed QUALIFY event_time <= cutoff
 
 
 def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the size and the newest times of each stored layer. A missing bronze table counts as empty."""
+    """Report the size and the newest times of each stored layer. A missing bronze table counts as empty.
+
+    One row for each of bronze, the position history and the profile history. A stalled stage shows as a time
+    that lags behind the others.
+    """
     capture = Capture(spark, data_dir)
     layers = {
         "bronze_frames": capture.bronze().read(),
@@ -134,7 +162,10 @@ SELECT 'bronze_frames', count(*), NULL, max(bronze_ingest_ts), NULL FROM bronze_
 
 
 def heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the stations that send over 0.5 % of all frames, and so skew the log's partitions."""
+    """Spot the stations that send over 0.5 % of all frames, and so skew the log's partitions.
+
+    Frames of any type count if they name a station. ``frames`` and ``total_frames`` are exact.
+    """
     return audits.heavy_senders(Capture(spark, data_dir).frames())
 
 
@@ -146,7 +177,10 @@ FROM frames WHERE mmsi IS NOT NULL GROUP BY mmsi QUALIFY 200 * count(*) > total_
 
 
 def frames_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the frames and bytes that each message key puts on the log, to size and balance its partitions."""
+    """Count the frames and bytes that each message key puts on the log, to size and balance its partitions.
+
+    One row for each key that publishing would give, and one with a null key for all frames without any.
+    """
     return audits.load_by_key(Capture(spark, data_dir).frames())
 
 

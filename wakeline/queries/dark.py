@@ -50,7 +50,10 @@ covered AS (
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every report with the vessel's previous one, and measure the gap between them."""
+    """Pair every report with the vessel's previous one, and measure the gap between them.
+
+    One row for each report but a vessel's first, with the place and speed at which the gap began.
+    """
     return tracks.reporting_gaps(Capture(spark, data_dir).positions())
 
 
@@ -61,7 +64,10 @@ SELECT mmsi, event_time, prev_time, prev_latitude, prev_longitude, prev_sog, gap
 
 
 def normal_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each vessel's usual reporting interval, as the exact median of its gaps of up to 30 minutes."""
+    """Find each vessel's usual reporting interval, as the exact median of its gaps of up to 30 minutes.
+
+    One row for each vessel. One without such a gap is given 30 minutes, the most lenient cadence.
+    """
     return dark.normal_cadence(Capture(spark, data_dir).positions())
 
 
@@ -69,12 +75,20 @@ NORMAL_CADENCE_SQL = f"WITH {_CADENCE} SELECT * FROM cadence"
 
 
 def normal_cadence_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each vessel's usual reporting interval with bounded memory."""
+    """Estimate each vessel's usual reporting interval with bounded memory.
+
+    One row for each vessel with a gap of up to 30 minutes. The estimate is one of its own gaps, off the middle
+    by at most a 10,000th of their number.
+    """
     return dark.estimated_cadence(Capture(spark, data_dir).positions())
 
 
 def gold_dark_events(spark: SparkSession, data_dir: str, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
-    """Find the silences of over 30 minutes, score them against each vessel's cadence and write the gold table."""
+    """Find the silences of over 30 minutes, score them against each vessel's cadence and write the gold table.
+
+    Returns the table, with one row for each silence that has ended and the last position before it. An hour
+    means more for a vessel that reports every minute than for one that rarely does; ``confidence`` says so.
+    """
     capture = Capture(spark, data_dir)
     events = gold.write_dark_events(capture.empty_lake(), capture.positions(), capture.countries(), rule)
     report("gold_dark_events", dark.summarize(events))
@@ -85,7 +99,10 @@ GOLD_DARK_EVENTS_SQL = f"WITH {_EVENTS} SELECT * FROM events"
 
 
 def dark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize all dark events: how many, on how many vessels, how confident and how long."""
+    """Summarize all dark events: how many, on how many vessels, how confident and how long.
+
+    Always one row. Without events the counts are 0 and the rest is null.
+    """
     return dark.summarize(dark.dark_events(Capture(spark, data_dir).positions()))
 
 
@@ -98,7 +115,10 @@ FROM events
 
 
 def top_dark_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twelve most suspicious dark events for the dashboard."""
+    """List the twelve most suspicious dark events for the dashboard.
+
+    The most confident come first, and of those the longest. Times are text, to the minute.
+    """
     capture = Capture(spark, data_dir)
     return dark.most_suspicious(with_flag(dark.dark_events(capture.positions()), capture.countries()))
 
@@ -113,7 +133,11 @@ FROM events e QUALIFY row_rank <= 12
 
 
 def dark_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history's dark events, apply bronze as a new load, and list the events added and removed."""
+    """Store the history's dark events, apply bronze as a new load, and list the events added and removed.
+
+    A late report inside a stored gap removes it, and adds whichever pieces are still long enough. The stored
+    events end up as a full recompute would give them.
+    """
     capture = Capture(spark, data_dir)
     ledger = dark_gap_ledger(spark, scratch_path(spark, "dark-events"))
     ledger.apply(capture.positions())
@@ -133,7 +157,10 @@ UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which the whole feed was silent, which make innocent vessels look dark."""
+    """Find the periods in which the whole feed was silent, which make innocent vessels look dark.
+
+    One row for each silence of over 10 minutes, with the number of vessels heard on both sides of it.
+    """
     return dark_context.feed_outages(Capture(spark, data_dir).positions())
 
 
@@ -146,7 +173,11 @@ FROM outages
 
 
 def dark_event_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell deliberate silence from dead zones: were other vessels heard where a vessel went dark?"""
+    """Tell deliberate silence from dead zones: were other vessels heard where a vessel went dark?
+
+    One row for each dark event. ``coverage`` is the share of its whole 10-minute slots with any report from the
+    quarter-degree cell in which it began.
+    """
     return dark_context.coverage_during_gaps(Capture(spark, data_dir).positions())
 
 
@@ -154,7 +185,10 @@ DARK_EVENT_COVERAGE_SQL = f"WITH {_COVERAGE} SELECT * FROM covered"
 
 
 def dark_event_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each dark event down to a feed outage, a stay in port or a dead zone, or leave it unexplained."""
+    """Put each dark event down to a feed outage, a stay in port or a dead zone, or leave it unexplained.
+
+    One row for each dark event, with the evidence. The unexplained ones are those worth a closer look.
+    """
     capture = Capture(spark, data_dir)
     return dark_context.explain_gaps(capture.positions(), capture.port_zones())
 
@@ -174,7 +208,10 @@ FROM evidence
 
 
 def dark_draught_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tankers whose draught changed across a dark event, a sign of cargo moved unseen."""
+    """Find the tankers whose draught changed across a dark event, a sign of cargo moved unseen.
+
+    One row for each such event. Draughts declared during the silence are ignored.
+    """
     capture = Capture(spark, data_dir)
     return dark_context.draught_changes(capture.positions(), capture.profiles())
 
@@ -191,7 +228,11 @@ WHERE draught_before <> draught_after
 
 
 def silent_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the vessels that went dark and have not come back, with their last known position."""
+    """List the vessels that went dark and have not come back, with their last known position.
+
+    These silences are no dark events yet, as they have no end. They are measured up to the newest report of
+    all, so the result does not depend on when the query runs.
+    """
     capture = Capture(spark, data_dir)
     return dark_context.silent_vessels(capture.positions(), capture.profiles())
 
@@ -206,7 +247,11 @@ QUALIFY event_time = max(event_time) OVER (PARTITION BY mmsi) AND silent_seconds
 
 
 def dark_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map where vessels go dark, relative to the traffic in each quarter-degree cell."""
+    """Map where vessels go dark, relative to the traffic in each quarter-degree cell.
+
+    One row for each cell in which a dark event began. ``dark_rate`` keeps busy cells from standing out by
+    volume alone.
+    """
     return dark_context.hotspots(Capture(spark, data_dir).positions())
 
 

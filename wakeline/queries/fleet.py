@@ -56,7 +56,10 @@ FROM (SELECT list_position(['Singapore & Malacca', 'Rotterdam & North Sea', 'Hou
 
 
 def latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each vessel's newest position, rounded for display."""
+    """Give each vessel's newest position, rounded for display.
+
+    All values come from that one report, so a missing speed is not filled from an older one.
+    """
     capture = Capture(spark, data_dir)
     vessels = with_flag(fleet.current_positions(capture.positions()), capture.countries())
     return vessels.select("mmsi", "flag_country", "event_time", "lat", "lon", "sog", "cog", "nav_status")
@@ -66,7 +69,10 @@ LATEST_POSITION_SQL = f"WITH {_FLEET} SELECT * FROM placed"
 
 
 def latest_static(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each vessel's newest profile, with its vessel class and inferred cargo."""
+    """Give each vessel's newest profile, with its vessel class and inferred cargo.
+
+    Ships broadcast a type code and no manifest, so ``product`` is only what that code suggests.
+    """
     capture = Capture(spark, data_dir)
     vessels = with_destination(fleet.current_profiles(capture.profiles()), capture.aliases())
     return vessels.select("mmsi", "ship_name", "ship_type", "destination", "category", "product")
@@ -76,7 +82,10 @@ LATEST_STATIC_SQL = f"WITH {_FLEET} SELECT * FROM classed"
 
 
 def fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine every vessel's newest position with its newest profile and its current region."""
+    """Combine every vessel's newest position with its newest profile and its current region.
+
+    One row for each vessel with a position. The dashboard's map and regional panels are drawn from it.
+    """
     capture = Capture(spark, data_dir)
     return fleet.snapshot(capture.positions(), capture.profiles(), capture.lookups())
 
@@ -85,7 +94,10 @@ FLEET_SNAPSHOT_SQL = f"WITH {_FLEET} SELECT * EXCLUDE (nav_status, ship_type) FR
 
 
 def live_map_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the 320 most recently heard vessels, with everything that the live map shows."""
+    """Pick the 320 most recently heard vessels, with everything that the live map shows.
+
+    No column is null: a missing number is shown as 0 and a missing text as empty.
+    """
     return dashboard.live_map(fleet_snapshot(spark, data_dir))
 
 
@@ -99,7 +111,10 @@ FROM fleet QUALIFY row_rank <= 320
 
 
 def vessel_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fleet by vessel class, with each bar's size relative to the largest."""
+    """Count the fleet by vessel class, with each bar's size relative to the largest.
+
+    Each vessel counts once, by its newest profile, whether or not it sent a position.
+    """
     return dashboard.bars(fleet.current_classes(Capture(spark, data_dir).profiles()), "category")
 
 
@@ -107,7 +122,10 @@ VESSEL_CATEGORIES_SQL = f"WITH {_FLEET} {sql.bars('classed', 'category', 12)}"
 
 
 def cargo_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fleet by inferred cargo class, with each bar's size relative to the largest."""
+    """Count the fleet by inferred cargo class, with each bar's size relative to the largest.
+
+    Each vessel counts once, by its newest profile, whether or not it sent a position.
+    """
     return dashboard.bars(fleet.current_classes(Capture(spark, data_dir).profiles()), "product")
 
 
@@ -115,7 +133,10 @@ CARGO_PRODUCTS_SQL = f"WITH {_FLEET} {sql.bars('classed', 'product', 12)}"
 
 
 def top_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten leading flag states by distinct vessels."""
+    """Rank the ten leading flag states by distinct vessels.
+
+    Counting vessels and not reports keeps chatty harbour craft from leading the list.
+    """
     capture = Capture(spark, data_dir)
     return dashboard.top_flags(with_flag(capture.positions().select("mmsi").distinct(), capture.countries()))
 
@@ -124,7 +145,10 @@ TOP_FLAGS_SQL = f"WITH {_FLEET} {sql.bars('placed', 'flag_country', 10)}"
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten most declared destinations by distinct vessels."""
+    """Rank the ten most declared destinations by distinct vessels.
+
+    Spellings of one port count together. A vessel counts for every destination that it ever declared.
+    """
     capture = Capture(spark, data_dir)
     return dashboard.top_destinations(capture.profiles(), capture.aliases())
 
@@ -136,7 +160,10 @@ WITH named AS (FROM {sql.with_destination("static_history")} WHERE mmsi IS NOT N
 
 
 def region_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each monitored region, count the vessels now idle and moving, and read off how congested it is."""
+    """For each monitored region, count the vessels now idle and moving, and read off how congested it is.
+
+    One row for each region that holds a vessel's newest report. The ``reading`` follows from their mean speed.
+    """
     return dashboard.region_congestion(fleet.current_positions(Capture(spark, data_dir).positions()))
 
 
@@ -144,7 +171,10 @@ REGION_CONGESTION_SQL = f"WITH {_FLEET} {_CONGESTION}"
 
 
 def product_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each cargo class is right now, as a matrix of products by regions."""
+    """Show where each cargo class is right now, as a matrix of products by regions.
+
+    One row for each class, largest first. Every vessel with a position counts in exactly one cell.
+    """
     capture = Capture(spark, data_dir)
     return dashboard.product_by_region(fleet.current_fleet(capture.positions(), capture.profiles()))
 
@@ -160,7 +190,10 @@ FROM fleet GROUP BY product
 
 
 def overspeed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the vessels whose newest report is implausibly fast, and list the eight fastest."""
+    """Count the vessels whose newest report is implausibly fast, and list the eight fastest.
+
+    Over 30 knots is a fast craft or a faulty sensor. ``overspeed_count`` counts all, listed or not.
+    """
     capture = Capture(spark, data_dir)
     positions = capture.positions()
     vessels = with_flag(fleet.current_fleet(positions, capture.profiles()), capture.countries())
@@ -177,7 +210,10 @@ FROM speeders QUALIFY row_rank <= 8
 
 
 def operational_brief(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the current picture into one row: busiest region, leading class, top destinations, anomalies."""
+    """Condense the current picture into one row: busiest region, leading class, top destinations, anomalies.
+
+    The figures are those of the dashboard's panels. A leader that does not exist is null.
+    """
     capture = Capture(spark, data_dir)
     positions, profiles = capture.positions(), capture.profiles()
     return dashboard.operational_brief(
@@ -210,7 +246,10 @@ SELECT (SELECT region FROM busiest) AS busiest_region,
 
 
 def anomaly_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the four anomaly totals with their severities, as a triage list."""
+    """Give the four anomaly totals with their severities, as a triage list.
+
+    Always four rows: dark events, idle tankers, over-speed outliers and quarantined reports.
+    """
     capture = Capture(spark, data_dir)
     positions = capture.positions()
     return dashboard.anomaly_triage(

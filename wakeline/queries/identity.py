@@ -8,7 +8,10 @@ from wakeline.sources.capture import Capture
 
 
 def vessel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the flag state of every station heard, telling ships from other stations."""
+    """Derive the flag state of every station heard, telling ships from other stations.
+
+    One row for each MMSI in either history. Shore stations, aircraft and buoys have no ``mid``.
+    """
     capture = Capture(spark, data_dir)
     return enrichment.station_flags(capture.positions(), capture.profiles(), capture.countries())
 
@@ -21,7 +24,10 @@ LEFT JOIN mid_countries USING (mid) WHERE mmsi IS NOT NULL
 
 
 def destination_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each hand-typed destination to a port name, to nothing, or to its cleaned text."""
+    """Map each hand-typed destination to a port name, to nothing, or to its cleaned text.
+
+    One row for each text exactly as typed. Placeholders such as FOR ORDER give no destination.
+    """
     capture = Capture(spark, data_dir)
     return enrichment.destination_spellings(capture.profiles(), capture.aliases())
 
@@ -33,7 +39,11 @@ FROM {sql.with_destination("static_history")} WHERE destination_raw IS NOT NULL
 
 
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Help extend the alias list: count the vessels of each unlisted destination and suggest the nearest spelling."""
+    """Help extend the alias list: count the vessels of each unlisted destination and suggest the nearest spelling.
+
+    One row for each cleaned text that is neither listed nor a placeholder. A suggestion is at most two edits
+    away, and null if no listed spelling is that close.
+    """
     capture = Capture(spark, data_dir)
     return enrichment.suggest_aliases(capture.profiles(), capture.aliases())
 
@@ -51,7 +61,10 @@ QUALIFY row_number() OVER (PARTITION BY u.dest_clean ORDER BY distance, nearest_
 
 
 def positions_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every position the ship profile that was in force at that moment."""
+    """Attach to every position the ship profile that was in force at that moment.
+
+    One row for each report. Only profiles sent up to that second count, so nothing is known in advance.
+    """
     capture = Capture(spark, data_dir)
     return profiles.reports_with_profile(capture.positions(), capture.profiles())
 
@@ -64,7 +77,11 @@ FROM reports r ASOF LEFT JOIN broadcasts b ON r.mmsi = b.mmsi AND r.event_time >
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense repeated profile broadcasts into versions with validity periods."""
+    """Condense repeated profile broadcasts into versions with validity periods.
+
+    A new version begins whenever the name, hull number, type, destination or draught changes. The current one
+    has no ``valid_to``.
+    """
     return profiles.versions(Capture(spark, data_dir).profiles())
 
 
@@ -84,7 +101,10 @@ FROM numbered GROUP BY mmsi, version_no, ship_name, imo, ship_type, destination_
 
 
 def vessel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the MMSIs that share hull numbers, to follow reflagged ships and borrowed identities."""
+    """Group the MMSIs that share hull numbers, to follow reflagged ships and borrowed identities.
+
+    One row for each MMSI with a profile. A group follows chains of any length and is named by its lowest MMSI.
+    """
     return profiles.identity_groups(Capture(spark, data_dir).profiles())
 
 

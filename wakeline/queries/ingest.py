@@ -18,7 +18,11 @@ WATCH_BOXES = "1.05,103.5,1.45,104.1;51.0,3.0,52.0,4.5"
 
 
 def frame_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay stored frames as log records keyed by vessel, and show the records as text."""
+    """Replay stored frames as log records keyed by vessel, and show the records as text.
+
+    One row for each bronze row that has a payload, readable or not. Keying by MMSI keeps a vessel's messages in
+    one partition. The body is untouched, and the receiver's clock travels as a header.
+    """
     records = publish_to_folder(Capture(spark, data_dir).frames(), scratch_path(spark, "log"))
     return records.select(
         "source_partition",
@@ -37,7 +41,11 @@ FROM bronze_frames WHERE raw_payload IS NOT NULL
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the message log into a new bronze table, exactly once and without parsing anything."""
+    """Drain the message log into a new bronze table, exactly once and without parsing anything.
+
+    Returns the table, with one row for each log record. Bronze is what everything else can be rebuilt from, so
+    it stays raw. Fails if any log position was stored twice.
+    """
     capture = Capture(spark, data_dir)
     lake = capture.empty_lake()
     wait_for(bronze.start_ingest(capture.log_stream(), lake))
@@ -53,7 +61,11 @@ FROM log_records
 
 
 def bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch a bronze table that has no checkpoint up with the log, and count what was added and skipped."""
+    """Catch a bronze table that has no checkpoint up with the log, and count what was added and skipped.
+
+    The capture's frames are the standing table. A record is recognised by its log position, never by its body,
+    and stored rows are not rewritten. One row for each log partition.
+    """
     capture = Capture(spark, data_dir)
     lake = capture.empty_lake()
     before = lake.bronze.append(capture.frames())
@@ -78,7 +90,10 @@ FROM fates GROUP BY kafka_partition
 
 
 def parse_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every raw frame into typed columns, with null for whatever cannot be read."""
+    """Decode every raw frame into typed columns, with null for whatever cannot be read.
+
+    One row for each bronze row. A mistyped field is null on its own; a cut-off payload has no fields at all.
+    """
     decoded = frames.decode(Capture(spark, data_dir).frames(), frames.SILVER_FIELDS)
     return decoded.select(*LOG_POSITION, *frames.SILVER_FIELDS)
 
@@ -92,7 +107,11 @@ FROM frames
 
 
 def geofence_filter(spark: SparkSession, data_dir: str, boxes: str = WATCH_BOXES) -> DataFrame:
-    """Keep the position and profile frames that were sent from inside any of the watch boxes."""
+    """Keep the position and profile frames that were sent from inside any of the watch boxes.
+
+    ``boxes`` is ``minLat,minLon,maxLat,maxLon``, several joined by ``;``. Faulty text raises ``ValueError``.
+    Frames are not otherwise checked, and one that lies in several boxes comes once.
+    """
     return geofence.frames_in_boxes(Capture(spark, data_dir).frames(), boxes)
 
 
@@ -108,7 +127,10 @@ WHERE message_type IN ('PositionReport', 'ShipStaticData')
 
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every configured watch area, and count the frames and vessels that it would receive."""
+    """Validate every configured watch area, and count the frames and vessels that it would receive.
+
+    One row for each subscription. A single faulty box makes it invalid, and its counts are then null.
+    """
     capture = Capture(spark, data_dir)
     return geofence.subscription_coverage(capture.subscriptions(), capture.frames())
 

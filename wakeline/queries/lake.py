@@ -11,7 +11,10 @@ from wakeline.sources.capture import Capture
 
 
 def metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and gold from bronze in batch, and roll every layer into the dashboard's JSON document."""
+    """Build silver and gold from bronze in batch, and roll every layer into the dashboard's JSON document.
+
+    One row of headline figures, with the text of the metrics file as ``document``.
+    """
     capture = Capture(spark, data_dir)
     lake, lookups = capture.lake_over_frames(), capture.lookups()
     rebuild_silver(lake, lookups)
@@ -20,7 +23,10 @@ def metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage from the log to the metrics document in a new lake, and count each output's rows."""
+    """Run every stage from the log to the metrics document in a new lake, and count each output's rows.
+
+    This is the job behind ``wakeline refresh``. One row for each table or file that a stage writes.
+    """
     capture = Capture(spark, data_dir)
     refresh = Refresh(capture.empty_lake(), capture.log_stream(), capture.lookups())
     refresh.run()

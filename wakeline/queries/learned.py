@@ -9,17 +9,28 @@ from wakeline.sources.capture import Capture
 
 
 def vessel_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from movement whether a vessel is a tanker, a cargo ship or neither, whatever it declares."""
+    """Learn from movement whether a vessel is a tanker, a cargo ship or neither, whatever it declares.
+
+    One row for each vessel with a position. No prediction comes from a model that saw the vessel's own
+    declaration.
+    """
     capture = Capture(spark, data_dir)
     return predict_classes(capture.positions(), capture.profiles())
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the vessels into five movement types, from moored to fast transit, without labels."""
+    """Sort the vessels into five movement types, from moored to fast transit, without labels.
+
+    One row for each vessel that gave a speed, with the three features that it was clustered on.
+    """
     return cluster_vessels(Capture(spark, data_dir).positions())
 
 
 def track_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the normal routes and speeds of each vessel class, and score every vessel day by how unusual it is."""
+    """Learn the normal routes and speeds of each vessel class, and score every vessel day by how unusual it is.
+
+    One row for each vessel and day. Scores start at 0 and grow by 2.3 for each tenfold rarity among the
+    vessel's peers.
+    """
     capture = Capture(spark, data_dir)
     return score_vessel_days(capture.positions(), capture.profiles())

@@ -9,7 +9,10 @@ from wakeline.streaming import monitors
 
 
 def stream_dark_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert as soon as a silent vessel reappears, and correct it when late reports arrive."""
+    """Raise an alert as soon as a silent vessel reappears, and correct it when late reports arrive.
+
+    Returns the alerts that stand once the stream is drained: one for each gap of over 30 minutes.
+    """
     capture = Capture(spark, data_dir)
     return monitors.dark_alerts(capture.position_stream(), capture.empty_lake()).drained()
 
@@ -18,7 +21,11 @@ STREAM_DARK_ALERTS_SQL = f"WITH {sql.GAPS} SELECT mmsi, dark_start, dark_end, ga
 
 
 def stream_region_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report vessels entering and leaving the monitored regions as their positions stream in."""
+    """Report vessels entering and leaving the monitored regions as their positions stream in.
+
+    One row for each report that lies in another region than the vessel's report before it. A late report
+    corrects the crossings around it.
+    """
     capture = Capture(spark, data_dir)
     return monitors.region_crossings(capture.position_stream(), capture.empty_lake()).drained()
 
@@ -33,7 +40,10 @@ FROM gaps WHERE from_region <> to_region
 
 
 def stream_tanker_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly vessel and tanker counts current while frames stream in."""
+    """Keep hourly vessel and tanker counts current while frames stream in.
+
+    One row for each hour with a valid report, however late it came. Tankers are those of the profile history.
+    """
     capture = Capture(spark, data_dir)
     return monitors.tanker_flow(capture.bronze().stream(), capture.profiles(), capture.empty_lake()).drained()
 
@@ -42,7 +52,11 @@ STREAM_TANKER_FLOW_SQL = f"WITH {sql.FRAMES}, {sql.TANKERS} {sql.flow('valid')}"
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the share of malformed and rejected frames in each quarter hour of the live log."""
+    """Watch the share of malformed and rejected frames in each quarter hour of the live log.
+
+    Windows follow the log's clock, because a broken frame has none of its own. ``rejected_share`` is taken of
+    the position frames only.
+    """
     capture = Capture(spark, data_dir)
     return monitors.feed_quality(to_bronze(capture.log_stream()), capture.empty_lake()).drained()
 
@@ -57,7 +71,10 @@ FROM frames f LEFT JOIN checked c USING (kafka_partition, kafka_offset) GROUP BY
 
 
 def stream_fleet_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain each vessel's newest position and newest profile from the live log's mixed messages."""
+    """Maintain each vessel's newest position and newest profile from the live log's mixed messages.
+
+    One row for each vessel with a valid report. Its profile may arrive before or after its positions.
+    """
     capture = Capture(spark, data_dir)
     return monitors.fleet_state(to_bronze(capture.log_stream()), capture.empty_lake()).drained()
 

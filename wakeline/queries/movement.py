@@ -26,7 +26,10 @@ calls AS (
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find impossible jumps between consecutive reports, which point to glitches or a shared MMSI."""
+    """Find impossible jumps between consecutive reports, which point to glitches or a shared MMSI.
+
+    One row for each leg of over a mile that implies more than the 102.3 knots that a report can state.
+    """
     return tracks.position_jumps(Capture(spark, data_dir).positions())
 
 
@@ -36,7 +39,10 @@ WITH {_LEGS} SELECT mmsi, prev_time, event_time, distance_nm, implied_knots FROM
 
 
 def vessel_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each vessel's day: miles sailed, time tracked, time dark and impossible jumps."""
+    """Sum up each vessel's day: miles sailed, time tracked, time dark and impossible jumps.
+
+    One row for each vessel and day on which a leg between two of its reports ended.
+    """
     return tracks.daily_activity(Capture(spark, data_dir).positions())
 
 
@@ -51,7 +57,10 @@ FROM legs GROUP BY mmsi, day
 
 
 def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a daily heat map of vessels, tankers and speed on a sixteenth-degree grid."""
+    """Build a daily heat map of vessels, tankers and speed on a sixteenth-degree grid.
+
+    One row for each day and cell with a report. Speeds given as not available stay out of the mean.
+    """
     capture = Capture(spark, data_dir)
     return traffic.density(capture.positions(), capture.profiles())
 
@@ -65,13 +74,21 @@ FROM reports LEFT JOIN tanker_list t USING (mmsi) GROUP BY ALL
 
 
 def speed_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme speeds of each vessel class, to decide what counts as over-speed for it."""
+    """Estimate typical and extreme speeds of each vessel class, to decide what counts as over-speed for it.
+
+    One row for each class, from its reports under way. Each quantile is a reported speed, off its rank by at
+    most a thousandth of the reports.
+    """
     capture = Capture(spark, data_dir)
     return traffic.speed_quantiles(capture.positions(), capture.profiles())
 
 
 def anchorage_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover anchorages and berth areas from where vessels lie still, without any port list."""
+    """Discover anchorages and berth areas from where vessels lie still, without any port list.
+
+    One row for each sixteenth-degree cell in which at least two vessels lay idle, with the area of touching
+    cells that it belongs to.
+    """
     return traffic.anchorages(Capture(spark, data_dir).positions())
 
 
@@ -91,7 +108,10 @@ FROM reached r JOIN resting s ON s.cell_lat = y AND s.cell_lon = x GROUP BY r.ce
 
 
 def loitering_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect vessels lingering at low speed outside ports for two hours or more."""
+    """Detect vessels lingering at low speed outside ports for two hours or more.
+
+    One row for each unbroken stretch below 3 knots. A silence of over 30 minutes ends it.
+    """
     capture = Capture(spark, data_dir)
     return ports.loitering_episodes(capture.positions(), capture.port_zones())
 
@@ -111,7 +131,11 @@ GROUP BY mmsi, episode HAVING {sql.seconds("started_at", "ended_at")} >= 7200
 
 
 def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer port calls from tracks: which vessel stopped in which port, from when to when."""
+    """Infer port calls from tracks: which vessel stopped in which port, from when to when.
+
+    One row for each stay of at least 30 minutes in which the vessel came to rest, so passing through is no
+    call. ``is_open`` marks a vessel that has not been heard elsewhere since.
+    """
     capture = Capture(spark, data_dir)
     return ports.port_calls(capture.positions(), capture.port_zones())
 
@@ -120,7 +144,10 @@ PORT_CALLS_SQL = f"WITH {_CALLS} SELECT * FROM calls"
 
 
 def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure trade corridors by the voyages seen between each pair of ports."""
+    """Measure trade corridors by the voyages seen between each pair of ports.
+
+    One row for each direction that was sailed. A voyage lasts from one call's end to the next one's start.
+    """
     return ports.trade_corridors(port_calls(spark, data_dir), Capture(spark, data_dir).profiles())
 
 
@@ -137,7 +164,10 @@ FROM voyages LEFT JOIN tanker_list t USING (mmsi) GROUP BY from_port, to_port
 
 
 def port_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each port's arrivals and departures by day, and the vessels lying there at the day's end."""
+    """Count each port's arrivals and departures by day, and the vessels lying there at the day's end.
+
+    One row for each port and day with a movement. A growing number in port is a sign of congestion.
+    """
     return ports.daily_port_traffic(port_calls(spark, data_dir))
 
 
@@ -153,7 +183,10 @@ FROM days JOIN stays USING (port_name) GROUP BY port_name, day
 
 
 def tanker_port_cargo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell exporting from importing ports by whether tankers leave them deeper or lighter than they came."""
+    """Tell exporting from importing ports by whether tankers leave them deeper or lighter than they came.
+
+    One row for each port that a tanker has left. A call without two different draughts is neither kind.
+    """
     return ports.tanker_cargo_moves(port_calls(spark, data_dir), Capture(spark, data_dir).profiles())
 
 
@@ -169,7 +202,10 @@ GROUP BY port_name
 
 
 def destination_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, port by port, how often arriving vessels had declared that port as their destination."""
+    """Check, port by port, how often arriving vessels had declared that port as their destination.
+
+    One row for each port with a call. ``match_rate`` says how far declared destinations can be trusted there.
+    """
     capture = Capture(spark, data_dir)
     return ports.destination_accuracy(port_calls(spark, data_dir), capture.profiles(), capture.aliases())
 

@@ -17,7 +17,11 @@ from wakeline.streaming.runner import wait_for
 
 
 def silver_positions(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Stream bronze into valid position reports with their flag state, one for each vessel and second."""
+    """Stream bronze into valid position reports with their flag state, one for each vessel and second.
+
+    Returns the positions table. The capture is one backlog, so ``lateness`` drops nothing in this run; it
+    bounds what the stream remembers for the next.
+    """
     capture = Capture(spark, data_dir)
     lake = capture.lake_over_frames()
     wait_for(silver.start_positions(lake, capture.countries(), lateness))
@@ -33,7 +37,10 @@ FROM reports
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the position reports that fail a quality check into quarantine, each with its reason."""
+    """Stream the position reports that fail a quality check into quarantine, each with its reason.
+
+    Returns the table. Rejected reports are kept as sent, repeats included, so that faults can be traced.
+    """
     lake = Capture(spark, data_dir).lake_over_frames()
     wait_for(silver.start_quarantine(lake))
     return lake.quarantine.read().drop("silver_processed_ts")
@@ -47,7 +54,10 @@ FROM checked WHERE reason_code IS NOT NULL
 
 
 def silver_ship_static(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream ship profile messages into a table with normalized destinations and flag states."""
+    """Stream ship profile messages into a table with normalized destinations and flag states.
+
+    Returns the table, with one row for each profile frame. Profiles are neither checked nor deduplicated.
+    """
     capture = Capture(spark, data_dir)
     lake = capture.lake_over_frames()
     wait_for(silver.start_ship_static(lake, capture.lookups()))
@@ -64,7 +74,10 @@ FROM {sql.with_destination(sql.PROFILE_FRAMES)}
 
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all three silver streams, verify the tables and report their sizes and the quarantine rate."""
+    """Run all three silver streams, verify the tables and report their sizes and the quarantine rate.
+
+    One row, counted from the written tables. Fails if any stream fails or a report was stored twice.
+    """
     capture = Capture(spark, data_dir)
     lake = capture.lake_over_frames()
     wait_for(*silver.start_all(lake, capture.lookups()))
@@ -117,7 +130,10 @@ GROUP BY mmsi, event_time
 
 
 def positions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the positions table from all of bronze in one batch, losing no late report."""
+    """Rebuild the positions table from all of bronze in one batch, losing no late report.
+
+    Returns the table, with the valid frame that is first in the log for each vessel and second.
+    """
     capture = Capture(spark, data_dir)
     positions = maintenance.backfill_positions(capture.lake_over_frames(), capture.countries())
     return positions.drop("silver_processed_ts")
@@ -127,7 +143,11 @@ POSITIONS_BACKFILL_SQL = SILVER_POSITIONS_SQL
 
 
 def positions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge bronze's valid reports into a table of the position history, and list those inserted."""
+    """Merge bronze's valid reports into a table of the position history, and list those inserted.
+
+    Only vessel seconds that the history lacks go in, so merging again adds nothing. ``is_backfill`` marks a
+    report that lands behind a newer one, which may change findings already drawn from the track.
+    """
     capture = Capture(spark, data_dir)
     history = AppendTable(spark, scratch_path(spark, "history"), POSITION_HISTORY, REPORT_KEY, dated_by="event_time")
     history.append(capture.positions())
@@ -145,7 +165,11 @@ LEFT JOIN (SELECT mmsi, max(event_time) AS newest FROM position_history GROUP BY
 
 
 def vessel_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each vessel's latest position from the history, then move it forward with bronze's reports."""
+    """Store each vessel's latest position from the history, then move it forward with bronze's reports.
+
+    One row for each vessel, with the ``action`` that bronze caused. Only a strictly later report replaces the
+    stored one.
+    """
     capture = Capture(spark, data_dir)
     state = capture.empty_lake().vessel_state
     maintenance.upsert_vessel_state(state, capture.positions())

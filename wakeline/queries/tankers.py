@@ -24,7 +24,10 @@ encounters AS (
 
 
 def tanker_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the vessels that ever declared themselves tankers."""
+    """List the vessels that ever declared themselves tankers.
+
+    One declaration is enough, so a vessel cannot leave the list by changing its type.
+    """
     return tankers.tanker_set(Capture(spark, data_dir).profiles())
 
 
@@ -35,10 +38,13 @@ WHERE mmsi IS NOT NULL AND ship_type BETWEEN 80 AND 89 GROUP BY mmsi
 
 
 def tanker_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark every position report as coming from a tanker or not."""
+    """Mark every position report as coming from a tanker or not.
+
+    One row for each row of the history, repeats included. A vessel without a profile is no tanker.
+    """
     capture = Capture(spark, data_dir)
     reports = capture.positions().select("mmsi", "event_time", "latitude", "longitude", "sog")
-    return tankers.with_tanker_label(reports, capture.profiles())
+    return tankers.labelled_reports(reports, capture.profiles())
 
 
 TANKER_LABEL_SQL = f"""
@@ -48,7 +54,10 @@ SELECT mmsi, event_time, latitude, longitude, sog, mmsi IN (FROM tanker_list) AS
 
 
 def gold_tanker_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct vessels and tankers in each hour, and write the gold table."""
+    """Count the distinct vessels and tankers in each hour, and write the gold table.
+
+    Returns the table, with one row for each hour that has a report. It is a proxy for oil and gas on the move.
+    """
     capture = Capture(spark, data_dir)
     return gold.write_tanker_flow(capture.empty_lake(), capture.positions(), capture.profiles())
 
@@ -57,7 +66,10 @@ GOLD_TANKER_FLOW_SQL = f"WITH {sql.TANKERS} {_FLOW}"
 
 
 def flow_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the tanker flow of the twelve newest hours for the dashboard."""
+    """Show the tanker flow of the twelve newest hours for the dashboard.
+
+    The newest hour comes first, and hours without any report are skipped.
+    """
     capture = Capture(spark, data_dir)
     return tankers.recent_flow(tankers.hourly_flow(capture.positions(), capture.profiles()))
 
@@ -71,7 +83,10 @@ FROM ({_FLOW}) QUALIFY row_rank <= 12
 
 
 def tanker_flow_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the hourly tanker flow by chokepoint."""
+    """Split the hourly tanker flow by chokepoint.
+
+    One row for each region and hour with a report. A vessel counts in every region that it was in.
+    """
     capture = Capture(spark, data_dir)
     return tankers.regional_flow(capture.positions(), capture.profiles())
 
@@ -82,14 +97,22 @@ WITH {sql.GAPS}, {sql.TANKERS} {sql.flow("reports", sql.region("latitude", "long
 
 
 def tanker_flow_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly sketches, and estimate from them the vessels and tankers of each hour and trailing day."""
+    """Store hourly sketches, and estimate from them the vessels and tankers of each hour and trailing day.
+
+    One row for each hour with a report. Exact hourly counts cannot be added up, as vessels stay for many hours;
+    sketches can be merged, with an error of about 1 %.
+    """
     capture = Capture(spark, data_dir)
     sketches = gold.write_flow_sketches(capture.empty_lake(), capture.positions(), capture.profiles())
     return tankers.estimated_flow(sketches)
 
 
 def gold_floating_storage(spark: SparkSession, data_dir: str, rule: StorageRule = DEFAULT_STORAGE_RULE) -> DataFrame:
-    """Measure each tanker's spread, stay and speed, flag floating storage and write the gold table."""
+    """Measure each tanker's spread, stay and speed, flag floating storage and write the gold table.
+
+    Returns the table, with one row for each tanker that has reports. Tankers that lie still in one spot may be
+    holding unsold cargo, a sign of oversupply.
+    """
     capture = Capture(spark, data_dir)
     lake = capture.empty_lake()
     storage = gold.write_floating_storage(lake, capture.positions(), capture.profiles(), capture.countries(), rule)
@@ -100,7 +123,10 @@ GOLD_FLOATING_STORAGE_SQL = f"WITH {_STORAGE} SELECT mmsi, {sql.flag()} AS flag_
 
 
 def floating_storage_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten tankers that look most like floating storage."""
+    """List the ten tankers that look most like floating storage.
+
+    Flagged tankers come first, the most confined on top. Others fill the list if there are too few.
+    """
     capture = Capture(spark, data_dir)
     storage = tankers.floating_storage(capture.positions(), capture.profiles())
     return tankers.likeliest_storage(with_flag(storage, capture.countries()))
@@ -115,7 +141,11 @@ FROM storage QUALIFY row_rank <= 10
 
 
 def floating_storage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track floating storage day by day, so that a tanker that sailed earlier counts while it lies idle."""
+    """Track floating storage day by day, so that a tanker that sailed earlier counts while it lies idle.
+
+    One row for each day with a tanker report. ``newly_storing`` counts those that were not storing the day
+    before.
+    """
     capture = Capture(spark, data_dir)
     return tankers.daily_storage(capture.positions(), capture.profiles())
 
@@ -132,7 +162,11 @@ FROM days d LEFT JOIN days eve ON eve.mmsi = d.mmsi AND eve.day = d.day - 1 GROU
 
 
 def gold_tanker_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flow and floating-storage tables in one run, and report the commodity indicators."""
+    """Write the flow and floating-storage tables in one run, and report the commodity indicators.
+
+    Always one row. ``distinct_tankers`` includes those that never sent a position, and ``avg_tanker_share``
+    weighs all hours alike.
+    """
     capture = Capture(spark, data_dir)
     lake = capture.empty_lake()
     return gold.write_tanker_indicators(lake, capture.positions(), capture.profiles(), capture.countries())
@@ -150,7 +184,10 @@ FROM ({_FLOW})
 
 
 def tanker_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of tankers that lay close together at near-zero speed, as in a ship-to-ship transfer."""
+    """Find the pairs of tankers that lay close together at near-zero speed, as in a ship-to-ship transfer.
+
+    One row for each pair that lay within a quarter mile, below 1 knot, in at least six 10-minute slots.
+    """
     capture = Capture(spark, data_dir)
     return encounters.tanker_encounters(capture.positions(), capture.profiles())
 
@@ -159,7 +196,11 @@ TANKER_ENCOUNTERS_SQL = f"WITH {sql.GAPS}, {sql.TANKERS}, {_ENCOUNTERS} SELECT *
 
 
 def storage_contact_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace which tankers are linked to floating-storage candidates through chains of close encounters."""
+    """Trace which tankers are linked to floating-storage candidates through chains of close encounters.
+
+    One row for each candidate and each tanker that it reaches, however far, with the fewest ``hops`` and the
+    candidate at their end.
+    """
     capture = Capture(spark, data_dir)
     positions, profiles = capture.positions(), capture.profiles()
     storage = tankers.floating_storage(positions, profiles)

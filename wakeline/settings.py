@@ -10,11 +10,13 @@ class DarkRule:
     """When a silence is a dark event, and how it is scored.
 
     A gap longer than ``gap_threshold_seconds`` is dark. Its confidence reaches 1 once it lasts
-    ``cadence_multiplier`` times the vessel's usual reporting interval.
+    ``cadence_multiplier`` times the vessel's usual reporting interval. That is the exact median of its
+    shorter gaps, or with ``estimate_cadence`` an approximate lower median.
     """
 
     gap_threshold_seconds: int = 1800
     cadence_multiplier: float = 4.0
+    estimate_cadence: bool = False
 
     def __post_init__(self) -> None:
         if self.gap_threshold_seconds < 1:
