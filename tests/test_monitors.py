@@ -1,5 +1,7 @@
 """Live tables end up equal to the batch result, whatever the order, the batches and the crashes."""
 
+import itertools
+import random
 import shutil
 from pathlib import Path
 
@@ -11,12 +13,13 @@ from tests.comparing import assert_matches_sql
 from tests.faults import Crash, crashing_after
 from tests.hostile import SCHEMAS
 from wakeline.analytics.frames import to_bronze
+from wakeline.analytics.tracks import region_sightings
 from wakeline.functions.clock import DAY
 from wakeline.queries import live
 from wakeline.sources.capture import Capture
 from wakeline.sources.tables import KeyedTable, stream_parquet
 from wakeline.streaming import monitors
-from wakeline.streaming.ledgers import crossing_ledger, dark_gap_ledger
+from wakeline.streaming.ledgers import CrossingLedger, DarkGapLedger
 
 MONITORS = {
     "dark_alerts": ("position_history", live.STREAM_DARK_ALERTS_SQL),
@@ -49,7 +52,7 @@ def test_three_shuffled_loads_with_a_crash_in_the_second(lake, tmp_path, hostile
 
 
 def test_a_late_report_splits_a_stored_gap_once(spark, tmp_path):
-    ledger = dark_gap_ledger(spark, str(tmp_path))
+    ledger = DarkGapLedger(spark, str(tmp_path))
 
     def apply(*seconds):
         changes = ledger.apply(positions(spark, [report(SHIP, second) for second in seconds]))
@@ -58,15 +61,27 @@ def test_a_late_report_splits_a_stored_gap_once(spark, tmp_path):
     assert apply(0, 1000, 2000, 3000, 4 * DAY) == [(at(3000), at(4 * DAY), False)]
     assert apply(4 * DAY - 1800) == [(at(3000), at(4 * DAY - 1800), False), (at(3000), at(4 * DAY), True)]
     assert apply(4 * DAY - 1800) == []
-    assert values(ledger.findings.read(), "dark_start", "dark_end") == [(at(3000), at(4 * DAY - 1800))]
+    assert values(ledger.read(), "dark_start", "dark_end") == [(at(3000), at(4 * DAY - 1800))]
+
+
+def test_stored_gaps_equal_a_recompute_after_every_load(spark, tmp_path):
+    rng, ledger, seen = random.Random(3), DarkGapLedger(spark, str(tmp_path)), set()
+    for size in (200, 400, 0, 800):
+        load = [(rng.randrange(150), rng.randrange(-12, 12) * 900 + rng.randrange(2)) for _ in range(size)]
+        ledger.apply(positions(spark, itertools.starmap(report, load)))
+        seen.update(load)
+        pairs = itertools.pairwise(sorted(seen))
+        expected = [(a, at(start), at(end)) for (a, start), (b, end) in pairs if a == b and end - start > 1800]
+        assert values(ledger.read(), "mmsi", "dark_start", "dark_end") == expected
 
 
 def test_a_copy_from_earlier_in_the_log_undoes_a_crossing_despite_a_crash(spark, tmp_path):
-    ledger = crossing_ledger(spark, str(tmp_path))
-    ledger.apply(positions(spark, [report(SHIP, 0), report(SHIP, DAY, 51.0, 3.0), report(SHIP, 2 * DAY)]))
-    assert ledger.findings.read().count() == 2
-    correction = positions(spark, [report(SHIP, DAY, kafka_offset=0)])
+    ledger = CrossingLedger(spark, str(tmp_path))
+    voyage = [report(SHIP, 0), report(SHIP, DAY, 51.0, 3.0), report(SHIP, 2 * DAY)]
+    ledger.apply(region_sightings(positions(spark, voyage)))
+    assert ledger.read().count() == 2
+    correction = region_sightings(positions(spark, [report(SHIP, DAY, kafka_offset=0)]))
     with crashing_after(KeyedTable, "upsert", calls=2), pytest.raises(Crash):
         ledger.apply(correction)
     ledger.apply(correction)
-    assert ledger.findings.read().count() == 0
+    assert ledger.read().count() == 0

@@ -12,44 +12,72 @@ from pyspark.sql import functions as F
 from wakeline.analytics.tracks import recency
 from wakeline.functions.clock import DAY, MINUTE, epoch_seconds, minute_text, seconds_between, slot_number
 from wakeline.functions.columns import ColumnOrName, column, exact_mean, rounded
-from wakeline.operators.picking import top_rows
+from wakeline.operators.picking import stacked, top_rows
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 
 LAST_KNOWN = ("latitude", "longitude", "sog")
 _MEDIAN_ACCURACY = 20_000
 
 
+def heard_slots(positions: DataFrame, rule: DarkRule, *more: Column) -> DataFrame:
+    """A vessel's ``first_time`` and ``last_time`` in each clock slot as long as the threshold, and ``more`` aggregates.
+
+    No dark gap fits inside such a slot, so nothing between the two matters. Tasks reduce their rows to these
+    before the shuffle, and even a vessel that floods the feed is left with 48 a day at the default threshold.
+    """
+    slots = positions.groupBy("mmsi", slot_number("event_time", rule.gap_threshold_seconds).alias("slot"))
+    ends = F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    return slots.agg(*ends, *more).drop("slot")
+
+
 def dark_gaps(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE, last_known: Sequence[str] = ()) -> DataFrame:
     """``mmsi``, ``dark_start``, ``dark_end`` and ``gap_seconds`` of every gap above the threshold.
 
     The ``last_known`` columns of the report at ``dark_start`` come along as ``last_<name>``.
-
-    No such gap fits inside a clock slot as long as the threshold, so only the first and last report
-    of each slot matter. Tasks reduce their rows to those before the shuffle, and even a vessel that
-    floods the feed is left with 48 rows a day at the default threshold.
     """
-    threshold = rule.gap_threshold_seconds
-    ends = [F.min("event_time").alias("dark_end"), F.max("event_time").alias("last_time")]
-    track = Window.partitionBy("mmsi").orderBy("slot")
-    before = {"dark_start": F.lag("last_time").over(track)}
-    if last_known:
-        ends.append(F.max_by(F.struct(*last_known), F.struct(*recency())).alias("last"))
-        before["last"] = F.lag("last").over(track)
+    last_report = [F.max_by(F.struct(*last_known), F.struct(*recency())).alias("last")] if last_known else []
+    heard_again = F.lead("first_time").over(Window.partitionBy("mmsi").orderBy("first_time"))
     return (
-        positions.groupBy("mmsi", slot_number("event_time", threshold).alias("slot"))
-        .agg(*ends)
-        .withColumns(before)
+        heard_slots(positions, rule, *last_report)
+        .withColumn("dark_end", heard_again)
         .select(
             "mmsi",
-            "dark_start",
+            F.col("last_time").alias("dark_start"),
             "dark_end",
-            seconds_between("dark_start", "dark_end").alias("gap_seconds"),
+            seconds_between("last_time", "dark_end").alias("gap_seconds"),
             *(F.col(f"last.{name}").alias(f"last_{name}") for name in last_known),
         )
-        .where(F.col("gap_seconds") > threshold)
+        .where(F.col("gap_seconds") > rule.gap_threshold_seconds)
     )
 
 
+def remaining_silences(silences: DataFrame, heard: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
+    """What is left of the vessels' ``silences`` once they are also known to have been in the ``heard_slots``.
+
+    Silences are a vessel's dark gaps, plus one without a ``dark_start`` that ends at its first report and one
+    without a ``dark_end`` that starts at its last. Their ends and the slots are swept in order of time.
+    """
+    ends = F.stack(F.lit(2), "dark_end", F.lit(1), "dark_start", F.lit(-1)).alias("first_time", "step")
+    edges = silences.select("mmsi", ends).dropna(subset="first_time").withColumn("last_time", F.col("first_time"))
+
+    sweep = Window.partitionBy("mmsi").orderBy("first_time", F.desc("step"))
+    so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = stacked(edges, heard.withColumn("step", F.lit(0))).withColumns(
+        {
+            "is_first": F.row_number().over(sweep) == 1,
+            "was_silent": F.sum("step").over(so_far) == 0,
+            "heard_until": F.max("last_time").over(so_far),
+            "heard_again": F.lead("first_time").over(sweep),
+        }
+    )
+
+    is_short = (seconds_between("heard_until", "heard_again") <= rule.gap_threshold_seconds).eqNullSafe(True)
+    before = F.lit(None), "first_time", "is_first"
+    after = "heard_until", "heard_again", F.col("was_silent") & ~is_short
+    candidates = F.stack(F.lit(2), *before, *after).alias("dark_start", "dark_end", "is_silence")
+    return swept.select("mmsi", candidates).where("is_silence").drop("is_silence")
+
+
 def normal_cadence(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
     """Each vessel's numbers of ordinary and dark gaps, and the median of the ordinary ones.
 

@@ -177,11 +177,13 @@ class KeyedTable:
 
     Reading takes each key's newest version. Every ``snapshot_every``-th commit holds the whole
     table, so a read never merges more commits than that. Keep the number fixed for a table's life.
+    Without a ``key``, the whole row is the key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 24
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), snapshot_every: int = 24
     ) -> None:
+        key = key or StructType.fromDDL(schema).names
         self._versions = AppendTable(spark, path, f"{schema}, {_WITHDRAWN} boolean", key)
         self._snapshot_every = snapshot_every
 

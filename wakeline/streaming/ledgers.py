@@ -1,13 +1,14 @@
-"""Stored findings about consecutive reports, kept exact as loads arrive in any order."""
+"""Stored findings about consecutive reports, kept exact as loads arrive in any order.
 
-from collections.abc import Callable, Sequence
+A report can be any amount late, so no watermark could bound a stream's state here. What must be
+remembered is kept in tables instead. Applying a load twice changes no finding.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.analytics import tracks
-from wakeline.analytics.dark import dark_gaps
-from wakeline.functions.clock import DAY, slot_number
+from wakeline.analytics import dark, tracks
+from wakeline.functions.clock import day_of, seconds_between
 from wakeline.operators.joins import lookup_join, measured
 from wakeline.operators.picking import stacked
 from wakeline.runtime.scratch import materialize
@@ -15,109 +16,85 @@ from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
 from wakeline.sources.tables import AppendTable, KeyedTable
 
-_Step = Callable[[DataFrame], DataFrame]
+_SILENCE = "mmsi bigint, dark_start timestamp_ntz, dark_end timestamp_ntz"
+_SIGHTING = "mmsi bigint, event_time timestamp_ntz, kafka_partition int, kafka_offset bigint, region string"
+_CROSSING = "mmsi bigint, crossed_at timestamp_ntz, previous_time timestamp_ntz, from_region string, to_region string"
 
 
-class TrackLedger:
-    """Keeps ``findings`` equal to ``find`` over every report applied so far.
+class DarkGapLedger:
+    """The dark gaps of all reports applied so far. Keep the rule's threshold fixed for the ledger's life.
 
-    ``find`` must judge each pair of a vessel's consecutive marks on its own. ``to_marks`` reduces
-    the ``input_columns`` of positions to the rows and columns that it needs to do so.
+    Only a report that falls into a silence can change anything. So no reports are stored: just the gaps,
+    and for each vessel the open-ended silences before its first report and after its last.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rule: DarkRule = DEFAULT_DARK_RULE) -> None:
+        self._silences = KeyedTable(spark, path, _SILENCE)
+        self._rule = rule
 
-    A report can be any amount late, so marks are stored by day and not held in stream state. A load
-    reads back only its own days, plus the first and last mark of its vessels' other days. Findings
-    are computed on that context with and without the load, and the difference is applied. What the
-    missing middles of other days wrongly suggest shows on both sides and cancels out.
+    def read(self) -> DataFrame:
+        """``mmsi``, ``dark_start``, ``dark_end`` and ``gap_seconds`` of the gaps that stand."""
+        return _closed(self._silences.read())
 
-    Applying a load twice changes nothing. After a failure, apply the same load again before any other.
+    def apply(self, positions: DataFrame) -> DataFrame:
+        """Take in a load, all at once. Returns the gaps that it added, and those it removed as ``withdrawn``."""
+        heard, stored = dark.heard_slots(positions, self._rule), self._silences.read()
+        if self._silences.exists():
+            heard = materialize(heard)
+            stored = lookup_join(stored, heard.select("mmsi").distinct(), ["mmsi"], "left_semi")
+        changes = _difference(stored, dark.remaining_silences(stored, heard, self._rule))
+        return _closed(self._silences.upsert(changes))
+
+
+class CrossingLedger:
+    """The region crossings of all sightings applied so far.
+
+    A late sighting needs its exact neighbours, so all are stored, by day. A load reads back only its own
+    days, plus the first and last sighting of its vessels' other days. Crossings are found in that context
+    with and without the load, and the difference is applied. What the missing middles of other days
+    wrongly suggest shows on both sides and cancels out.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        input_columns: Sequence[str],
-        to_marks: _Step,
-        mark_schema: str,
-        find: _Step,
-        finding_schema: str,
-        finding_key: Sequence[str],
-    ) -> None:
-        self.input_columns = input_columns
-        self.findings = KeyedTable(spark, f"{path}/findings", finding_schema, finding_key)
-        self._marks = AppendTable(spark, f"{path}/marks", mark_schema, REPORT_KEY, dated_by="event_time")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._crossings = KeyedTable(spark, f"{path}/crossings", _CROSSING)
+        self._sightings = AppendTable(spark, f"{path}/sightings", _SIGHTING, REPORT_KEY, dated_by="event_time")
         self._day_ends = KeyedTable(
-            spark, f"{path}/day_ends", f"{mark_schema}, day bigint, side int", ["mmsi", "day", "side"]
+            spark, f"{path}/day_ends", f"{_SIGHTING}, day date, side int", [*tracks.VESSEL_DAY, "side"]
         )
-        self._to_marks = to_marks
-        self._find = find
 
-    def apply(self, positions: DataFrame) -> DataFrame:
-        """Take in a load. Returns the findings that it added, and those that it removed as ``withdrawn``."""
-        with self._marks.appending(self._to_marks(positions)) as arrived:
+    def read(self) -> DataFrame:
+        """The ``tracks.region_crossings`` that stand."""
+        return self._crossings.read()
+
+    def apply(self, sightings: DataFrame) -> None:
+        """Take in a load of ``tracks.region_sightings``. After a failure, apply it again before any other."""
+        with self._sightings.appending(sightings) as arrived:
             if self._day_ends.exists():
                 vessels = measured(arrived.select("mmsi").distinct())
-                same_days = lookup_join(self._marks.read_days_of(arrived), vessels, ["mmsi"], "left_semi")
+                same_days = lookup_join(self._sightings.read_days_of(arrived), vessels, ["mmsi"], "left_semi")
                 day_ends = lookup_join(self._day_ends.read(), vessels, ["mmsi"], "left_semi")
-                context = materialize(stacked(same_days, day_ends.select(*arrived.columns)))
-                changes = _difference(self._find(context), self._find(stacked(context, arrived)))
+                before = materialize(stacked(same_days, day_ends.select(*arrived.columns)))
+                changes = _difference(*map(tracks.region_crossings, (before, stacked(before, arrived))))
                 whole_days = stacked(same_days, arrived)
             else:
-                changes, whole_days = self._find(arrived), arrived
-            applied = self.findings.upsert(changes)
+                changes, whole_days = tracks.region_crossings(arrived), arrived
+            # The crossings go first. Once the context holds any of the load, a replay no longer sees all changes.
+            self._crossings.upsert(changes)
             self._day_ends.upsert(_day_ends(whole_days))
-        return applied
-
-
-def dark_gap_ledger(spark: SparkSession, path: str, rule: DarkRule = DEFAULT_DARK_RULE) -> TrackLedger:
-    """A ledger of dark gaps. Keep the rule's threshold fixed for the ledger's life."""
-
-    def slot_ends(positions: DataFrame) -> DataFrame:
-        # No dark gap fits inside a slot as long as the threshold, so its middle need not be stored.
-        slots = positions.groupBy("mmsi", slot_number("event_time", rule.gap_threshold_seconds))
-        ends = slots.agg(F.array_distinct(F.array(F.min("event_time"), F.max("event_time"))).alias("ends"))
-        return ends.select("mmsi", F.explode("ends").alias("event_time"))
-
-    return TrackLedger(
-        spark,
-        path,
-        input_columns=REPORT_KEY,
-        to_marks=slot_ends,
-        mark_schema="mmsi bigint, event_time timestamp_ntz",
-        find=lambda marks: dark_gaps(marks, rule),
-        finding_schema="mmsi bigint, dark_start timestamp_ntz, dark_end timestamp_ntz, gap_seconds bigint",
-        finding_key=["mmsi", "dark_start", "dark_end"],
-    )
 
 
-def crossing_ledger(spark: SparkSession, path: str) -> TrackLedger:
-    """A ledger of region crossings."""
-    return TrackLedger(
-        spark,
-        path,
-        input_columns=[*REPORT_KEY, *LOG_POSITION, "latitude", "longitude"],
-        to_marks=tracks.region_sightings,
-        mark_schema="mmsi bigint, event_time timestamp_ntz, kafka_partition int, kafka_offset bigint, region string",
-        find=tracks.region_crossings,
-        finding_schema=(
-            "mmsi bigint, crossed_at timestamp_ntz, previous_time timestamp_ntz, from_region string, to_region string"
-        ),
-        finding_key=["mmsi", "crossed_at", "previous_time", "from_region", "to_region"],
-    )
+def _closed(silences: DataFrame) -> DataFrame:
+    return silences.withColumn("gap_seconds", seconds_between("dark_start", "dark_end")).dropna(subset="gap_seconds")
 
 
-def _day_ends(marks: DataFrame) -> DataFrame:
-    """The first (``side`` 0) and last mark of each vessel-day. Of copies, the first in the log counts."""
-    mark = F.struct(*marks.drop("mmsi").columns)
-    ties = [name for name in LOG_POSITION if name in marks.columns]
-    first = F.min_by(mark, F.struct("event_time", *ties))
-    last = F.max_by(mark, F.struct("event_time", *map(F.bitwise_not, ties)))
+def _day_ends(sightings: DataFrame) -> DataFrame:
+    """The first (``side`` 0) and last sighting of each vessel-day. Of copies, the first in the log counts."""
+    sighting = F.struct("event_time", *LOG_POSITION, "region")
     return (
-        marks.groupBy("mmsi", slot_number("event_time", DAY).alias("day"))
-        .agg(F.array(first, last).alias("ends"))
-        .select("mmsi", "day", F.posexplode("ends").alias("side", "mark"))
-        .select("mmsi", "mark.*", "day", "side")
+        sightings.groupBy("mmsi", day_of("event_time").alias("day"))
+        .agg(F.array(F.min(sighting), F.max_by(sighting, F.struct(*tracks.recency()))).alias("ends"))
+        .select("mmsi", "day", F.posexplode("ends").alias("side", "sighting"))
+        .select("mmsi", "sighting.*", "day", "side")
     )
 
 

@@ -1,5 +1,6 @@
 """Live tables that follow the feed. Their final rows do not depend on batches, order or restarts."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,41 +10,43 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.analytics import tankers
 from wakeline.analytics.audits import quality_windows
 from wakeline.analytics.frames import inspected, valid_reports
-from wakeline.analytics.tracks import recency
+from wakeline.analytics.tracks import recency, region_sightings
 from wakeline.functions.frames import SHIP_PROFILE
 from wakeline.operators.joins import lookup_join, measured
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.lake import Lake
-from wakeline.sources.schemas import LOG_POSITION
+from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
 from wakeline.sources.tables import AppendTable, KeyedTable
-from wakeline.streaming.ledgers import TrackLedger, crossing_ledger, dark_gap_ledger
-from wakeline.streaming.runner import start, start_upserting, wait_for
+from wakeline.streaming.ledgers import CrossingLedger, DarkGapLedger
+from wakeline.streaming.runner import each_batch, start, wait_for
 
 
 class Monitor(NamedTuple):
-    """A running stream and the table that it keeps current."""
+    """A running stream, and the way to read the table that it keeps current."""
 
     query: StreamingQuery
-    table: KeyedTable
+    read: Callable[[], DataFrame]
 
     def drained(self) -> DataFrame:
         """Wait for the stream to end, and read the table."""
         wait_for(self.query)
-        return self.table.read()
+        return self.read()
 
 
 def dark_alerts(
     positions: DataFrame, lake: Lake, rule: DarkRule = DEFAULT_DARK_RULE, every: str | None = None
 ) -> Monitor:
     """Raise an alert when a silent vessel reappears; withdraw or split it when late reports fill the gap."""
-    ledger = dark_gap_ledger(lake.spark, lake.path("live/dark_alerts"), rule)
-    return _follow(positions, ledger, lake.checkpoint("dark_alerts"), every)
+    ledger = DarkGapLedger(lake.spark, lake.path("live/dark_alerts"), rule)
+    query = start(positions.select(*REPORT_KEY), lake.checkpoint("dark_alerts"), each_batch(ledger.apply), every)
+    return Monitor(query, ledger.read)
 
 
 def region_crossings(positions: DataFrame, lake: Lake, every: str | None = None) -> Monitor:
     """Report vessels entering and leaving the monitored regions, corrected by late reports."""
-    ledger = crossing_ledger(lake.spark, lake.path("live/region_crossings"))
-    return _follow(positions, ledger, lake.checkpoint("region_crossings"), every)
+    ledger = CrossingLedger(lake.spark, lake.path("live/region_crossings"))
+    query = start(region_sightings(positions), lake.checkpoint("region_crossings"), each_batch(ledger.apply), every)
+    return Monitor(query, ledger.read)
 
 
 def tanker_flow(frames: DataFrame, profiles: DataFrame, lake: Lake, every: str | None = None) -> Monitor:
@@ -60,13 +63,13 @@ def tanker_flow(frames: DataFrame, profiles: DataFrame, lake: Lake, every: str |
     flow_schema = "hour timestamp_ntz, vessels bigint, tankers bigint, tanker_share double"
     flow = KeyedTable(lake.spark, lake.path("live/tanker_flow"), flow_schema, ["hour"])
 
-    def recount(reports: DataFrame, _: int) -> None:
+    def recount(reports: DataFrame) -> None:
         heard = presence.append(tankers.hourly_presence(reports))
         touched = lookup_join(presence.read_days_of(heard), heard.select("hour").distinct(), ["hour"], "left_semi")
         flow.upsert(tankers.flow_of(touched.distinct(), known_tankers))
 
     reports = valid_reports(frames).select("mmsi", "event_time")
-    return Monitor(start(reports, lake.checkpoint("tanker_flow"), recount, every), flow)
+    return Monitor(start(reports, lake.checkpoint("tanker_flow"), each_batch(recount), every), flow.read)
 
 
 def feed_quality(frames: DataFrame, lake: Lake, every: str | None = None) -> Monitor:
@@ -96,14 +99,8 @@ def fleet_state(frames: DataFrame, lake: Lake, every: str | None = None) -> Moni
     return _mirror(vessels, "mmsi", lake, "fleet_state", every)
 
 
-def _follow(positions: DataFrame, ledger: TrackLedger, checkpoint: str, every: str | None) -> Monitor:
-    def apply(batch: DataFrame, _: int) -> None:
-        ledger.apply(batch)
-
-    return Monitor(start(positions.select(*ledger.input_columns), checkpoint, apply, every), ledger.findings)
-
-
 def _mirror(totals: DataFrame, key: str, lake: Lake, name: str, every: str | None) -> Monitor:
+    """Keep a table equal to a streaming aggregation. A replayed batch writes the same totals again."""
     schema = ", ".join(f"{column} {type_}" for column, type_ in totals.dtypes)
     table = KeyedTable(lake.spark, lake.path(f"live/{name}"), schema, [key])
-    return Monitor(start_upserting(totals, table, lake.checkpoint(name), every), table)
+    return Monitor(start(totals, lake.checkpoint(name), each_batch(table.upsert), every, "update"), table.read)

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.runtime.files import Location
 from wakeline.runtime.scratch import materialize, tidy_steps
-from wakeline.sources.tables import AppendTable, KeyedTable
+from wakeline.sources.tables import AppendTable
+
+BatchWriter = Callable[[DataFrame, int], object]
 
 _POLL_SECONDS = 1
 
@@ -16,7 +18,7 @@ _POLL_SECONDS = 1
 def start(
     stream: DataFrame,
     checkpoint: str,
-    write: Callable[[DataFrame, int], None],
+    write: BatchWriter,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -54,9 +56,9 @@ def start_appending(
     return start(stream, checkpoint, write, every, output_mode)
 
 
-def start_upserting(stream: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation. A replayed batch writes the same totals again."""
-    return start(stream, checkpoint, lambda batch, _: table.upsert(batch), every, "update")
+def each_batch(apply: Callable[[DataFrame], object]) -> BatchWriter:
+    """The writer for an update that is harmless to repeat, and so needs no batch number."""
+    return lambda batch, _: apply(batch)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
