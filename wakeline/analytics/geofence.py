@@ -17,9 +17,7 @@ _PLACE = ("station_latitude", "station_longitude")
 _CELLS_PER_DEGREE = 0.25
 
 
-def frames_in_boxes(
-    frames: DataFrame, boxes: str, message_types: Sequence[str] = DEFAULT_MESSAGE_TYPES
-) -> DataFrame:
+def frames_in_boxes(frames: DataFrame, boxes: str, message_types: Sequence[str] = DEFAULT_MESSAGE_TYPES) -> DataFrame:
     """The frames of the wanted types that were sent from inside any of ``boxes`` (see ``parse_boxes``)."""
     is_inside = first_match(((box.contains(*_PLACE), True) for box in parse_boxes(boxes)), False)
     shown = ["message_type", "mmsi", "event_time"]

@@ -18,9 +18,7 @@ from wakeline.runtime.scratch import materialize
 _CELLS_PER_DEGREE = 2
 
 
-def with_port(
-    rows: DataFrame, zones: DataFrame, latitude: str = "latitude", longitude: str = "longitude"
-) -> DataFrame:
+def with_port(rows: DataFrame, zones: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
     """Add the ``port_name`` of the lowest-numbered zone that holds each row's position, or null at sea."""
     index = grid_index(zones.select("zone_id", "port_name", *BOX_FIELDS), _CELLS_PER_DEGREE)
     located = rows.select("*", *grid_cell(latitude, longitude, _CELLS_PER_DEGREE))

@@ -79,13 +79,11 @@ def flow_sketches(positions: DataFrame, profiles: DataFrame) -> DataFrame:
     Sketches can be merged, so distinct counts for any longer period follow from them alone.
     """
     tanker = F.when(F.col("is_tanker"), F.col("mmsi"))
-    # Counting by vessel first keeps each task from building a sketch of its own for every hour.
-    presence = positions.groupBy(hour_of("event_time").alias("hour"), "mmsi").count()
     return (
-        with_tanker_label(presence, profiles)
-        .groupBy("hour")
+        labelled_reports(positions, profiles)
+        .groupBy(hour_of("event_time").alias("hour"))
         .agg(
-            F.sum("count").alias("reports"),
+            F.count("*").alias("reports"),
             F.hll_sketch_agg("mmsi", _SKETCH_PRECISION).alias("vessel_sketch"),
             F.hll_sketch_agg(tanker, _SKETCH_PRECISION).alias("tanker_sketch"),
         )

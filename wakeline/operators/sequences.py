@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import seconds_between
 
 
-def consecutive_pairs(
-    rows: DataFrame, key: str, order: str, segment: Column, columns: Sequence[str]
-) -> DataFrame:
+def consecutive_pairs(rows: DataFrame, key: str, order: str, segment: Column, columns: Sequence[str]) -> DataFrame:
     """Each row that has a predecessor, with that row's ``order`` and ``columns`` as ``prev_<name>``.
 
     ``rows`` is unique in (``key``, ``order``), and ``segment`` never decreases as ``order`` grows.

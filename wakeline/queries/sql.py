@@ -167,9 +167,7 @@ MESSAGE_KEY = (
     "nullif(json_extract_string(CASE WHEN json_valid(raw_payload) THEN raw_payload END, '$.MetaData.MMSI'), '')"
 )
 SHIP_MID = "CASE WHEN mmsi BETWEEN 200000000 AND 799999999 THEN left(mmsi::VARCHAR, 3) END"
-NEWEST_PROFILE_FIRST = (
-    "event_time DESC NULLS LAST, silver_processed_ts DESC, kafka_partition DESC, kafka_offset DESC"
-)
+NEWEST_PROFILE_FIRST = "event_time DESC NULLS LAST, silver_processed_ts DESC, kafka_partition DESC, kafka_offset DESC"
 
 _SPREAD = """60 * sqrt(pow(max(latitude) - min(latitude), 2)
     + pow((max(longitude) - min(longitude)) * cos(radians((min(latitude) + max(latitude)) / 2)), 2))"""
