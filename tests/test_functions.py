@@ -105,7 +105,13 @@ def test_hours_ignore_the_session_zone_and_round_down_before_1970(spark):
         datetime(1969, 12, 31, 23, 59, 59, 1): datetime(1969, 12, 31, 23),
     }
     assert_maps(spark, "x timestamp_ntz", clock.hour_of("x"), cases)
-    assert_maps(spark, "x timestamp_ntz", clock.from_instant(clock.to_instant("x")), {time: time for time in cases})
+
+
+def test_event_times_ignore_the_session_zone_and_round_down_before_1970(spark):
+    seconds = {datetime(2025, 3, 9, 2, 59, 59): 1_741_489_199, datetime(1969, 12, 31, 23, 59, 59): -1}
+    assert_maps(spark, "x timestamp_ntz", clock.epoch_seconds("x"), seconds)
+    assert_maps(spark, "x timestamp_ntz", clock.slot_number("x", 600), {time: n // 600 for time, n in seconds.items()})
+    assert_maps(spark, "x timestamp_ntz", clock.from_instant(clock.to_instant("x")), {time: time for time in seconds})
 
 
 def test_times_as_text(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.tracks import daily_tracks, distinct_reports
-from wakeline.functions.clock import HOUR, day_of, hour_label, hour_of, seconds_between
+from wakeline.functions.clock import HOUR, day_of, hour_label, seconds_between, slot_number, slot_start
 from wakeline.functions.columns import ColumnOrName, exact_mean, rounded
 from wakeline.functions.geo import box_diagonal_nm, region_of
 from wakeline.functions.vessels import is_tanker_type
@@ -42,7 +42,8 @@ def of_tankers(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def hourly_presence(positions: DataFrame, *more: ColumnOrName) -> DataFrame:
     """One row for each ``hour`` and ``mmsi`` with a report, and for each value of any ``more`` columns."""
-    return positions.select(*more, hour_of("event_time").alias("hour"), "mmsi").distinct()
+    heard = positions.select(*more, slot_number("event_time", HOUR).alias("hour"), "mmsi").distinct()
+    return heard.withColumn("hour", slot_start("hour", HOUR))
 
 
 def flow_of(presence: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -81,12 +82,13 @@ def flow_sketches(positions: DataFrame, profiles: DataFrame) -> DataFrame:
     tanker = F.when(F.col("is_tanker"), F.col("mmsi"))
     return (
         labelled_reports(positions, profiles)
-        .groupBy(hour_of("event_time").alias("hour"))
+        .groupBy(slot_number("event_time", HOUR).alias("hour"))
         .agg(
             F.count("*").alias("reports"),
             F.hll_sketch_agg("mmsi", _SKETCH_PRECISION).alias("vessel_sketch"),
             F.hll_sketch_agg(tanker, _SKETCH_PRECISION).alias("tanker_sketch"),
         )
+        .withColumn("hour", slot_start("hour", HOUR))
     )
 
 
