@@ -46,14 +46,15 @@ def test_a_failed_append_leaves_nothing_visible(spark, tmp_path):
     assert values(spark.read.parquet(rows.path), "id") == [0, 1]
 
 
-def test_a_dated_table_finds_what_it_lacks_without_opening_older_days(spark, tmp_path):
+def test_a_dated_table_finds_what_it_lacks_without_opening_other_days(spark, tmp_path):
     dated = AppendTable(spark, str(tmp_path / "table"), TIMED, ["k", "time"], dated_by="time")
     dated.append(table(spark, TIMED, [(1, at(days=-1)), (1, at(5)), (1, at(5)), (1, at(days=1))]))
     for old_file in Path(dated.path).glob(f"*/event_date={at(days=-1).date()}/*.parquet"):
         old_file.write_text("corrupted for the test, so that reading it would fail")
-    offered = materialize(table(spark, TIMED, [(1, at(5)), (2, at(5)), (1, at(6))]))
-    assert values(dated.lacking(offered), "k", "time") == [(1, at(6)), (2, at(5))]
+    offered = materialize(table(spark, TIMED, [(1, at(5)), (2, at(5)), (1, at(6)), (3, at(days=-9))]))
+    assert values(dated.lacking(offered), "k", "time") == [(1, at(6)), (2, at(5)), (3, at(days=-9))]
     assert values(dated.read_days_of(offered), "time") == [at(5), at(5)]
+    assert values(dated.read_since_start_of(offered.where("k = 2")), "time") == [at(5), at(5), at(days=1)]
 
 
 def test_a_keyed_table_follows_upserts_and_withdrawals_across_snapshots(spark, tmp_path):

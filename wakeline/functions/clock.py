@@ -61,8 +61,8 @@ def hour_of(time: ColumnOrName) -> Column:
 
 
 def day_of(time: ColumnOrName) -> Column:
-    """The calendar day."""
-    return column(time).cast("date")
+    """The calendar day of an event time."""
+    return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
 def to_instant(time: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -49,22 +50,22 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._hadoop_path)
-        try:
+        with closing(self._system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file. Readers see the old content or the new, never a part."""
-        hadoop = self._spark._jvm.org.apache.hadoop.fs
-        draft = hadoop.Path(self._hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft)
-        try:
+        draft = Location(self._spark, self._hadoop_path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
+        with closing(self._system.create(draft._hadoop_path)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        if self.exists():
+            draft._replace(self)
+        else:
+            draft.publish_as(self)
+
+    def _replace(self, target: "Location") -> None:
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
         options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
-        context.rename(draft, self._hadoop_path, options)
+        context.rename(self._hadoop_path, target._hadoop_path, options)

@@ -91,15 +91,15 @@ class AppendTable:
         names = Location(self.spark, self.path).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of some commits. A table that does not exist yet has none."""
-        return self.scan(commits).drop(_COMMIT, _DATE)
+    def read(self) -> DataFrame:
+        """All rows. A table that does not exist yet has none."""
+        return self.scan().drop(_COMMIT, _DATE)
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
+    def read_days_of(self, rows: DataFrame, commits: Sequence[str] | None = None) -> DataFrame:
         """The stored rows of the days on which ``rows`` lie. Other days' files are not opened."""
         # One entry for each calendar day, however many rows there are.
         days = rows.agg(F.collect_set(day_of(self._dated_by))).scalar()
-        return self.scan().where(F.array_contains(days, F.col(_DATE))).drop(_COMMIT, _DATE)
+        return self.scan(commits).where(F.array_contains(days, F.col(_DATE))).drop(_COMMIT, _DATE)
 
     def read_since_start_of(self, rows: DataFrame, commits: Sequence[str] | None = None) -> DataFrame:
         """The stored rows from the lowest offset or time in ``rows`` on. Older data is skipped in the scan."""
@@ -110,7 +110,7 @@ class AppendTable:
         return stored.drop(_COMMIT, _DATE)
 
     def scan(self, commits: Sequence[str] | None = None) -> DataFrame:
-        """Like ``read``, with the partition columns."""
+        """All rows, or those of some ``commits``, with the partition columns."""
         schema = f"{self.schema}, {_COMMIT} string" + (f", {_DATE} date" if self._dated_by else "")
         reader = self.spark.read.schema(schema)
         if commits:
@@ -129,8 +129,8 @@ class AppendTable:
 
     def lacking(self, rows: DataFrame, commits: Sequence[str] | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored. ``rows`` is read several times and should be cheap."""
-        stored_keys = self.read_since_start_of(rows, commits).select(*self.key).distinct()
-        return lookup_join(rows, stored_keys, self.key, "left_anti")
+        nearby = self.read_days_of(rows, commits) if self._dated_by else self.read_since_start_of(rows, commits)
+        return lookup_join(rows, nearby.select(*self.key).distinct(), self.key, "left_anti")
 
     def append(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
         """Add ``rows`` as one commit, and return them as written."""
