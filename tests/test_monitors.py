@@ -51,11 +51,11 @@ def test_three_shuffled_loads_with_a_crash_in_the_second(lake, tmp_path, hostile
     assert_matches_sql(drain(third), statement, hostile_capture)
 
 
-def test_a_late_report_splits_a_stored_gap_once(spark, tmp_path):
-    ledger = DarkGapLedger(spark, str(tmp_path))
+def test_a_late_report_splits_a_stored_gap_once(lake):
+    ledger = DarkGapLedger(lake)
 
     def apply(*seconds):
-        changes = ledger.apply(positions(spark, [report(SHIP, second) for second in seconds]))
+        changes = ledger.apply(positions(lake.spark, [report(SHIP, second) for second in seconds]))
         return values(changes, "dark_start", "dark_end", "withdrawn")
 
     assert apply(0, 1000, 2000, 3000, 4 * DAY) == [(at(3000), at(4 * DAY), False)]
@@ -64,23 +64,23 @@ def test_a_late_report_splits_a_stored_gap_once(spark, tmp_path):
     assert values(ledger.read(), "dark_start", "dark_end") == [(at(3000), at(4 * DAY - 1800))]
 
 
-def test_stored_gaps_equal_a_recompute_after_every_load(spark, tmp_path):
-    rng, ledger, seen = random.Random(3), DarkGapLedger(spark, str(tmp_path)), set()
+def test_stored_gaps_equal_a_recompute_after_every_load(lake):
+    rng, ledger, seen = random.Random(3), DarkGapLedger(lake), set()
     for size in (200, 400, 0, 800):
         load = [(rng.randrange(150), rng.randrange(-12, 12) * 900 + rng.randrange(2)) for _ in range(size)]
-        ledger.apply(positions(spark, itertools.starmap(report, load)))
+        ledger.apply(positions(lake.spark, itertools.starmap(report, load)))
         seen.update(load)
         pairs = itertools.pairwise(sorted(seen))
         expected = [(a, at(start), at(end)) for (a, start), (b, end) in pairs if a == b and end - start > 1800]
         assert values(ledger.read(), "mmsi", "dark_start", "dark_end") == expected
 
 
-def test_a_copy_from_earlier_in_the_log_undoes_a_crossing_despite_a_crash(spark, tmp_path):
-    ledger = CrossingLedger(spark, str(tmp_path))
+def test_a_copy_from_earlier_in_the_log_undoes_a_crossing_despite_a_crash(lake):
+    ledger = CrossingLedger(lake)
     voyage = [report(SHIP, 0), report(SHIP, DAY, 51.0, 3.0), report(SHIP, 2 * DAY)]
-    ledger.apply(region_sightings(positions(spark, voyage)))
+    ledger.apply(region_sightings(positions(lake.spark, voyage)))
     assert ledger.read().count() == 2
-    correction = region_sightings(positions(spark, [report(SHIP, DAY, kafka_offset=0)]))
+    correction = region_sightings(positions(lake.spark, [report(SHIP, DAY, kafka_offset=0)]))
     with crashing_after(KeyedTable, "upsert", calls=2), pytest.raises(Crash):
         ledger.apply(correction)
     ledger.apply(correction)

@@ -107,6 +107,22 @@ def test_a_record_stored_twice_fails_the_refresh(run, spark, tmp_path):
     assert status == 1 and "stage bronze_ingest failed" in error
 
 
+def test_the_commands_that_work_from_bronze(run, spark, tmp_path):
+    built = Lake(spark, str(tmp_path / "lake"))
+    built.bronze.append(frames(spark, [position_json(SHIP, HOUR), profile_json(SHIP, 0, Type=80)]))
+    assert run("rebuild")[1]["positions"] == 1
+
+    built.bronze.append(frames(spark, [position_json(SHIP, 0)]))
+    assert main(["merge-late", f"--lake={built.root}", f"--countries={tmp_path}/countries.json"]) == 0
+    assert values(built.positions.read(), "event_time") == [at(0), at(HOUR)]
+
+    assert main(["monitor", "fleet_state", f"--lake={built.root}"]) == 0
+    assert values(built.fleet_state.read(), "event_time", "ship_type") == [(at(HOUR), 80)]
+
+    assert main(["publish", f"--lake={built.root}", f"--log={tmp_path}/replayed"]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/replayed"), "key") == [str(SHIP).encode()] * 3
+
+
 def test_faulty_options_are_named(run):
     assert run("report", "--gap-threshold=0") == (1, "error: the gap threshold must be at least 1 second\n")
     assert run("refresh", "--kafka-servers=broker.example:9092") == (1, "error: --kafka-servers needs --kafka-topic\n")

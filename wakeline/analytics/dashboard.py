@@ -85,6 +85,11 @@ def fastest(fleet: DataFrame, limit: int = 8) -> DataFrame:
     return top.select("row_rank", "mmsi", "flag_country", "category", "sog", name)
 
 
+def speeder_count(fleet: DataFrame) -> DataFrame:
+    """One row with the ``overspeed_count``."""
+    return speeders(fleet).agg(F.count("*").alias("overspeed_count"))
+
+
 def operational_brief(
     fleet: DataFrame, categories: DataFrame, destinations: DataFrame, dark_events: DataFrame, storage: DataFrame
 ) -> DataFrame:
@@ -105,7 +110,7 @@ def operational_brief(
         ),
         dark_events.agg(F.count("*").alias("dark_events")),
         storage.agg(F.count_if("is_floating_storage").alias("storage_candidates")),
-        speeders(fleet).agg(F.count("*").alias("overspeed_count")),
+        speeder_count(fleet),
     )
 
 

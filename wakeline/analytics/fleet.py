@@ -1,14 +1,18 @@
 """The fleet as it is now: each vessel's newest position and newest profile."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.enrichment import with_destination, with_flag
+from wakeline.analytics.frames import inspected
 from wakeline.analytics.profiles import latest_profiles
-from wakeline.analytics.tracks import latest_reports
+from wakeline.analytics.tracks import latest_reports, recency
+from wakeline.functions.columns import ColumnOrName
+from wakeline.functions.frames import SHIP_PROFILE
 from wakeline.functions.geo import region_of
 from wakeline.functions.vessels import category_of, product_of
 from wakeline.sources.lookups import Lookups
+from wakeline.sources.schemas import LOG_POSITION
 
 _DECLARED = ("ship_name", "ship_type", "destination_raw")
 
@@ -55,3 +59,24 @@ def snapshot(positions: DataFrame, profiles: DataFrame, lookups: Lookups) -> Dat
     fleet = with_destination(with_flag(current_fleet(positions, profiles), lookups.countries), lookups.aliases)
     position = ("event_time", "lat", "lon", "sog", "cog")
     return fleet.select("mmsi", "flag_country", *position, "ship_name", "destination", "category", "product", "region")
+
+
+def newest_messages(frames: DataFrame) -> DataFrame:
+    """Each vessel's newest valid report with its newest profile, in one aggregation that works on streams."""
+    is_report, is_profile = F.col("is_valid"), F.col("message_type") == SHIP_PROFILE
+    declared = ("ship_type", "destination_raw")
+
+    def newest(wanted: Column, order: list[ColumnOrName], *columns: str) -> Column:
+        return F.max_by(F.struct(*columns), F.when(wanted, F.struct(*order)))
+
+    return (
+        inspected(frames, *declared)
+        .where(is_report | is_profile)
+        .groupBy("mmsi")
+        .agg(
+            newest(is_report, recency(), "event_time", "latitude", "longitude", "sog").alias("report"),
+            newest(is_profile, ["event_time", *LOG_POSITION], *declared).alias("profile"),
+        )
+        .where(F.col("report").isNotNull())
+        .select("mmsi", "report.*", "profile.*")
+    )

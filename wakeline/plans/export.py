@@ -96,10 +96,7 @@ def _fleet(lake: Lake, lookups: Lookups) -> DataFrame:
     vessels = materialize(fleet.snapshot(lake.positions.read(), lake.ship_static.read(), lookups))
     by_region = F.struct(*(F.col(short).alias(name) for short, name in REGION_NAMES.items())).alias("regions")
     locations = dashboard.product_by_region(vessels).select("row_rank", "product", by_region, "total")
-    anomalies = side_by_side(
-        dashboard.speeders(vessels).agg(F.count("*").alias("overspeed_count")),
-        _as_list(dashboard.fastest(vessels), "overspeed_sample"),
-    )
+    anomalies = side_by_side(dashboard.speeder_count(vessels), _as_list(dashboard.fastest(vessels), "overspeed_sample"))
     return side_by_side(
         _as_list(locations, "product_locations"),
         _as_list(dashboard.region_congestion(vessels), "regions", order="region_order"),

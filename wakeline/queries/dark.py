@@ -9,7 +9,6 @@ from wakeline.analytics.frames import valid_reports
 from wakeline.plans import gold
 from wakeline.plans.summaries import report
 from wakeline.queries import sql
-from wakeline.runtime.scratch import scratch_path
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.capture import Capture
 from wakeline.streaming.ledgers import DarkGapLedger
@@ -139,7 +138,7 @@ def dark_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     events end up as a full recompute would give them.
     """
     capture = Capture(spark, data_dir)
-    ledger = DarkGapLedger(spark, scratch_path(spark, "dark-events"))
+    ledger = DarkGapLedger(capture.empty_lake())
     ledger.apply(capture.positions())
     changes = ledger.apply(valid_reports(capture.frames()))
     return changes.withColumn("change", F.when(F.col("withdrawn"), "removed").otherwise("added")).drop("withdrawn")

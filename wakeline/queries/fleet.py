@@ -1,7 +1,6 @@
 """Queries on the fleet as it is now, and the dashboard's panels."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.analytics import dashboard, fleet
 from wakeline.analytics.dark import dark_gaps
@@ -197,7 +196,7 @@ def overspeed(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     positions = capture.positions()
     vessels = with_flag(fleet.current_fleet(positions, capture.profiles()), capture.countries())
-    total = dashboard.speeders(fleet.current_positions(positions)).agg(F.count("*"))
+    total = dashboard.speeder_count(fleet.current_positions(positions))
     return dashboard.fastest(vessels).withColumn("overspeed_count", total.scalar())
 
 

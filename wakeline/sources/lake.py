@@ -8,7 +8,7 @@ from wakeline.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 
 class Lake:
-    """The bronze, silver and gold tables below one folder.
+    """The bronze, silver, gold and live tables below one folder.
 
     ``bronze_path`` names a bronze table that lies elsewhere and is read in place.
     """
@@ -32,6 +32,13 @@ class Lake:
         self.flow_sketches = SnapshotTable(spark, self.path("gold/flow_sketches"))
 
         self.vessel_state = KeyedTable(spark, self.path("live/vessel_state"), schemas.VESSEL_STATE, ["mmsi"])
+        self.fleet_state = KeyedTable(spark, self.path("live/fleet_state"), schemas.FLEET_STATE, ["mmsi"])
+        self.feed_quality = KeyedTable(spark, self.path("live/feed_quality"), schemas.FEED_QUALITY, ["window_start"])
+        self.live_flow = KeyedTable(spark, self.path("live/tanker_flow"), schemas.HOURLY_FLOW, ["hour"])
+        self.hourly_presence = AppendTable(
+            spark, self.path("live/hourly_presence"), schemas.HOURLY_PRESENCE, ["mmsi", "hour"], dated_by="hour"
+        )
+
         self.metrics_path = self.path("metrics.json")
 
     def path(self, name: str) -> str:

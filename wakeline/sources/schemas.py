@@ -27,7 +27,15 @@ QUARANTINE = (
     "mmsi bigint, event_time timestamp_ntz, latitude double, longitude double, sog double, "
     f"reason_code string, kafka_partition int, kafka_offset bigint, {_PROCESSED}"
 )
+
 VESSEL_STATE = "mmsi bigint, event_time timestamp_ntz, latitude double, longitude double, sog double"
+FLEET_STATE = f"{VESSEL_STATE}, ship_type int, destination_raw string"
+HOURLY_PRESENCE = "hour timestamp_ntz, mmsi bigint"
+HOURLY_FLOW = "hour timestamp_ntz, vessels bigint, tankers bigint, tanker_share double"
+FEED_QUALITY = (
+    "window_start timestamp_ntz, frames bigint, unreadable bigint, position_frames bigint, rejected bigint, "
+    "rejected_share double"
+)
 
 POSITION_HISTORY = f"{_REPORT}, {_LINEAGE}, {_PROCESSED}"
 STATIC_HISTORY = f"{_PROFILE}, {_LINEAGE}, {_PROCESSED}"

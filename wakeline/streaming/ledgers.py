@@ -4,7 +4,7 @@ A report can be any amount late, so no watermark could bound a stream's state he
 remembered is kept in tables instead. Applying a load twice changes no finding.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics import dark, tracks
@@ -13,6 +13,7 @@ from wakeline.operators.joins import lookup_join, measured
 from wakeline.operators.picking import stacked
 from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
+from wakeline.sources.lake import Lake
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
 from wakeline.sources.tables import AppendTable, KeyedTable
 
@@ -28,8 +29,8 @@ class DarkGapLedger:
     and for each vessel the open-ended silences before its first report and after its last.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rule: DarkRule = DEFAULT_DARK_RULE) -> None:
-        self._silences = KeyedTable(spark, path, _SILENCE)
+    def __init__(self, lake: Lake, rule: DarkRule = DEFAULT_DARK_RULE) -> None:
+        self._silences = KeyedTable(lake.spark, lake.path("live/dark_alerts"), _SILENCE)
         self._rule = rule
 
     def read(self) -> DataFrame:
@@ -55,7 +56,8 @@ class CrossingLedger:
     wrongly suggest shows on both sides and cancels out.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, lake: Lake) -> None:
+        spark, path = lake.spark, lake.path("live/region_crossings")
         self._crossings = KeyedTable(spark, f"{path}/crossings", _CROSSING)
         self._sightings = AppendTable(spark, f"{path}/sightings", _SIGHTING, REPORT_KEY, dated_by="event_time")
         self._day_ends = KeyedTable(

@@ -3,20 +3,19 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.analytics import tankers
 from wakeline.analytics.audits import quality_windows
-from wakeline.analytics.frames import inspected, valid_reports
-from wakeline.analytics.tracks import recency, region_sightings
-from wakeline.functions.frames import SHIP_PROFILE
+from wakeline.analytics.fleet import newest_messages
+from wakeline.analytics.frames import valid_reports
+from wakeline.analytics.tracks import region_sightings
 from wakeline.operators.joins import lookup_join, measured
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.lake import Lake
-from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
-from wakeline.sources.tables import AppendTable, KeyedTable
+from wakeline.sources.schemas import REPORT_KEY
+from wakeline.sources.tables import KeyedTable
 from wakeline.streaming.ledgers import CrossingLedger, DarkGapLedger
 from wakeline.streaming.runner import each_batch, start, wait_for
 
@@ -37,14 +36,14 @@ def dark_alerts(
     positions: DataFrame, lake: Lake, rule: DarkRule = DEFAULT_DARK_RULE, every: str | None = None
 ) -> Monitor:
     """Raise an alert when a silent vessel reappears; withdraw or split it when late reports fill the gap."""
-    ledger = DarkGapLedger(lake.spark, lake.path("live/dark_alerts"), rule)
+    ledger = DarkGapLedger(lake, rule)
     query = start(positions.select(*REPORT_KEY), lake.checkpoint("dark_alerts"), each_batch(ledger.apply), every)
     return Monitor(query, ledger.read)
 
 
 def region_crossings(positions: DataFrame, lake: Lake, every: str | None = None) -> Monitor:
     """Report vessels entering and leaving the monitored regions, corrected by late reports."""
-    ledger = CrossingLedger(lake.spark, lake.path("live/region_crossings"))
+    ledger = CrossingLedger(lake)
     query = start(region_sightings(positions), lake.checkpoint("region_crossings"), each_batch(ledger.apply), every)
     return Monitor(query, ledger.read)
 
@@ -57,11 +56,7 @@ def tanker_flow(frames: DataFrame, profiles: DataFrame, lake: Lake, every: str |
     the hours that it touches.
     """
     known_tankers = measured(tankers.tanker_set(profiles))
-    presence = AppendTable(
-        lake.spark, lake.path("live/hourly_presence"), "hour timestamp_ntz, mmsi bigint", ["mmsi", "hour"], "hour"
-    )
-    flow_schema = "hour timestamp_ntz, vessels bigint, tankers bigint, tanker_share double"
-    flow = KeyedTable(lake.spark, lake.path("live/tanker_flow"), flow_schema, ["hour"])
+    presence, flow = lake.hourly_presence, lake.live_flow
 
     def recount(reports: DataFrame) -> None:
         heard = presence.append(tankers.hourly_presence(reports))
@@ -74,33 +69,14 @@ def tanker_flow(frames: DataFrame, profiles: DataFrame, lake: Lake, every: str |
 
 def feed_quality(frames: DataFrame, lake: Lake, every: str | None = None) -> Monitor:
     """Keep the counts of unreadable and rejected frames for each quarter hour of log time."""
-    return _mirror(quality_windows(frames), "window_start", lake, "feed_quality", every)
+    return _mirror(quality_windows(frames), lake.feed_quality, lake.checkpoint("feed_quality"), every)
 
 
 def fleet_state(frames: DataFrame, lake: Lake, every: str | None = None) -> Monitor:
     """Keep each vessel's newest position and newest profile. The state is one row for each station."""
-    is_report, is_profile = F.col("is_valid"), F.col("message_type") == SHIP_PROFILE
-    declared = ("ship_type", "destination_raw")
-
-    def newest(wanted: Column, order: list, *columns: str) -> Column:
-        return F.max_by(F.struct(*columns), F.when(wanted, F.struct(*order)))
-
-    vessels = (
-        inspected(frames, *declared)
-        .where(is_report | is_profile)
-        .groupBy("mmsi")
-        .agg(
-            newest(is_report, recency(), "event_time", "latitude", "longitude", "sog").alias("report"),
-            newest(is_profile, ["event_time", *LOG_POSITION], *declared).alias("profile"),
-        )
-        .where(F.col("report").isNotNull())
-        .select("mmsi", "report.*", "profile.*")
-    )
-    return _mirror(vessels, "mmsi", lake, "fleet_state", every)
-
-
-def _mirror(totals: DataFrame, key: str, lake: Lake, name: str, every: str | None) -> Monitor:
+    return _mirror(newest_messages(frames), lake.fleet_state, lake.checkpoint("fleet_state"), every)
+
+
+def _mirror(totals: DataFrame, table: KeyedTable, checkpoint: str, every: str | None) -> Monitor:
     """Keep a table equal to a streaming aggregation. A replayed batch writes the same totals again."""
-    schema = ", ".join(f"{column} {type_}" for column, type_ in totals.dtypes)
-    table = KeyedTable(lake.spark, lake.path(f"live/{name}"), schema, [key])
-    return Monitor(start(totals, lake.checkpoint(name), each_batch(table.upsert), every, "update"), table.read)
+    return Monitor(start(totals, checkpoint, each_batch(table.upsert), every, "update"), table.read)
