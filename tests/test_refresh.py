@@ -18,7 +18,7 @@ from tests.building import (
     report,
     values,
 )
-from tests.comparing import run_sql
+from tests.comparing import assert_matches_sql, run_sql
 from tests.faults import crashing_after
 from wakeline.cli import main
 from wakeline.functions.clock import HOUR
@@ -26,6 +26,7 @@ from wakeline.plans import gold, maintenance
 from wakeline.plans.export import export_metrics
 from wakeline.queries import audits
 from wakeline.queries.catalog import all_queries
+from wakeline.queries.lake import METRICS_HEADLINE_SQL
 from wakeline.sources import schemas
 from wakeline.sources.capture import Capture
 from wakeline.sources.lake import Lake
@@ -135,12 +136,14 @@ def test_queries_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
 
 
-def test_the_document_s_lists_equal_the_report_queries_on_the_same_lake(spark, hostile_capture, tmp_path):
+def test_the_document_agrees_with_the_report_queries_on_the_same_lake(spark, hostile_capture, tmp_path):
     capture = Capture(spark, hostile_capture)
     built = capture.lake_over_frames()
     maintenance.rebuild_silver(built, capture.lookups())
     gold.rebuild_gold(built, capture.countries())
-    document = json.loads(export_metrics(built, capture.lookups()).first().document)
+    headline = export_metrics(built, capture.lookups())
+    document = json.loads(headline.first().document)
+    assert_matches_sql(headline.drop("document"), METRICS_HEADLINE_SQL, hostile_capture)
 
     built.positions.read().write.parquet(f"{tmp_path}/position_history.parquet")
     built.ship_static.read().drop("destination").write.parquet(f"{tmp_path}/static_history.parquet")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.frames import decode, inspected, to_log_records, valid_reports
 from wakeline.functions.clock import HOUR, MINUTE, floor_time, hour_of, micros_between, seconds_between
-from wakeline.functions.columns import first_match, share
+from wakeline.functions.columns import ColumnOrName, column, first_match, share
 from wakeline.functions.frames import POSITION_REPORT, SHIP_PROFILE, receiver_time_of
 from wakeline.operators.joins import lookup_join, measured
 from wakeline.operators.picking import stacked, top_rows
@@ -91,9 +91,9 @@ def quarantine_reasons(rejected: DataFrame) -> DataFrame:
     return top_rows(counts, 10, ["reports"], ["reason_code"])
 
 
-def quarantine_rate(positions: str, quarantined: str) -> Column:
+def quarantine_rate(positions: ColumnOrName, quarantined: ColumnOrName) -> Column:
     """The share of position reports that was quarantined, from two columns of row counts."""
-    return F.round(share(quarantined, F.col(positions) + F.col(quarantined)), 4)
+    return F.round(share(quarantined, column(positions) + column(quarantined)), 4)
 
 
 def reconcile(frames: DataFrame) -> DataFrame:

@@ -1,130 +1,147 @@
-"""The metrics document: every layer of the lake rolled into the one JSON file that feeds the dashboard."""
+"""The metrics document: every layer of the lake rolled into the one JSON file that feeds the dashboard.
 
-from pyspark.sql import DataFrame
+Each member of the document is a scalar subquery, and Spark computes them side by side.
+"""
+
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics import audits, dark, dashboard, fleet, tankers
 from wakeline.functions.clock import iso_text, utc_now
 from wakeline.functions.geo import REGION_NAMES
-from wakeline.operators.picking import side_by_side
 from wakeline.runtime.concurrency import together
 from wakeline.runtime.files import Location
 from wakeline.runtime.scratch import materialize
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups
 
-_LAYERS = ("bronze", "silver_positions", "silver_quarantine", "silver_ship_static", "gold_dark_events")
-_TIMES = ("latest_event_time", "latest_bronze_ingest", "latest_silver_processed", "latest_gold_computed")
-_TANKER_COUNTS = ("distinct_tankers", "floating_storage_candidates")
-_PANELS = (
-    "quarantine_rate",
-    "quarantine_reasons",
-    "dark_events",
-    "top_dark_events",
-    "commodity",
-    "vessel_categories",
-    "cargo_products",
-    "product_locations",
-    "regions",
-    "vessel_positions",
-    "anomalies",
-    "top_flags",
-    "top_destinations",
-)
+_HEADLINE = """
+    layers struct<bronze: bigint, silver_positions: bigint, silver_quarantine: bigint,
+                  silver_ship_static: bigint, gold_dark_events: bigint>,
+    quarantine_rate double,
+    commodity struct<distinct_tankers: bigint, floating_storage_candidates: bigint>,
+    freshness struct<latest_event_time: string>"""
 
 
 def export_metrics(lake: Lake, lookups: Lookups) -> DataFrame:
-    """Replace the lake's metrics file. Returns one row of headline figures and the ``document`` itself.
+    """Replace the lake's metrics file, and return it as ``read_metrics`` does.
 
     Every list in the document has a fixed limit, so its size does not depend on the lake's.
     """
+    profiles = lake.ship_static.read()
+
+    def computed(members: list[Column]) -> dict:
+        text = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+        return json.loads(lake.spark.sql("SELECT 1").select(text).first()[0])
+
     sections = together(
         lake.spark,
-        lambda: materialize(_layers(lake)),
-        lambda: materialize(_commodity(lake)),
-        lambda: materialize(_fleet(lake, lookups)),
-        lambda: materialize(_declarations(lake, lookups)),
+        lambda: computed(_health(lake)),
+        lambda: computed(_dark_events(lake.dark_events.read())),
+        lambda: computed([_commodity(lake).alias("commodity")]),
+        lambda: computed(_declarations(profiles, lookups)),
+        lambda: computed(_fleet(materialize(fleet.snapshot(lake.positions.read(), profiles, lookups)))),
     )
-    document = F.struct(
-        iso_text(utc_now()).alias("generated_at"),
-        F.struct(*_LAYERS).alias("layers"),
-        *_PANELS,
-        F.lit(list(REGION_NAMES.values())).alias("region_order"),
-        F.struct(*(iso_text(time).alias(time) for time in _TIMES)).alias("freshness"),
+    document = {name: member for section in sections for name, member in section.items()}
+    Location(lake.spark, lake.metrics_path).write_text(json.dumps(document))
+    return read_metrics(lake)
+
+
+def read_metrics(lake: Lake) -> DataFrame:
+    """One row: the headline figures of the lake's metrics file, and its text as ``document``."""
+    tanker_counts = ("distinct_tankers", "floating_storage_candidates")
+    parsed = lake.spark.read.text(lake.metrics_path).select("value", F.from_json("value", _HEADLINE).alias("metrics"))
+    return parsed.select(
+        "metrics.layers.*",
+        "metrics.quarantine_rate",
+        *(F.zeroifnull(f"metrics.commodity.{name}").alias(name) for name in tanker_counts),
+        F.col("metrics.freshness.latest_event_time").cast("timestamp_ntz").alias("latest_event_time"),
+        F.col("value").alias("document"),
     )
-    text = F.to_json(document, {"ignoreNullFields": "false"}).alias("document")
-    headline = (*_LAYERS, "quarantine_rate", *_TANKER_COUNTS, "latest_event_time")
-    metrics = materialize(side_by_side(*sections).select(*headline, text))
-    Location(lake.spark, lake.metrics_path).write_text(metrics.select("document").first()[0])
-    return metrics
-
-
-def _layers(lake: Lake) -> DataFrame:
-    quarantine, events = lake.quarantine.read(), lake.dark_events.read()
-    rows = F.count("*")
-    return side_by_side(
-        lake.bronze.read().agg(rows.alias("bronze"), F.max("bronze_ingest_ts").alias("latest_bronze_ingest")),
-        lake.positions.read().agg(
-            rows.alias("silver_positions"),
-            F.max("event_time").alias("latest_event_time"),
-            F.max("silver_processed_ts").alias("latest_silver_processed"),
-        ),
-        quarantine.agg(rows.alias("silver_quarantine")),
-        lake.ship_static.read().agg(rows.alias("silver_ship_static")),
-        events.agg(rows.alias("gold_dark_events"), F.max("gold_computed_ts").alias("latest_gold_computed")),
+
+
+def _health(lake: Lake) -> list[Column]:
+    bronze, positions, events = lake.bronze.read(), lake.positions.read(), lake.dark_events.read()
+    quarantine = lake.quarantine.read()
+    tables = {
+        "bronze": bronze,
+        "silver_positions": positions,
+        "silver_quarantine": quarantine,
+        "silver_ship_static": lake.ship_static.read(),
+        "gold_dark_events": events,
+    }
+    sizes = {name: table.agg(F.count("*")).scalar() for name, table in tables.items()}
+    newest = {
+        "latest_event_time": positions.agg(F.max("event_time")),
+        "latest_bronze_ingest": bronze.agg(F.max("bronze_ingest_ts")),
+        "latest_silver_processed": positions.agg(F.max("silver_processed_ts")),
+        "latest_gold_computed": events.agg(F.max("gold_computed_ts")),
+    }
+    return [
+        iso_text(utc_now()).alias("generated_at"),
+        F.struct(*(size.alias(name) for name, size in sizes.items())).alias("layers"),
+        F.struct(*(iso_text(time.scalar()).alias(name) for name, time in newest.items())).alias("freshness"),
+        audits.quarantine_rate(sizes["silver_positions"], sizes["silver_quarantine"]).alias("quarantine_rate"),
         _as_list(audits.quarantine_reasons(quarantine).withColumnRenamed("reports", "count"), "quarantine_reasons"),
-        _as_object(dark.summarize(events).withColumnRenamed("dark_events", "count"), "dark_events"),
+    ]
+
+
+def _dark_events(events: DataFrame) -> list[Column]:
+    return [
+        _as_object(dark.summarize(events).withColumnRenamed("dark_events", "count")).alias("dark_events"),
         _as_list(dark.most_suspicious(events), "top_dark_events"),
-    ).withColumn("quarantine_rate", audits.quarantine_rate("silver_positions", "silver_quarantine"))
+    ]
 
 
-def _commodity(lake: Lake) -> DataFrame:
+def _commodity(lake: Lake) -> Column:
+    """The tanker indicators, or an empty object while their tables are not built."""
     if not (lake.tanker_flow.exists() and lake.floating_storage.exists()):
-        no_tankers = (F.lit(0).cast("long").alias(name) for name in _TANKER_COUNTS)
-        return lake.spark.range(1).select(F.create_map().cast("map<string, string>").alias("commodity"), *no_tankers)
+        return F.struct()
     flow, storage = lake.tanker_flow.read(), lake.floating_storage.read()
-    indicators = tankers.indicators(flow, storage).withColumnRenamed("tankers_with_positions", "distinct_tankers")
-    commodity = side_by_side(
-        indicators.select(*_TANKER_COUNTS, F.zeroifnull("avg_tanker_share").alias("avg_tanker_share")),
+    indicators = _as_object(tankers.indicators(flow, storage))
+    return F.struct(
+        indicators["tankers_with_positions"].alias("distinct_tankers"),
+        indicators["floating_storage_candidates"].alias("floating_storage_candidates"),
+        F.zeroifnull(indicators["avg_tanker_share"]).alias("avg_tanker_share"),
         _as_list(tankers.recent_flow(flow).withColumnRenamed("hour_label", "hour"), "flow"),
         _as_list(tankers.likeliest_storage(storage), "floating_storage_top"),
     )
-    return commodity.select(F.struct("*").alias("commodity"), *_TANKER_COUNTS)
-
-
-def _fleet(lake: Lake, lookups: Lookups) -> DataFrame:
-    vessels = materialize(fleet.snapshot(lake.positions.read(), lake.ship_static.read(), lookups))
-    by_region = F.struct(*(F.col(short).alias(name) for short, name in REGION_NAMES.items())).alias("regions")
-    locations = dashboard.product_by_region(vessels).select("row_rank", "product", by_region, "total")
-    anomalies = side_by_side(dashboard.speeder_count(vessels), _as_list(dashboard.fastest(vessels), "overspeed_sample"))
-    return side_by_side(
-        _as_list(locations, "product_locations"),
-        _as_list(dashboard.region_congestion(vessels), "regions", order="region_order"),
-        _as_list(dashboard.live_map(vessels), "vessel_positions"),
-        _as_object(anomalies, "anomalies"),
-        _as_bars(dashboard.top_flags(vessels), "top_flags"),
-    )
 
 
-def _declarations(lake: Lake, lookups: Lookups) -> DataFrame:
-    profiles = lake.ship_static.read()
+def _declarations(profiles: DataFrame, lookups: Lookups) -> list[Column]:
     vessels = fleet.current_classes(profiles)
-    return side_by_side(
+    return [
         _as_bars(dashboard.bars(vessels, "category"), "vessel_categories"),
         _as_bars(dashboard.bars(vessels, "product"), "cargo_products"),
         _as_bars(dashboard.top_destinations(profiles, lookups.aliases), "top_destinations"),
-    )
+    ]
+
+
+def _fleet(vessels: DataFrame) -> list[Column]:
+    by_region = F.struct(*(F.col(short).alias(name) for short, name in REGION_NAMES.items())).alias("regions")
+    locations = dashboard.product_by_region(vessels).select("row_rank", "product", by_region, "total")
+    overspeed_count = dashboard.speeder_count(vessels).scalar().alias("overspeed_count")
+    return [
+        _as_bars(dashboard.top_flags(vessels), "top_flags"),
+        F.lit(list(REGION_NAMES.values())).alias("region_order"),
+        _as_list(dashboard.region_congestion(vessels), "regions", order="region_order"),
+        _as_list(locations, "product_locations"),
+        F.struct(overspeed_count, _as_list(dashboard.fastest(vessels), "overspeed_sample")).alias("anomalies"),
+        _as_list(dashboard.live_map(vessels), "vessel_positions"),
+    ]
 
 
-def _as_object(summary: DataFrame, name: str) -> DataFrame:
-    return summary.select(F.struct("*").alias(name))
+def _as_object(summary: DataFrame) -> Column:
+    return summary.select(F.struct("*")).scalar()
 
 
-def _as_bars(bars: DataFrame, name: str) -> DataFrame:
+def _as_bars(bars: DataFrame, name: str) -> Column:
     return _as_list(bars.withColumnRenamed("vessels", "count"), name)
 
 
-def _as_list(ranking: DataFrame, name: str, order: str = "row_rank") -> DataFrame:
-    """A ranking of limited length as one row that holds its entries in order."""
+def _as_list(ranking: DataFrame, name: str, order: str = "row_rank") -> Column:
+    """A ranking of limited length as the array of its entries in order."""
     entry = F.struct(order, F.struct(*ranking.drop(order).columns).alias("entry"))
-    return ranking.agg(F.sort_array(F.collect_list(entry))["entry"].alias(name))
+    return ranking.agg(F.sort_array(F.collect_list(entry))["entry"]).scalar().alias(name)

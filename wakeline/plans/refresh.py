@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.analytics import dark
 from wakeline.operators.picking import stacked
 from wakeline.plans import gold
-from wakeline.plans.export import export_metrics
+from wakeline.plans.export import export_metrics, read_metrics
 from wakeline.plans.summaries import report
 from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_LATENESS, DEFAULT_STORAGE_RULE, DarkRule, StorageRule
 from wakeline.sources.lake import Lake
@@ -83,7 +83,7 @@ class Refresh:
             _Stage("silver_refine", self._refine, silver_tables),
             _Stage("gold_dark_events", self._find_dark_events, {"dark_events": lake.dark_events.read}),
             _Stage("gold_tanker_indicators", self._measure_tankers, tanker_tables),
-            _Stage("metrics_export", self._export, {"metrics": lambda: lake.spark.read.text(lake.metrics_path)}),
+            _Stage("metrics_export", self._export, {"metrics": lambda: read_metrics(lake)}),
         ]
 
     def _ingest(self) -> DataFrame:

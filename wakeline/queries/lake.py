@@ -22,6 +22,23 @@ def metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_metrics(lake, lookups)
 
 
+# Every column of ``metrics_export`` but the document, which holds the time of the run.
+METRICS_HEADLINE_SQL = f"""
+WITH {sql.FRAMES}, {sql.gaps("valid")}, {sql.tanker_list(sql.PROFILE_FRAMES)}, {sql.STORAGE},
+sizes AS (
+    SELECT (SELECT count(*) FROM frames) AS bronze,
+           (SELECT count(*) FROM reports) AS silver_positions,
+           (SELECT count(reason_code) FROM checked) AS silver_quarantine,
+           (SELECT count(*) FROM {sql.PROFILE_FRAMES}) AS silver_ship_static,
+           (SELECT count(*) FROM dark) AS gold_dark_events)
+SELECT *, coalesce({sql.ratio("silver_quarantine", "silver_positions + silver_quarantine", 4)}, 0) AS quarantine_rate,
+       (SELECT count(*) FROM storage) AS distinct_tankers,
+       (SELECT count(*) FROM storage WHERE is_floating_storage) AS floating_storage_candidates,
+       (SELECT max(event_time) FROM reports) AS latest_event_time
+FROM sizes
+"""
+
+
 def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the log to the metrics document in a new lake, and count each output's rows.
 
