@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import SHIP, at, frames, lookups, position_json, profile_json, record, table, values
-from wakeline.analytics.frames import decode, to_bronze, to_log_records, to_silver_profiles
+from wakeline.analytics.frames import (
+    decode,
+    rejected_reports,
+    to_bronze,
+    to_log_records,
+    to_silver_profiles,
+    valid_reports,
+)
 from wakeline.analytics.geofence import frames_in_boxes
 from wakeline.functions.frames import FRAME_FIELDS
 from wakeline.plans.publish import publish_to_folder
@@ -61,6 +68,13 @@ def test_profiles_get_a_name_a_port_and_a_flag(spark):
     ]
 
 
+def test_a_message_type_may_be_spelled_with_escapes(spark):
+    escaped = [position_json(mmsi, 0).replace("Position", "\\u0050osition") for mmsi in (SHIP, 7)]
+    rows = frames(spark, [*escaped, profile_json(SHIP, 0, Name="PositionReport")])
+    assert values(valid_reports(rows), "mmsi") == [SHIP]
+    assert values(rejected_reports(rows), "mmsi") == [7]
+
+
 def test_bronze_takes_the_first_receive_time_header(spark):
     headers = [
         None,

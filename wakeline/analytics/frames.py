@@ -88,12 +88,13 @@ def inspected(frames: DataFrame, *more_fields: str) -> DataFrame:
 
 def valid_reports(frames: DataFrame, *more_fields: str) -> DataFrame:
     """The position reports that pass every quality check, repeats included."""
-    return inspected(frames, *more_fields).where("is_valid").drop("message_type", "reason_code", "is_valid")
+    candidates = inspected(_mentioning(frames, POSITION_REPORT), *more_fields)
+    return candidates.where("is_valid").drop("message_type", "reason_code", "is_valid")
 
 
 def rejected_reports(frames: DataFrame) -> DataFrame:
     """The position reports that fail a check, uncorrected, with the first failure as ``reason_code``."""
-    rejected = inspected(frames).where(F.col("reason_code").isNotNull())
+    rejected = inspected(_mentioning(frames, POSITION_REPORT)).where(F.col("reason_code").isNotNull())
     return rejected.select(*CHECKED_FIELDS, "reason_code", *LOG_POSITION)
 
 
@@ -104,12 +105,8 @@ def to_silver_positions(reports: DataFrame, countries: DataFrame) -> DataFrame:
 
 def to_silver_profiles(frames: DataFrame, lookups: Lookups) -> DataFrame:
     """The ship profile messages, unchecked, with their flag state and normalized destination."""
-    if "raw_payload" in frames.columns:
-        # Profiles are a small part of the feed, and a text search costs far less than parsing.
-        # Only a Unicode escape could spell the type in another way.
-        frames = frames.where(F.col("raw_payload").contains(SHIP_PROFILE) | F.col("raw_payload").contains("\\u"))
     profiles = (
-        decode(frames, ["message_type", "mmsi", "ship_name", "event_time", *PROFILE_FIELDS])
+        decode(_mentioning(frames, SHIP_PROFILE), ["message_type", "mmsi", "ship_name", "event_time", *PROFILE_FIELDS])
         .where(F.col("message_type") == SHIP_PROFILE)
         .withColumns({"mid": ship_mid("mmsi"), "ship_name": F.coalesce("static_name", "ship_name")})
     )
@@ -119,3 +116,13 @@ def to_silver_profiles(frames: DataFrame, lookups: Lookups) -> DataFrame:
 def processed_now(rows: DataFrame) -> DataFrame:
     """Stamp rows with the time at which they entered silver."""
     return rows.withColumn("silver_processed_ts", utc_now())
+
+
+def _mentioning(frames: DataFrame, message_type: str) -> DataFrame:
+    """Without the raw frames that cannot be of this type, as a text search costs far less than parsing.
+
+    Only a Unicode escape could spell the type in another way.
+    """
+    if "raw_payload" not in frames.columns:
+        return frames
+    return frames.where(F.col("raw_payload").contains(message_type) | F.col("raw_payload").contains("\\u"))
