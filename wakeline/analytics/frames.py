@@ -119,7 +119,7 @@ def processed_now(rows: DataFrame) -> DataFrame:
 
 
 def _mentioning(frames: DataFrame, message_type: str) -> DataFrame:
-    """Without the raw frames that cannot be of this type, as a text search costs far less than parsing.
+    """The frames that may be of this type, found by a text search, which costs far less than parsing.
 
     Only a Unicode escape could spell the type in another way.
     """

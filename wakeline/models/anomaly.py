@@ -78,7 +78,7 @@ def _surprises(sightings: DataFrame) -> DataFrame:
     def peer_share(alike: str, peers: str, prior: Column | float) -> Column:
         return (F.col(alike) - 1 + prior) / F.col(peers)
 
-    # There are nine classes and ten bands, so a cell has at most 90 situations, and so many are broadcast.
+    # Nine classes and ten bands bound the rows of any one cell, and of the broadcast, at 90.
     by_class = vessels_by("class_in_band", "category", "band").join(vessels_by("class", "category"), "category")
     counts = (
         vessels_by("alike", *_SITUATION)

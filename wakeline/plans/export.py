@@ -1,6 +1,6 @@
 """The metrics document: every layer of the lake rolled into the one JSON file that feeds the dashboard.
 
-Each member of the document is a scalar subquery, and Spark computes them side by side.
+Each member of the document is a scalar subquery over one table. The sections are computed side by side.
 """
 
 import json
