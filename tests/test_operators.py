@@ -112,6 +112,12 @@ def test_the_nearest_source_wins_and_then_the_lowest(spark):
     }
 
 
+def test_a_chain_is_followed_to_its_end(spark):
+    links = table(spark, "a int, b int", itertools.pairwise(range(26)))
+    reached = nearest_sources(table(spark, "node int", [(0,)]), links)
+    assert values(reached, "node", "hops") == [(node, node) for node in range(26)]
+
+
 @pytest.mark.parametrize("crowd", [3, 500])
 def test_close_pairs_anywhere_on_the_globe(spark, rng, crowd):
     places = []
