@@ -7,9 +7,11 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own columns, in other cases and types, and one that needs quoting.
 CLASHING = "n_words SIZE key fields spans row id block overlap Fingerprint grade plan a.b".split()
 
-_VOCABULARY = "the of Anchor bay CARGO dock été fjord größe hull ice 港口 keel 🚢 mast naïve oar, pier. quay's".split()
+_VOCABULARY = "the of Anchor bay CARGO dock été fjord größe hull ice".split()
+_VOCABULARY += "港口 keel 🚢 mast naïve oar, pier. quay's".split()
 _SEPARATORS = [" "] * 8 + ["\n", "\t", "  ", "\r\n", "\v", "\f"]
-ODD_TEXTS = [None, "", " \t\n", "one", "   \x1c\x85", "a\x00b " * 30, "İSTANBUL ẞ K " * 9, "🚢" * 40]
+ODD_TEXTS = [None, "", " \t\n", "one", "\xa0 \N{EM SPACE}\x1c\x85", "a\x00b " * 30, "İSTANBUL ẞ \N{KELVIN SIGN} " * 9]
+ODD_TEXTS += ["🚢" * 40]
 
 
 def documents(spark, rows, partitions=3):

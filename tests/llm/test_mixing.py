@@ -57,7 +57,8 @@ def test_the_fraction_is_a_prefix_of_the_seeded_order(request, session):
 
 
 def test_a_budget_beyond_all_caps_takes_every_epoch(spark):
-    docs = with_clashing_columns(spark.createDataFrame([(1, "w " * 500_000, "a"), (2, "", "a"), (3, "w", "b")], SOURCED))
+    sourced = [(1, "w " * 500_000, "a"), (2, "", "a"), (3, "w", "b")]
+    docs = with_clashing_columns(spark.createDataFrame(sourced, SOURCED))
     mix = repeat_documents(plan_mix(docs, partial(cycled_weights, cycle=(1,)), budget_share=9, max_epochs=2))
     rows = mix.select("doc_id", "epoch", "size", "key.kept").collect()
     assert sorted(rows) == [(1, 1, 500_000, "key"), (1, 2, 500_000, "key"), (3, 1, 1, "key"), (3, 2, 1, "key")]

@@ -29,7 +29,7 @@ def components(codes, links):
 
 
 def all_pairs_components(codes, max_distance):
-    return components(codes, (pair for pair in combinations(codes, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance))
+    return components(codes, ((a, b) for a, b in combinations(codes, 2) if (a ^ b).bit_count() <= max_distance))
 
 
 def clustered_codes(seed, n_codes):

@@ -32,7 +32,8 @@ def expected_records(rows, min_payload_bytes=0):
         payload = (html or "").encode()
         first = min((other for other, _, text in rows if (text or "") == (html or "")), key=id_order)
         is_revisit = first != page_id and len(payload) >= min_payload_bytes
-        yield page_id, payload, len(payload), digest(payload), *(("revisit", first) if is_revisit else ("response", None))
+        role = ("revisit", first) if is_revisit else ("response", None)
+        yield page_id, payload, len(payload), digest(payload), *role
 
 
 def read_back(spark, *folders):

@@ -13,6 +13,7 @@ from urllib.parse import quote
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = b"\r\n\r\n"
+_HTML_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _NOT_IN_URLS = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -47,7 +48,7 @@ def payload_digest(payload: bytes) -> str:
 def format_record(visit: Visit, payload: bytes, http_head: bytes | None, original: Visit | None) -> bytes:
     """A response record, or a revisit record without the payload if that is stored with an ``original``."""
     digest = payload_digest(payload)
-    head = http_head or b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % len(payload)
+    head = http_head or _HTML_HEAD % len(payload)
     block = head + _BLANK_LINE + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
