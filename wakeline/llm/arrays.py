@@ -1,6 +1,6 @@
 """Small numpy and Arrow helpers for the work inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,28 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sliding_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """A hash of every ``width`` consecutive items, from 64-bit ``values`` that each stand for ``covered`` items."""
+    return scramble(_slide(values, width, covered, lambda left, right: scramble(left) + right))
+
+
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    return _slide(values, width, 1, np.minimum)
+
+
+def _slide(values: np.ndarray, width: int, covered: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For every place in ``data``, the next eight bytes as a big-endian number, with zeros beyond the end."""
+    return np.ndarray(len(data), ">u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
 def as_binary(texts: pa.Array) -> pa.Array:
     """The UTF-8 bytes of strings, with null as empty."""
     return texts.cast(pa.large_binary()).fill_null(b"")
@@ -66,7 +88,8 @@ def split_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def cut_binary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The slices ``data[start:end]``, which may overlap."""
-    return split_binary(data[ranges(starts, ends - starts)], offsets_of(ends - starts)).cast(pa.binary())
+    slices = pa.LargeListViewArray.from_arrays(starts, ends - starts, pa.array(data))
+    return split_binary(slices.flatten().to_numpy(), offsets_of(ends - starts))
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
