@@ -8,7 +8,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import decontamination, licenses, mixing, simhash, top_k, warc
+from wakeline.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    pii,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    top_k,
+    toxicity,
+    warc,
+)
 from wakeline.runtime.scratch import scratch_path
 
 
@@ -22,6 +33,38 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, partial(mixing.cycled_weights, cycle=(5, 2, 1)), budget_share=1.5, max_epochs=2)
 
 
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 20 words that also starts earlier in the corpus, and digest what each document keeps."""
+    kept = substring_dedup.remove_repeated_words(read_table(spark, data_dir, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn severity grades from the labelled documents, and give every document its expected severity."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, toxicity.grades_from_flags(labels))
+    return toxicity.score_toxicity(docs, model).select("doc_id", "toxic", "p_toxic", "severity", "grade")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data in each document: well-formed addresses and numbers, and what weak supervision adds."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_pii(docs, pii.fit_pii(docs)).withColumn("base", F.filter("spans", lambda span: span.is_base))
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter("base", lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(joined("base"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )
+
+
 def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages with each payload stored once, read the archives back and resolve the revisits."""
     folder = scratch_path(spark, "archives")
@@ -66,6 +109,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 50-byte string that a document with a smaller id also holds, and digest what each one keeps."""
+    kept = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=50)
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", _count("spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints of four-word shingles are linked within four bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
