@@ -63,6 +63,12 @@ def find_contamination(
     return with_fields(docs, F.col(found)).drop(found)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in which ``find_contamination`` hits no word, with their own columns unchanged."""
+    found = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, window)
+    return found.where(F.col("n_hit") == 0).select("row.*")
+
+
 def _build_matcher(items: Iterable[Row], window: int) -> tuple:
     """An automaton whose values number the distinct windows, and the word count and item ids of each window."""
     owners = defaultdict(set)
