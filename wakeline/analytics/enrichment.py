@@ -16,7 +16,7 @@ UNKNOWN_FLAG = "Unknown"
 def with_flag(rows: DataFrame, countries: DataFrame, mid: str | None = None) -> DataFrame:
     """Add ``flag_country`` by the column ``mid``, or else by the first digits of ``mmsi``."""
     keyed = rows.withColumn("flag_key", F.col(mid) if mid else mmsi_prefix("mmsi"))
-    flagged = lookup_join(keyed, countries.withColumnRenamed("mid", "flag_key"), ["flag_key"])
+    flagged = lookup_join(keyed, countries.withColumnRenamed("mid", "flag_key"), ["flag_key"], hand_kept=True)
     return flagged.drop("flag_key").fillna({"flag_country": UNKNOWN_FLAG})
 
 
@@ -26,7 +26,8 @@ def with_destination(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     A listed spelling gives its port and a placeholder gives null. Any other text is kept, cleaned.
     """
     cleaned = rows.withColumn("dest_clean", clean_destination("destination_raw"))
-    listed = lookup_join(cleaned, aliases.withColumnRenamed("destination", "listed_port"), ["dest_clean"])
+    ports = aliases.withColumnRenamed("destination", "listed_port")
+    listed = lookup_join(cleaned, ports, ["dest_clean"], hand_kept=True)
     is_place = names_a_place("dest_clean")
     return listed.withColumns(
         {

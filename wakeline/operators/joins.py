@@ -15,11 +15,13 @@ from wakeline.runtime.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.wakeline.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 _MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Spark itself broadcasts up to this size by default, so counting the rows would be wasted.
+# Up to this estimate, computing a lookup a second time costs less than writing it.
 _SMALL_BYTES = 10 * 1024 * 1024
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", *, hand_kept: bool = False
+) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with one row for each key; ``how`` is left, inner, left_semi or left_anti.
 
     A lookup within the limits on bytes and rows is broadcast. Beyond them, the rows of hot keys stay where
@@ -27,11 +29,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
     Spark's own skew handling is not enough here: it skips a join that directly follows an aggregation.
 
     That route reads ``facts`` more than once. Facts with few rows for each key are better off with a plain join.
+    A ``hand_kept`` list does not grow with the data, so only its bytes are checked.
     """
     key = list(key)
     lookup = measured(lookup)
-    if _fits_broadcast(lookup):
+    if _fits_broadcast(lookup, hand_kept):
         return facts.join(F.broadcast(lookup), key, how)
+    # Spark would still broadcast it by its bytes alone.
+    lookup = lookup.hint("merge")
     if facts.isStreaming:
         return facts.join(lookup, key, how)
 
@@ -120,13 +125,14 @@ def as_of_join(
     )
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame, hand_kept: bool) -> bool:
     """Whether ``measured`` rows are within the limits. A limit of 0 rows rules out every broadcast."""
     max_rows = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
     size = _size_in_bytes(rows)
     if max_rows <= 0 or size > _MAX_BROADCAST_BYTES:
         return False
-    return size <= _SMALL_BYTES or rows.count() <= max_rows
+    # A few megabytes of Parquet can hold tens of millions of keys. One task counts them from the files' footers.
+    return (hand_kept and size <= _SMALL_BYTES) or rows.coalesce(1).count() <= max_rows
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
