@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path)
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -30,7 +32,10 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
+        # One string for the whole folder, as every call into the JVM costs a round trip.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._hadoop_path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def make_folder(self) -> None:
         """Create this folder, unless something is there already."""
@@ -48,6 +53,20 @@ class Location:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def move_to(self, target: "Location") -> None:
+        """Move this file or folder, unless that has been done already."""
+        self._system.mkdirs(target._hadoop_path.getParent())
+        if self.exists() and not self._system.rename(self._hadoop_path, target._hadoop_path) and self.exists():
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def read_json(self) -> dict:
+        """The object in a small JSON file, or an empty one if there is no such file."""
+        return json.loads(self.read_text()) if self.exists() else {}
+
+    def write_json(self, content: dict) -> None:
+        """Write an object as ``write_text`` does."""
+        self.write_text(json.dumps(content))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._hadoop_path)) as stream:
@@ -63,6 +82,9 @@ class Location:
         else:
             draft.publish_as(self)
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
+
     def _replace(self, target: "Location") -> None:
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

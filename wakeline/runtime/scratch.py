@@ -1,10 +1,12 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,32 +14,34 @@ from wakeline.runtime.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_steps_written: ContextVar[list[str]] = ContextVar("steps_written")
+_paths_given: ContextVar[list[str]] = ContextVar("paths_given")
+_one_at_a_time = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that is not in use, inside this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/wakeline-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark).rstrip('/')}/wakeline-{application}/{purpose}-{uuid.uuid4().hex}"
+    _paths_given.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, without their lineage and with their true size known."""
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
-    _steps_written.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def tidy_steps(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the folders that ``materialize`` created in it. Use up their frames inside."""
+    """When the block ends, remove the working folders that were created in it. Use up their frames inside."""
     created = []
-    outer = _steps_written.set(created)
+    outer = _paths_given.set(created)
     try:
         yield
     finally:
-        _steps_written.reset(outer)
+        _paths_given.reset(outer)
         for path in created:
             Location(spark, path).remove()
 
@@ -49,5 +53,11 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
-    return context.getCheckpointDir()
+    with _one_at_a_time:
+        return f"file:{_own_folder().name}"
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="wakeline-", ignore_cleanup_errors=True)

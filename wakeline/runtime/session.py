@@ -11,7 +11,7 @@ _AT_START = {
 }
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
-    # The first run of the position stream remembers its whole backlog, which does not belong on the heap.
+    # The live fleet state holds a row for every vessel ever heard, which does not belong on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
