@@ -1,12 +1,15 @@
 """Properties of the physical plans that decide whether a query holds up on a cluster."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import lookup_join
 from wakeline.queries import audits, dark, movement, tankers
+from wakeline.runtime.scratch import materialize
 
 
 @pytest.fixture
@@ -43,10 +46,10 @@ def test_the_tanker_list_is_broadcast_only_while_it_fits(spark, cramped, final_p
     assert "SortMergeJoin" in final_plan(tankers.tanker_label, cramped)
 
 
-@pytest.mark.parametrize("query", [dark.reporting_gaps, movement.port_calls])
+@pytest.mark.parametrize("query", [dark.reporting_gaps, dark.normal_cadence, movement.port_calls])
 def test_only_flooded_days_are_shuffled_by_second(spark, cramped, final_plan, query):
-    assert not any("event_time" in keys for keys in shuffle_keys(final_plan(query, spark)))
-    assert any("event_time" in keys for keys in shuffle_keys(final_plan(query, cramped)))
+    assert not any({"event_time", "second"} & {*keys} for keys in shuffle_keys(final_plan(query, spark)))
+    assert any({"event_time", "second"} & {*keys} for keys in shuffle_keys(final_plan(query, cramped)))
 
 
 @pytest.mark.parametrize(("keys", "is_broadcast"), [(900_000, True), (1_100_000, False)])
@@ -54,3 +57,10 @@ def test_a_lookup_of_middling_size_is_broadcast_by_its_row_count(spark, capsys,
     lookup = spark.range(keys).select(F.xxhash64("id").alias("k"), F.col("id").alias("v"))
     lookup_join(spark.range(10).select(F.col("id").alias("k")), lookup, ["k"]).explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
+def test_a_lookup_of_few_bytes_but_too_many_rows_is_not_broadcast(spark, capsys):
+    keys = materialize(spark.range(1_100_000).selectExpr("id div 1000 AS a", "id % 1000 AS b"))
+    assert sum(Path(urlparse(file).path).stat().st_size for file in keys.inputFiles()) < 2**20
+    lookup_join(keys.limit(10), keys, ["a", "b"], "left_anti").explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.analytics.tracks import recency
-from wakeline.functions.clock import DAY, MINUTE, epoch_seconds, minute_text, seconds_between, slot_number
+from wakeline.analytics.tracks import VESSEL_DAY, recency
+from wakeline.functions.clock import DAY, MINUTE, day_of, epoch_seconds, minute_text, seconds_between, slot_number
 from wakeline.functions.columns import ColumnOrName, column, exact_mean, rounded
 from wakeline.operators.picking import stacked, top_rows
+from wakeline.operators.skew import hot_keys, split
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 
 LAST_KNOWN = ("latitude", "longitude", "sog")
@@ -143,15 +144,18 @@ def _estimated_median() -> Column:
 def _ordinary_gaps(positions: DataFrame, rule: DarkRule) -> DataFrame:
     """One row for each vessel second, with the ``ordinary_gap`` since the previous one, else null.
 
-    Each day of a track is shuffled as the set of its seconds, which repeats cannot enlarge and the day's
-    length bounds. An ordinary gap reaches back at most one threshold, so a day also borrows that last
-    stretch before it, as negative seconds, and nothing is left to stitch.
+    Each day of a track is shuffled as the set of its seconds. An ordinary gap reaches back at most one
+    threshold, so a day also borrows that last stretch before it, as negative seconds, and nothing is left to
+    stitch. A flooded day would get a set from every task, so its seconds are first made distinct across all
+    tasks, and each then arrives once.
     """
     threshold = rule.gap_threshold_seconds
     length = max(DAY, threshold)
     second, gap = F.col("second"), (F.col("second") - F.col("previous")).cast("long")
+    heard = positions.select("mmsi", epoch_seconds("event_time").alias("second"), day_of("event_time").alias("day"))
+    floods, ordinary = split(heard, hot_keys(heard, VESSEL_DAY))
     return (
-        positions.select("mmsi", epoch_seconds("event_time").alias("second"))
+        ordinary.unionByName(floods.distinct())
         .withColumn("segment", F.explode(F.sequence(F.floor(second / length), F.floor((second + threshold) / length))))
         .groupBy("mmsi", "segment")
         .agg(F.sort_array(F.collect_set((second - F.col("segment") * length).cast("int"))).alias("second"))

@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR, day_of, seconds_between
-from wakeline.functions.columns import ColumnOrName
+from wakeline.functions.clock import DAY, HOUR, day_of, days_between, epoch_seconds, seconds_between
+from wakeline.functions.columns import ColumnOrName, sum_if
 from wakeline.functions.geo import distance_nm, region_of
 from wakeline.functions.vessels import SOG_NOT_AVAILABLE
 from wakeline.operators.picking import highest_per_key, lowest_per_key, stacked
-from wakeline.operators.skew import hot_keys, split
+from wakeline.operators.skew import hot_among, hot_keys, split
+from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
 
 VESSEL_DAY = ("mmsi", "day")
+NOISE_NM = 1.0
 
 
 def distinct_reports(positions: DataFrame, *columns: str) -> DataFrame:
@@ -39,24 +41,25 @@ def daily_tracks(positions: DataFrame, *columns: str) -> DataFrame:
 
     Windows over a vessel-day then need no further shuffle. ``positions`` is read more than once.
     """
-    return _by_vessel_day(_without_floods(positions, columns), columns)
+    dated = positions.withColumn("day", day_of("event_time"))
+    return _by_vessel_day(_without_floods(dated, hot_keys(dated, VESSEL_DAY), columns), columns)
 
 
 def report_pairs(positions: DataFrame, *columns: str) -> DataFrame:
     """Each report after a vessel's first, with its ``day``, ``prev_time``, ``prev_<column>`` and ``gap_seconds``.
 
     A track is sorted one day at a time. Each day opens with a copy of the vessel's last report before it.
+    One pass finds both those reports and the flooded days.
     """
     dated = positions.withColumn("day", day_of("event_time"))
-    openers = (
-        highest_per_key(dated, VESSEL_DAY, recency(), ["event_time", *columns])
-        .withColumn("day", F.lead("day").over(Window.partitionBy("mmsi").orderBy("day")))
-        .dropna(subset="day")
-    )
+    last = F.max_by(F.struct("event_time", *columns), F.struct(*recency())).alias("last")
+    days = materialize(dated.groupBy(*VESSEL_DAY).agg(last, F.count("*").alias("count")))
+    next_day = F.lead("day").over(Window.partitionBy("mmsi").orderBy("day"))
+    openers = days.select("mmsi", next_day.alias("day"), "last.*").dropna(subset="day")
     in_day = Window.partitionBy(*VESSEL_DAY).orderBy("event_time")
     previous = {"prev_time": "event_time"} | {f"prev_{name}": name for name in columns}
     return (
-        _by_vessel_day(stacked(_without_floods(positions, columns), openers), columns)
+        _by_vessel_day(stacked(_without_floods(dated, hot_among(days, VESSEL_DAY), columns), openers), columns)
         .withColumns({alias: F.lag(name).over(in_day) for alias, name in previous.items()})
         .dropna(subset="prev_time")
         .withColumn("gap_seconds", seconds_between("prev_time", "event_time"))
@@ -69,17 +72,17 @@ def reporting_gaps(positions: DataFrame) -> DataFrame:
     return pairs.select(*REPORT_KEY, "prev_time", "prev_latitude", "prev_longitude", "prev_sog", "gap_seconds")
 
 
-def legs(positions: DataFrame) -> DataFrame:
-    """Consecutive reports with the ``distance_nm`` and ``implied_knots`` between them.
+def legs(positions: DataFrame, *columns: str) -> DataFrame:
+    """The ``report_pairs`` of the position and any more ``columns``, with the ``distance_nm`` and ``implied_knots``.
 
     ``is_jump`` marks a leg that no vessel could have sailed. A leg of up to a mile never is one,
     because position noise over a few seconds also implies absurd speeds.
     """
     return (
-        report_pairs(positions, "latitude", "longitude")
+        report_pairs(positions, "latitude", "longitude", *columns)
         .withColumn("distance_nm", distance_nm("prev_latitude", "prev_longitude", "latitude", "longitude"))
         .withColumn("implied_knots", F.col("distance_nm") / (F.col("gap_seconds") / HOUR))
-        .withColumn("is_jump", (F.col("distance_nm") > 1) & (F.col("implied_knots") > SOG_NOT_AVAILABLE))
+        .withColumn("is_jump", (F.col("distance_nm") > NOISE_NM) & (F.col("implied_knots") > SOG_NOT_AVAILABLE))
     )
 
 
@@ -89,20 +92,26 @@ def position_jumps(positions: DataFrame) -> DataFrame:
 
 
 def daily_activity(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
-    """For each vessel and day, the legs that ended on it: the distance sailed, the time dark and the jumps.
+    """Every day of a vessel from its first report to its last, with the miles sailed and the time tracked and dark.
 
-    Jumps add no distance. A day on which a large share of the legs are jumps points to a shared MMSI.
+    A leg is cut at each midnight, and its miles are shared out by time. It counts among the ``legs`` and ``jumps``
+    of the day on which it ends. Jumps add no distance; a day with a large share of them points to a shared MMSI.
     """
-    is_dark = F.col("gap_seconds") > rule.gap_threshold_seconds
+    midnight = F.unix_date("day").cast("long") * DAY
+    seconds = F.least(epoch_seconds("event_time"), midnight + DAY) - F.greatest(epoch_seconds("prev_time"), midnight)
+    pieces = legs(positions).withColumn("day", F.explode(days_between(day_of("prev_time"), "day")))
+    first_days = positions.groupBy("mmsi").agg(day_of(F.min("event_time")).alias("day"))
+
+    ends_today, is_dark = F.col("day") == day_of("event_time"), F.col("gap_seconds") > rule.gap_threshold_seconds
     return (
-        legs(positions)
+        stacked(pieces, first_days)
         .groupBy(*VESSEL_DAY)
         .agg(
-            F.count("*").alias("legs"),
-            F.count_if("is_jump").alias("jumps"),
-            F.sum(F.when(F.col("is_jump"), 0.0).otherwise(F.col("distance_nm"))).alias("sailed_nm"),
-            F.sum(F.when(is_dark, 0).otherwise(F.col("gap_seconds"))).alias("tracked_seconds"),
-            F.sum(F.when(is_dark, F.col("gap_seconds")).otherwise(0)).alias("dark_seconds"),
+            F.count_if(ends_today).alias("legs"),
+            F.count_if(ends_today & F.col("is_jump")).alias("jumps"),
+            sum_if(~F.col("is_jump"), F.col("distance_nm") * (seconds / F.col("gap_seconds"))).alias("sailed_nm"),
+            sum_if(~is_dark, seconds).alias("tracked_seconds"),
+            sum_if(is_dark, seconds).alias("dark_seconds"),
         )
     )
 
@@ -127,15 +136,14 @@ def region_crossings(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _without_floods(positions: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _without_floods(dated: DataFrame, flooded: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Dated positions in which no vessel-day is too large for one task.
 
     Only the flooded vessel-days pay for a deduplication of their own. It is combined in each task and
     spread by second, and leaves them at most 86,400 rows.
     """
     kept = [*LOG_POSITION, *columns]
-    dated = positions.select(*REPORT_KEY, day_of("event_time").alias("day"), *kept)
-    floods, ordinary = split(dated, hot_keys(dated, VESSEL_DAY))
+    floods, ordinary = split(dated.select(*REPORT_KEY, "day", *kept), flooded)
     return ordinary.unionByName(lowest_per_key(floods, ["event_time", *VESSEL_DAY], LOG_POSITION, kept))
 
 

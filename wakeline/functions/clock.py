@@ -65,6 +65,11 @@ def day_of(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
+def days_between(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The array of the days from ``first`` to ``last``, both included."""
+    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), lambda number: F.date_from_unix_date(number))
+
+
 def to_instant(time: ColumnOrName) -> Column:
     """The zoned ``timestamp`` for an event time, as watermarks need it."""
     return F.timestamp_seconds(epoch_seconds(time))

@@ -42,3 +42,8 @@ def exact_mean(value: ColumnOrName) -> Column:
 def rounded(value: ColumnOrName, digits: int) -> Column:
     """A number rounded half away from zero, as a double."""
     return F.round(value, digits).cast("double")
+
+
+def sum_if(condition: Column, value: ColumnOrName) -> Column:
+    """Aggregate: the sum over the rows that meet the condition, which is 0 if none does."""
+    return F.zeroifnull(F.sum(F.when(condition, column(value))))

@@ -24,8 +24,13 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     At most the 100,000 heaviest are singled out, so the list can always be broadcast. Any key
     beyond those holds under a 100,000th of all rows, and takes the ordinary route.
     """
-    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    heavy = rows.groupBy(*key).count().where(F.col("count") > min_rows)
+    return hot_among(rows.groupBy(*key).count(), key)
+
+
+def hot_among(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``hot_keys``, from a frame that already holds each key's ``count``."""
+    min_rows = int(counts.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    heavy = counts.where(F.col("count") > min_rows)
     return heavy.orderBy(F.desc("count"), *key).limit(_MAX_HOT_KEYS).select(*key)
 
 

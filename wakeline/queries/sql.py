@@ -33,6 +33,11 @@ def seconds(start: str, end: str) -> str:
     return f"date_diff('second', {start}, {end})"
 
 
+def each_day(first: str, last: str) -> str:
+    """A row for each day from that of one time to that of another."""
+    return f"unnest(generate_series({first}::DATE, {last}::DATE, INTERVAL 1 DAY))::DATE"
+
+
 def flag(mmsi: str = "mmsi") -> str:
     """The flag state for a station number."""
     listed = f"SELECT c.flag_country FROM mid_countries c WHERE c.mid = left({mmsi}::VARCHAR, 3)"
@@ -77,13 +82,14 @@ def with_destination(table: str) -> str:
         FROM (SELECT *, {cleaned} AS dest_clean FROM {table}) t LEFT JOIN destination_aliases a USING (dest_clean))"""
 
 
-def bars(table: str, label: str, limit: int) -> str:
+def bars(table: str, label: str, limit: int | None = None) -> str:
     """The labels with the most distinct vessels, ranked, with their percent of the largest."""
+    cut = f"QUALIFY row_rank <= {limit}" if limit else ""
     return f"""
         SELECT row_number() OVER (ORDER BY vessels DESC, {label})::INT AS row_rank, {label}, vessels,
                {ratio("100 * vessels", "max(vessels) OVER ()", 1)} AS pct_of_max
         FROM (SELECT {label}, count(DISTINCT mmsi) AS vessels FROM {table} GROUP BY {label})
-        QUALIFY row_rank <= {limit}"""
+        {cut}"""
 
 
 def flow(table: str, *places: str) -> str:
