@@ -88,7 +88,7 @@ def duplicate_reports(positions: DataFrame) -> DataFrame:
 def quarantine_reasons(rejected: DataFrame) -> DataFrame:
     """Rejected reports counted and ranked by their reason."""
     counts = rejected.groupBy("reason_code").agg(F.count("*").alias("reports"))
-    return top_rows(counts, 10, ["reports"], ["reason_code"])
+    return top_rows(counts, None, ["reports"], ["reason_code"])
 
 
 def quarantine_rate(positions: ColumnOrName, quarantined: ColumnOrName) -> Column:

@@ -15,8 +15,8 @@ OVERSPEED_ABOVE_KNOTS = 30
 _CONGESTION = {"Congested / anchorage": 3, "Mixed transit": 8, "Free-flowing": float("inf")}
 
 
-def bars(vessels: DataFrame, label: str, limit: int = 12) -> DataFrame:
-    """The ``label`` values with the most vessels, each with its size in percent of the largest."""
+def bars(vessels: DataFrame, label: str, limit: int | None = None) -> DataFrame:
+    """The ``label`` values ranked by their vessels, each with its size in percent of the largest."""
     counts = vessels.groupBy(label).agg(F.count("*").alias("vessels"))
     pct_of_max = percent("entry.vessels", F.array_max("top.vessels")).alias("pct_of_max")
     return ranked(top_list(counts, limit, ["vessels"], [label]), pct_of_max)
@@ -70,7 +70,7 @@ def product_by_region(fleet: DataFrame) -> DataFrame:
     """Vessels by cargo class, with a column for each region and a total."""
     regions = (F.count_if(F.col("region") == name).alias(short) for short, name in REGION_NAMES.items())
     matrix = fleet.groupBy("product").agg(*regions, F.count("*").alias("total"))
-    return top_rows(matrix, 12, ["total"], ["product"])
+    return top_rows(matrix, None, ["total"], ["product"])
 
 
 def speeders(fleet: DataFrame) -> DataFrame:

@@ -50,8 +50,12 @@ def classified(vessels: DataFrame) -> DataFrame:
 
 
 def current_fleet(positions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``current_positions`` with ``current_profiles``. A vessel without a profile is of unknown class."""
-    return classified(current_positions(positions).join(latest_profiles(profiles, *_DECLARED), "mmsi", "left"))
+    """``current_positions`` with ``current_profiles``. A vessel without a profile is of unknown class.
+
+    ``profiles`` may be the ``current_profiles`` themselves, so that several panels can share them.
+    """
+    latest = profiles if "category" in profiles.columns else current_profiles(profiles)
+    return classified(current_positions(positions).join(latest, "mmsi", "left"))
 
 
 def snapshot(positions: DataFrame, profiles: DataFrame, lookups: Lookups) -> DataFrame:

@@ -26,10 +26,11 @@ def highest_per_key(
     return _one_per_key(F.max, rows, key, order, columns)
 
 
-def top_list(rows: DataFrame, limit: int, highest: Sequence[str], then_lowest: Sequence[str] = ()) -> DataFrame:
+def top_list(rows: DataFrame, limit: int | None, highest: Sequence[str], then_lowest: Sequence[str] = ()) -> DataFrame:
     """One row whose array ``top`` holds, in order, the ``limit`` rows with the ``highest`` values.
 
-    Ties go to ``then_lowest``. Each task passes on only its own best ``limit`` rows.
+    Ties go to ``then_lowest``. Each task passes on only its own best ``limit`` rows. Go without a limit only
+    where the rows are few by nature, as with one for each label of a fixed list.
     """
 
     def compare(left: Column, right: Column) -> Column:
@@ -37,11 +38,11 @@ def top_list(rows: DataFrame, limit: int, highest: Sequence[str], then_lowest: S
         behind = F.struct(*(left[name] for name in highest), *(right[name] for name in then_lowest))
         return F.when(ahead < behind, -1).when(ahead > behind, 1).otherwise(0)
 
-    best = rows.orderBy(*map(F.desc, highest), *then_lowest).limit(limit)
+    best = rows if limit is None else rows.orderBy(*map(F.desc, highest), *then_lowest).limit(limit)
     return best.agg(F.array_sort(F.collect_list(F.struct("*")), compare).alias("top"))
 
 
-def top_rows(rows: DataFrame, limit: int, highest: Sequence[str], then_lowest: Sequence[str] = ()) -> DataFrame:
+def top_rows(rows: DataFrame, limit: int | None, highest: Sequence[str], then_lowest: Sequence[str] = ()) -> DataFrame:
     """The entries of the ``top_list`` as rows, led by a ``row_rank`` from 1."""
     return ranked(top_list(rows, limit, highest, then_lowest))
 

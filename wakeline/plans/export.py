@@ -17,6 +17,8 @@ from wakeline.runtime.scratch import materialize
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups
 
+_REASONS_SHOWN = 10
+_CLASSES_SHOWN = 12
 _HEADLINE = """
     layers struct<bronze: bigint, silver_positions: bigint, silver_quarantine: bigint,
                   silver_ship_static: bigint, gold_dark_events: bigint>,
@@ -32,6 +34,10 @@ def export_metrics(lake: Lake, lookups: Lookups) -> DataFrame:
     """
     profiles = lake.ship_static.read()
 
+    def fleet_panels() -> list[Column]:
+        latest = materialize(fleet.current_profiles(profiles))
+        return [*_classes(latest), *_fleet(materialize(fleet.snapshot(lake.positions.read(), latest, lookups)))]
+
     def computed(members: list[Column]) -> dict:
         text = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
         return json.loads(lake.spark.sql("SELECT 1").select(text).first()[0])
@@ -41,8 +47,8 @@ def export_metrics(lake: Lake, lookups: Lookups) -> DataFrame:
         lambda: computed(_health(lake)),
         lambda: computed(_dark_events(lake.dark_events.read())),
         lambda: computed([_commodity(lake).alias("commodity")]),
-        lambda: computed(_declarations(profiles, lookups)),
-        lambda: computed(_fleet(materialize(fleet.snapshot(lake.positions.read(), profiles, lookups)))),
+        lambda: computed([_as_bars(dashboard.top_destinations(profiles, lookups.aliases), "top_destinations")]),
+        lambda: computed(fleet_panels()),
     )
     document = {name: member for section in sections for name, member in section.items()}
     Location(lake.spark, lake.metrics_path).write_text(json.dumps(document))
@@ -79,12 +85,13 @@ def _health(lake: Lake) -> list[Column]:
         "latest_silver_processed": positions.agg(F.max("silver_processed_ts")),
         "latest_gold_computed": events.agg(F.max("gold_computed_ts")),
     }
+    reasons = audits.quarantine_reasons(quarantine).where(F.col("row_rank") <= _REASONS_SHOWN)
     return [
         iso_text(utc_now()).alias("generated_at"),
         F.struct(*(size.alias(name) for name, size in sizes.items())).alias("layers"),
         F.struct(*(iso_text(time.scalar()).alias(name) for name, time in newest.items())).alias("freshness"),
         audits.quarantine_rate(sizes["silver_positions"], sizes["silver_quarantine"]).alias("quarantine_rate"),
-        _as_list(audits.quarantine_reasons(quarantine).withColumnRenamed("reports", "count"), "quarantine_reasons"),
+        _as_list(reasons.withColumnRenamed("reports", "count"), "quarantine_reasons"),
     ]
 
 
@@ -110,12 +117,10 @@ def _commodity(lake: Lake) -> Column:
     )
 
 
-def _declarations(profiles: DataFrame, lookups: Lookups) -> list[Column]:
-    vessels = fleet.current_classes(profiles)
+def _classes(vessels: DataFrame) -> list[Column]:
     return [
-        _as_bars(dashboard.bars(vessels, "category"), "vessel_categories"),
-        _as_bars(dashboard.bars(vessels, "product"), "cargo_products"),
-        _as_bars(dashboard.top_destinations(profiles, lookups.aliases), "top_destinations"),
+        _as_bars(dashboard.bars(vessels, "category", _CLASSES_SHOWN), "vessel_categories"),
+        _as_bars(dashboard.bars(vessels, "product", _CLASSES_SHOWN), "cargo_products"),
     ]
 
 
@@ -127,7 +132,7 @@ def _fleet(vessels: DataFrame) -> list[Column]:
         _as_bars(dashboard.top_flags(vessels), "top_flags"),
         F.lit(list(REGION_NAMES.values())).alias("region_order"),
         _as_list(dashboard.region_congestion(vessels), "regions", order="region_order"),
-        _as_list(locations, "product_locations"),
+        _as_list(locations.where(F.col("row_rank") <= _CLASSES_SHOWN), "product_locations"),
         F.struct(overspeed_count, _as_list(dashboard.fastest(vessels), "overspeed_sample")).alias("anomalies"),
         _as_list(dashboard.live_map(vessels), "vessel_positions"),
     ]

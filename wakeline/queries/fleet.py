@@ -117,7 +117,7 @@ def vessel_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.bars(fleet.current_classes(Capture(spark, data_dir).profiles()), "category")
 
 
-VESSEL_CATEGORIES_SQL = f"WITH {_FLEET} {sql.bars('classed', 'category', 12)}"
+VESSEL_CATEGORIES_SQL = f"WITH {_FLEET} {sql.bars('classed', 'category')}"
 
 
 def cargo_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def cargo_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.bars(fleet.current_classes(Capture(spark, data_dir).profiles()), "product")
 
 
-CARGO_PRODUCTS_SQL = f"WITH {_FLEET} {sql.bars('classed', 'product', 12)}"
+CARGO_PRODUCTS_SQL = f"WITH {_FLEET} {sql.bars('classed', 'product')}"
 
 
 def top_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def operational_brief(spark: SparkSession, data_dir: str) -> DataFrame:
 OPERATIONAL_BRIEF_SQL = f"""
 WITH {_FLEET}, {sql.GAPS}, {sql.TANKERS}, {sql.STORAGE},
 busiest AS (FROM ({_CONGESTION}) ORDER BY vessels DESC, region_order LIMIT 1),
-categories AS ({sql.bars("classed", "category", 12)}),
+categories AS ({sql.bars("classed", "category")}),
 destinations AS ({TOP_DESTINATIONS_SQL})
 SELECT (SELECT region FROM busiest) AS busiest_region,
        (SELECT vessels FROM busiest) AS region_vessels,
