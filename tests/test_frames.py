@@ -96,9 +96,12 @@ def test_the_message_key_is_the_unchecked_mmsi(spark):
 
 def test_a_key_stays_in_one_partition_and_keyless_frames_spread(spark, tmp_path):
     payloads = [position_json(SHIP + number % 5, number) for number in range(40)] + ["?"] * 40
-    records = publish_to_folder(frames(spark, payloads), str(tmp_path / "log"), partitions=3)
-    spread = records.groupBy("key").agg(F.count_distinct("partition").alias("partitions"), F.count("*").alias("n"))
+    records = publish_to_folder(frames(spark, payloads).repartition(4), str(tmp_path / "log"), partitions=3)
+    partitions = F.count_distinct("kafka_partition").alias("partitions")
+    spread = records.groupBy("msg_key").agg(partitions, F.count("*").alias("n"))
     assert values(spread, "partitions", "n") == [(1, 8)] * 5 + [(3, 40)]
+    for _, offsets in records.groupBy("kafka_partition").agg(F.collect_list("kafka_offset")).collect():
+        assert sorted(offsets) == list(range(len(offsets)))
 
 
 def test_overlapping_boxes_pass_a_frame_once(spark):

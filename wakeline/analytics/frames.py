@@ -27,12 +27,16 @@ SILVER_FIELDS = tuple(name for name in FRAME_FIELDS if not name.startswith("stat
 
 
 def to_bronze(log: DataFrame) -> DataFrame:
-    """Log records as bronze rows: the body verbatim, its place in the log and the receiver's clock."""
+    """Log records as bronze rows: the body verbatim, its place in the log and the receiver's clock.
+
+    A record without a place fails the job. It is the sign of a source that is no log, and could not be stored once.
+    """
+    no_place = F.raise_error("a log record lacks its partition or offset")
     stamps = F.filter("headers", lambda header: header["header_key"] == RECEIVE_TIME_HEADER)
     return log.select(
         F.col("msg_value").cast("string").alias("raw_payload"),
         "topic",
-        *LOG_POSITION,
+        *(F.coalesce(name, no_place).alias(name) for name in LOG_POSITION),
         "kafka_timestamp",
         F.get(stamps, 0)["header_value"].cast("string").alias("edge_ingest_ts"),
         utc_now().alias("bronze_ingest_ts"),

@@ -1,29 +1,46 @@
 """Replaying stored frames to a message log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.frames import to_log_records
-from wakeline.sources.kafka import KafkaLog
+from wakeline.operators.joins import lookup_join
+from wakeline.runtime.scratch import materialize
+from wakeline.sources.kafka import KafkaLog, as_log_records
 
 DEFAULT_PARTITIONS = 4
+_SOURCE = ("source_partition", "source_offset")
 
 
-def publish_to_folder(frames: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Write frames as log records to a new folder, with a subfolder for each partition, and return them.
+def publish_to_folder(
+    frames: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS, topic: str = "frames"
+) -> DataFrame:
+    """Write frames to a new folder as a log that ingest can read, and return the records with their source places.
 
-    A key always maps to the same partition, and frames without one are spread evenly. There is no
-    shuffle: every task adds its own files to the partitions, as producers do, so a key that floods
+    A key always maps to the same partition, and frames without one are spread evenly. Payloads are not
+    shuffled: every task adds its own files to the partitions, as producers do, so a key that floods
     one partition does not flood one task.
     """
     if partitions < 1:
         raise ValueError("a log needs at least one partition")
-    spread = F.nvl2("key", F.xxhash64("key"), F.xxhash64("source_partition", "source_offset"))
-    records = to_log_records(frames).withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int"))
+    spread = F.nvl2("key", F.xxhash64("key"), F.xxhash64(*_SOURCE))
+    partition = F.pmod(spread, F.lit(partitions)).cast("int")
+    sent = _with_offsets(to_log_records(frames).withColumn("partition", partition))
+    sent = sent.withColumns({"topic": F.lit(topic), "timestamp": F.current_timestamp()})
+    records = as_log_records(sent, *_SOURCE, "partition")
     records.write.partitionBy("partition").parquet(path)
-    return frames.sparkSession.read.schema(records.schema).parquet(path)
+    return frames.sparkSession.read.schema(records.schema).parquet(path).drop("partition")
 
 
 def publish_to_kafka(frames: DataFrame, log: KafkaLog) -> None:
     """Send frames to a topic, at least once."""
     log.send(to_log_records(frames))
+
+
+def _with_offsets(records: DataFrame) -> DataFrame:
+    """Number each partition's records from 0. Tasks number their own, and only their counts meet to be added up."""
+    numbers = {"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered = materialize(records.sortWithinPartitions("partition", *_SOURCE).withColumns(numbers))
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("partition").orderBy("task"))
+    shifts = numbered.groupBy("partition", "task").agg((so_far - 1 - F.max("number")).alias("shift"))
+    return lookup_join(numbered, shifts, ["partition", "task"]).withColumn("offset", F.col("number") + F.col("shift"))

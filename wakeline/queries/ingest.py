@@ -27,8 +27,8 @@ def frame_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         "source_partition",
         "source_offset",
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("msg_value"),
+        F.col("msg_key").cast("string"),
+        F.col("msg_value").cast("string"),
         F.map_from_entries("headers")[frames.RECEIVE_TIME_HEADER].cast("string").alias("ingest_ts"),
     )
 

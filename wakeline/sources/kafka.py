@@ -54,8 +54,8 @@ class KafkaLog:
         writer.options(topic=self.topic, **self.connection_options()).save()
 
 
-def as_log_records(kafka_rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka connector in the shape that the jobs read, ``schemas.LOG_RECORDS``."""
+def as_log_records(kafka_rows: DataFrame, *more: str) -> DataFrame:
+    """Rows of the Kafka connector in the shape that the jobs read, ``schemas.LOG_RECORDS``, and ``more`` columns."""
     return kafka_rows.select(
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
@@ -64,6 +64,7 @@ def as_log_records(kafka_rows: DataFrame) -> DataFrame:
         F.col("offset").alias("kafka_offset"),
         from_instant("timestamp").alias("kafka_timestamp"),
         F.col("headers").cast("array<struct<header_key: string, header_value: binary>>"),
+        *more,
     )
 
 
