@@ -22,3 +22,15 @@ def crashing_after(owner, method, calls=1):
 
     with patch.object(owner, method, replacement):
         yield
+
+
+def once(function):
+    """A stand-in that does the function's work on its first call, and crashes on every later one."""
+    turns = iter([function])
+
+    def replacement(*arguments):
+        if work := next(turns, None):
+            return work(*arguments)
+        raise Crash(f"in {function.__name__}")
+
+    return replacement

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import at, table, values
+from tests.faults import Crash, once
 from wakeline.runtime.concurrency import together
 from wakeline.runtime.files import Location
 from wakeline.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_path, tidy_steps
@@ -34,6 +36,39 @@ def test_a_snapshot_is_replaced_whole_with_any_schema(spark, tmp_path):
     assert [row.asDict() for row in snapshot.read().collect()] == [{"name": "new"}]
 
 
+def test_a_failed_rewrite_keeps_the_old_rows_and_a_reader_keeps_its_version(spark, tmp_path):
+    snapshot = SnapshotTable(spark, str(tmp_path / "table"), "orc")
+    opened = snapshot.overwrite(spark.range(2))
+    with pytest.raises(PySparkException):
+        snapshot.overwrite(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
+    staged = snapshot.stage(spark.range(3), threshold=7)
+    assert values(SnapshotTable(spark, snapshot.path).read(), "id") == [0, 1]
+    snapshot.publish(staged)
+    assert (snapshot.read().count(), opened.count(), snapshot.current().description["threshold"]) == (3, 2, 7)
+
+
+def test_a_replacement_that_fails_or_stops_half_way_loses_and_doubles_nothing(spark, tmp_path):
+    rows = AppendTable(spark, str(tmp_path / "table"), "id bigint", ["id"])
+    rows.append(spark.range(1))
+    rows.append(spark.range(1, 2))
+    with pytest.raises(PySparkException):
+        rows.overwrite(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
+    assert values(rows.read(), "id") == [0, 1]
+    with patch.object(Location, "move_to", autospec=True, side_effect=once(Location.move_to)), pytest.raises(Crash):
+        rows.overwrite(spark.range(1, 4))
+    assert values(rows.read(), "id") == values(spark.read.parquet(rows.path), "id") == [1, 2, 3]
+
+
+def test_a_commit_has_one_file_for_each_small_day_and_names_its_last(spark, tmp_path):
+    dated = AppendTable(spark, str(tmp_path / "table"), TIMED, ["k", "time"], dated_by="time")
+    written = dated.append(table(spark, TIMED, [(k, at(days=k % 3)) for k in range(60)]).repartition(8), "first")
+    dated.append(table(spark, TIMED, [(0, at(days=-5))]), "late")
+    assert len(written.inputFiles()) == 3
+    assert dated.commits() == ["first.2025-03-10", "late.2025-03-03"]
+    newest = dated.read_last_day(dated.commits())
+    assert newest.count() == 20 and not any("late" in file for file in newest.inputFiles())
+
+
 def test_a_failed_append_leaves_nothing_visible(spark, tmp_path):
     rows = AppendTable(spark, str(tmp_path / "table"), "id bigint", ["id"])
     assert values(rows.read(), "id") == []
@@ -122,6 +157,13 @@ def test_steps_go_to_the_shared_folder_and_only_the_block_s_own_are_tidied(spark
     assert [folder.exists() for folder in (kept, *folders)] == [True, False, False]
 
 
+def test_a_single_machine_without_a_shared_folder_gets_one_that_is_its_own(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.delattr(type(spark.sparkContext), "setCheckpointDir")
+    assert Path(urlparse(scratch_path(spark, "step")).path).parents[1].is_dir()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

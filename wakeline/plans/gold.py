@@ -1,6 +1,6 @@
 """Gold: the analytic tables. Each run recomputes and overwrites them, so a rerun changes nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics import dark, tankers
@@ -11,12 +11,20 @@ from wakeline.operators.picking import side_by_side
 from wakeline.runtime.concurrency import together
 from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_STORAGE_RULE, DarkRule, StorageRule
 from wakeline.sources.lake import Lake
+from wakeline.sources.tables import SnapshotTable, Version
+
+Staged = dict[SnapshotTable, Version]
 
 
 def write_dark_events(
     lake: Lake, positions: DataFrame, countries: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE
 ) -> DataFrame:
     """Rewrite the dark_events table, and return it as written."""
+    return lake.dark_events.publish(stage_dark_events(lake, positions, countries, rule))
+
+
+def stage_dark_events(lake: Lake, positions: DataFrame, countries: DataFrame, rule: DarkRule) -> Version:
+    """Write the next version of the dark_events table, which records its gap threshold, without publishing it."""
     events = dark.dark_events(positions, rule, dark.LAST_KNOWN).select(
         "mmsi",
         "dark_start",
@@ -27,7 +35,13 @@ def write_dark_events(
         "normal_gap_seconds",
         "confidence",
     )
-    return lake.dark_events.overwrite(_flagged_and_stamped(events, countries))
+    return lake.dark_events.stage(flagged_and_stamped(events, countries), gap_threshold_s=rule.gap_threshold_seconds)
+
+
+def summarize_dark_events(lake: Lake) -> DataFrame:
+    """One row that sums up the stored dark events, with the ``gap_threshold_s`` that gave them."""
+    events = lake.dark_events.current()
+    return dark.summarize(events.read()).select("*", _threshold_of(events))
 
 
 def write_tanker_flow(lake: Lake, positions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -44,7 +58,7 @@ def write_floating_storage(
 ) -> DataFrame:
     """Rewrite the floating_storage table, and return it as written."""
     storage = tankers.floating_storage(positions, profiles, rule)
-    return lake.floating_storage.overwrite(_flagged_and_stamped(storage, countries))
+    return lake.floating_storage.overwrite(flagged_and_stamped(storage, countries))
 
 
 def write_tanker_indicators(
@@ -56,12 +70,30 @@ def write_tanker_indicators(
 ) -> DataFrame:
     """Rewrite both tanker tables, and return one row of indicators drawn from them."""
     known = measured(tankers.tanker_set(profiles))
-    flow, storage = together(
+    flow, storage = publish(_stage_tanker_tables(lake, positions, known, countries, rule))
+    return side_by_side(known.agg(F.count("*").alias("distinct_tankers")), tankers.indicators(flow, storage))
+
+
+def stage_gold(
+    lake: Lake,
+    positions: DataFrame,
+    profiles: DataFrame,
+    countries: DataFrame,
+    dark_rule: DarkRule = DEFAULT_DARK_RULE,
+    storage_rule: StorageRule = DEFAULT_STORAGE_RULE,
+) -> Staged:
+    """Write the next versions of the dark-event and tanker tables in full. Readers still see the standing ones."""
+    events, tanker_tables = together(
         lake.spark,
-        lambda: write_tanker_flow(lake, positions, known),
-        lambda: write_floating_storage(lake, positions, known, countries, rule),
+        lambda: stage_dark_events(lake, positions, countries, dark_rule),
+        lambda: _stage_tanker_tables(lake, positions, measured(tankers.tanker_set(profiles)), countries, storage_rule),
     )
-    return side_by_side(known.agg(F.count("*").alias("distinct_tankers")), tankers.indicators(flow, storage))
+    return {lake.dark_events: events, **tanker_tables}
+
+
+def publish(staged: Staged) -> list[DataFrame]:
+    """Put staged versions in place. After a stop, each table is wholly old or new, and the next run renews all."""
+    return [table.publish(version) for table, version in staged.items()]
 
 
 def rebuild_gold(
@@ -70,12 +102,25 @@ def rebuild_gold(
     dark_rule: DarkRule = DEFAULT_DARK_RULE,
     storage_rule: StorageRule = DEFAULT_STORAGE_RULE,
 ) -> None:
-    """Rewrite the dark-event and tanker tables from the lake's silver tables."""
-    positions, profiles = lake.positions.read(), lake.ship_static.read()
-    together(
-        lake.spark,
-        lambda: write_dark_events(lake, positions, countries, dark_rule),
-        lambda: write_tanker_indicators(lake, positions, profiles, countries, storage_rule),
+    """Rewrite the dark-event and tanker tables from the lake's silver tables; all three or, if one fails, none."""
+    publish(stage_gold(lake, lake.positions.read(), lake.ship_static.read(), countries, dark_rule, storage_rule))
+
+
+def overview(lake: Lake) -> DataFrame:
+    """One row with what a reader who opens the gold tables now finds in them."""
+    events = lake.dark_events.current()
+    return side_by_side(
+        events.read().agg(
+            F.count("*").alias("dark_events"),
+            F.count_distinct("mmsi").alias("vessels_affected"),
+            F.zeroifnull(F.sum("gap_seconds")).alias("dark_seconds"),
+            _threshold_of(events),
+        ),
+        lake.tanker_flow.read().agg(F.count("*").alias("flow_hours")),
+        lake.floating_storage.read().agg(
+            F.count("*").alias("tankers_with_positions"),
+            F.count_if("is_floating_storage").alias("floating_storage_candidates"),
+        ),
     )
 
 
@@ -84,6 +129,22 @@ def write_flow_sketches(lake: Lake, positions: DataFrame, profiles: DataFrame) -
     return lake.flow_sketches.overwrite(tankers.flow_sketches(positions, profiles))
 
 
-def _flagged_and_stamped(rows: DataFrame, countries: DataFrame) -> DataFrame:
+def flagged_and_stamped(rows: DataFrame, countries: DataFrame) -> DataFrame:
+    """Rows of vessels with their ``flag_country`` after the MMSI, and the time of the run at the end."""
     details = rows.drop("mmsi").columns
     return with_flag(rows, countries).select("mmsi", "flag_country", *details, utc_now().alias("gold_computed_ts"))
+
+
+def _stage_tanker_tables(
+    lake: Lake, positions: DataFrame, known: DataFrame, countries: DataFrame, rule: StorageRule
+) -> Staged:
+    def stage_storage() -> Version:
+        storage = tankers.floating_storage(positions, known, rule)
+        return lake.floating_storage.stage(flagged_and_stamped(storage, countries))
+
+    staged = together(lake.spark, lambda: lake.tanker_flow.stage(tankers.hourly_flow(positions, known)), stage_storage)
+    return dict(zip((lake.tanker_flow, lake.floating_storage), staged))
+
+
+def _threshold_of(events: Version) -> Column:
+    return F.lit(float(events.description["gap_threshold_s"])).alias("gap_threshold_s")

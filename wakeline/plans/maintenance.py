@@ -21,6 +21,7 @@ def backfill_positions(lake: Lake, countries: DataFrame) -> DataFrame:
     """Rebuild the positions table from all of bronze, verify it and return it.
 
     Unlike the stream, this loses no late report, and its choice among copies does not depend on batches.
+    The old rows stay unless the new ones are written in full and pass the check.
     """
     return _replace_positions(lake, lake.bronze.read(), countries)
 
@@ -71,11 +72,10 @@ def upsert_vessel_state(state: KeyedTable, positions: DataFrame) -> DataFrame:
 
 
 def _replace_positions(lake: Lake, frames: DataFrame, countries: DataFrame) -> DataFrame:
-    lake.positions.overwrite(decoding.to_silver_positions(_first_valid_reports(frames), countries))
-    positions = lake.positions.read()
-    repeated = positions.groupBy(*REPORT_KEY).count().where("count > 1")
-    report("positions_backfill", repeated.agg(F.count("*").alias("duplicate_groups")))
-    return positions
+    with lake.positions.replacing(decoding.to_silver_positions(_first_valid_reports(frames), countries)) as written:
+        repeated = written.groupBy(*REPORT_KEY).count().where("count > 1")
+        report("positions_backfill", repeated.agg(F.count("*").alias("duplicate_groups")))
+    return lake.positions.read()
 
 
 def _first_valid_reports(frames: DataFrame) -> DataFrame:

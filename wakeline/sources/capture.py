@@ -6,7 +6,7 @@ from wakeline.runtime.scratch import scratch_path
 from wakeline.sources import schemas
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups, read_aliases, read_countries
-from wakeline.sources.tables import AppendTable, stream_log, stream_parquet
+from wakeline.sources.tables import DEFAULT_FORMAT, AppendTable, stream_log, stream_parquet
 
 
 class Capture:
@@ -64,9 +64,14 @@ class Capture:
         """Watch areas as users configured them."""
         return self._read("feed_subscriptions", schemas.FEED_SUBSCRIPTIONS)
 
-    def empty_lake(self) -> Lake:
+    def empty_lake(self, gold_format: str = DEFAULT_FORMAT) -> Lake:
         """A new lake in the shared working space."""
-        return Lake(self._spark, scratch_path(self._spark, "lake"))
+        return Lake(self._spark, scratch_path(self._spark, "lake"), gold_format=gold_format)
+
+    def empty_history(self) -> AppendTable:
+        """A new table in the shared working space, for rows like those of ``positions``."""
+        path = scratch_path(self._spark, "history")
+        return AppendTable(self._spark, path, schemas.POSITION_HISTORY, schemas.REPORT_KEY, dated_by="event_time")
 
     def lake_over_frames(self) -> Lake:
         """A new lake whose bronze table is this capture's frames, read in place."""

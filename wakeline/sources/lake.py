@@ -4,16 +4,19 @@ from pyspark.sql import SparkSession
 
 from wakeline.sources import schemas
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
-from wakeline.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from wakeline.sources.tables import DEFAULT_FORMAT, AppendTable, KeyedTable, SnapshotTable
 
 
 class Lake:
     """The bronze, silver, gold and live tables below one folder.
 
-    ``bronze_path`` names a bronze table that lies elsewhere and is read in place.
+    ``bronze_path`` names a bronze table that lies elsewhere and is read in place. ``gold_format`` is any
+    installed Spark data source in which to write the gold tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bronze_path: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, bronze_path: str | None = None, gold_format: str = DEFAULT_FORMAT
+    ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
@@ -26,10 +29,13 @@ class Lake:
         self.quarantine = AppendTable(spark, self.path("silver/quarantine"), schemas.QUARANTINE, LOG_POSITION)
         self.ship_static = AppendTable(spark, self.path("silver/ship_static"), schemas.SHIP_STATIC, LOG_POSITION)
 
-        self.dark_events = SnapshotTable(spark, self.path("gold/dark_events"))
-        self.tanker_flow = SnapshotTable(spark, self.path("gold/tanker_flow"))
-        self.floating_storage = SnapshotTable(spark, self.path("gold/floating_storage"))
-        self.flow_sketches = SnapshotTable(spark, self.path("gold/flow_sketches"))
+        self.dark_events = SnapshotTable(spark, self.path("gold/dark_events"), gold_format)
+        self.tanker_flow = SnapshotTable(spark, self.path("gold/tanker_flow"), gold_format)
+        self.floating_storage = SnapshotTable(spark, self.path("gold/floating_storage"), gold_format)
+        self.flow_sketches = SnapshotTable(spark, self.path("gold/flow_sketches"), gold_format)
+        self.port_calls = SnapshotTable(spark, self.path("gold/port_calls"), gold_format)
+        self.loitering_episodes = SnapshotTable(spark, self.path("gold/loitering_episodes"), gold_format)
+        self.watchlist = SnapshotTable(spark, self.path("gold/watchlist"), gold_format)
 
         self.vessel_state = KeyedTable(spark, self.path("live/vessel_state"), schemas.VESSEL_STATE, ["mmsi"])
         self.fleet_state = KeyedTable(spark, self.path("live/fleet_state"), schemas.FLEET_STATE, ["mmsi"])
@@ -39,6 +45,7 @@ class Lake:
             spark, self.path("live/hourly_presence"), schemas.HOURLY_PRESENCE, ["mmsi", "hour"], dated_by="hour"
         )
 
+        self.refreshes = AppendTable(spark, self.path("ledger/refreshes"), schemas.REFRESHES, ["run_no"])
         self.metrics_path = self.path("metrics.json")
 
     def path(self, name: str) -> str:

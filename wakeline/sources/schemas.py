@@ -36,6 +36,10 @@ FEED_QUALITY = (
     "window_start timestamp_ntz, frames bigint, unreadable bigint, position_frames bigint, rejected bigint, "
     "rejected_share double"
 )
+REFRESHES = (
+    "run_no int, frames bigint, cutoff timestamp_ntz, dropped_late bigint, positions_added bigint, duplicates bigint, "
+    "quarantined bigint, profiles bigint, ignored bigint, dark_events bigint, gap_threshold_s double"
+)
 
 POSITION_HISTORY = f"{_REPORT}, {_LINEAGE}, {_PROCESSED}"
 STATIC_HISTORY = f"{_PROFILE}, {_LINEAGE}, {_PROCESSED}"

@@ -1,15 +1,17 @@
-"""Three ways to keep a Parquet table: rewritten in full, appended to, or updated by key.
+"""Three ways to keep a table: rewritten in full, appended to, or updated by key.
 
-Appends and updates are written to a hidden folder and then renamed to ``commit=<name>``, so a job
-that dies leaves nothing half visible. Like Spark's streaming checkpoints, this needs a file system
-with atomic renames, and one writer for each table at a time.
+Every write goes to a hidden folder, which is then renamed into place, so a job that dies leaves nothing half
+visible. Like Spark's streaming checkpoints, this needs a file system with atomic renames, and one writer for each
+table at a time. No write deletes anything: what it replaces stays until an operator removes it.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +22,11 @@ from wakeline.runtime.files import Location
 from wakeline.runtime.scratch import materialize
 from wakeline.sources.schemas import LOG_RECORDS
 
-_COMMIT = "commit"
-_DATE = "event_date"
+COMMIT = "commit"
+DATE = "event_date"
+DEFAULT_FORMAT = "parquet"
+_VERSION = "version"
+_NO_DAY = "0000-00-00"
 _WITHDRAWN = "withdrawn"
 
 
@@ -42,32 +47,77 @@ def stream_log(spark: SparkSession, path: str) -> DataFrame:
     return stream_parquet(spark, path, LOG_RECORDS, may_expire=True)
 
 
+class Version:
+    """One run's rows of a ``SnapshotTable``, with their format, their schema and the run's settings."""
+
+    def __init__(self, spark: SparkSession, folder: Location, description: dict | None = None) -> None:
+        self.folder = folder
+        self.description = description or (folder / "_version.json").read_json()
+        self._spark = spark
+
+    def read(self) -> DataFrame:
+        """The rows."""
+        schema = StructType.fromJson(self.description["schema"])
+        return self._spark.read.load(self.folder.path, self.description["format"], schema)
+
+
 class SnapshotTable:
-    """A table that every run rewrites in full, with whatever schema the run gives it."""
+    """A table that every run rewrites in full, with whatever schema the run gives it.
+
+    Each run adds a folder ``version=<number>``, and the highest counts. So the table is never missing or half
+    written, and a reader that began on an older version can finish.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT) -> None:
+        if table_format != DEFAULT_FORMAT:
+            _require_format(spark, table_format)
         self.spark = spark
         self.path = path
+        self._format = table_format
 
     def exists(self) -> bool:
         """Whether a run has finished writing the table."""
-        return any(name.endswith(".parquet") for name in Location(self.spark, self.path).names())
+        return bool(self._numbers())
+
+    def current(self) -> Version:
+        """The version of the last run."""
+        if not (numbers := self._numbers()):
+            raise FileNotFoundError(f"no run has written {self.path}")
+        return Version(self.spark, Location(self.spark, f"{self.path}/{_VERSION}={numbers[-1]}"))
 
     def read(self) -> DataFrame:
         """The rows of the last run."""
-        return self.spark.read.parquet(self.path)
+        return self.current().read()
+
+    def stage(self, rows: DataFrame, **settings: object) -> Version:
+        """Write a version that readers do not see until it is published."""
+        folder = _staging_folder(self.spark, self.path)
+        rows.write.save(folder.path, self._format)
+        description = {"format": self._format, "schema": rows.schema.jsonValue(), **settings}
+        (folder / "_version.json").write_json(description)
+        return Version(self.spark, folder, description)
+
+    def publish(self, staged: Version) -> DataFrame:
+        """Make a staged version the current one, in a single rename, and return its rows."""
+        number = max(map(int, self._numbers()), default=0) + 1
+        target = Location(self.spark, f"{self.path}/{_VERSION}={number:010d}")
+        staged.folder.publish_as(target)
+        return Version(self.spark, target, staged.description).read()
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table, and return it as written."""
-        rows.write.mode("overwrite").parquet(self.path)
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        return self.publish(self.stage(rows))
+
+    def _numbers(self) -> list[str]:
+        return _partition_values(Location(self.spark, self.path), _VERSION)
 
 
 class AppendTable:
     """A table that grows by whole commits, from streams and batch jobs alike.
 
     ``key`` identifies a row; its last column grows as data arrives, like an offset or a time.
-    With ``dated_by``, files are partitioned by the day of that time column.
+    With ``dated_by``, files are partitioned by the day of that time column, and a commit's name ends in
+    a dot and its last day. Recent rows are thus found without opening older commits.
     """
 
     def __init__(
@@ -78,7 +128,7 @@ class AppendTable:
         self.schema = schema
         self.key = list(key)
         self._dated_by = dated_by
-        self._partitions = [_DATE] if dated_by else []
+        self._partitions = [DATE] if dated_by else []
 
     @property
     def columns(self) -> list[str]:
@@ -87,35 +137,44 @@ class AppendTable:
 
     def commits(self) -> list[str]:
         """The sorted names of the commits so far."""
-        prefix = f"{_COMMIT}="
-        names = Location(self.spark, self.path).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        self._finish_replacing()
+        return _partition_values(Location(self.spark, self.path), COMMIT)
 
     def read(self) -> DataFrame:
         """All rows. A table that does not exist yet has none."""
-        return self.scan().drop(_COMMIT, _DATE)
+        return self.scan().drop(COMMIT, DATE)
+
+    def read_last_day(self, commits: Sequence[str]) -> DataFrame:
+        """The rows of the newest day that any of the ``commits`` holds."""
+        return self.read_from_day(max(map(_last_day, commits), default=""), commits)
+
+    def read_from_day(self, day: str, commits: Sequence[str]) -> DataFrame:
+        """The rows of the ``commits`` from an ISO date on. Commits that end before it are not even listed."""
+        recent = self.scan([name for name in commits if day <= (_last_day(name) or day)])
+        return recent.where(F.col(DATE).cast("string") >= day).drop(COMMIT, DATE)
 
     def read_days_of(self, rows: DataFrame, commits: Sequence[str] | None = None) -> DataFrame:
         """The stored rows of the days on which ``rows`` lie. Other days' files are not opened."""
         # One entry for each calendar day, however many rows there are.
         days = rows.agg(F.collect_set(day_of(self._dated_by))).scalar()
-        return self.scan(commits).where(F.array_contains(days, F.col(_DATE))).drop(_COMMIT, _DATE)
+        return self.scan(commits).where(F.array_contains(days, F.col(DATE))).drop(COMMIT, DATE)
 
     def read_since_start_of(self, rows: DataFrame, commits: Sequence[str] | None = None) -> DataFrame:
         """The stored rows from the lowest offset or time in ``rows`` on. Older data is skipped in the scan."""
         position = self.key[-1]
         stored = self.scan(commits).where(F.col(position) >= rows.agg(F.min(position)).scalar())
         if self._dated_by:
-            stored = stored.where(F.col(_DATE) >= rows.agg(F.min(day_of(self._dated_by))).scalar())
-        return stored.drop(_COMMIT, _DATE)
+            stored = stored.where(F.col(DATE) >= rows.agg(F.min(day_of(self._dated_by))).scalar())
+        return stored.drop(COMMIT, DATE)
 
     def scan(self, commits: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some ``commits``, with the partition columns."""
-        schema = f"{self.schema}, {_COMMIT} string" + (f", {_DATE} date" if self._dated_by else "")
+        schema = f"{self.schema}, {COMMIT} string" + (f", {DATE} date" if self._dated_by else "")
         reader = self.spark.read.schema(schema)
         if commits:
             return reader.option("basePath", self.path).parquet(*map(self._commit_path, commits))
         if commits is None and Location(self.spark, self.path).exists():
+            self._finish_replacing()
             return reader.parquet(self.path)
         return self.spark.createDataFrame([], schema).limit(0)
 
@@ -144,27 +203,59 @@ class AppendTable:
         yield self._read_folder(staged)
         self._publish(staged, _new_commit_name())
 
+    def create_from(self, rows: DataFrame, commit: Column) -> None:
+        """Start a dated table that does not exist yet, with a commit for each value of ``commit``."""
+        named = rows.select(*self.columns, commit.alias("name"), day_of(self._dated_by).alias(DATE))
+        names = named.groupBy("name").agg(F.concat_ws(".", "name", F.max(DATE)).alias(COMMIT))
+        stamped = lookup_join(named, names, ["name"]).drop("name").hint("rebalance", COMMIT, DATE)
+        stamped.write.partitionBy(COMMIT, DATE).parquet(self.path)
+
+    @contextmanager
+    def replacing(
+        self, rows: DataFrame, name: str = "batch", folders: Sequence[str] | None = None
+    ) -> Iterator[DataFrame]:
+        """Like ``appending``, but the rows take the place of all others, or of those in some ``folders``.
+
+        The replaced folders are moved to ``_retired``. If the job stops among those moves, whoever opens the table
+        next finishes them. Rows that come with their ``event_date`` keep their partitions and order in the files.
+        """
+        folders = [f"{COMMIT}={commit}" for commit in self.commits()] if folders is None else list(folders)
+        staged = self._stage(rows)
+        yield self._read_folder(staged)
+        commit = self._full_name(staged, _new_commit_name(name))
+        (staged / "_replaces.json").write_json({"commit": commit, "folders": folders})
+        staged.publish_as(Location(self.spark, f"{self.path}/_incoming"))
+        self._finish_replacing()
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table by one commit of ``rows``."""
-        stamped = self._conform(rows).withColumn(_COMMIT, F.lit(_new_commit_name()))
-        stamped.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path, partitionBy=[_COMMIT, *self._partitions]
-        )
+        """Replace the table by one commit of ``rows``. If writing them fails, the old rows stay."""
+        with self.replacing(rows):
+            pass
+
+    def _finish_replacing(self) -> None:
+        incoming = Location(self.spark, f"{self.path}/_incoming")
+        if plan := incoming.exists() and (incoming / "_replaces.json").read_json():
+            root = Location(self.spark, self.path)
+            for folder in plan["folders"]:
+                (root / folder).move_to(root / f"_retired/{plan['commit']}/{folder}")
+            incoming.move_to(Location(self.spark, self._commit_path(plan["commit"])))
 
     def _commit_path(self, commit: str) -> str:
-        return f"{self.path}/{_COMMIT}={commit}"
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        declared = rows.select(*self.columns)
-        return declared.withColumn(_DATE, day_of(self._dated_by)) if self._dated_by else declared
+        return f"{self.path}/{COMMIT}={commit}"
 
     def _stage(self, rows: DataFrame) -> Location:
-        staged = Location(self.spark, f"{self.path}/_staging/{uuid.uuid4().hex}")
-        self._conform(rows).write.partitionBy(self._partitions).parquet(staged.path)
+        if self._dated_by and DATE not in rows.columns:
+            # Without this, every task would add a file to every day. Spark splits a day that is too large.
+            rows = rows.select(*self.columns, day_of(self._dated_by).alias(DATE)).hint("rebalance", DATE)
+        staged = _staging_folder(self.spark, self.path)
+        rows.select(*self.columns, *self._partitions).write.partitionBy(self._partitions).parquet(staged.path)
         return staged
 
+    def _full_name(self, staged: Location, commit: str) -> str:
+        return f"{commit}.{max(_partition_values(staged, DATE), default=_NO_DAY)}" if self._dated_by else commit
+
     def _publish(self, staged: Location, commit: str) -> Location:
-        target = Location(self.spark, self._commit_path(commit))
+        target = Location(self.spark, self._commit_path(self._full_name(staged, commit)))
         staged.publish_as(target)
         return target
 
@@ -195,7 +286,7 @@ class KeyedTable:
         """The rows that are current now; later updates do not show in the returned frame."""
         commits = self._commits_since_snapshot()
         versions = self._versions.scan(commits)
-        return (self._current(versions) if len(commits) > 1 else versions).drop(_COMMIT, _WITHDRAWN)
+        return (self._current(versions) if len(commits) > 1 else versions).drop(COMMIT, _WITHDRAWN)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one for each key, all at once. Returns them as applied.
@@ -212,7 +303,7 @@ class KeyedTable:
         if number % self._snapshot_every:
             return self._versions.append(rows, commit)
         changes = materialize(rows.select(*self._versions.columns))
-        versions = changes.withColumn(_COMMIT, F.lit(commit)).unionByName(self._versions.scan(commits))
+        versions = changes.withColumn(COMMIT, F.lit(commit)).unionByName(self._versions.scan(commits))
         self._versions.append(self._current(versions), commit)
         return changes
 
@@ -222,9 +313,30 @@ class KeyedTable:
 
     def _current(self, versions: DataFrame) -> DataFrame:
         key, columns = self._versions.key, self._versions.columns
-        newest = highest_per_key(versions, key, [_COMMIT], [name for name in columns if name not in key])
+        newest = highest_per_key(versions, key, [COMMIT], [name for name in columns if name not in key])
         return newest.where(~F.col(_WITHDRAWN)).select(*columns)
 
 
-def _new_commit_name() -> str:
-    return f"batch-{uuid.uuid4().hex}"
+def _new_commit_name(kind: str = "batch") -> str:
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
+def _last_day(commit: str) -> str:
+    """Empty for a commit whose name does not say."""
+    return commit.partition(".")[2]
+
+
+def _staging_folder(spark: SparkSession, table_path: str) -> Location:
+    return Location(spark, f"{table_path}/_staging/{uuid.uuid4().hex}")
+
+
+def _partition_values(folder: Location, column: str) -> list[str]:
+    return [name.removeprefix(f"{column}=") for name in folder.names() if name.startswith(f"{column}=")]
+
+
+def _require_format(spark: SparkSession, table_format: str) -> None:
+    sources = spark._jvm.org.apache.spark.sql.execution.datasources.DataSource
+    try:
+        sources.lookupDataSource(table_format, spark._jsparkSession.sessionState().conf())
+    except (AnalysisException, Py4JJavaError) as error:
+        raise ValueError(f"the table format {table_format!r} is not installed") from error
