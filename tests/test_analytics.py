@@ -69,6 +69,12 @@ def test_each_gap_gets_its_most_innocent_explanation(spark, zones):
     ]
 
 
+def test_an_outage_does_not_turn_a_well_heard_cell_into_a_dead_zone(spark, zones):
+    witness = track(1, [*range(0, 2 * HOUR, 300), 9 * HOUR])
+    gaps = dark_context.explain_gaps(positions(spark, witness + track(2, [0, 9 * HOUR])), zones)
+    assert values(gaps, "mmsi", "coverage", "explanation") == [(1, None, "feed outage"), (2, 1.0, "unexplained")]
+
+
 def test_floating_storage_is_decided_before_rounding(spark):
     times = [0, 900, 1800, 2700, 3600]
     stays = {
@@ -99,17 +105,38 @@ def test_port_calls_and_what_follows_from_them(spark, zones):
         (at(4 * DAY), "EAST", 2, True),
     ]
     assert values(ports.voyages(calls), "from_port", "to_port", "seconds") == [("WEST", "EAST", 2 * DAY)]
-    assert values(ports.daily_port_traffic(calls), "day", "port_name", "vessels_in_port") == [
-        (at(-DAY).date(), "WEST", 1),
-        (at(2 * DAY).date(), "WEST", 0),
-        (at(4 * DAY).date(), "EAST", 1),
+    traffic = ports.daily_port_traffic(calls, positions(spark, rows))
+    west = [(1, 0, 1), (0, 0, 1), (0, 0, 1), (0, 1, 0), (0, 0, 0), (0, 0, 0), (0, 0, 0)]
+    assert values(traffic, *traffic.columns) == [
+        ("EAST", at(4 * DAY).date(), 1, 0, 1),
+        ("EAST", at(5 * DAY).date(), 0, 0, 1),
+        *(("WEST", at(day * DAY).date(), *counts) for day, counts in enumerate(west, start=-1)),
     ]
     draughts = [profile(SHIP, time, ship_type=80, max_draught=m) for time, m in [(-DAY, 8), (0, 1), (3 * DAY, 15)]]
     moves = ports.tanker_cargo_moves(calls, profiles(spark, draughts))
-    assert values(moves, *moves.columns) == [("WEST", 1, 1, 0, 1)]
+    assert values(moves, *moves.columns) == [("WEST", 1, 1, 0, 0, 1)]
     calls.unpersist()
 
 
+def test_a_draught_change_is_credited_to_one_call_at_most(spark, zones):
+    stays = [(WEST, [0, HOUR]), (EAST, [3 * HOUR, 4 * HOUR]), (AT_SEA, [5 * HOUR])]
+    rows = [row for mmsi in (1, 2) for place, times in stays for row in track(mmsi, times, place)]
+    declared = [(1, -1, 8), (1, 5 * HOUR, 15), (2, -1, 8), (2, 2 * HOUR, 15), (2, 5 * HOUR, 15)]
+    draughts = profiles(spark, [profile(mmsi, time, ship_type=80, max_draught=m) for mmsi, time, m in declared])
+    moves = ports.tanker_cargo_moves(ports.port_calls(positions(spark, rows), zones), draughts)
+    assert values(moves, "port_name", "tanker_calls", "loadings", "unknown") == [("EAST", 2, 0, 1), ("WEST", 2, 1, 1)]
+
+
+def test_a_voyage_with_a_wait_a_glitch_and_a_silence(spark):
+    zones = table(spark, schemas.PORT_ZONES, [(1, "SOUTH", 0, 0, 1, 1), (2, "NORTH", 3, 0, 4, 1)])
+    fixes = [(0, 1, 0), (1800, 1, 0), (3600, 1.5, 0), (4200, 1.5, 0.4), (4800, 1.5, None), (4801, 60, 9)]
+    fixes += [(4802, 1.5, 9), (6000, 1.25, 9), (DAY, 3, 0), (DAY + 1800, 3, 0)]
+    rows = [report(SHIP, second, latitude, 0.5, sog) for second, latitude, sog in fixes]
+    (voyage,) = ports.voyage_log(positions(spark, rows), zones).collect()
+    assert voyage[:5] == (SHIP, "SOUTH", "NORTH", at(1800), at(DAY))
+    assert voyage[5:] == pytest.approx((120, 2, 150, DAY - 6000, 600))
+
+
 def test_loitering_spans_midnight_but_not_a_silence_or_a_missing_speed(spark, zones):
     two_hours = range(-HOUR, HOUR + 1, 1800)
     rows = track(1, two_hours) + track(2, two_hours, EAST) + track(3, [*two_hours[:-1], HOUR + 1])
@@ -125,6 +152,19 @@ def test_a_jump_adds_no_distance(spark):
     assert day.sailed_nm == pytest.approx(36)
 
 
+def test_a_silence_of_three_days_is_shared_among_them(spark):
+    rows = [report(SHIP, second, latitude, 0.0) for second, latitude in [(-600, 0), (0, 0), (3 * DAY, 3)]]
+    days = tracks.daily_activity(positions(spark, [*rows, report(1, 5)]))
+    assert values(days, "mmsi", "day", "legs", "tracked_seconds", "dark_seconds", "sailed_nm") == [
+        (1, at(0).date(), 0, 0, 0, 0),
+        (SHIP, at(-DAY).date(), 0, 600, 0, 0),
+        (SHIP, at(0).date(), 1, 0, DAY, pytest.approx(60)),
+        (SHIP, at(DAY).date(), 0, 0, DAY, pytest.approx(60)),
+        (SHIP, at(2 * DAY).date(), 0, 0, DAY, pytest.approx(60)),
+        (SHIP, at(3 * DAY).date(), 1, 0, 0, 0),
+    ]
+
+
 def test_returning_to_an_older_profile_starts_a_new_version(spark):
     names = {0: "A", DAY: "A", DAY + 1: None, 3 * DAY: None, 4 * DAY: "A"}
     history = versions(profiles(spark, [profile(SHIP, second, ship_name=name) for second, name in names.items()]))

@@ -64,13 +64,18 @@ def explain_gaps(positions: DataFrame, zones: DataFrame, min_coverage: float = 0
 
     In order: a feed outage, if without the ``outage_seconds`` it would not be dark; in port, where
     transponders are often off; a dead zone, if its ``coverage`` is low. The rest are unexplained.
+
+    Coverage counts only the slots in which the feed was up, as an outage says nothing about any one place.
     """
     gaps = with_port(dark_gaps(positions, last_known=("latitude", "longitude")), zones, *_LAST_PLACE)
     gaps = materialize(_with_coverage(gaps, positions))
     # No report lies inside an outage, so an outage is either wholly inside a vessel's gap or outside it.
-    lost = materialize(_outage_seconds_so_far(positions))
+    feed = materialize(_feed_so_far(positions))
     for end in ("dark_start", "dark_end"):
-        gaps = lookup_join(gaps.withColumn("slot", _slot(end)), lost.toDF("slot", f"lost_by_{end}"), ["slot"])
+        so_far = feed.toDF("slot", f"lost_by_{end}", f"up_by_{end}")
+        gaps = lookup_join(gaps.withColumn("slot", _slot(end)), so_far, ["slot"])
+    slots_up = F.col("up_by_dark_end") - F.col("up_by_dark_start") - 1
+    gaps = gaps.withColumn("coverage", F.try_divide("heard_slots", slots_up))
     outage_seconds = F.col("lost_by_dark_end") - F.col("lost_by_dark_start")
     explanations = (
         (F.col("gap_seconds") - outage_seconds <= DEFAULT_DARK_RULE.gap_threshold_seconds, "feed outage"),
@@ -90,7 +95,8 @@ def explain_gaps(positions: DataFrame, zones: DataFrame, min_coverage: float = 0
 def draught_changes(positions: DataFrame, profiles: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
     """The tankers' dark gaps across which the declared draught changed: cargo moved unseen."""
     gaps = dark_gaps(of_tankers(positions, profiles), rule).select(*_GAP)
-    return with_draughts(gaps, "dark_start", "dark_end", profiles).dropna(subset="direction")
+    changes = with_draughts(gaps, "dark_start", "dark_end", profiles).dropna(subset="direction")
+    return changes.select(*_GAP, "draught_before", "draught_after", "direction")
 
 
 def silent_vessels(positions: DataFrame, profiles: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
@@ -150,13 +156,13 @@ def _with_coverage(gaps: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def _outage_seconds_so_far(positions: DataFrame) -> DataFrame:
-    """For each slot with a report, the length of all feed outages before it. Grows only with the calendar."""
+def _feed_so_far(positions: DataFrame) -> DataFrame:
+    """For each slot with a report, the seconds of outage and such slots so far. Grows only with the calendar."""
     timeline = Window.orderBy("slot")
     silence = seconds_between(F.lag(F.max("event_time")).over(timeline), F.min("event_time"))
     outage = F.when(silence > _SLOT_SECONDS, silence).otherwise(0).alias("outage")
     slots = positions.withColumn("slot", _slot("event_time")).groupBy("slot").agg(outage)
-    return slots.select("slot", F.sum("outage").over(timeline).alias("seconds"))
+    return slots.select("slot", F.sum("outage").over(timeline).alias("seconds"), F.rank().over(timeline).alias("up"))
 
 
 def _slot(time: str) -> Column:

@@ -1,19 +1,21 @@
 """What vessels do in and between ports: calls, voyages, and loitering outside."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.analytics.enrichment import with_destination
 from wakeline.analytics.profiles import distinct_profiles, with_draughts
 from wakeline.analytics.tankers import with_tanker_label
-from wakeline.analytics.tracks import daily_tracks
-from wakeline.functions.clock import HOUR, MINUTE, day_of, seconds_between
-from wakeline.functions.geo import BOX_FIELDS, grid_cell, in_box
+from wakeline.analytics.tracks import VESSEL_DAY, daily_tracks, legs
+from wakeline.functions.clock import HOUR, MINUTE, day_of, days_between, seconds_between
+from wakeline.functions.columns import sum_if
+from wakeline.functions.geo import BOX_FIELDS, distance_nm, grid_cell, in_box
 from wakeline.functions.vessels import IDLE_BELOW_KNOTS
 from wakeline.operators.joins import as_of_join, grid_index, lookup_join
 from wakeline.operators.quantiles import exact_median
 from wakeline.operators.sequences import long_runs
 from wakeline.runtime.scratch import materialize
+from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 
 _CELLS_PER_DEGREE = 2
 
@@ -64,14 +66,44 @@ def loitering_episodes(
 
 def voyages(calls: DataFrame) -> DataFrame:
     """Each passage between two successive ``port_calls`` in different ports, with its length in ``seconds``."""
-    # Calls last half an hour and never overlap, so a vessel has few, however much it reports.
-    itinerary = Window.partitionBy("mmsi").orderBy("arrived_at")
-    return calls.select(
+    passages = calls.select(
         "mmsi",
-        F.lag("port_name").over(itinerary).alias("from_port"),
+        F.lag("port_name").over(_itinerary()).alias("from_port"),
         F.col("port_name").alias("to_port"),
-        seconds_between(F.lag("departed_at").over(itinerary), "arrived_at").alias("seconds"),
-    ).where(F.col("from_port") != F.col("to_port"))
+        F.lag("departed_at").over(_itinerary()).alias("departed_at"),
+        "arrived_at",
+    )
+    return passages.where("from_port != to_port").withColumn("seconds", seconds_between("departed_at", "arrived_at"))
+
+
+def during_voyages(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """The rows, which have a ``day``, that lie after a departure and up to the arrival, each with that voyage."""
+    days = days_between(day_of("departed_at"), day_of("arrived_at"))
+    is_under_way = (F.col("event_time") > F.col("departed_at")) & (F.col("event_time") <= F.col("arrived_at"))
+    return rows.join(voyages(calls).withColumn("day", F.explode(days)), list(VESSEL_DAY)).where(is_under_way)
+
+
+def voyage_log(positions: DataFrame, zones: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
+    """The ``voyages`` with the miles sailed and the direct way, and the time spent dark and waiting offshore."""
+    sailed = during_voyages(legs(positions, "sog"), port_calls(positions, zones))
+    sailed = with_port(sailed, zones, "prev_latitude", "prev_longitude").withColumnRenamed("port_name", "prev_port")
+
+    is_dark = F.col("gap_seconds") > rule.gap_threshold_seconds
+    is_idle = (F.col("prev_sog") < IDLE_BELOW_KNOTS) & (F.col("sog") < IDLE_BELOW_KNOTS)
+    is_waiting = ~is_dark & is_idle & F.coalesce("prev_port", "port_name").isNull()
+    start = (F.min_by(name, "event_time") for name in ("prev_latitude", "prev_longitude"))
+    end = (F.max_by(name, "event_time") for name in ("latitude", "longitude"))
+    return (
+        with_port(sailed, zones)
+        .groupBy("mmsi", "from_port", "to_port", "departed_at", "arrived_at")
+        .agg(
+            distance_nm(*start, *end).alias("direct_nm"),
+            F.count_if("is_jump").alias("jumps"),
+            sum_if(~F.col("is_jump"), "distance_nm").alias("sailed_nm"),
+            sum_if(is_dark, "gap_seconds").alias("dark_seconds"),
+            sum_if(is_waiting, "gap_seconds").alias("waiting_seconds"),
+        )
+    )
 
 
 def trade_corridors(calls: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -86,39 +118,55 @@ def trade_corridors(calls: DataFrame, profiles: DataFrame) -> DataFrame:
     return traffic.join(exact_median(sailed, corridor, "seconds", "median_seconds"), corridor)
 
 
-def daily_port_traffic(calls: DataFrame) -> DataFrame:
-    """For each port and day with any movement: arrivals, departures, and the vessels there at the day's end.
+def daily_port_traffic(calls: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each port's days from its first call to the newest of all ``positions``: moves, and vessels at the day's end.
 
     A call that is still open has not departed. Occupancy is a running balance over a port's days.
     """
     departure_day = F.when(~F.col("is_open"), day_of("departed_at"))
-    moves = F.stack(F.lit(2), day_of("arrived_at"), F.lit(1), departure_day, F.lit(-1)).alias("day", "change")
+    moves = F.stack(F.lit(2), day_of("arrived_at"), F.lit(1), departure_day, F.lit(-1)).alias("moved", "change")
+    history = Window.partitionBy("port_name").orderBy("moved")
+    last_day = positions.agg(day_of(F.max("event_time"))).scalar()
+    has_moves = (F.col("day") == F.col("moved")).cast("long")
     return (
         calls.select("port_name", moves)
-        .dropna(subset="day")
-        .groupBy("port_name", "day")
+        .dropna(subset="moved")
+        .groupBy("port_name", "moved")
         .agg(
             F.count_if(F.col("change") > 0).alias("arrivals"),
             F.count_if(F.col("change") < 0).alias("departures"),
-            F.sum(F.sum("change")).over(Window.partitionBy("port_name").orderBy("day")).alias("vessels_in_port"),
+            F.sum(F.sum("change")).over(history).alias("vessels_in_port"),
+            F.date_sub(F.lead("moved").over(history), 1).alias("quiet_until"),
         )
+        .withColumn("quiet_until", F.coalesce("quiet_until", last_day))
+        .withColumn("day", F.explode(days_between("moved", "quiet_until")))
+        .withColumns({name: F.col(name) * has_moves for name in ("arrivals", "departures")})
+        .select("port_name", "day", "arrivals", "departures", "vessels_in_port")
     )
 
 
 def tanker_cargo_moves(calls: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each port, the finished tanker calls, and how many left deeper or lighter than they came.
 
-    ``net_loadings`` is positive for a port that exports and negative for one that imports.
+    The two draughts must come from the passages just before and just after the call, so that no change is
+    credited to two calls. A call without both is ``unknown``. ``net_loadings`` is positive for a port that exports.
     """
-    finished = with_tanker_label(calls, profiles).where(F.col("is_tanker") & ~F.col("is_open"))
-    stays = finished.select("mmsi", "port_name", "arrived_at", "departed_at")
+    neighbours = {
+        "sailed_since": F.lag("departed_at").over(_itinerary()),
+        "sailed_until": F.lead("arrived_at").over(_itinerary()),
+    }
+    finished = with_tanker_label(calls, profiles).where("is_tanker").withColumns(neighbours).where(~F.col("is_open"))
+    stays = finished.select("mmsi", "port_name", "arrived_at", "departed_at", *neighbours)
+    before, after = F.col("declared_before"), F.col("declared_after")
+    is_known = (before >= F.coalesce("sailed_since", before)) & (after <= F.coalesce("sailed_until", after))
     return (
         with_draughts(stays, "arrived_at", "departed_at", profiles)
         .groupBy("port_name")
         .agg(
             F.count("*").alias("tanker_calls"),
-            F.count_if(F.col("direction") == "loaded").alias("loadings"),
-            F.count_if(F.col("direction") == "discharged").alias("discharges"),
+            F.count_if(is_known & (F.col("direction") == "loaded")).alias("loadings"),
+            F.count_if(is_known & (F.col("direction") == "discharged")).alias("discharges"),
+            F.count_if(~is_known.eqNullSafe(True)).alias("unknown"),
         )
         .withColumn("net_loadings", F.col("loadings") - F.col("discharges"))
     )
@@ -141,5 +189,10 @@ def destination_accuracy(calls: DataFrame, profiles: DataFrame, aliases: DataFra
     )
 
 
+def _itinerary() -> WindowSpec:
+    # Calls last half an hour and never overlap, so a vessel has few, however much it reports.
+    return Window.partitionBy("mmsi").orderBy("arrived_at")
+
+
 def _located_reports(positions: DataFrame, zones: DataFrame) -> DataFrame:
     return with_port(daily_tracks(positions, "latitude", "longitude", "sog"), zones)

@@ -1,6 +1,6 @@
 """Ship profiles over time: the newest, the one in force at a moment, their versions, and shared hulls."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.tracks import VESSEL_DAY, distinct_reports
@@ -36,8 +36,8 @@ def reports_with_profile(positions: DataFrame, profiles: DataFrame) -> DataFrame
 def with_draughts(periods: DataFrame, start: str, end: str, profiles: DataFrame) -> DataFrame:
     """Add the vessel's last declared draught up to ``start`` and its first from ``end`` on, however far off.
 
-    They are ``draught_before`` and ``draught_after``, each null if there is none. ``direction`` is
-    loaded or discharged where they differ, else null.
+    They are ``draught_before`` and ``draught_after``, sent at ``declared_before`` and ``declared_after``, each
+    null if there is none. ``direction`` is loaded or discharged where they differ, else null.
     """
     periods = materialize(periods)
     draught = F.col("max_draught")
@@ -46,8 +46,11 @@ def with_draughts(periods: DataFrame, start: str, end: str, profiles: DataFrame)
     last_of_second = highest_per_key(usable, REPORT_KEY, LOG_POSITION, ["max_draught"])
     first_of_second = lowest_per_key(usable, REPORT_KEY, LOG_POSITION, ["max_draught"])
 
-    periods = materialize(as_of_join(periods, start, last_of_second, [draught.alias("draught_before")]))
-    periods = as_of_join(periods, end, first_of_second, [draught.alias("draught_after")], forward=True)
+    def named(side: str) -> list[Column]:
+        return [draught.alias(f"draught_{side}"), F.col("event_time").alias(f"declared_{side}")]
+
+    periods = materialize(as_of_join(periods, start, last_of_second, named("before")))
+    periods = as_of_join(periods, end, first_of_second, named("after"), forward=True)
     before, after = F.col("draught_before"), F.col("draught_after")
     return periods.withColumn("direction", F.when(after > before, "loaded").when(after < before, "discharged"))
 

@@ -89,8 +89,9 @@ def gold_dark_events(spark: SparkSession, data_dir: str, rule: DarkRule = DEFAUL
     means more for a vessel that reports every minute than for one that rarely does; ``confidence`` says so.
     """
     capture = Capture(spark, data_dir)
-    events = gold.write_dark_events(capture.empty_lake(), capture.positions(), capture.countries(), rule)
-    report("gold_dark_events", dark.summarize(events))
+    lake = capture.empty_lake()
+    events = gold.write_dark_events(lake, capture.positions(), capture.countries(), rule)
+    report("gold_dark_events", gold.summarize_dark_events(lake))
     return events.drop("gold_computed_ts")
 
 
@@ -198,7 +199,9 @@ evidence AS (
     SELECT mmsi, dark_start, dark_end, gap_seconds,
            (SELECT coalesce(sum(o.outage_seconds), 0)::BIGINT FROM outages o
             WHERE outage_start >= dark_start AND outage_end <= dark_end) AS outage_seconds,
-           {sql.port("prev_latitude", "prev_longitude")} AS port_name, coverage
+           {sql.port("prev_latitude", "prev_longitude")} AS port_name,
+           heard_slots / nullif((SELECT count(DISTINCT slot) FROM heard WHERE slot > floor(epoch(dark_start) / 600)
+                                 AND slot < floor(epoch(dark_end) / 600)), 0) AS coverage
     FROM dark JOIN covered USING (mmsi, dark_start, dark_end))
 SELECT *, CASE WHEN gap_seconds - outage_seconds <= 1800 THEN 'feed outage' WHEN port_name IS NOT NULL THEN 'in port'
                WHEN coverage < 0.5 THEN 'dead zone' ELSE 'unexplained' END AS explanation

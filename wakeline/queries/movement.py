@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics import ports, tracks, traffic
+from wakeline.analytics import ports, replay, tracks, traffic
 from wakeline.queries import sql
 from wakeline.sources.capture import Capture
 
@@ -24,6 +24,12 @@ calls AS (
     FROM (SELECT *, age + row_number() OVER (PARTITION BY mmsi, port_name ORDER BY event_time) AS stay FROM located)
     WHERE port_name IS NOT NULL GROUP BY mmsi, port_name, stay HAVING dwell_seconds >= 1800 AND min(sog) < 0.5)"""
 
+_VOYAGES = f"""{_CALLS},
+voyages AS (
+    SELECT mmsi, port_name AS from_port, lead(port_name) OVER itinerary AS to_port, departed_at,
+           lead(calls.arrived_at) OVER itinerary AS arrived_at
+    FROM calls WINDOW itinerary AS (PARTITION BY mmsi ORDER BY departed_at) QUALIFY from_port <> to_port)"""
+
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find impossible jumps between consecutive reports, which point to glitches or a shared MMSI.
@@ -41,21 +47,42 @@ WITH {_LEGS} SELECT mmsi, prev_time, event_time, distance_nm, implied_knots FROM
 def vessel_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each vessel's day: miles sailed, time tracked, time dark and impossible jumps.
 
-    One row for each vessel and day on which a leg between two of its reports ended.
+    One row for each day from a vessel's first report to its last, wholly dark days too. Legs are cut at midnight.
     """
     return tracks.daily_activity(Capture(spark, data_dir).positions())
 
 
 VESSEL_DAILY_ACTIVITY_SQL = f"""
-WITH {_LEGS}
-SELECT mmsi, event_time::DATE AS day, count(*) AS legs, count(*) FILTER (is_jump) AS jumps,
-       coalesce(sum(distance_nm) FILTER (NOT is_jump), 0) AS sailed_nm,
-       coalesce(sum(gap_seconds) FILTER (gap_seconds <= 1800), 0)::BIGINT AS tracked_seconds,
-       coalesce(sum(gap_seconds) FILTER (gap_seconds > 1800), 0)::BIGINT AS dark_seconds
-FROM legs GROUP BY mmsi, day
+WITH {_LEGS},
+days AS (SELECT mmsi, {sql.each_day("min(event_time)", "max(event_time)")} AS day FROM reports GROUP BY mmsi),
+pieces AS (
+    SELECT d.*, is_jump, distance_nm, gap_seconds, event_time::DATE = day AS ends_today,
+           {sql.seconds("greatest(prev_time, day)", "least(event_time, day + 1)")} AS duration
+    FROM days d LEFT JOIN legs l ON l.mmsi = d.mmsi AND day BETWEEN prev_time::DATE AND event_time::DATE)
+SELECT mmsi, day, count(*) FILTER (ends_today) AS legs, count(*) FILTER (ends_today AND is_jump) AS jumps,
+       coalesce(sum(distance_nm * duration / gap_seconds) FILTER (NOT is_jump), 0) AS sailed_nm,
+       coalesce(sum(duration) FILTER (gap_seconds <= 1800), 0)::BIGINT AS tracked_seconds,
+       coalesce(sum(duration) FILTER (gap_seconds > 1800), 0)::BIGINT AS dark_seconds
+FROM pieces GROUP BY mmsi, day
 """
 
 
+def shared_mmsi_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untangle the reports of an MMSI that several vessels share into separate, physically possible tracks.
+
+    One row for each report. In order of time, it joins the nearest track that it can follow, or starts a new one.
+    """
+    return replay.untangled_tracks(Capture(spark, data_dir).positions())
+
+
+def track_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thin every track to the few reports from which it can be replayed within a tenth of a mile.
+
+    One row for each kept report. A segment ends at a silence of over 30 minutes, and keeps both its ends.
+    """
+    return replay.compressed_tracks(Capture(spark, data_dir).positions())
+
+
 def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a daily heat map of vessels, tankers and speed on a sixteenth-degree grid.
 
@@ -163,19 +190,53 @@ FROM voyages LEFT JOIN tanker_list t USING (mmsi) GROUP BY from_port, to_port
 """
 
 
+def voyage_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct each voyage from port to port: miles sailed against the direct way, time dark and time waiting.
+
+    One row for each voyage. Impossible jumps add no miles, and waiting is lying still outside every port.
+    """
+    capture = Capture(spark, data_dir)
+    return ports.voyage_log(capture.positions(), capture.port_zones())
+
+
+VOYAGE_LOG_SQL = f"""
+WITH {_VOYAGES},
+sailed AS (
+    WITH {_LEGS}
+    SELECT *, sog < 0.5 AND prev_sog < 0.5 AND {sql.port()} IS NULL
+              AND {sql.port("prev_latitude", "prev_longitude")} IS NULL AS waits FROM legs)
+SELECT v.*, sum(CASE WHEN l.event_time = arrived_at
+                THEN {sql.distance("r.latitude", "r.longitude", "l.latitude", "l.longitude")} END) AS direct_nm,
+       count(*) FILTER (is_jump) AS jumps, coalesce(sum(distance_nm) FILTER (NOT is_jump), 0) AS sailed_nm,
+       coalesce(sum(gap_seconds) FILTER (gap_seconds > 1800), 0)::BIGINT AS dark_seconds,
+       coalesce(sum(gap_seconds) FILTER (gap_seconds <= 1800 AND waits), 0)::BIGINT AS waiting_seconds
+FROM voyages v JOIN reports r ON r.mmsi = v.mmsi AND r.event_time = departed_at
+JOIN sailed l ON l.mmsi = v.mmsi AND l.event_time > departed_at AND l.event_time <= arrived_at GROUP BY ALL
+"""
+
+# The columns of ``arrival_time_model`` that are not learned.
+REMAINING_TIMES_SQL = f"""
+WITH {_VOYAGES}
+SELECT mmsi, event_time, to_port, {sql.seconds("event_time", "arrived_at")} AS remaining_seconds
+FROM voyages JOIN reports USING (mmsi) WHERE event_time > departed_at AND event_time < arrived_at
+"""
+
+
 def port_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each port's arrivals and departures by day, and the vessels lying there at the day's end.
 
-    One row for each port and day with a movement. A growing number in port is a sign of congestion.
+    One row for each port and day from its first call on. A growing number in port is a sign of congestion.
     """
-    return ports.daily_port_traffic(port_calls(spark, data_dir))
+    return ports.daily_port_traffic(port_calls(spark, data_dir), Capture(spark, data_dir).positions())
 
 
 PORT_DAILY_TRAFFIC_SQL = f"""
 WITH {_CALLS},
 stays AS (
     SELECT port_name, arrived_at::DATE AS came, CASE WHEN NOT is_open THEN departed_at::DATE END AS went FROM calls),
-days AS (SELECT port_name, came AS day FROM stays UNION SELECT port_name, went FROM stays WHERE went IS NOT NULL)
+days AS (
+    SELECT port_name, {sql.each_day("min(came)", "(SELECT max(event_time) FROM reports)")} AS day
+    FROM stays GROUP BY port_name)
 SELECT port_name, day, count(*) FILTER (came = day) AS arrivals, count(*) FILTER (went = day) AS departures,
        count(*) FILTER (came <= day AND (went IS NULL OR went > day)) AS vessels_in_port
 FROM days JOIN stays USING (port_name) GROUP BY port_name, day
@@ -185,19 +246,26 @@ FROM days JOIN stays USING (port_name) GROUP BY port_name, day
 def tanker_port_cargo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell exporting from importing ports by whether tankers leave them deeper or lighter than they came.
 
-    One row for each port that a tanker has left. A call without two different draughts is neither kind.
+    One row for each port that a tanker has left. A call is unknown unless the tanker declared its draught on
+    both the passage before it and the one after.
     """
     return ports.tanker_cargo_moves(port_calls(spark, data_dir), Capture(spark, data_dir).profiles())
 
 
 TANKER_PORT_CARGO_SQL = f"""
-WITH {_CALLS}, {sql.TANKERS}, {sql.DRAUGHTS}
-SELECT port_name, count(*) AS tanker_calls, count(*) FILTER (a.first_draught > b.last_draught) AS loadings,
-       count(*) FILTER (a.first_draught < b.last_draught) AS discharges, loadings - discharges AS net_loadings
-FROM (FROM calls SEMI JOIN tanker_list USING (mmsi) WHERE NOT is_open) c
-ASOF LEFT JOIN draughts b ON b.mmsi = c.mmsi AND arrived_at >= b.event_time
-ASOF LEFT JOIN draughts a ON a.mmsi = c.mmsi AND departed_at <= a.event_time
-GROUP BY port_name
+WITH {_CALLS}, {sql.TANKERS}, {sql.DRAUGHTS},
+moves AS (
+    SELECT port_name, CASE WHEN NOT EXISTS (
+               FROM calls o WHERE o.mmsi = c.mmsi AND o.arrived_at <> c.arrived_at
+                              AND o.departed_at > b.event_time AND o.arrived_at < a.event_time)
+           THEN a.first_draught - b.last_draught END AS change
+    FROM (FROM calls SEMI JOIN tanker_list USING (mmsi) WHERE NOT is_open) c
+    ASOF LEFT JOIN draughts b ON b.mmsi = c.mmsi AND arrived_at >= b.event_time
+    ASOF LEFT JOIN draughts a ON a.mmsi = c.mmsi AND departed_at <= a.event_time)
+SELECT port_name, count(*) AS tanker_calls, count(*) FILTER (change > 0) AS loadings,
+       count(*) FILTER (change < 0) AS discharges, count(*) - count(change) AS unknown,
+       loadings - discharges AS net_loadings
+FROM moves GROUP BY port_name
 """
 
 
