@@ -1,10 +1,12 @@
 """Bronze and silver across restarts, crashes and lost checkpoints."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import SHIP, at, frames, land, lookups, position_json, profile_json, record, values
-from tests.faults import crashing_after
+from tests.faults import Crash, crashing_after
 from wakeline.functions.clock import HOUR
 from wakeline.plans import maintenance
 from wakeline.sources.schemas import LOG_RECORDS
@@ -74,12 +76,21 @@ def test_positions_remember_a_batch_that_was_replayed(refine, lake):
     assert refine((0, 2), (1, 3)) == [(at(0), 1), (at(1), 3)]
 
 
-def test_the_lateness_limit_bounds_the_state(lake):
-    lake.bronze.append(frames(lake.spark, [position_json(SHIP, minute * 60) for minute in range(100)]))
-    query = silver.start_positions(lake, lookups(lake.spark).countries, "10 minutes")
-    wait_for(query)
-    assert lake.positions.read().count() == 100
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 10
+def test_the_lateness_limit_bounds_what_every_batch_remembers(lake):
+    original, remembered = silver.remembered, []
+
+    def counting(*arguments):
+        remembered.append((keys := original(*arguments)).count())
+        return keys
+
+    for load in range(3):
+        minutes = range(100 * load + 100)
+        lake.bronze.append(frames(lake.spark, [position_json(SHIP, minute * 60) for minute in minutes]))
+        with patch.object(silver, "remembered", counting):
+            wait_for(query := silver.start_positions(lake, lookups(lake.spark).countries, "10 minutes"))
+        assert [progress["stateOperators"] for progress in query.recentProgress] == [[]]
+    assert lake.positions.read().count() == 300
+    assert remembered == [10, 10]
 
 
 def test_a_merge_recovers_dropped_reports_and_the_stream_does_not_repeat_them(refine, lake):
@@ -104,12 +115,36 @@ def test_the_streams_carry_on_from_a_rebuild(lake):
     load(0)
     maintenance.rebuild_silver(lake, lookups(lake.spark))
     load(1)
-    wait_for(*silver.start_all(lake, lookups(lake.spark)))
+    wait_for(silver.start_all(lake, lookups(lake.spark)))
     assert silver.summarize(lake).first() == (2, 2, 2, 0.5, 0)
 
 
+def test_a_stream_stops_checking_against_another_writer_once_past_it(ingest, lake):
+    lake.bronze.append(frames(lake.spark, ["stored by another writer"]))
+    with patch.object(lake.bronze, "lacking", wraps=lake.bronze.lacking) as check:
+        assert [len(ingest(offset)) for offset in range(4)] == [2, 3, 4, 5]
+    assert check.call_count == 2
+
+
+def test_a_record_without_a_place_in_the_log_fails_the_ingest(ingest):
+    with pytest.raises(StreamingQueryException, match="lacks its partition or offset"):
+        ingest(None)
+
+
+def test_each_silver_table_keeps_its_own_progress(lake):
+    payloads = [position_json(SHIP, 0), position_json(SHIP, 9 * HOUR), position_json(7, 0), profile_json(SHIP, 0)]
+    lake.bronze.append(frames(lake.spark, payloads))
+    with patch.object(lake.quarantine, "append", side_effect=Crash), pytest.raises(StreamingQueryException):
+        wait_for(silver.start_all(lake, lookups(lake.spark)))
+    assert silver.summarize(lake).first()[:3] == (2, 0, 1)
+
+    wait_for(silver.start_all(lake, lookups(lake.spark)))
+    assert silver.summarize(lake).first()[:3] == (2, 1, 1)
+    assert +silver.totals(lake)[1] == {"frames": 4, "positions_added": 2, "quarantined": 1, "profiles": 1}
+
+
 def test_one_failed_stream_stops_the_others(lake):
     lake.bronze.append(frames(lake.spark, [position_json(7, 0)]))
     with crashing_after(lake.quarantine, "append"), pytest.raises(StreamingQueryException):
-        wait_for(*silver.start_all(lake, lookups(lake.spark), every="1 hour"))
+        wait_for(silver.start_ship_static(lake, lookups(lake.spark), "1 hour"), silver.start_quarantine(lake, "1 hour"))
     assert lake.spark.streams.active == []

@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.analytics import dark
 from wakeline.operators.picking import stacked
-from wakeline.plans import gold
+from wakeline.plans import gold, ledger
 from wakeline.plans.export import export_metrics, read_metrics
 from wakeline.plans.summaries import report
 from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_LATENESS, DEFAULT_STORAGE_RULE, DarkRule, StorageRule
@@ -36,7 +35,7 @@ class _Stage(NamedTuple):
 
 @dataclass(frozen=True)
 class Refresh:
-    """Brings a lake up to date with a stream of ``log`` records.
+    """Brings a lake up to date with a stream of ``log`` records, or without one, with what bronze holds.
 
     The streams resume from their checkpoints and everything else is recomputed, so a refresh that
     was stopped is finished by running it again. ``known_duplicate_offsets`` is for a bronze table
@@ -44,7 +43,7 @@ class Refresh:
     """
 
     lake: Lake
-    log: DataFrame
+    log: DataFrame | None
     lookups: Lookups
     lateness: str = DEFAULT_LATENESS
     dark_rule: DarkRule = DEFAULT_DARK_RULE
@@ -52,13 +51,17 @@ class Refresh:
     known_duplicate_offsets: int = 0
 
     def run(self) -> dict[str, dict]:
-        """Run the stages in order and return each one's summary. Raises ``StageError`` at the first failure."""
+        """Run the stages in order and return each one's summary. Raises ``StageError`` at the first failure.
+
+        A refresh that finishes adds a row to the lake's ledger of ``refreshes``.
+        """
         summaries = {}
         for stage in self._stages():
             try:
                 summaries[stage.name] = report(stage.name, stage.run(), stage.known_duplicates)
             except Exception as error:
                 raise StageError(stage.name, error) from error
+        ledger.record(self.lake, summaries["silver_refine"] | summaries["gold_dark_events"])
         return summaries
 
     def output_counts(self) -> DataFrame:
@@ -87,16 +90,19 @@ class Refresh:
         ]
 
     def _ingest(self) -> DataFrame:
-        wait_for(bronze.start_ingest(self.log, self.lake))
+        if self.log is not None:
+            wait_for(bronze.start_ingest(self.log, self.lake))
         return bronze.summarize(self.lake)
 
     def _refine(self) -> DataFrame:
-        wait_for(*silver.start_all(self.lake, self.lookups, self.lateness))
-        return silver.summarize(self.lake)
+        cutoff = F.lit(silver.cutoff(self.lake.positions, self.lateness)).cast("timestamp_ntz")
+        wait_for(silver.start_all(self.lake, self.lookups, self.lateness))
+        intake = {name: F.lit(count) for name, count in ledger.unrecorded_intake(self.lake).items()}
+        return silver.summarize(self.lake).withColumns({"cutoff": cutoff, **intake})
 
     def _find_dark_events(self) -> DataFrame:
-        positions = self.lake.positions.read()
-        return dark.summarize(gold.write_dark_events(self.lake, positions, self.lookups.countries, self.dark_rule))
+        gold.write_dark_events(self.lake, self.lake.positions.read(), self.lookups.countries, self.dark_rule)
+        return gold.summarize_dark_events(self.lake)
 
     def _measure_tankers(self) -> DataFrame:
         positions, profiles = self.lake.positions.read(), self.lake.ship_static.read()

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.frames import to_bronze, valid_reports
 from wakeline.plans import maintenance
+from wakeline.plans.compaction import DEFAULT_FILE_BYTES, compact_positions
 from wakeline.plans.summaries import report
 from wakeline.queries import sql
-from wakeline.runtime.scratch import materialize, scratch_path
+from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_LATENESS
 from wakeline.sources.capture import Capture
-from wakeline.sources.schemas import LOG_POSITION, POSITION_HISTORY, REPORT_KEY
-from wakeline.sources.tables import AppendTable
+from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
 from wakeline.streaming import silver
 from wakeline.streaming.runner import wait_for
 
@@ -80,7 +80,7 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     capture = Capture(spark, data_dir)
     lake = capture.lake_over_frames()
-    wait_for(*silver.start_all(lake, capture.lookups()))
+    wait_for(silver.start_all(lake, capture.lookups()))
     summary = materialize(silver.summarize(lake))
     report("silver_refine", summary)
     return summary
@@ -149,7 +149,7 @@ def positions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     report that lands behind a newer one, which may change findings already drawn from the track.
     """
     capture = Capture(spark, data_dir)
-    history = AppendTable(spark, scratch_path(spark, "history"), POSITION_HISTORY, REPORT_KEY, dated_by="event_time")
+    history = capture.empty_history()
     history.append(capture.positions())
     inserted = maintenance.merge_reports(history, capture.frames())
     return inserted.select(*REPORT_KEY, "latitude", "longitude", "sog", *LOG_POSITION, "is_backfill")
@@ -185,3 +185,24 @@ FROM (SELECT *, true AS is_held FROM position_history UNION ALL BY NAME SELECT *
 QUALIFY row_number() OVER (
     PARTITION BY mmsi ORDER BY event_time DESC, is_held DESC, kafka_partition, kafka_offset) = 1
 """
+
+
+def positions_compaction(spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Store the position history with files for each load, and rewrite it into a few ordered files for each day.
+
+    One row for each day, with its contents and its files before and after. No row is changed, added or dropped.
+    """
+    capture = Capture(spark, data_dir)
+    history = capture.empty_history()
+    load = F.concat(F.lit("load-"), F.regexp_replace(F.col("bronze_ingest_ts").cast("string"), "[^0-9]", ""))
+    history.create_from(capture.positions(), load)
+    return compact_positions(history, file_bytes)
+
+
+# The columns of ``positions_compaction`` that do not depend on how files are laid out.
+POSITION_DAYS_SQL = """
+SELECT event_time::DATE AS day, count(*) AS row_count, count(DISTINCT mmsi) AS vessels,
+       count(DISTINCT bronze_ingest_ts) AS loads, min(event_time) AS first_event_time,
+       max(event_time) AS last_event_time
+FROM position_history GROUP BY day
+"""

@@ -1,9 +1,20 @@
 """Thresholds that the jobs take as parameters, with their defaults."""
 
+import re
 from dataclasses import dataclass
 
 DEFAULT_LATENESS = "2 hours"
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+_DURATION_PART = rf"\s*([0-9]+)\s+({'|'.join(_UNIT_SECONDS)})s?\s*"
+
+
+def lateness_seconds(lateness: str) -> int:
+    """The length of a lateness limit such as ``2 hours`` or ``1 hour 30 minutes``."""
+    if not re.fullmatch(f"(?:{_DURATION_PART})+", lateness.lower()):
+        raise ValueError(f"a lateness limit reads like '2 hours', not {lateness!r}")
+    return sum(int(count) * _UNIT_SECONDS[unit] for count, unit in re.findall(_DURATION_PART, lateness.lower()))
+
 
 @dataclass(frozen=True)
 class DarkRule:

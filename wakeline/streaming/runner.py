@@ -1,9 +1,10 @@
 """Starting streams, writing them to tables exactly once, and waiting for them."""
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.runtime.files import Location
@@ -33,27 +34,55 @@ def start(
     return writer.foreachBatch(write_and_tidy).trigger(**trigger).start()
 
 
-def start_appending(
-    stream: DataFrame, table: AppendTable, checkpoint: str, every: str | None = None, output_mode: str = "append"
-) -> StreamingQuery:
-    """Append a stream to a table so that no row arrives twice.
+class BatchCommit:
+    """What one micro-batch of a stream adds to one table.
 
-    A commit is named for its checkpoint and micro-batch, so a replayed batch is recognised. Rows that
-    others wrote, such as a backfill or this stream before it lost a checkpoint, are recognised by key.
+    The commit is named for the checkpoint and the batch. Each table thus keeps its own progress, and a batch
+    that is replayed skips the tables that it has reached before.
     """
-    table.create()
-    writer = _writer_name(Location(table.spark, checkpoint))
+
+    def __init__(self, table: AppendTable, checkpoint: str, batch_id: int) -> None:
+        self.earlier = table.commits()
+        self._table, self._checkpoint, self._batch_id = table, Location(table.spark, checkpoint), batch_id
+        self._writer = writer_name(table.spark, checkpoint)
+        self._name = f"{self._writer}-{batch_id:010d}"
+
+    def append(self, rows: Callable[[], DataFrame]) -> DataFrame:
+        """Commit the ``rows`` unless that has been done, and return the commit's rows."""
+        done = [name for name in self.earlier if name.startswith(self._name)]
+        return self._table.scan(done) if done else self._table.append(rows(), self._name)
+
+    def append_unseen(self, rows: DataFrame) -> DataFrame:
+        """Commit those ``rows`` that no other writer has stored, such as a backfill or a lost checkpoint's stream."""
+
+        def unseen() -> DataFrame:
+            by_others = self._not_yet_passed([name for name in self.earlier if not name.startswith(self._writer)])
+            return self._table.lacking(materialize(rows), by_others) if by_others else rows
+
+        return self.append(unseen)
+
+    def _not_yet_passed(self, by_others: list[str]) -> list[str]:
+        """The other writers' commits, until the stream has read past all that they can hold.
+
+        A batch takes everything that is waiting. So the batch after the one that first sees a commit ends beyond it.
+        """
+        if not by_others:
+            return []
+        note = self._checkpoint / f"others-{self._table.path.rpartition('/')[2]}.json"
+        digest, seen = hashlib.sha256(" ".join(by_others).encode()).hexdigest(), note.read_json()
+        if seen.get("digest") != digest:
+            note.write_json(seen := {"digest": digest, "batch": self._batch_id})
+        return by_others if self._batch_id <= seen["batch"] + 1 else []
+
+
+def start_appending(stream: DataFrame, table: AppendTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append a stream without state to a table, so that no row arrives twice."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit, commits = f"{writer}-{batch_id:010d}", table.commits()
-        if commit in commits:
-            # Stateful operators save their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        by_others = [name for name in commits if not name.startswith(writer)]
-        table.append(table.lacking(materialize(batch), by_others) if by_others else batch, commit)
+        BatchCommit(table, checkpoint, batch_id).append_unseen(batch)
 
-    return start(stream, checkpoint, write, every, output_mode)
+    table.create()
+    return start(stream, checkpoint, write, every)
 
 
 def each_batch(apply: Callable[[DataFrame], object]) -> BatchWriter:
@@ -72,9 +101,9 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _writer_name(checkpoint: Location) -> str:
+def writer_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that lasts exactly as long as the checkpoint, and so as its numbering of batches."""
-    marker = checkpoint / "writer"
+    marker = Location(spark, f"{checkpoint}/writer")
     if not marker.exists():
         marker.write_text(f"stream-{uuid.uuid4().hex}")
     return marker.read_text()

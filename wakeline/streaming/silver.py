@@ -1,57 +1,68 @@
-"""Silver: bronze frames refined into positions, quarantined reports and ship profiles."""
+"""Silver: bronze frames refined into positions, quarantined reports and ship profiles.
 
-from pyspark.sql import DataFrame
+The streams hold no state of their own, so a backlog of any size costs no memory. Each micro-batch is deduplicated
+by an ordinary aggregation, which can spill, and is then checked against the stored reports after the cutoff.
+"""
+
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.analytics import frames
 from wakeline.analytics.audits import quarantine_rate
-from wakeline.functions.clock import to_instant
+from wakeline.analytics.tracks import distinct_reports
 from wakeline.operators.picking import side_by_side
-from wakeline.settings import DEFAULT_LATENESS
+from wakeline.runtime.concurrency import together
+from wakeline.runtime.files import Location
+from wakeline.runtime.scratch import materialize
+from wakeline.settings import DEFAULT_LATENESS, lateness_seconds
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups
 from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
-from wakeline.streaming.runner import start_appending
+from wakeline.sources.tables import AppendTable
+from wakeline.streaming.runner import BatchCommit, start, start_appending, writer_name
 
+# What becomes of a frame. Each has exactly one of these outcomes.
+OUTCOMES = ("dropped_late", "positions_added", "duplicates", "quarantined", "profiles", "ignored")
 
-def first_arrivals(reports: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Deduplicate a stream of reports: of each vessel and second, the first in the log among the first to arrive.
+_CARRIED = ("raw_payload", *LOG_POSITION, "bronze_ingest_ts")
+_REPORTED = ("latitude", "longitude", "sog", *frames.REPORT_DETAILS, *LOG_POSITION, "bronze_ingest_ts")
 
-    A second is forgotten once it lies ``lateness`` behind the newest report, and from then on reports
-    that old are dropped. ``plans.maintenance.merge_reports`` brings those in afterwards.
 
-    ``dropDuplicates`` would shuffle every copy to one task, as from a transponder with a frozen clock.
-    An aggregation combines the copies in each task first. It emits a key whenever a batch touches it,
-    and the key is new if no other batch has.
-    """
-    report = F.struct(*LOG_POSITION, *reports.drop(*REPORT_KEY, *LOG_POSITION).columns)
-    # A new stream's watermark is the start of 1970. Receivers with a reset clock must not fall below it.
-    watermark_time = F.greatest(to_instant("event_time"), F.timestamp_seconds(F.lit(1)))
-    return (
-        reports.withColumns({"watermark_time": watermark_time, "batch_time": F.current_timestamp()})
-        .withWatermark("watermark_time", lateness)
-        .groupBy("watermark_time", *REPORT_KEY)
-        .agg(F.min(report).alias("report"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*REPORT_KEY, "report.*")
-    )
+def cutoff(positions: AppendTable, lateness: str = DEFAULT_LATENESS) -> str | None:
+    """The time, as text, up to which reports are too late: ``lateness`` behind the newest stored one, if any."""
+    limit = F.make_dt_interval(secs=F.lit(lateness_seconds(lateness)))
+    if not (commits := positions.commits()):
+        return None
+    return positions.read_last_day(commits).agg((F.max("event_time") - limit).cast("string")).first()[0]
+
+
+def remembered(positions: AppendTable, commits: list[str], too_late: str) -> DataFrame:
+    """The stored keys that a batch is checked against: those after the cutoff."""
+    return positions.read_from_day(too_late.split()[0], commits).where(~_is_late(too_late)).select(*REPORT_KEY)
 
 
 def start_positions(
     lake: Lake, countries: DataFrame, lateness: str = DEFAULT_LATENESS, every: str | None = None
 ) -> StreamingQuery:
-    """Stream valid reports into the positions table, one for each vessel and second."""
-    stored = lake.bronze.stream().select("raw_payload", *LOG_POSITION, "bronze_ingest_ts")
-    reports = first_arrivals(frames.valid_reports(stored, *frames.REPORT_DETAILS), lateness)
-    positions = frames.to_silver_positions(reports, countries)
-    return start_appending(positions, lake.positions, lake.checkpoint("positions"), every, "update")
+    """Stream valid reports into the positions table: of each vessel and second, the first in the log to arrive.
+
+    Reports up to the ``cutoff`` are dropped. ``plans.maintenance.merge_reports`` brings those in afterwards.
+    """
+    checkpoint = lake.checkpoint("position_reports")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        commit = BatchCommit(lake.positions, checkpoint, batch_id)
+        _add_positions(lake, commit, batch, countries, cutoff(lake.positions, lateness))
+
+    return start(lake.bronze.stream().select(*_CARRIED), checkpoint, write, every)
 
 
 def start_quarantine(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Stream the reports that fail a quality check into the quarantine table."""
-    rejected = frames.processed_now(frames.rejected_reports(lake.bronze.stream()))
-    return start_appending(rejected, lake.quarantine, lake.checkpoint("quarantine"), every)
+    return start_appending(_quarantined(lake.bronze.stream()), lake.quarantine, lake.checkpoint("quarantine"), every)
 
 
 def start_ship_static(lake: Lake, lookups: Lookups, every: str | None = None) -> StreamingQuery:
@@ -62,13 +73,36 @@ def start_ship_static(lake: Lake, lookups: Lookups, every: str | None = None) ->
 
 def start_all(
     lake: Lake, lookups: Lookups, lateness: str = DEFAULT_LATENESS, every: str | None = None
-) -> list[StreamingQuery]:
-    """Start the three silver streams, each with its own checkpoint."""
-    return [
-        start_positions(lake, lookups.countries, lateness, every),
-        start_quarantine(lake, every),
-        start_ship_static(lake, lookups, every),
-    ]
+) -> StreamingQuery:
+    """Fill all three silver tables as the single streams do, but read and parse each frame only once.
+
+    Each table keeps its own progress. If one fails, the others still commit the batch, and a restart writes only
+    what is missing. The stream also keeps the ``totals`` of what became of its frames.
+    """
+    checkpoint = lake.checkpoint("silver")
+    note = Location(lake.spark, f"{checkpoint}/totals.json")
+    writer_name(lake.spark, checkpoint)
+    lake.bronze.create()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        progress = {"begun": None, "counted": None, "totals": {}} | note.read_json()
+        if progress["counted"] == batch_id:
+            return
+        if progress["begun"] != batch_id:
+            # A replay must not take its cutoff from the positions that its first try committed.
+            note.write_json(progress := progress | {"begun": batch_id, "cutoff": cutoff(lake.positions, lateness)})
+        totals = Counter(progress["totals"])
+        totals.update(_refine(lake, lookups, batch, progress["cutoff"], checkpoint, batch_id))
+        note.write_json(progress | {"counted": batch_id, "totals": totals})
+
+    return start(lake.bronze.stream().select(*_CARRIED), checkpoint, write, every)
+
+
+def totals(lake: Lake) -> tuple[str, Counter]:
+    """The name of the stream of ``start_all``, and its ``frames`` and their ``OUTCOMES`` since its checkpoint began."""
+    checkpoint = lake.checkpoint("silver")
+    progress = Location(lake.spark, f"{checkpoint}/totals.json").read_json()
+    return writer_name(lake.spark, checkpoint), Counter(progress.get("totals"))
 
 
 def summarize(lake: Lake) -> DataFrame:
@@ -84,3 +118,48 @@ def summarize(lake: Lake) -> DataFrame:
     )
     rate = quarantine_rate("positions", "quarantine").alias("quarantine_rate")
     return counts.select("positions", "quarantine", "ship_static", rate, "duplicate_groups")
+
+
+def _refine(
+    lake: Lake, lookups: Lookups, batch: DataFrame, too_late: str | None, checkpoint: str, batch_id: int
+) -> dict[str, int]:
+    """Write one batch to the three tables, and count its frames by outcome."""
+    decoded = materialize(frames.decode(batch, frames.SILVER_FIELDS))
+    is_valid = F.col("is_valid")
+    tally = frames.inspected(decoded).agg(F.count("*"), F.count_if(is_valid), F.count_if(is_valid & _is_late(too_late)))
+
+    def commit(table: AppendTable) -> BatchCommit:
+        return BatchCommit(table, checkpoint, batch_id)
+
+    added, quarantined, profiles, (n_frames, valid, late) = together(
+        lake.spark,
+        lambda: _add_positions(lake, commit(lake.positions), decoded, lookups.countries, too_late).count(),
+        lambda: commit(lake.quarantine).append_unseen(_quarantined(decoded)).count(),
+        lambda: commit(lake.ship_static).append_unseen(frames.to_silver_profiles(decoded, lookups)).count(),
+        tally.first,
+    )
+    counts = (late, added, valid - late - added, quarantined, profiles, n_frames - valid - quarantined - profiles)
+    return {"frames": n_frames, **dict(zip(OUTCOMES, counts))}
+
+
+def _add_positions(
+    lake: Lake, commit: BatchCommit, batch: DataFrame, countries: DataFrame, too_late: str | None
+) -> DataFrame:
+    def new_positions() -> DataFrame:
+        punctual = frames.valid_reports(batch, *frames.REPORT_DETAILS).where(~_is_late(too_late))
+        reports = distinct_reports(punctual, *_REPORTED)
+        if too_late:
+            # Both sides are unique in the key, and this order of it reuses the shuffle of the deduplication.
+            stored = remembered(lake.positions, commit.earlier, too_late).hint("merge")
+            reports = reports.join(stored, ["event_time", "mmsi"], "left_anti")
+        return frames.to_silver_positions(reports, countries)
+
+    return commit.append(new_positions)
+
+
+def _quarantined(batch: DataFrame) -> DataFrame:
+    return frames.processed_now(frames.rejected_reports(batch))
+
+
+def _is_late(too_late: str | None) -> Column:
+    return F.col("event_time") <= F.lit(too_late).cast("timestamp_ntz") if too_late else F.lit(False)
