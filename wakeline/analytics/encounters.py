@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.analytics.dark import dark_gaps
+from wakeline.analytics.ports import with_port
 from wakeline.analytics.tankers import of_tankers
-from wakeline.functions.clock import MINUTE, slot_number, slot_start
+from wakeline.functions.clock import HOUR, MINUTE, seconds_between, slot_number, slot_start
 from wakeline.operators.graph import nearest_sources
 from wakeline.operators.picking import lowest_per_key
 from wakeline.operators.proximity import close_pairs
 from wakeline.runtime.scratch import materialize
+from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 from wakeline.sources.schemas import LOG_POSITION
 
 _SLOT_SECONDS = 10 * MINUTE
+_WATCH_SECONDS = 6 * HOUR
 
 
 def tanker_encounters(
@@ -40,6 +44,44 @@ def tanker_encounters(
     )
 
 
+def dark_rendezvous(
+    positions: DataFrame,
+    profiles: DataFrame,
+    zones: DataFrame,
+    radius_nm: float = 2.0,
+    rule: DarkRule = DEFAULT_DARK_RULE,
+) -> DataFrame:
+    """The tankers' dark gaps at sea that began within ``radius_nm`` of another's, with the longest such match.
+
+    The two must overlap by more than the gap threshold. A gap is looked for in every six hours that it touches,
+    and a pair counts only in those in which its overlap begins.
+    """
+    gaps = dark_gaps(of_tankers(positions, profiles), rule, ("latitude", "longitude"))
+    watches = F.sequence(*(slot_number(end, _WATCH_SECONDS) for end in ("dark_start", "dark_end")))
+    at_sea = with_port(gaps, zones, "last_latitude", "last_longitude").where(F.col("port_name").isNull())
+    fixes = at_sea.select(
+        F.explode(watches).alias("slot"),
+        F.struct("mmsi", "dark_start", "dark_end").alias("gap"),
+        *(F.col(f"last_{name}").alias(name) for name in ("latitude", "longitude")),
+    )
+
+    start, end = F.greatest("gap_a.dark_start", "gap_b.dark_start"), F.least("gap_a.dark_end", "gap_b.dark_end")
+    overlap = seconds_between(start, end)
+    best = F.min(F.struct((-F.col("overlap")).alias("shortness"), "partner"))
+    return (
+        close_pairs(materialize(fixes), radius_nm, key="gap")
+        .where((overlap > rule.gap_threshold_seconds) & (F.col("slot") == slot_number(start, _WATCH_SECONDS)))
+        .select(F.stack(F.lit(2), "gap_a", "gap_b", "gap_b", "gap_a").alias("own", "partner"), overlap.alias("overlap"))
+        .groupBy("own.mmsi", "own.dark_start", "own.dark_end")
+        .agg(
+            F.count_distinct("partner.mmsi").alias("partners"),
+            best["partner"]["mmsi"].alias("partner_mmsi"),
+            best["partner"]["dark_start"].alias("partner_dark_start"),
+            F.max("overlap").alias("overlap_seconds"),
+        )
+    )
+
+
 def contact_chains(storage: DataFrame, encounters: DataFrame) -> DataFrame:
     """The tankers that chains of ``encounters`` link to a flagged one in ``storage``, and the nearest such."""
     sources = storage.where("is_floating_storage").select(F.col("mmsi").alias("node"))

@@ -13,7 +13,9 @@ from wakeline.functions.geo import box_diagonal_nm, region_of
 from wakeline.functions.vessels import is_tanker_type
 from wakeline.operators.joins import lookup_join
 from wakeline.operators.picking import side_by_side, top_rows
+from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_STORAGE_RULE, StorageRule
+from wakeline.sources.schemas import LOG_POSITION, REPORT_KEY
 
 # 2^14 registers give a standard error of 0.8 % in 16 KB.
 _SKETCH_PRECISION = 14
@@ -36,8 +38,17 @@ def with_tanker_label(summaries: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def of_tankers(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Only the rows whose ``mmsi`` is a tanker."""
-    return lookup_join(rows, tanker_set(profiles).select("mmsi"), ["mmsi"], "left_semi")
+    """Only the rows whose ``mmsi`` is a tanker, marked ``is_tanker``. Marked rows are not looked up again."""
+    if "is_tanker" in rows.columns:
+        return rows.where("is_tanker")
+    known = tanker_set(profiles).select("mmsi")
+    return lookup_join(rows, known, ["mmsi"], "left_semi").withColumn("is_tanker", F.lit(True))
+
+
+def stored_tanker_reports(positions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The tankers' fixes, picked out once for several jobs that would each read all positions."""
+    fixes = positions.select(*REPORT_KEY, *LOG_POSITION, "latitude", "longitude", "sog")
+    return materialize(of_tankers(fixes, profiles))
 
 
 def hourly_presence(positions: DataFrame, *more: ColumnOrName) -> DataFrame:

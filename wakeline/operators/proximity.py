@@ -11,10 +11,10 @@ from wakeline.operators.joins import lookup_join, measured
 _CELL = ["slot", "band", "sector"]
 
 
-def close_pairs(fixes: DataFrame, radius_nm: float, crowd: int = 500) -> DataFrame:
-    """``slot``, ``mmsi_a`` and a higher ``mmsi_b`` for every two fixes of a slot within ``radius_nm``.
+def close_pairs(fixes: DataFrame, radius_nm: float, crowd: int = 500, key: str = "mmsi") -> DataFrame:
+    """``slot``, ``<key>_a`` and a higher ``<key>_b`` for every two fixes of a slot within ``radius_nm``.
 
-    ``fixes`` has one row for each ``slot`` and ``mmsi``, with ``latitude`` and ``longitude``; it is
+    ``fixes`` has one row for each ``slot`` and ``key``, with ``latitude`` and ``longitude``; it is
     read several times and should be cheap.
 
     The globe is cut into latitude bands one radius high, and each band into as many sectors as keep them
@@ -46,24 +46,24 @@ def close_pairs(fixes: DataFrame, radius_nm: float, crowd: int = 500) -> DataFra
 
     def side(rows: DataFrame, shard: Column, *more: Column) -> DataFrame:
         sharded = lookup_join(rows, crowded, _CELL).select(
-            *_CELL, shard.alias("shard"), "mmsi", *unit_vector("latitude", "longitude"), *more
+            *_CELL, shard.alias("shard"), key, *unit_vector("latitude", "longitude"), *more
         )
         # The work is in the pairs, not in the bytes, so adaptive execution must not merge partitions.
         return sharded.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_CELL, "shard")
 
-    hosts = side(residents, F.pmod(F.xxhash64("mmsi"), shard_count))
+    hosts = side(residents, F.pmod(F.xxhash64(key), shard_count))
     from_south = (F.col("band") > home_band).alias("from_south")
     guests = side(visitors, F.explode(F.sequence(F.lit(0), shard_count - 1)), from_south)
 
     # The straight line through the globe orders pairs as the great circle does, and needs no trigonometry.
     chord = 2 * math.sin(math.radians(radius_nm / NM_PER_DEGREE) / 2)
     x, y, z = (F.col(f"guest.{axis}") - F.col(f"host.{axis}") for axis in "xyz")
-    guest, host = F.col("guest.mmsi"), F.col("host.mmsi")
+    guest, host = F.col(f"guest.{key}"), F.col(f"host.{key}")
     return (
         guests.alias("guest")
         .join(hosts.alias("host").hint("merge"), [*_CELL, "shard"])
         .where((F.col("from_south") | (guest < host)) & (x * x + y * y + z * z <= chord * chord))
-        .select("slot", F.least(guest, host).alias("mmsi_a"), F.greatest(guest, host).alias("mmsi_b"))
+        .select("slot", F.least(guest, host).alias(f"{key}_a"), F.greatest(guest, host).alias(f"{key}_b"))
     )
 
 

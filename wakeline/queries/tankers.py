@@ -202,7 +202,8 @@ def storage_contact_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     candidate at their end.
     """
     capture = Capture(spark, data_dir)
-    positions, profiles = capture.positions(), capture.profiles()
+    profiles = capture.profiles()
+    positions = tankers.stored_tanker_reports(capture.positions(), profiles)
     storage = tankers.floating_storage(positions, profiles)
     return encounters.contact_chains(storage, encounters.tanker_encounters(positions, profiles))
 
@@ -217,3 +218,29 @@ walks AS (
     WHERE hops < (SELECT count(DISTINCT here) FROM links) GROUP BY there, hops)
 SELECT DISTINCT ON (mmsi) * FROM walks ORDER BY hops
 """
+
+
+def dark_rendezvous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tankers that went dark near each other and stayed dark together, as in a hidden transfer.
+
+    One row for each dark event outside ports that began within 2 miles of another tanker's and overlapped it by
+    over 30 minutes, with the partner of the longest overlap.
+    """
+    capture = Capture(spark, data_dir)
+    return encounters.dark_rendezvous(capture.positions(), capture.profiles(), capture.port_zones())
+
+
+DARK_RENDEZVOUS_SQL = f"""
+WITH {sql.GAPS}, {sql.TANKERS},
+at_sea AS (FROM dark JOIN tanker_list USING (mmsi) WHERE {sql.port("prev_latitude", "prev_longitude")} IS NULL),
+matches AS (
+    SELECT a.mmsi, a.dark_start, a.dark_end, b.mmsi AS partner_mmsi, b.dark_start AS partner_dark_start,
+           {sql.seconds("greatest(a.dark_start, b.dark_start)", "least(a.dark_end, b.dark_end)")} AS overlap_seconds
+    FROM at_sea a JOIN at_sea b ON a.mmsi <> b.mmsi
+    WHERE overlap_seconds > 1800
+      AND {sql.distance("a.prev_latitude", "a.prev_longitude", "b.prev_latitude", "b.prev_longitude")} <= 2)
+SELECT mmsi, dark_start, dark_end, count(DISTINCT partner_mmsi) OVER (PARTITION BY mmsi, dark_start) AS partners,
+       partner_mmsi, partner_dark_start, overlap_seconds
+FROM matches QUALIFY row_number() OVER (
+    PARTITION BY mmsi, dark_start ORDER BY overlap_seconds DESC, partner_mmsi, partner_dark_start) = 1
+"""
