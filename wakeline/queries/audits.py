@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics import audits
+from wakeline.analytics import audits, drift
 from wakeline.analytics.frames import rejected_reports
 from wakeline.queries import sql
 from wakeline.sources.capture import Capture
@@ -188,3 +188,36 @@ FRAMES_BY_KEY_SQL = f"""
 SELECT {sql.MESSAGE_KEY} AS msg_key, count(*) AS frames, sum(strlen(raw_payload))::BIGINT AS payload_bytes
 FROM bronze_frames WHERE raw_payload IS NOT NULL GROUP BY msg_key
 """
+
+
+def frame_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every field that the raw feed really sends, to show what the silver schema ignores or misreads.
+
+    One row for each path and JSON type, which is ok, undeclared or of the wrong type. Arrays are not entered.
+    """
+    return drift.observed_fields(Capture(spark, data_dir).frames())
+
+
+FRAME_SCHEMA_DRIFT_SQL = """
+WITH RECURSIVE members AS (
+    SELECT row_number() OVER () AS frame, kafka_timestamp, NULL::VARCHAR AS path, raw_payload::JSON AS content
+    FROM bronze_frames WHERE json_valid(raw_payload)
+    UNION ALL
+    SELECT frame, kafka_timestamp, concat_ws('.', m.path, e.key), coalesce(e.value, 'null')
+    FROM (FROM members WHERE json_type(content) = 'OBJECT') m, json_each(content) e),
+fields AS (
+    SELECT *, CASE WHEN json_type(content) IN ('BOOLEAN', 'ARRAY', 'NULL') THEN lower(json_type(content))
+                   WHEN json_type(content) = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type,
+           CASE WHEN path IN ('MessageType', 'MetaData.ShipName', 'MetaData.time_utc', 'Message.ShipStaticData.Name',
+                              'Message.ShipStaticData.Destination') THEN 'string'
+                WHEN path SIMILAR TO 'MetaData[.](MMSI|latitude|longitude)'
+                  OR path SIMILAR TO 'Message[.]ShipStaticData[.](Type|ImoNumber|MaximumStaticDraught)'
+                  OR path SIMILAR TO 'Message[.]PositionReport[.](Latitude|Longitude|Sog|Cog|TrueHeading)'
+                  OR path = 'Message.PositionReport.NavigationalStatus' THEN 'number' END AS declared
+    FROM members WHERE path IS NOT NULL AND json_type(content) <> 'OBJECT')
+SELECT path, json_type, count(DISTINCT frame) AS frames, min(kafka_timestamp) AS first_seen,
+       max(kafka_timestamp) AS last_seen,
+       CASE WHEN declared IS NULL THEN 'undeclared' WHEN json_type IN (declared, 'null') THEN 'ok'
+            ELSE 'wrong type' END AS status
+FROM fields GROUP BY path, json_type, declared
+"""
