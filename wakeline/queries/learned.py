@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.models.anomaly import score_vessel_days
+from wakeline.models.arrival import predict_arrivals
 from wakeline.models.behaviour import cluster_vessels
 from wakeline.models.vessel_class import predict_classes
 from wakeline.sources.capture import Capture
@@ -34,3 +35,13 @@ def track_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     capture = Capture(spark, data_dir)
     return score_vessel_days(capture.positions(), capture.profiles())
+
+
+def arrival_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from past voyages how long a vessel still needs to reach the port that it is bound for.
+
+    One row for each report during a voyage, with the true and the predicted seconds to go. No prediction comes
+    from a model that saw the vessel's own voyages.
+    """
+    capture = Capture(spark, data_dir)
+    return predict_arrivals(capture.positions(), capture.port_zones())
