@@ -8,6 +8,7 @@ import pytest
 from tests.building import (
     SHIP,
     at,
+    frame,
     frames,
     land,
     lookups,
@@ -16,6 +17,7 @@ from tests.building import (
     profile_json,
     record,
     report,
+    table,
     values,
 )
 from tests.comparing import assert_matches_sql, run_sql
@@ -24,6 +26,7 @@ from wakeline.cli import main
 from wakeline.functions.clock import HOUR
 from wakeline.plans import gold, maintenance
 from wakeline.plans.export import export_metrics
+from wakeline.plans.publish import publish_to_folder
 from wakeline.queries import audits
 from wakeline.queries.catalog import all_queries
 from wakeline.queries.lake import METRICS_HEADLINE_SQL
@@ -121,12 +124,33 @@ def test_the_commands_that_work_from_bronze(run, spark, tmp_path):
     assert values(built.fleet_state.read(), "event_time", "ship_type") == [(at(HOUR), 80)]
 
     assert main(["publish", f"--lake={built.root}", f"--log={tmp_path}/replayed"]) == 0
-    assert values(spark.read.parquet(f"{tmp_path}/replayed"), "key") == [str(SHIP).encode()] * 3
+    assert values(spark.read.parquet(f"{tmp_path}/replayed"), "msg_key") == [str(SHIP).encode()] * 3
+
+    assert main(["compact", f"--lake={built.root}"]) == 0
+    assert len(built.positions.read().inputFiles()) == 1
+
+
+def test_a_published_log_refreshes_a_lake_and_the_summary_shows_what_came_too_late(run, spark, tmp_path):
+    sent = [(position_json(SHIP, 3650 * 24 * HOUR), "2025-03-08T00:00:01+00:00"), ("?", None), ("é", "no time")]
+    stored = table(spark, schemas.BRONZE_FRAMES, [frame(payload, edge_ingest_ts=time) for payload, time in sent])
+    publish_to_folder(stored, f"{tmp_path}/log/replayed")
+    with crashing_after(gold, "write_dark_events"):
+        assert run("refresh", f"--log={tmp_path}/log")[0] == 1
+    built = Lake(spark, str(tmp_path / "lake"))
+    assert values(built.bronze.read(), "raw_payload", "edge_ingest_ts") == sorted(sent)
+
+    land(tmp_path / "log", schemas.LOG_RECORDS, [record(position_json(SHIP, second)) for second in range(50)])
+    _, stages = run("refresh", f"--log={tmp_path}/log", "--lateness=1 hour 30 minutes", "--gap-threshold=900")
+    cutoff = at(days=3650, hours=-1.5)
+    assert (stages["silver_refine"]["dropped_late"], stages["silver_refine"]["cutoff"]) == (50, str(cutoff))
+    assert stages["gold_dark_events"]["gap_threshold_s"] == 900
+    assert built.refreshes.read().collect() == [(1, 53, cutoff, 50, 1, 0, 0, 0, 2, 0, 900)]
 
 
 def test_faulty_options_are_named(run):
     assert run("report", "--gap-threshold=0") == (1, "error: the gap threshold must be at least 1 second\n")
     assert run("refresh", "--kafka-servers=broker.example:9092") == (1, "error: --kafka-servers needs --kafka-topic\n")
+    assert run("report", "--gold-format=papyrus") == (1, "error: the table format 'papyrus' is not installed\n")
 
 
 def test_queries_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):

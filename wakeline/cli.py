@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.analytics.frames import valid_reports
 from wakeline.plans import maintenance, publish
+from wakeline.plans.compaction import DEFAULT_FILE_BYTES, compact_positions
 from wakeline.plans.export import export_metrics
 from wakeline.plans.gold import rebuild_gold
 from wakeline.plans.refresh import Refresh, StageError
+from wakeline.plans.watchlist import write_watchlist
 from wakeline.queries.catalog import all_queries
 from wakeline.runtime.scratch import tidy_steps
 from wakeline.runtime.session import build_session
@@ -22,7 +24,8 @@ from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_LATENESS, DEFAULT_STORA
 from wakeline.sources.kafka import KafkaLog
 from wakeline.sources.lake import Lake
 from wakeline.sources.lookups import Lookups, read_aliases, read_countries
-from wakeline.sources.tables import stream_log
+from wakeline.sources.schemas import PORT_ZONES
+from wakeline.sources.tables import DEFAULT_FORMAT, stream_log
 from wakeline.streaming import bronze, monitors, silver
 from wakeline.streaming.runner import wait_for
 
@@ -65,7 +68,7 @@ def _list(chosen: str | None) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Drain the log and bring every table and the metrics file up to date."""
-    lake, log, lookups = Lake(spark, options.lake), _log(spark, options), _lookups(spark, options)
+    lake, log, lookups = _gold_lake(spark, options), _log(spark, options), _lookups(spark, options)
     _print(Refresh(lake, log, lookups, options.lateness, *_rules(options), options.known_duplicate_offsets).run())
 
 
@@ -73,16 +76,31 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep bronze and silver current from the log, until stopped."""
     lake, lookups = Lake(spark, options.lake), _lookups(spark, options)
     ingest = bronze.start_ingest(_log(spark, options), lake, options.every)
-    wait_for(ingest, *silver.start_all(lake, lookups, options.lateness, options.every))
+    wait_for(ingest, silver.start_all(lake, lookups, options.lateness, options.every))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute gold and the metrics file from silver as it stands."""
-    lake, lookups = Lake(spark, options.lake), _lookups(spark, options)
+    lake, lookups = _gold_lake(spark, options), _lookups(spark, options)
     rebuild_gold(lake, lookups.countries, *_rules(options))
     _print(export_metrics(lake, lookups).drop("document").first().asDict())
 
 
+def _watchlist(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recompute the behaviour tables in gold and the watchlist from silver as it stands."""
+    lake = _gold_lake(spark, options)
+    zones, countries = spark.read.schema(PORT_ZONES).parquet(options.zones), read_countries(spark, options.countries)
+    vessels = write_watchlist(lake, lake.positions.read(), lake.ship_static.read(), zones, countries, *_rules(options))
+    _print({"vessels": vessels.count(), "with_signals": vessels.where("signals > 0").count()})
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the small files of the positions table into a few ordered ones for each day."""
+    days = compact_positions(Lake(spark, options.lake).positions, options.file_bytes)
+    counts = ("row_count", "files_before", "files_after")
+    _print(days.groupBy().sum(*counts).toDF(*counts).fillna(0).first().asDict())
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the silver tables from all of bronze."""
     lake = Lake(spark, options.lake)
@@ -139,6 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, _add_lake, _add_log, _add_lookups, _add_lateness)
     follow.add_argument("--every", default="5 minutes", help="interval between micro-batches (%(default)s)")
     command("report", _report, _add_lake, _add_lookups, _add_rules)
+    watchlist = command("watchlist", _watchlist, _add_lake, _add_countries, _add_rules)
+    watchlist.add_argument("--zones", required=True, help="port areas as boxes, as Parquet")
+    compact = command("compact", _compact, _add_lake)
+    compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="target file size (%(default)s)")
     command("rebuild", _rebuild, _add_lake, _add_lookups)
     command("merge-late", _merge_late, _add_lake, _add_countries)
 
@@ -204,6 +226,11 @@ def _add_rules(parser: argparse.ArgumentParser) -> None:
     for flag, (default, meaning) in rules.items():
         parser.add_argument(flag, type=type(default), default=default, metavar="N", help=f"{meaning} (%(default)s)")
     parser.add_argument("--estimate-cadence", action="store_true", help="take an approximate lower median as cadence")
+    parser.add_argument("--gold-format", default=DEFAULT_FORMAT, help="an installed Spark data source (%(default)s)")
+
+
+def _gold_lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    return Lake(spark, options.lake, gold_format=options.gold_format)
 
 
 def _rules(options: argparse.Namespace) -> tuple[DarkRule, StorageRule]:

@@ -1,13 +1,19 @@
-"""Queries that build a whole lake: the metrics export and the scheduled refresh."""
+"""Queries that run whole jobs on a lake: the refresh and its ledger, the gold tables and the metrics export."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wakeline.analytics.audits import duplicate_offsets
+from wakeline.operators.picking import stacked
 from wakeline.plans import gold
 from wakeline.plans.export import export_metrics
-from wakeline.plans.maintenance import rebuild_silver
+from wakeline.plans.maintenance import merge_reports, rebuild_silver
 from wakeline.plans.refresh import Refresh
-from wakeline.queries import sql
+from wakeline.plans.watchlist import write_watchlist
+from wakeline.queries import dark, identity, movement, sql, tankers
+from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_LATENESS, DarkRule
 from wakeline.sources.capture import Capture
+from wakeline.sources.tables import DEFAULT_FORMAT
 
 
 def metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +67,131 @@ UNION ALL SELECT 4, 'gold_tanker_indicators', 'tanker_flow', count(*) FROM ({sql
 UNION ALL SELECT 4, 'gold_tanker_indicators', 'floating_storage', count(*) FROM storage
 UNION ALL SELECT 5, 'metrics_export', 'metrics', 1
 """
+
+
+def refresh_ledger(
+    spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS, rule: DarkRule = DEFAULT_DARK_RULE
+) -> DataFrame:
+    """Refresh one lake three times, and show the ledger of where each run's frames went and what came too late.
+
+    The first run finds the stored frames, the second also the log's records, and the third nothing new. The six
+    counts from ``dropped_late`` to ``ignored`` add up to a run's ``frames``.
+    """
+    capture = Capture(spark, data_dir)
+    lake = capture.empty_lake()
+    inherited = duplicate_offsets(lake.bronze.append(capture.frames())).count()
+    for log in (None, capture.log_stream(), capture.log_stream()):
+        Refresh(lake, log, capture.lookups(), lateness, rule, known_duplicate_offsets=inherited).run()
+    return lake.refreshes.read()
+
+
+_RUNS = """(
+    SELECT raw_payload, kafka_partition, kafka_offset, 1 AS run FROM bronze_frames
+    UNION ALL SELECT decode(msg_value), kafka_partition, kafka_offset, 2
+    FROM log_records ANTI JOIN bronze_frames USING (kafka_partition, kafka_offset))"""
+
+REFRESH_LEDGER_SQL = f"""
+WITH {sql.frames(_RUNS)},
+judged AS (
+    SELECT *, coalesce(run = 2 AND event_time <= max(event_time) FILTER (run = 1) OVER () - INTERVAL 2 HOUR, false)
+              AS is_late FROM valid),
+stored AS (SELECT mmsi, event_time, min(run) AS run FROM judged WHERE NOT is_late GROUP BY ALL),
+runs AS (SELECT unnest([1, 2, 3]) AS run_no),
+silences AS (
+    SELECT run_no AS run FROM runs JOIN stored ON stored.run <= run_no
+    QUALIFY {sql.seconds("lag(event_time) OVER (PARTITION BY run_no, mmsi ORDER BY event_time)", "event_time")} > 1800),
+counted AS (
+    SELECT run_no, (SELECT count(*) FROM frames WHERE run = run_no) AS frames,
+           (SELECT max(event_time) - INTERVAL 2 HOUR FROM stored WHERE run < run_no) AS cutoff,
+           (SELECT count(*) FROM judged WHERE run = run_no AND is_late) AS dropped_late,
+           (SELECT count(*) FROM stored WHERE run = run_no) AS positions_added,
+           (SELECT count(*) FROM judged WHERE run = run_no AND NOT is_late) AS punctual,
+           (SELECT count(reason_code) FROM checked WHERE run = run_no) AS quarantined,
+           (SELECT count(*) FROM {sql.PROFILE_FRAMES} WHERE run = run_no) AS profiles,
+           (SELECT count(*) FROM silences WHERE run = run_no) AS dark_events
+    FROM runs)
+SELECT run_no, frames, cutoff, dropped_late, positions_added, punctual - positions_added AS duplicates, quarantined,
+       profiles, frames - dropped_late - punctual - quarantined - profiles AS ignored, dark_events,
+       1800::DOUBLE AS gap_threshold_s
+FROM counted
+"""
+
+
+def gold_publish(spark: SparkSession, data_dir: str, table_format: str = DEFAULT_FORMAT) -> DataFrame:
+    """Replace standing gold tables after a new load, and show what a reader finds before, meanwhile and after.
+
+    The standing tables come from the history, and the new ones also from bronze's reports. One row for each
+    phase; while the new tables are staged, a reader still finds the old ones whole.
+    """
+    capture = Capture(spark, data_dir)
+    lake, history = capture.empty_lake(table_format), capture.empty_history()
+
+    def staged() -> gold.Staged:
+        return gold.stage_gold(lake, history.read(), capture.profiles(), capture.countries())
+
+    def found(phase: str) -> DataFrame:
+        return gold.overview(lake).select(F.lit(phase).alias("phase"), "*")
+
+    history.append(capture.positions())
+    gold.publish(staged())
+    before = found("before")
+
+    merge_reports(history, capture.frames())
+    new_tables = staged()
+    meanwhile = found("staged")
+    gold.publish(new_tables)
+    return stacked(before, meanwhile, found("after"))
+
+
+def _gold_overview_sql(source: str) -> str:
+    return f"""(
+    WITH {sql.gaps(source)}, {sql.TANKERS}, {sql.STORAGE}
+    SELECT count(*) AS dark_events, count(DISTINCT mmsi) AS vessels_affected,
+           coalesce(sum(gap_seconds), 0)::BIGINT AS dark_seconds, 1800::DOUBLE AS gap_threshold_s,
+           (SELECT count(*) FROM ({sql.flow("reports")})) AS flow_hours,
+           (SELECT count(*) FROM storage) AS tankers_with_positions,
+           (SELECT count(*) FROM storage WHERE is_floating_storage) AS floating_storage_candidates
+    FROM dark)"""
+
+
+GOLD_PUBLISH_SQL = f"""
+WITH {sql.FRAMES},
+merged AS (FROM position_history UNION ALL BY NAME FROM valid ANTI JOIN position_history USING (mmsi, event_time))
+SELECT unnest(['before', 'staged']) AS phase, * FROM {_gold_overview_sql("position_history")}
+UNION ALL SELECT 'after', * FROM {_gold_overview_sql("merged")}
+"""
+
+
+def gold_vessel_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write dark events, port calls and loitering to gold, and gather every vessel's warning signs in one table.
+
+    One row for each vessel with a position. ``signals`` counts the kinds of warning sign that it shows.
+    """
+    capture = Capture(spark, data_dir)
+    inputs = capture.positions(), capture.profiles(), capture.port_zones(), capture.countries()
+    return write_watchlist(capture.empty_lake(), *inputs).drop("gold_computed_ts")
+
+
+def _vessel_rows_sql(statement: str, total: str = "count(*)", match: str = "f.mmsi = v.mmsi") -> str:
+    return f"(SELECT coalesce({total}, 0)::BIGINT FROM ({statement}) f WHERE {match})"
+
+
+GOLD_VESSEL_WATCHLIST_SQL = f"""
+WITH {sql.TANKERS},
+signs AS (
+    SELECT mmsi, {sql.flag()} AS flag_country, mmsi IN (FROM tanker_list) AS is_tanker,
+           {_vessel_rows_sql(dark.GOLD_DARK_EVENTS_SQL)} AS dark_events,
+           {_vessel_rows_sql(dark.GOLD_DARK_EVENTS_SQL, "sum(gap_seconds)")} AS dark_seconds,
+           {_vessel_rows_sql(movement.PORT_CALLS_SQL)} AS port_calls,
+           {_vessel_rows_sql(movement.LOITERING_EPISODES_SQL)} AS loitering_episodes,
+           {_vessel_rows_sql(movement.POSITION_JUMPS_SQL)} AS position_jumps,
+           {_vessel_rows_sql(dark.DARK_DRAUGHT_CHANGES_SQL)} AS dark_draught_changes,
+           {_vessel_rows_sql(tankers.TANKER_ENCOUNTERS_SQL, match="v.mmsi IN (mmsi_a, mmsi_b)")} AS encounter_partners,
+           {_vessel_rows_sql(identity.VESSEL_IDENTITY_GROUPS_SQL, "max(group_size) - 1")} AS linked_identities,
+           {_vessel_rows_sql(tankers.GOLD_FLOATING_STORAGE_SQL, "count_if(f.is_floating_storage)")} > 0
+               AS is_floating_storage
+    FROM (SELECT DISTINCT mmsi FROM position_history) v)
+SELECT *, (sign(dark_events) + sign(loitering_episodes) + sign(position_jumps) + sign(dark_draught_changes)
+           + sign(encounter_partners) + sign(linked_identities) + is_floating_storage::INT)::INT AS signals
+FROM signs
+"""
