@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.arrays import scramble
-from wakeline.llm.blocks import Block, map_blocks
+from wakeline.llm.blocks import map_blocks
 from wakeline.llm.parcels import Parcels, make_records, open_records
 
 _DEPTH = 3

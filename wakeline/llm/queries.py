@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, over the tables of a folder.
 
-Each query returns a compact digest of its operator's output, such as counts and checksums in place of texts.
+Each query returns a compact digest of its operator's output, such as counts and checksums in place of texts. Where
+SQL can state a result, the plainest DuckDB statement of it stands beside the query, and the tests compare the two.
 """
 
 from functools import partial
@@ -22,6 +23,10 @@ from wakeline.llm import (
 )
 from wakeline.runtime.scratch import scratch_path
 
+_ALPHANUMERIC_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The Parquet file or directory ``<table>.parquet`` in a folder."""
@@ -39,6 +44,23 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+REPEATED_WORDS_SQL = r"""
+WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS content, count(*) OVER ahead = 20 AS is_whole
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
+judged AS (
+    SELECT *, is_whole AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS is_later
+    FROM windows),
+covered AS (
+    SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS is_removed FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn severity grades from the labelled documents, and give every document its expected severity."""
     docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
@@ -73,6 +95,17 @@ def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+WARC_REVISITS_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits FROM pages),
+records AS (SELECT *, nullif(min(page_id) OVER (PARTITION BY payload), page_id) AS refers_to FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i : i + 4])::INT + 1]
+                        FOR i IN range(1, 160, 5)], '') AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM records
+"""
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with the licenses that it names, exactly or with a few typing errors."""
     key_phrases = [notice.phrase for notice in licenses.KEY_PHRASES]
@@ -90,6 +123,21 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The columns of ``license_notices`` that rest on exact phrases alone.
+KEY_PHRASE_PLACES_SQL = f"""
+WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+phrases(phrase, label) AS (
+    VALUES (['cc', 'by'], 'cc-by'), (['general', 'public', 'license'], 'gpl'),
+           (['all', 'rights', 'reserved'], 'reserved')),
+places AS (
+    SELECT doc_id, label, unnest([i FOR i IN range(len(words)) IF words[i + 1 : i + len(phrase)] = phrase]) AS place
+    FROM docs JOIN phrases ON list_contains(words, phrase[1]))
+SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+       max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM docs LEFT JOIN places USING (doc_id) GROUP BY doc_id
+"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that lie in a run of ten words from a benchmark item."""
     docs, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
@@ -103,6 +151,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words FROM benchmark),
+windows AS (
+    SELECT item_id, unnest([words[i + 1 : i + 10] FOR i IN range(greatest(len(words) - 9, 1))]) AS content
+    FROM items WHERE len(words) > 0),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
+    FROM words),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + len(content))) AS place
+    FROM (SELECT *, unnest((SELECT list(DISTINCT len(content)) FROM windows)) AS width FROM ahead)
+    JOIN windows ON next[: width] = content)
+SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how many words of each document go into a mix of the sources by weight."""
     planned = standard_mix(read_table(spark, data_dir, "documents"))
@@ -117,6 +186,25 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_BYTES_SQL = """
+WITH docs AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes FROM documents),
+suffixes AS (
+    SELECT doc_id, place, bytes[place + 1 : place + 50] AS content
+    FROM (SELECT *, unnest(range(octet_length(bytes))) AS place FROM docs)),
+judged AS (
+    SELECT *, octet_length(content) = 50 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS is_later
+    FROM suffixes),
+covered AS (
+    SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS is_removed FROM judged),
+marked AS (
+    SELECT *, is_removed > lag(is_removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (is_removed) AS n_removed, count(*) FILTER (opens) AS n_spans,
+       sha256(unhex(coalesce(string_agg(hex(content[1 : 1]), '' ORDER BY place) FILTER (NOT is_removed), '')))
+           AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints of four-word shingles are linked within four bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
@@ -129,6 +217,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.search_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, scale=256)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS terms FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.terms, v.terms)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")
 
