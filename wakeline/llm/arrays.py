@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,6 +93,13 @@ def cut_binary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
     return split_binary(slices.flatten().to_numpy(), offsets_of(ends - starts))
 
 
+def hash_binary(values: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each byte string."""
+    coded = values.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that cover all rows. The sizes in one add up to less than ``limit`` plus its last."""
     heads = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // limit)).tolist()

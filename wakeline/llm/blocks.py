@@ -20,11 +20,12 @@ _STORED = pa.schema([("size", pa.int64()), ("documents", pa.binary())])
 
 
 class Block(NamedTuple):
-    """The documents of one block."""
+    """The distinct rows of one block, and how many ``copies`` of each it was given."""
 
     number: int
     doc_ids: pa.Array
     texts: pa.Array
+    copies: pa.Array
 
 
 def store_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -60,10 +61,11 @@ def _pack(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for batch in batches:
         for rows in text_portions(batch["text"], block_bytes):
-            packed = pa.BufferOutputStream()
-            with pa.ipc.new_stream(packed, batch.schema, options=options) as stream:
-                stream.write_batch(batch[rows])
-            yield pa.record_batch([[batch[rows].nbytes], [packed.getvalue().to_pybytes()]], _STORED)
+            alike = pa.table(batch[rows]).group_by(["doc_id", "text"], use_threads=False)
+            documents, packed = alike.aggregate([([], "count_all")]), pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, documents.schema, options=options) as stream:
+                stream.write_table(documents.combine_chunks())
+            yield pa.record_batch([[documents.nbytes], [packed.getvalue().to_pybytes()]], _STORED)
 
 
 def _unpack(stored: pa.Table | pa.RecordBatch, row: int) -> Block:

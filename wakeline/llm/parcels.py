@@ -16,6 +16,10 @@ class Parcels:
         self._bounds = np.append(heads, len(addresses))
         self.addresses = pa.array(addresses[self._order[heads]].astype(np.int64))
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of some number for each address."""
+        return np.diff(offsets_of(values[self._order])[self._bounds])
+
     def of_records(self, records: np.ndarray) -> pa.Array:
         """A parcel of structured records for each address. Bytes of like significance lie together, to compress."""
         matrix = records.view(np.uint8).reshape(-1, records.itemsize).take(self._order, axis=0)

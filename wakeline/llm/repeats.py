@@ -6,14 +6,15 @@ The two exact deduplications share these steps, and differ in what a window is a
 2. The rest travel as passages: runs of windows with the same anchor, which is the least hash of a short string
    inside the window. Equal windows have equal anchors and so meet in one shard, and overlapping windows share
    their text on the way. A block sends only its earliest copy of each passage.
-3. Each shard compares its windows and tells the blocks which ones come later than an equal one.
-4. An anchor that the sketch shows to be crowded is salted over several shards. Their earliest windows then meet
-   in a final aggregation.
+3. The passages of an anchor that the sketch shows to be crowded are split into single windows, each anchored by
+   its whole content. A common phrase with its countless surroundings is thus spread over all shards.
+4. A shard keeps only the earliest copy of each passage as they stream in. It then compares their windows, and
+   tells the blocks which ones come later than an equal one.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -24,25 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wakeline.llm.arrays import cut_binary, merge_spans, offsets_of, portions, ranges, run_heads, scramble
+from wakeline.llm.arrays import cut_binary, hash_binary, merge_spans, offsets_of, portions, ranges, run_heads, scramble
 from wakeline.llm.blocks import Block, deliver, store_blocks
 from wakeline.llm.count_min import Estimates, estimate_counts
 from wakeline.llm.parcels import Parcels, make_records, open_binaries, open_records
 from wakeline.llm.rows import LAST_ID
-from wakeline.operators.joins import lookup_join
-from wakeline.runtime.scratch import materialize
 
 # A run of ``count`` windows, from the one at ``start`` in the text of a block's ``row``.
 RUN = np.dtype([("row", "<i4"), ("start", "<i4"), ("count", "<i2")])
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-_PASSAGE = np.dtype([*RUN.descr, ("doc", "<i8"), ("bucket", "<u2"), ("is_salted", "?"), ("size", "<i4")])
-_SENT = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("passages", pa.binary()), ("contents", pa.binary())])
-# A row holds either the ``runs`` that a block loses, or one ``window`` that goes on to the final.
-_VERDICTS = pa.schema(
-    [("block", pa.int64()), ("runs", pa.binary()), ("window", pa.binary())]
-    + [("doc", pa.int64()), ("row", pa.int32()), ("start", pa.int32())]
-)
+# A passage as sent. Its ``size`` is that of its text, and 0 if it is already known to be a later copy.
+_CLAIM = np.dtype([*RUN.descr, ("block", "<i8"), ("doc", "<i8"), ("bucket", "<u2"), ("size", "<i4")])
+_SENT = pa.schema([("shard", pa.int64()), ("size", pa.int64()), ("claims", pa.binary()), ("contents", pa.binary())])
+_LOST = pa.schema([("block", pa.int64()), ("runs", pa.binary())])
 _LONGEST_RUN = 64
 _WINDOWS_AT_ONCE = 1 << 17
 
@@ -93,7 +89,7 @@ class Method(ABC):
 
     @abstractmethod
     def classify(self, windows: Windows, buckets: np.ndarray) -> np.ndarray:
-        """A number below their count for each window, equal just for equal windows. Those share a bucket."""
+        """A small number for each window, equal just for equal windows. Those share a bucket."""
 
     @abstractmethod
     def remove(self, texts: pa.Array, runs: np.ndarray) -> list[pa.Array | np.ndarray]:
@@ -107,13 +103,11 @@ def remove_repeats(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
     n_shards = max(math.ceil(corpus_bytes / sizes.shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _judge_shard(method, pa.Table.from_batches(batches))
+        yield from _judge_shard(method, _arrivals(batches, 2 * sizes.shard_bytes))
 
     estimates = estimate_counts(blocks, method.sketch_keys, n_shards)
     sent = deliver(blocks, estimates, partial(_send, method, n_shards, sizes.passages_per_anchor), _SENT)
-    verdicts = materialize(sent.groupBy("shard").applyInArrow(judge, from_arrow_schema(_VERDICTS)))
-    lost = verdicts.where(F.col("runs").isNotNull()).select("block", "runs")
-    lost = lost.unionByName(_beaten_finalists(verdicts, method), allowMissingColumns=True)
+    lost = sent.groupBy("shard").applyInArrow(judge, from_arrow_schema(_LOST))
     return deliver(blocks, lost, partial(_remove, method), pa.schema([("doc_id", pa.int64()), *method.result]))
 
 
@@ -165,94 +159,111 @@ class Removal:
 
 
 def _send(method: Method, n_shards: int, crowd: int, block: Block, messages: pa.Table) -> pa.Table:
-    """A block's passages by shard. Later copies of one have already lost, and go without their text."""
+    """A block's passages by shard."""
     estimates = Estimates(messages, n_shards)
     runs, anchors, contents = method.candidates(block.texts, estimates)
     doc = block.doc_ids.fill_null(LAST_ID).to_numpy()[runs["row"]]
-    has_lost = _is_later(_seniority(method, doc, runs["start"]), contents.dictionary_encode().indices.to_numpy())
-    contents = pc.if_else(has_lost, pa.scalar(b"", contents.type), contents)
+    fields = {name: runs[name] for name in RUN.names}
+    claims = make_records(_CLAIM, **fields, block=block.number, doc=doc, bucket=0, size=0)
+
+    has_lost = _is_later(_seniority(method, claims), _codes(contents))
+    is_split = ~has_lost & (estimates(anchors) > crowd)
+    whole = np.flatnonzero(~is_split)
+    sent = [_by_shard(claims[whole], anchors[whole], contents.take(whole), has_lost[whole], n_shards)]
+    claims, contents = claims[is_split], contents.filter(is_split)
+    for some in portions(claims["count"], _WINDOWS_AT_ONCE):
+        singles, windows = _single_windows(claims[some]), cut_binary(*method.windows(contents[some]))
+        has_lost = _is_later(_seniority(method, singles), _codes(windows))
+        sent.append(_by_shard(singles, hash_binary(windows), windows, has_lost, n_shards))
+    return pa.concat_tables(sent)
+
+
+def _single_windows(claims: np.ndarray) -> np.ndarray:
+    singles = claims.repeat(claims["count"])
+    singles["start"], singles["count"] = ranges(claims["start"], claims["count"]), 1
+    return singles
 
-    n_salts = -(-estimates(anchors) // crowd)
-    salts = scramble(np.arange(len(runs), dtype=np.uint64) + np.uint64(block.number)) % n_salts.astype(np.uint64)
-    routes = np.where(has_lost, np.uint64(block.number), scramble(anchors) + salts)
-    passages = make_records(
-        _PASSAGE,
-        **{name: runs[name] for name in RUN.names},
-        doc=doc,
-        bucket=scramble(anchors) * ~has_lost,
-        is_salted=n_salts > 1,
-        size=pc.binary_length(contents).to_numpy(),
-    )
-    parcels = Parcels(scramble(routes) % np.uint64(n_shards))
-    packed = parcels.of_records(passages), parcels.of_binaries(contents)
-    return pa.table([parcels.addresses, np.full(len(parcels.addresses), block.number), *packed], _SENT.names)
-
-
-def _judge_shard(method: Method, sent: pa.Table) -> Iterator[pa.RecordBatch]:
-    passages, sizes = open_records(sent["passages"], _PASSAGE)
-    contents, blocks = open_binaries(sent["contents"], passages["size"]), sent["block"].to_numpy().repeat(sizes)
-    seniority = _seniority(method, passages["doc"], passages["start"])
-    has_lost = (passages["size"] == 0) | _is_later(seniority, contents.dictionary_encode().indices.to_numpy())
-    losers = np.flatnonzero(has_lost)
-    lost = [(losers, passages["start"][losers], passages["count"][losers])]
-
-    for chosen in _by_buckets(passages, np.flatnonzero(~has_lost)):
-        counts = passages["count"][chosen]
-        owner, offset = chosen.repeat(counts), ranges(np.zeros_like(chosen), counts)
-        windows = method.windows(contents.take(chosen))
-        classes = method.classify(windows, passages["bucket"][chosen].repeat(counts))
-        is_later = _is_later(seniority[chosen].repeat(counts) + offset * method.within_document, classes)
-        starts = passages["start"][chosen].repeat(counts) + offset
-
-        heads = np.flatnonzero(run_heads(owner, is_later))
-        runs = (owner[heads], starts[heads], np.diff(heads, append=len(owner)))
-        lost.append(tuple(column[is_later[heads]] for column in runs))
-
-        final = np.flatnonzero(passages["is_salted"][chosen].repeat(counts) & ~is_later)
-        if len(final):
-            window = cut_binary(windows.data, windows.starts[final], windows.ends[final])
-            doc, row = (passages[name][owner[final]] for name in ("doc", "row"))
-            yield _verdicts(block=blocks[owner[final]], window=window, doc=doc, row=row, start=starts[final])
-
-    owner, starts, counts = map(np.concatenate, zip(*lost))
-    parcels = Parcels(blocks[owner])
-    runs = make_records(RUN, row=passages["row"][owner], start=starts, count=counts)
-    yield _verdicts(block=parcels.addresses, runs=parcels.of_records(runs))
-
-
-def _by_buckets(passages: np.ndarray, chosen: np.ndarray) -> Iterator[np.ndarray]:
-    """The chosen passages, a few whole buckets at a time."""
-    chosen = chosen[np.argsort(passages["bucket"][chosen], kind="stable")]
-    bounds = np.append(np.flatnonzero(run_heads(passages["bucket"][chosen])), len(chosen))
-    for buckets in portions(np.diff(offsets_of(passages["count"][chosen])[bounds]), _WINDOWS_AT_ONCE):
-        yield chosen[bounds[buckets.start] : bounds[buckets.stop]]
-
-
-def _seniority(method: Method, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+
+def _by_shard(claims: np.ndarray, anchors: np.ndarray, contents: pa.Array, has_lost: np.ndarray, n: int) -> pa.Table:
+    """Parcels for the shards. What has already lost goes without its text, only to come back with the verdicts."""
+    contents = pc.if_else(has_lost, pa.scalar(b"", contents.type), contents)
+    routes = scramble(np.where(has_lost, claims["block"].astype(np.uint64), anchors))
+    claims["bucket"], claims["size"] = routes, pc.binary_length(contents).to_numpy()
+    parcels = Parcels(scramble(routes) % np.uint64(n))
+    sizes = parcels.sums(claims["size"] + claims.itemsize)
+    return pa.table([parcels.addresses, sizes, parcels.of_records(claims), parcels.of_binaries(contents)], schema=_SENT)
+
+
+def _judge_shard(method: Method, arrivals: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    claims, codes, distinct = np.empty(0, _CLAIM), np.empty(0, np.int32), pa.array([], pa.large_binary())
+    for sent in arrivals:
+        arrived, _ = open_records(sent["claims"], _CLAIM)
+        coded = pa.concat_arrays([distinct, open_binaries(sent["contents"], arrived["size"])]).dictionary_encode()
+        claims, codes = np.append(claims, arrived), np.append(codes, coded.indices[len(distinct) :])
+        has_lost = (claims["size"] == 0) | _is_later(_seniority(method, claims), codes)
+        yield _verdicts(claims[has_lost])
+        claims, codes, distinct = claims[~has_lost], codes[~has_lost], coded.dictionary
+
+    lost = [_later_windows(method, claims[some], distinct.take(codes[some])) for some in _by_buckets(claims)]
+    yield _verdicts(np.concatenate([claims[:0], *lost]))
+
+
+def _arrivals(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """A shard's parcels in lots of about ``limit`` bytes once opened."""
+    waiting, size = [], 0
+    for batch in batches:
+        for rows in portions(batch["size"].to_numpy(), limit):
+            waiting.append(batch[rows])
+            size += pc.sum(batch["size"][rows]).as_py()
+            if size >= limit:
+                yield pa.Table.from_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _by_buckets(claims: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of the claims, a few whole buckets at a time."""
+    order = np.argsort(claims["bucket"], kind="stable")
+    bounds = np.append(np.flatnonzero(run_heads(claims["bucket"][order])), len(order))
+    for buckets in portions(np.diff(offsets_of(claims["count"][order])[bounds]), _WINDOWS_AT_ONCE):
+        yield order[bounds[buckets.start] : bounds[buckets.stop]]
+
+
+def _later_windows(method: Method, claims: np.ndarray, contents: pa.Array) -> np.ndarray:
+    """The parts of the claims whose windows equal earlier ones."""
+    counts = claims["count"]
+    owner, offset = np.arange(len(claims)).repeat(counts), ranges(np.zeros(len(claims), np.int64), counts)
+    classes = method.classify(method.windows(contents), claims["bucket"].repeat(counts))
+    is_later = _is_later(_seniority(method, claims).repeat(counts) + offset * method.within_document, classes)
+
+    heads = np.flatnonzero(run_heads(owner, is_later))
+    parts = claims[owner[heads]]
+    parts["start"], parts["count"] = parts["start"] + offset[heads], np.diff(heads, append=len(owner))
+    return parts[is_later[heads]]
+
+
+def _codes(contents: pa.Array) -> np.ndarray:
+    return contents.dictionary_encode().indices.to_numpy()
+
+
+def _seniority(method: Method, claims: np.ndarray) -> np.ndarray:
     """One number that is smaller for what counts as earlier."""
-    return (np.unique(doc, return_inverse=True)[1] << 32) + start * method.within_document
+    return (np.unique(claims["doc"], return_inverse=True)[1] << 32) + claims["start"] * method.within_document
 
 
 def _is_later(seniority: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    earliest = np.full(len(classes), LAST_ID)
+    earliest = np.full(classes.max(initial=0) + 1, LAST_ID)
     np.minimum.at(earliest, classes, seniority)
     return seniority > earliest[classes]
 
 
-def _verdicts(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    nothing = pa.nulls(len(columns["block"]))
-    return pa.record_batch({name: columns.get(name, nothing) for name in _VERDICTS.names}).cast(_VERDICTS)
-
-
-def _beaten_finalists(verdicts: DataFrame, method: Method) -> DataFrame:
-    finalists = verdicts.where(F.col("window").isNotNull())
-    seniority = F.struct("doc", "start") if method.within_document else F.col("doc")
-    earliest = materialize(finalists.groupBy("window").agg(F.min(seniority).alias("earliest")))
-    beaten = lookup_join(finalists, earliest, ["window"]).where(seniority > F.col("earliest"))
-    return beaten.select("block", "row", "start")
+def _verdicts(lost: np.ndarray) -> pa.RecordBatch:
+    parcels, runs = Parcels(lost["block"]), make_records(RUN, **{name: lost[name] for name in RUN.names})
+    return pa.record_batch([parcels.addresses, parcels.of_records(runs)], _LOST)
 
 
 def _remove(method: Method, block: Block, lost: pa.Table) -> pa.Table:
-    single = make_records(RUN, **{name: lost[name].drop_null().to_numpy() for name in ("row", "start")}, count=1)
-    runs = np.append(open_records(lost["runs"].drop_null(), RUN)[0], single)
-    return pa.table([block.doc_ids, *method.remove(block.texts, runs)], ["doc_id", *method.result.names])
+    results = method.remove(block.texts, open_records(lost["runs"], RUN)[0])
+    rows = np.arange(len(block.texts)).repeat(block.copies.to_numpy())
+    return pa.table([block.doc_ids, *results], ["doc_id", *method.result.names]).take(rows)

@@ -6,9 +6,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from wakeline.llm.arrays import as_binary, flatten_binary, split_binary
+from wakeline.llm.arrays import as_binary, flatten_binary, hash_binary, split_binary
 
 _SPACE = 0x20
 _WHITESPACE = b" \t\n\v\f\r"
@@ -55,9 +54,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of every word."""
-        coded = split_binary(self.normal, self.starts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+        return hash_binary(split_binary(self.normal, self.starts))
 
     def source_spans(self, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and exclusive end, in code points of their own text, of the word ranges ``[first, stop)``."""
