@@ -1,4 +1,4 @@
-"""Web archives, by round trips. All pages and the damaged archive are made up."""
+"""Web archives, written and read back. All pages and the damaged archive are made up."""
 
 import base64
 import gzip
@@ -74,7 +74,7 @@ def test_a_plain_archive_of_another_writer_with_an_orphan(spark, tmp_path):
     (tmp_path / "other.warc").write_bytes(
         b"WARC/1.0\r\nwarc-type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
         b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <a>\r\nWARC-Payload-Digest:\r\n sha1:abc\r\n"
-        b"Content-Length: 0\r\n\r\n\r\n\r\n"
+        b"WARC-Page-ID: no-number\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
     )
     assert read_back(spark, tmp_path) == [(None, None, None, "ABC", "revisit", None)]
     with pytest.raises(ValueError, match="<a>"):

@@ -102,10 +102,11 @@ def _to_record(fields: dict[str, str], block: bytes) -> Record:
     if fields.get("content-type", "").startswith("application/http"):
         head, _, payload = block.partition(_BLANK_LINE)
     declared = fields.get("warc-payload-digest", "").rpartition(":")[2].upper() or None
+    page_id = fields.get("warc-page-id", "")
     return Record(
         record_type=fields.get("warc-type"),
         record_id=fields.get("warc-record-id"),
-        page_id=int(fields["warc-page-id"]) if "warc-page-id" in fields else None,
+        page_id=int(page_id) if re.fullmatch("-?[0-9]{1,19}", page_id) else None,
         url=fields.get("warc-target-uri"),
         date=fields.get("warc-date"),
         payload_digest=declared if fields.get("warc-type") == "revisit" else payload_digest(payload),
