@@ -11,6 +11,7 @@ from tests.llm.corpora import plain_words
 from tests.llm.test_pii import BASE
 from tests.llm.test_simhash import all_pairs_components, simhash
 from wakeline.llm import queries
+from wakeline.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +79,8 @@ def test_toxicity_grades_cover_every_document(spark, folder, texts):
     rows = queries.toxicity_grades(spark, folder).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     assert {row.toxic for row in rows} == {False, True} and all(row.p_toxic <= row.severity <= 2 for row in rows)
+
+
+def test_the_command_line_writes_a_whole_result(spark, folder, texts, tmp_path):
+    main(["license_notices", f"--data={folder}", f"--output={tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(texts)

@@ -39,7 +39,7 @@ class PiiModel(NamedTuple):
 def fit_pii(docs: DataFrame, max_training_rows: int = 50_000, seed: int = 0) -> PiiModel:
     """Learn from the candidate spans in all texts, without labels. No candidates give a model that adds no span.
 
-    Reliabilities come from all spans; the driver gets one count for each rule and combination of votes, some
+    Reliabilities come from all spans; one count is collected for each rule and combination of votes, some
     thousands at most. The classifier learns from a seeded sample of ``max_training_rows`` distinct feature rows.
     """
     spans = docs.select(F.explode_outer(_candidates(F.col("text"))).alias("span"))
@@ -75,7 +75,7 @@ def redact_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5) -> Data
 
 
 def _candidates(text: Column) -> Column:
-    def judged(number: int, span: Column) -> Column:
+    def voted_on(number: int, span: Column) -> Column:
         return F.struct(
             F.lit(number).alias("rule"),
             span.dropFields("value", "before", "after").alias("place"),
@@ -85,7 +85,7 @@ def _candidates(text: Column) -> Column:
 
     def of_rule(number: int, hints: Column) -> Column:
         rule = RULES[number]
-        found = F.transform(find_matches(text, rule.pattern, _CONTEXT), lambda span: judged(number, span))
+        found = F.transform(find_matches(text, rule.pattern, _CONTEXT), lambda span: voted_on(number, span))
         return F.when(hints[rule.hint], found) if rule.hint else found
 
     return let(

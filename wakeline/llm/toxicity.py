@@ -53,7 +53,7 @@ def fit_toxicity(
     """Learn from the documents that have a ``grade``: 0 for clean, and higher integers for more severe.
 
     The fit uses a seeded sample of at most ``max_training_rows`` of them, and the ``max_terms`` terms that are most
-    associated with high grades. So the driver holds no more than their product, whatever the corpus size.
+    associated with high grades. So no more entries than their product are collected, whatever the corpus size.
 
     Labels with a null id, or a null or negative grade, are ignored. An id counts once, with its highest grade and
     one of its texts, and so do exact copies of a text. Grades need not be consecutive. With only one grade the
@@ -85,9 +85,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that ``score_toxicity`` does not flag, with their own columns unchanged."""
-    verdict = free_name(docs, "verdict")
-    scored = docs.withColumn(verdict, text_function(partial(_score, model, threshold), _SEVERITY)("text"))
-    return scored.where(~F.col(verdict).toxic).drop(verdict)
+    rating = free_name(docs, "rating")
+    scored = docs.withColumn(rating, text_function(partial(_score, model, threshold), _SEVERITY)("text"))
+    return scored.where(~F.col(rating).toxic).drop(rating)
 
 
 def _training_rows(docs: DataFrame, grades: DataFrame, max_rows: int, seed: int) -> DataFrame:
