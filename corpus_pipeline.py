@@ -4,12 +4,15 @@ Each stage takes all that the one before it kept, and finds any other table that
 Further columns pass through unchanged whatever their names, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import decontamination, mixing, pii, simhash, toxicity
 from wakeline.llm.queries import read_table, standard_mix
-from wakeline.runtime.scratch import materialize
+from wakeline.runtime.scratch import materialize, tidy_steps
+from wakeline.runtime.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Turn the documents in one folder into a training mix in another."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix as Parquet")
+    options = parser.parse_args()
+    spark = build_session("wakeline-corpus")
+    with tidy_steps(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
