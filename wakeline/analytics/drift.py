@@ -72,8 +72,8 @@ def _json_type(value: str) -> Column:
 def _status() -> Column:
     texts = [field.path for field in FRAME_FIELDS.values() if field.type == "string"]
     expected = F.when(F.col("path").isin(texts), "string").otherwise("number")
-    verdicts = (
+    cases = (
         (~F.col("path").isin([field.path for field in FRAME_FIELDS.values()]), "undeclared"),
         (F.col("json_type").isin(expected, "null"), "ok"),
     )
-    return first_match(verdicts, "wrong type")
+    return first_match(cases, "wrong type")

@@ -40,5 +40,5 @@ def split(rows: DataFrame, hot: DataFrame) -> Split:
     If the list turns out empty, adaptive execution takes the hot side out of the plan.
     """
     listed = F.broadcast(hot.toDF(*(f"hot_{name}" for name in hot.columns)))
-    is_listed = [F.col(name).eqNullSafe(F.col(f"hot_{name}")) for name in hot.columns]
+    is_listed = [F.col(name).eqNullSafe(listed[f"hot_{name}"]) for name in hot.columns]
     return Split(rows.join(listed, is_listed, "left_semi"), rows.join(listed, is_listed, "left_anti"))

@@ -88,7 +88,7 @@ def _thin_pieces(reports: pa.RecordBatch, opens: np.ndarray, tolerance_nm: float
         east = longitude[before] + share * ((longitude[after] - longitude[before] + 180) % 360 - 180)
         error = _distance_nm(north, east, latitude[unsure], longitude[unsure])
 
-        # Half way round the globe there is no short way to replay along.
+        # Across half the globe there is no short way to replay along.
         is_off = (error > tolerance_nm * (1 - 1e-9)) | (np.abs(longitude[after] - longitude[before]) == 180)
         # The worst report can lie at the end of its stretch every time. Halving then bounds the steps.
         urgency = error if steps < _GREEDY_STEPS else -np.abs(2 * unsure - before - after)

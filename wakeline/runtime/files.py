@@ -32,7 +32,7 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        # One string for the whole folder, as every call into the JVM costs a round trip.
+        # One string for the whole folder, as every call into the JVM is slow.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._hadoop_path))
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
