@@ -9,4 +9,5 @@ import sys
 from pyspark import cloudpickle
 
 # Task functions travel with their code, so executors need the third-party packages but not this one.
+# They must therefore refer to imported names, not to whole modules, which would bring the rest of the library along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -108,4 +108,4 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_portions(texts: pa.Array, limit: int = 1 << 20) -> Iterator[slice]:
     """Slices of about ``limit`` bytes, which keep working arrays small whatever Spark's batch size is."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    return portions(pc.binary_length(as_binary(texts)).to_numpy() + 1, limit)

@@ -102,12 +102,12 @@ def remove_repeats(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
     corpus_bytes = blocks.agg(F.sum("size")).first()[0] or 0
     n_shards = max(math.ceil(corpus_bytes / sizes.shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _judge_shard(method, _arrivals(batches, 2 * sizes.shard_bytes))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _compare_in_shard(method, _arrivals(batches, 2 * sizes.shard_bytes))
 
     estimates = estimate_counts(blocks, method.sketch_keys, n_shards)
     sent = deliver(blocks, estimates, partial(_send, method, n_shards, sizes.passages_per_anchor), _SENT)
-    lost = sent.groupBy("shard").applyInArrow(judge, from_arrow_schema(_LOST))
+    lost = sent.groupBy("shard").applyInArrow(compare, from_arrow_schema(_LOST))
     return deliver(blocks, lost, partial(_remove, method), pa.schema([("doc_id", pa.int64()), *method.result]))
 
 
@@ -185,7 +185,7 @@ def _single_windows(claims: np.ndarray) -> np.ndarray:
 
 
 def _by_shard(claims: np.ndarray, anchors: np.ndarray, contents: pa.Array, has_lost: np.ndarray, n: int) -> pa.Table:
-    """Parcels for the shards. What has already lost goes without its text, only to come back with the verdicts."""
+    """Parcels for the shards. What has already lost goes without its text, only to come back with the other losses."""
     contents = pc.if_else(has_lost, pa.scalar(b"", contents.type), contents)
     routes = scramble(np.where(has_lost, claims["block"].astype(np.uint64), anchors))
     claims["bucket"], claims["size"] = routes, pc.binary_length(contents).to_numpy()
@@ -194,18 +194,18 @@ def _by_shard(claims: np.ndarray, anchors: np.ndarray, contents: pa.Array, has_l
     return pa.table([parcels.addresses, sizes, parcels.of_records(claims), parcels.of_binaries(contents)], schema=_SENT)
 
 
-def _judge_shard(method: Method, arrivals: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+def _compare_in_shard(method: Method, arrivals: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
     claims, codes, distinct = np.empty(0, _CLAIM), np.empty(0, np.int32), pa.array([], pa.large_binary())
     for sent in arrivals:
         arrived, _ = open_records(sent["claims"], _CLAIM)
         coded = pa.concat_arrays([distinct, open_binaries(sent["contents"], arrived["size"])]).dictionary_encode()
         claims, codes = np.append(claims, arrived), np.append(codes, coded.indices[len(distinct) :])
         has_lost = (claims["size"] == 0) | _is_later(_seniority(method, claims), codes)
-        yield _verdicts(claims[has_lost])
+        yield _by_block(claims[has_lost])
         claims, codes, distinct = claims[~has_lost], codes[~has_lost], coded.dictionary
 
     lost = [_later_windows(method, claims[some], distinct.take(codes[some])) for some in _by_buckets(claims)]
-    yield _verdicts(np.concatenate([claims[:0], *lost]))
+    yield _by_block(np.concatenate([claims[:0], *lost]))
 
 
 def _arrivals(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
@@ -258,7 +258,7 @@ def _is_later(seniority: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return seniority > earliest[classes]
 
 
-def _verdicts(lost: np.ndarray) -> pa.RecordBatch:
+def _by_block(lost: np.ndarray) -> pa.RecordBatch:
     parcels, runs = Parcels(lost["block"]), make_records(RUN, **{name: lost[name] for name in RUN.names})
     return pa.record_batch([parcels.addresses, parcels.of_records(runs)], _LOST)
 

@@ -7,13 +7,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wakeline.llm import repeats
 from wakeline.llm.arrays import cut_binary, sliding_hashes, sliding_minima, split_binary
 from wakeline.llm.count_min import Estimates
+from wakeline.llm.repeats import (
+    SPANS,
+    Method,
+    Passages,
+    Removal,
+    Sizes,
+    Windows,
+    anchor_runs,
+    remove_repeats,
+    run_extents,
+    window_places,
+)
 from wakeline.llm.words import VERBATIM, Words
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 20, sizes: repeats.Sizes = repeats.Sizes()) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 20, sizes: Sizes = Sizes()) -> DataFrame:
     """Remove each word inside a run of ``window`` words that also starts earlier in the corpus.
 
     Words are split at ASCII whitespace and compared unchanged. Earlier means a smaller ``doc_id``, or the same id
@@ -28,40 +39,40 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, sizes: repeats.Size
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    return repeats.remove_repeats(docs, _WordWindows(window), sizes)
+    return remove_repeats(docs, _WordWindows(window), sizes)
 
 
 @dataclass(frozen=True)
-class _WordWindows(repeats.Method):
+class _WordWindows(Method):
     width: int
 
     within_document = True
-    result = pa.schema({"n_words": pa.int64(), "n_removed": pa.int64(), "spans": repeats.SPANS, "text": pa.string()})
+    result = pa.schema({"n_words": pa.int64(), "n_removed": pa.int64(), "spans": SPANS, "text": pa.string()})
 
     def sketch_keys(self, texts: pa.Array) -> np.ndarray:
         words = Words(texts, VERBATIM)
         places, hashes, anchors = self._hashed(words)
-        return np.append(hashes, repeats.anchor_runs(places, anchors, words.bounds)[1])
+        return np.append(hashes, anchor_runs(places, anchors, words.bounds)[1])
 
-    def candidates(self, texts: pa.Array, estimates: Estimates) -> repeats.Passages:
+    def candidates(self, texts: pa.Array, estimates: Estimates) -> Passages:
         words = Words(texts, VERBATIM)
         places, hashes, anchors = self._hashed(words)
         may_repeat = estimates(hashes) > 1
-        runs, anchors = repeats.anchor_runs(places[may_repeat], anchors[may_repeat], words.bounds)
-        first, stop = repeats.run_extents(runs, words.bounds, self.width)
-        return repeats.Passages(runs, anchors, cut_binary(words.normal, words.starts[first], words.starts[stop]))
+        runs, anchors = anchor_runs(places[may_repeat], anchors[may_repeat], words.bounds)
+        first, stop = run_extents(runs, words.bounds, self.width)
+        return Passages(runs, anchors, cut_binary(words.normal, words.starts[first], words.starts[stop]))
 
-    def windows(self, contents: pa.Array) -> repeats.Windows:
+    def windows(self, contents: pa.Array) -> Windows:
         words = Words(contents, VERBATIM)
-        places = repeats.window_places(words.bounds, self.width)
-        return repeats.Windows(words.normal, words.starts[places], words.starts[places + self.width])
+        places = window_places(words.bounds, self.width)
+        return Windows(words.normal, words.starts[places], words.starts[places + self.width])
 
-    def classify(self, windows: repeats.Windows, buckets: np.ndarray) -> np.ndarray:
+    def classify(self, windows: Windows, buckets: np.ndarray) -> np.ndarray:
         return cut_binary(*windows).dictionary_encode().indices.to_numpy()
 
     def remove(self, texts: pa.Array, runs: np.ndarray) -> list[pa.Array | np.ndarray]:
         words = Words(texts, VERBATIM)
-        removal = repeats.Removal(runs, words.bounds, self.width)
+        removal = Removal(runs, words.bounds, self.width)
         kept = split_binary(*removal.rest(words.normal, words.starts)).view(pa.large_string())
         return [words.counts, removal.counts, removal.spans(), pc.ascii_rtrim(kept, " ")]
 
@@ -69,6 +80,6 @@ class _WordWindows(repeats.Method):
         """The first word, the hash and the anchor of every window."""
         anchor_words = max(1, self.width // 5)
         phrases = sliding_hashes(words.hashes(), anchor_words)
-        places = repeats.window_places(words.bounds, self.width)
+        places = window_places(words.bounds, self.width)
         hashes = sliding_hashes(phrases, self.width, anchor_words)[places]
         return places, hashes, sliding_minima(phrases, self.width - anchor_words + 1)[places]

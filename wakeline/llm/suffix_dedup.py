@@ -6,14 +6,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wakeline.llm import arrays, repeats
+from wakeline.llm.arrays import cut_binary, eight_bytes, flatten_binary, sliding_hashes, sliding_minima, split_binary
 from wakeline.llm.count_min import Estimates
 from wakeline.llm.deep_shallow import suffix_ranks
+from wakeline.llm.repeats import (
+    SPANS,
+    Method,
+    Passages,
+    Removal,
+    Sizes,
+    Windows,
+    anchor_runs,
+    remove_repeats,
+    run_extents,
+    window_places,
+)
 
 _BYTES_AT_ONCE = 1 << 16
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50, sizes: repeats.Sizes = repeats.Sizes()) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, sizes: Sizes = Sizes()) -> DataFrame:
     """Remove each UTF-8 byte inside a string of ``length`` bytes that a document with a smaller id also holds.
 
     Strings never cross documents, and are judged on the input, not on what is left. Suffixes that agree in their
@@ -27,38 +39,38 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, sizes: repeats.Size
     """
     if length < 8:
         raise ValueError("a repeated string needs at least eight bytes")
-    return repeats.remove_repeats(docs, _SuffixArrays(length), sizes)
+    return remove_repeats(docs, _SuffixArrays(length), sizes)
 
 
 @dataclass(frozen=True)
-class _SuffixArrays(repeats.Method):
+class _SuffixArrays(Method):
     width: int
 
     within_document = False
-    result = pa.schema({"n_bytes": pa.int64(), "n_removed": pa.int64(), "spans": repeats.SPANS, "kept": pa.binary()})
+    result = pa.schema({"n_bytes": pa.int64(), "n_removed": pa.int64(), "spans": SPANS, "kept": pa.binary()})
 
     def sketch_keys(self, texts: pa.Array) -> np.ndarray:
-        return self._runs(*arrays.flatten_binary(texts))[1]
+        return self._runs(*flatten_binary(texts))[1]
 
-    def candidates(self, texts: pa.Array, estimates: Estimates) -> repeats.Passages:
-        data, bounds = arrays.flatten_binary(texts)
+    def candidates(self, texts: pa.Array, estimates: Estimates) -> Passages:
+        data, bounds = flatten_binary(texts)
         runs, anchors = self._runs(data, bounds)
         may_repeat = estimates(anchors) > 1
         runs, anchors = runs[may_repeat], anchors[may_repeat]
-        return repeats.Passages(runs, anchors, arrays.cut_binary(data, *repeats.run_extents(runs, bounds, self.width)))
+        return Passages(runs, anchors, cut_binary(data, *run_extents(runs, bounds, self.width)))
 
-    def windows(self, contents: pa.Array) -> repeats.Windows:
-        data, bounds = arrays.flatten_binary(contents)
-        places = repeats.window_places(bounds, self.width)
-        return repeats.Windows(data, places, places + self.width)
+    def windows(self, contents: pa.Array) -> Windows:
+        data, bounds = flatten_binary(contents)
+        places = window_places(bounds, self.width)
+        return Windows(data, places, places + self.width)
 
-    def classify(self, windows: repeats.Windows, buckets: np.ndarray) -> np.ndarray:
+    def classify(self, windows: Windows, buckets: np.ndarray) -> np.ndarray:
         return suffix_ranks(windows.data, windows.starts, buckets, self.width)
 
     def remove(self, texts: pa.Array, runs: np.ndarray) -> list[pa.Array | np.ndarray]:
-        data, bounds = arrays.flatten_binary(texts)
-        removal = repeats.Removal(runs, bounds, self.width)
-        return [np.diff(bounds), removal.counts, removal.spans(), arrays.split_binary(*removal.rest(data))]
+        data, bounds = flatten_binary(texts)
+        removal = Removal(runs, bounds, self.width)
+        return [np.diff(bounds), removal.counts, removal.spans(), split_binary(*removal.rest(data))]
 
     def _runs(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All runs of suffixes and their anchors, worked out in stretches that fit the processor's cache."""
@@ -66,9 +78,9 @@ class _SuffixArrays(repeats.Method):
         found = []
         for low in range(0, len(data) + 1, _BYTES_AT_ONCE):
             stretch = data[low : low + _BYTES_AT_ONCE + self.width - 1]
-            hashes = arrays.sliding_hashes(arrays.eight_bytes(stretch).astype(np.uint64), anchor_bytes, covered=8)
-            anchors = arrays.sliding_minima(hashes, self.width - anchor_bytes + 1)
-            places = repeats.window_places(np.clip(bounds - low, 0, len(stretch)), self.width)
-            found.append(repeats.anchor_runs(places + low, anchors[places], bounds))
+            hashes = sliding_hashes(eight_bytes(stretch).astype(np.uint64), anchor_bytes, covered=8)
+            anchors = sliding_minima(hashes, self.width - anchor_bytes + 1)
+            places = window_places(np.clip(bounds - low, 0, len(stretch)), self.width)
+            found.append(anchor_runs(places + low, anchors[places], bounds))
         runs, anchors = map(np.concatenate, zip(*found))
         return runs, anchors
