@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Tests run many plans over few rows, where the optimizing compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # As on a cluster, Python workers do not find the library in their working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
