@@ -8,6 +8,12 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Noting the Python line of every column expression triples the calls into the JVM that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes its plan anew after every stage, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
+    # The jobs add no jars. With one class loader and room to keep it, generated code is compiled once, not for
+    # every stream and step.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
