@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.block_max import NO_SCORE, BlockIndex
 from wakeline.runtime.scratch import materialize
 
+_COMPONENTS_EACH = 1 << 22
 _EXACT_IN_DOUBLES = 2**53
 _LARGEST_DOUBLE = float(np.finfo(float).max)
 
@@ -42,8 +43,7 @@ def search_top_k(
     if min(k, block_size, segment_rows, batch_rows) < 1:
         raise ValueError("k and the sizes must be positive")
     vectors, queries = _usable(vectors), _usable(queries)
-    n_segments = max(1, math.ceil(vectors.count() / segment_rows))
-    n_batches = max(1, math.ceil(queries.count() / batch_rows))
+    n_segments, n_batches = _parts_needed(vectors, segment_rows), _parts_needed(queries, batch_rows)
 
     searched = vectors.select("*", _one_of(n_segments).alias("segment"), _each_of(n_batches).alias("batch"))
     asked = queries.select("*", _each_of(n_segments).alias("segment"), _one_of(n_batches).alias("batch"))
@@ -63,6 +63,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _parts_needed(rows: DataFrame, rows_each: int) -> int:
+    """Enough parts to bound both the rows and the components in one, which matters for long vectors."""
+    n_rows, n_components = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.size("embedding")))).first()
+    return max(1, math.ceil(n_rows / rows_each), math.ceil(n_components / _COMPONENTS_EACH))
+
+
 def _one_of(parts: int) -> Column:
     return F.pmod(F.hash("row"), F.lit(parts))
 
