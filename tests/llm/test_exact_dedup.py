@@ -109,3 +109,11 @@ def test_suffix_ranks_match_a_plain_sort(depth, shallow):
     first_at = {key: rank for rank, key in reversed(list(enumerate(sorted(keys))))}
     ranks = suffix_ranks(np.frombuffer(text, np.uint8), places, places % 3, depth, shallow)
     assert ranks.tolist() == [first_at[key] for key in keys]
+
+
+def test_the_texts_are_shuffled_once_and_nothing_is_broadcast(spark, capsys):
+    result = remove_repeated_words(documents(spark, [(1, "la " * 30), (2, "la " * 30)]))
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert (plan.count("- Exchange"), plan.count("ReusedExchange"), plan.count("Broadcast")) == (5, 1, 0)

@@ -9,7 +9,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -46,15 +46,21 @@ def map_blocks(blocks: DataFrame, work: Callable[[Block], pa.Table], result: pa.
     return blocks.mapInArrow(each_block, from_arrow_schema(result))
 
 
+def by_shard(messages: DataFrame, n_tasks: int) -> GroupedData:
+    """Group by the int ``shard``. Shards are of equal size, so they are dealt to the tasks in turn and not by hash."""
+    return messages.repartitionById(n_tasks, F.col("shard")).groupBy("shard")
+
+
 def deliver(
-    blocks: DataFrame, messages: DataFrame, work: Callable[[Block, pa.Table], pa.Table], result: pa.Schema
+    blocks: DataFrame, messages: DataFrame, n_tasks: int, work: Callable[[Block, pa.Table], pa.Table], result: pa.Schema
 ) -> DataFrame:
     """The rows that ``work`` makes of each block and the ``messages``, if any, that carry its ``block`` number."""
 
     def one_block(stored: pa.Table, received: pa.Table) -> pa.Table:
         return work(_unpack(stored, 0), received).cast(result)
 
-    return blocks.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(one_block, from_arrow_schema(result))
+    blocks, messages = (side.repartition(n_tasks, "block").groupBy("block") for side in (blocks, messages))
+    return blocks.cogroup(messages).applyInArrow(one_block, from_arrow_schema(result))
 
 
 def _pack(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,22 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.arrays import scramble
-from wakeline.llm.blocks import map_blocks
+from wakeline.llm.blocks import by_shard, map_blocks
 from wakeline.llm.parcels import Parcels, make_records, open_records
 
 _DEPTH = 3
 _CELLS_PER_KEY = 2
 # A key's slot decides its cell in every row of its shard.
 _COUNT = np.dtype([("slot", "<u4"), ("count", "<u4")])
-_PARTS = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("counts", pa.binary())])
+_PARTS = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("counts", pa.binary())])
 _SLOT_BITS = np.uint64(32)
 _MAX_COUNT = 2**32 - 1
 
 
-def estimate_counts(blocks: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_shards: int) -> DataFrame:
+def estimate_counts(
+    blocks: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_shards: int, n_tasks: int
+) -> DataFrame:
     """Sketch the 64-bit keys of all texts. The result holds messages from which each block gets its ``Estimates``."""
     parts = map_blocks(blocks, lambda block: sketch_parts(block.number, keys_of(block.texts), n_shards), _PARTS)
-    return parts.groupBy("shard").applyInArrow(merge_shard, from_arrow_schema(_PARTS))
+    return by_shard(parts, n_tasks).applyInArrow(merge_shard, from_arrow_schema(_PARTS))
 
 
 def sketch_parts(block: int, keys: np.ndarray, n_shards: int) -> pa.Table:

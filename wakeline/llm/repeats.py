@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.arrays import cut_binary, hash_binary, merge_spans, offsets_of, portions, ranges, run_heads, scramble
-from wakeline.llm.blocks import Block, deliver, store_blocks
+from wakeline.llm.blocks import Block, by_shard, deliver, store_blocks
 from wakeline.llm.count_min import Estimates, estimate_counts
 from wakeline.llm.parcels import Parcels, make_records, open_binaries, open_records
 from wakeline.llm.rows import LAST_ID
@@ -37,8 +37,9 @@ SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 # A passage as sent. Its ``size`` is that of its text, and 0 if it is already known to be a later copy.
 _CLAIM = np.dtype([*RUN.descr, ("block", "<i8"), ("doc", "<i8"), ("bucket", "<u2"), ("size", "<i4")])
-_SENT = pa.schema([("shard", pa.int64()), ("size", pa.int64()), ("claims", pa.binary()), ("contents", pa.binary())])
+_SENT = pa.schema([("shard", pa.int32()), ("size", pa.int64()), ("claims", pa.binary()), ("contents", pa.binary())])
 _LOST = pa.schema([("block", pa.int64()), ("runs", pa.binary())])
+_TASKS_PER_CORE = 32
 _LONGEST_RUN = 64
 _WINDOWS_AT_ONCE = 1 << 17
 
@@ -99,16 +100,20 @@ class Method(ABC):
 def remove_repeats(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
     """The ``doc_id`` and the method's result for every row."""
     blocks = store_blocks(docs, sizes.block_bytes)
-    corpus_bytes = blocks.agg(F.sum("size")).first()[0] or 0
-    n_shards = max(math.ceil(corpus_bytes / sizes.shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    n_blocks, corpus_bytes = blocks.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(corpus_bytes / sizes.shard_bytes), cores)
+    most_tasks = max(_TASKS_PER_CORE * cores, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shard_tasks, block_tasks = (min(max(parts, cores), most_tasks) for parts in (n_shards, n_blocks))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _compare_in_shard(method, _arrivals(batches, 2 * sizes.shard_bytes))
 
-    estimates = estimate_counts(blocks, method.sketch_keys, n_shards)
-    sent = deliver(blocks, estimates, partial(_send, method, n_shards, sizes.passages_per_anchor), _SENT)
-    lost = sent.groupBy("shard").applyInArrow(compare, from_arrow_schema(_LOST))
-    return deliver(blocks, lost, partial(_remove, method), pa.schema([("doc_id", pa.int64()), *method.result]))
+    estimates = estimate_counts(blocks, method.sketch_keys, n_shards, shard_tasks)
+    sent = deliver(blocks, estimates, block_tasks, partial(_send, method, n_shards, sizes.passages_per_anchor), _SENT)
+    lost = by_shard(sent, shard_tasks).applyInArrow(compare, from_arrow_schema(_LOST))
+    result = pa.schema([("doc_id", pa.int64()), *method.result])
+    return deliver(blocks, lost, block_tasks, partial(_remove, method), result)
 
 
 def anchor_runs(places: np.ndarray, anchors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,12 +174,12 @@ def _send(method: Method, n_shards: int, crowd: int, block: Block, messages: pa.
     has_lost = _is_later(_seniority(method, claims), _codes(contents))
     is_split = ~has_lost & (estimates(anchors) > crowd)
     whole = np.flatnonzero(~is_split)
-    sent = [_by_shard(claims[whole], anchors[whole], contents.take(whole), has_lost[whole], n_shards)]
+    sent = [_parcels(claims[whole], anchors[whole], contents.take(whole), has_lost[whole], n_shards)]
     claims, contents = claims[is_split], contents.filter(is_split)
     for some in portions(claims["count"], _WINDOWS_AT_ONCE):
         singles, windows = _single_windows(claims[some]), cut_binary(*method.windows(contents[some]))
         has_lost = _is_later(_seniority(method, singles), _codes(windows))
-        sent.append(_by_shard(singles, hash_binary(windows), windows, has_lost, n_shards))
+        sent.append(_parcels(singles, hash_binary(windows), windows, has_lost, n_shards))
     return pa.concat_tables(sent)
 
 
@@ -184,7 +189,7 @@ def _single_windows(claims: np.ndarray) -> np.ndarray:
     return singles
 
 
-def _by_shard(claims: np.ndarray, anchors: np.ndarray, contents: pa.Array, has_lost: np.ndarray, n: int) -> pa.Table:
+def _parcels(claims: np.ndarray, anchors: np.ndarray, contents: pa.Array, has_lost: np.ndarray, n: int) -> pa.Table:
     """Parcels for the shards. What has already lost goes without its text, only to come back with the other losses."""
     contents = pc.if_else(has_lost, pa.scalar(b"", contents.type), contents)
     routes = scramble(np.where(has_lost, claims["block"].astype(np.uint64), anchors))
