@@ -55,7 +55,12 @@ def measured(rows: DataFrame) -> DataFrame:
     list drawn from terabytes is a few megabytes.
     """
     is_stored = _optimized_plan(rows).children().isEmpty() and bool(rows.inputFiles())
-    return rows if _size_in_bytes(rows) <= _SMALL_BYTES or is_stored else materialize(rows)
+    return rows if size_in_bytes(rows) <= _SMALL_BYTES or is_stored else materialize(rows)
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The size of the files for a stored table, else Spark's estimate."""
+    return int(_optimized_plan(rows).stats().sizeInBytes())
 
 
 def grid_index(boxes: DataFrame, per_degree: float, *key: str) -> DataFrame:
@@ -128,18 +133,13 @@ def as_of_join(
 def _fits_broadcast(rows: DataFrame, hand_kept: bool) -> bool:
     """Whether ``measured`` rows are within the limits. A limit of 0 rows rules out every broadcast."""
     max_rows = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    size = _size_in_bytes(rows)
+    size = size_in_bytes(rows)
     if max_rows <= 0 or size > _MAX_BROADCAST_BYTES:
         return False
     # A few megabytes of Parquet can hold tens of millions of keys. One task counts them from the files' footers.
     return (hand_kept and size <= _SMALL_BYTES) or rows.coalesce(1).count() <= max_rows
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The size of the files for a stored table, else Spark's estimate."""
-    return int(_optimized_plan(rows).stats().sizeInBytes())
-
-
 def _optimized_plan(rows: DataFrame) -> JavaObject:
     # PySpark can print a plan's statistics, but has no public way to return them.
     return rows._jdf.queryExecution().optimizedPlan()
