@@ -69,5 +69,14 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert dict(cycled_weights(sources, (5, 2, 1)).collect()) == {"B": 5, "b": 2, "￮": 1, "🚢": 5, None: 2}
 
 
+def test_the_cycle_runs_on_from_one_range_of_sources_to_the_next(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    weights = cycled_weights(session.range(1000).selectExpr("concat('host-', id) AS source"), (5, 2, 1))
+    names = sorted(f"host-{number}" for number in range(1000))
+    assert len(weights.inputFiles()) > 1
+    assert dict(weights.collect()) == {name: (5, 2, 1)[place % 3] for place, name in enumerate(names)}
+
+
 def test_no_documents(spark):
     assert plan_mix(spark.createDataFrame([], SOURCED), partial(cycled_weights, cycle=(1,))).collect() == []

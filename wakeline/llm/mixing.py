@@ -1,6 +1,7 @@
 """Mixing sources to target weights: capped water-filling, then seeded whole and fractional repetitions."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,9 +67,17 @@ def repeat_documents(planned: DataFrame) -> DataFrame:
 
 
 def cycled_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Deal the weights of ``cycle`` again and again to the sources, in the order of their names with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return sources.withColumn("weight", F.get(F.lit([float(weight) for weight in cycle]), turn))
+    """Deal the weights of ``cycle`` again and again to the sources, in the order of their names with null last.
+
+    There may be as many sources as web hosts. They are ranked in ranges, and only a count for each is collected.
+    """
+    by_name = F.asc_nulls_last("source")
+    ranged = materialize(sources.repartitionByRange(by_name).select("source", F.spark_partition_id().alias("range")))
+    counts = dict(ranged.groupBy("range").count().collect())
+    before = list(accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0))
+    rank = F.get(F.lit(before), "range") + F.row_number().over(Window.partitionBy("range").orderBy(by_name))
+    weight = F.get(F.lit([float(weight) for weight in cycle]), ((rank - 1) % len(cycle)).cast("int"))
+    return ranged.select("source", weight.alias("weight"))
 
 
 def _source_key() -> Column:
