@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import decontamination, mixing, pii, simhash, toxicity
-from wakeline.llm.queries import read_table, standard_mix
+from wakeline.llm.queries import STANDARD_MIX, read_table
 from wakeline.runtime.scratch import materialize, tidy_steps
 from wakeline.runtime.session import build_session
 
@@ -50,8 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source, texts without words are left out, and repeated rows are taken equally often.
     """
-    planned = standard_mix(docs.select("doc_id", "text", "source", F.struct("*").dropFields("epoch").alias("row")))
-    return mixing.repeat_documents(planned).select("row.*", "epoch")
+    rows = docs.select("doc_id", "text", "source", F.struct("*").dropFields("epoch").alias("row"))
+    return mixing.repeat_documents(mixing.plan_mix(rows, **STANDARD_MIX)).select("row.*", "epoch")
 
 
 STAGES = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import with_clashing_columns
-from wakeline.llm.mixing import cycled_weights, plan_mix, repeat_documents
+from wakeline.llm.mixing import cycled_weights, mix_manifest, plan_mix, repeat_documents
 
 SOURCED = "doc_id long, text string, source string"
 WEIGHTS = "source string, weight double"
@@ -54,6 +54,8 @@ def test_the_fraction_is_a_prefix_of_the_seeded_order(request, session):
             missing -= size
     again = plan_mix(docs.repartition(5), weights, 1.2, 2.5, seed=7).collect()
     assert_same_rows(again, [row[:-1] for row in planned])
+    manifest = mix_manifest(with_clashing_columns(docs), weights, 1.2, 2.5, seed=7).collect()
+    assert_same_rows(manifest, [(row.doc_id, *row[2:-1]) for row in planned])
 
 
 def test_a_budget_beyond_all_caps_takes_every_epoch(spark):

@@ -10,15 +10,13 @@ from wakeline.llm.rows import free_name, with_fields
 from wakeline.operators.joins import lookup_join
 from wakeline.runtime.scratch import materialize
 
+Weights = DataFrame | Callable[[DataFrame], DataFrame]
+
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def plan_mix(
-    docs: DataFrame,
-    weights: DataFrame | Callable[[DataFrame], DataFrame],
-    budget_share: float = 1.0,
-    max_epochs: float = 2.0,
-    seed: int = 0,
+    docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
     """Decide how often each document is repeated, so that every ``source`` gets its weight of the mix.
 
@@ -35,29 +33,21 @@ def plan_mix(
     Null and empty texts have size 0 and are never taken. Rows equal in id and text all count, and are drawn
     together; ids may be null. No documents give no rows.
     """
-    if not (budget_share >= 0 and max_epochs >= 0):
-        raise ValueError("the budget and the number of epochs cannot be negative")
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    lots = materialize(docs.select("source", size.alias("size"), lot.alias("lot")))
-    sources = materialize(lots.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
-    weights = weights if isinstance(weights, DataFrame) else weights(sources.select("source"))
-    targets = _fill(materialize(_weighted(sources, weights)), budget_share, max_epochs)
-    plans = targets.join(_last_lots(lots, targets), "key", "left")
+    plans = _source_plans(_stored_lots(docs, seed), weights, budget_share, max_epochs)
+    return _with_copies(docs, _size(), _lot(seed), plans)
 
-    key, plan, words = (free_name(docs, name) for name in ("key", "plan", "words"))
-    plans = plans.select(F.col("key").alias(key), F.struct("source_size", "target", "epochs", "last_lot").alias(plan))
-    planned = lookup_join(docs.withColumns({key: _source_key(), words: size}), materialize(plans), [key])
-    is_drawn = F.coalesce(lot <= F.col(f"{plan}.last_lot"), F.lit(False))
-    copies = F.when(F.col(words) > 0, F.col(f"{plan}.epochs") + is_drawn.cast("long")).otherwise(0)
-    fields = F.struct(
-        F.col(words).alias("size"),
-        f"{plan}.source_size",
-        f"{plan}.target",
-        copies.alias("copies"),
-        (copies * F.col(words)).alias("taken"),
-    )
-    return with_fields(planned, fields).drop(key, plan, words)
+
+def mix_manifest(
+    docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_epochs: float = 2.0, seed: int = 0
+) -> DataFrame:
+    """The decisions of ``plan_mix``, in every case, with only the ``doc_id`` and ``source`` of each row beside them.
+
+    The texts are read once, where ``plan_mix`` returns to them. Use this to review a mix, or to feed a loader
+    that fetches documents by id.
+    """
+    lots = _stored_lots(docs, seed)
+    plans = _source_plans(lots, weights, budget_share, max_epochs)
+    return _with_copies(lots, F.col("size"), F.col("lot"), plans).drop("lot")
 
 
 def repeat_documents(planned: DataFrame) -> DataFrame:
@@ -80,6 +70,45 @@ def cycled_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranged.select("source", weight.alias("weight"))
 
 
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+
+
+def _lot(seed: int) -> Column:
+    """A document's place in the seeded order in which fractions of an epoch are drawn."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def _stored_lots(docs: DataFrame, seed: int) -> DataFrame:
+    return materialize(docs.select("doc_id", "source", _size().alias("size"), _lot(seed).alias("lot")))
+
+
+def _source_plans(lots: DataFrame, weights: Weights, budget_share: float, max_epochs: float) -> DataFrame:
+    """Each source's ``key``, and its ``plan``: size, target, whole epochs and the last lot that is drawn."""
+    if not (budget_share >= 0 and max_epochs >= 0):
+        raise ValueError("the budget and the number of epochs cannot be negative")
+    sources = materialize(lots.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
+    weights = weights if isinstance(weights, DataFrame) else weights(sources.select("source"))
+    targets = _fill(materialize(_weighted(sources, weights)), budget_share, max_epochs)
+    plans = targets.join(_last_lots(lots, targets), "key", "left")
+    return materialize(plans.select("key", F.struct("source_size", "target", "epochs", "last_lot").alias("plan")))
+
+
+def _with_copies(rows: DataFrame, size: Column, lot: Column, plans: DataFrame) -> DataFrame:
+    key, plan, words = (free_name(rows, name) for name in ("key", "plan", "words"))
+    planned = lookup_join(rows.withColumns({key: _source_key(), words: size}), plans.toDF(key, plan), [key])
+    is_drawn = F.coalesce(lot <= F.col(f"{plan}.last_lot"), F.lit(False))
+    copies = F.when(F.col(words) > 0, F.col(f"{plan}.epochs") + is_drawn.cast("long")).otherwise(0)
+    fields = F.struct(
+        F.col(words).alias("size"),
+        f"{plan}.source_size",
+        f"{plan}.target",
+        copies.alias("copies"),
+        (copies * F.col(words)).alias("taken"),
+    )
+    return with_fields(planned, fields).drop(key, plan, words)
+
+
 def _source_key() -> Column:
     """The source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))

@@ -23,6 +23,9 @@ from wakeline.llm import (
 )
 from wakeline.runtime.scratch import scratch_path
 
+# A mix of 150 % of all words and at most two epochs, with the sources weighing 5, 2 and 1 in turn.
+STANDARD_MIX = {"weights": partial(mixing.cycled_weights, cycle=(5, 2, 1)), "budget_share": 1.5, "max_epochs": 2}
+
 _ALPHANUMERIC_WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
@@ -33,11 +36,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
-    """Plan a mix of 150 % of all words and at most two epochs, with the sources weighing 5, 2 and 1 in turn."""
-    return mixing.plan_mix(docs, partial(mixing.cycled_weights, cycle=(5, 2, 1)), budget_share=1.5, max_epochs=2)
-
-
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 20 words that also starts earlier in the corpus, and digest what each document keeps."""
     kept = substring_dedup.remove_repeated_words(read_table(spark, data_dir, "documents"), window=20)
@@ -174,7 +172,7 @@ FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how many words of each document go into a mix of the sources by weight."""
-    planned = standard_mix(read_table(spark, data_dir, "documents"))
+    planned = mixing.mix_manifest(read_table(spark, data_dir, "documents"), **STANDARD_MIX)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
