@@ -21,6 +21,7 @@ from wakeline.llm import (
     toxicity,
     warc,
 )
+from wakeline.llm.rows import spread
 from wakeline.runtime.scratch import scratch_path
 
 # A mix of 150 % of all words and at most two epochs, with the sources weighing 5, 2 and 1 in turn.
@@ -32,8 +33,8 @@ _ALPHANUMERIC_WORDS = r"""regexp_extract_all(
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The Parquet file or directory ``<table>.parquet`` in a folder."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
+    """The Parquet file or directory ``<table>.parquet`` in a folder, in enough parts to keep the cores busy."""
+    return spread(spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet"))
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wakeline.llm.arrays import text_portions
+from wakeline.operators.joins import size_in_bytes
 
 LAST_ID = 2**63 - 1
+_ROW_GROUP_BYTES = 128 << 20
+_TASK_BYTES = 1 << 20
 
 
 def id_order(column: str) -> Column:
@@ -32,6 +35,18 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.drop(*rows.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """A stored table, dealt to more tasks if its files would leave three quarters of them without work.
+
+    Spark cannot split a Parquet row group, and work on a text costs far more than moving it. A table with
+    enough files, or with files of several row groups, is left as it is, so a large corpus is never shuffled here.
+    """
+    size, cores = size_in_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, size // _TASK_BYTES)
+    is_starved = 4 * size < n_tasks * _ROW_GROUP_BYTES and 4 * len(table.inputFiles()) <= n_tasks
+    return table.repartition(n_tasks) if is_starved else table
+
+
 def text_function(work: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """A column function that calls ``work`` on a megabyte or so of texts at a time, with any further columns."""
 
