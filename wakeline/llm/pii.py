@@ -6,6 +6,7 @@ for each rule, and its soft labels train a logistic span classifier, which is ap
 """
 
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +43,7 @@ def fit_pii(docs: DataFrame, max_training_rows: int = 50_000, seed: int = 0) ->
     Reliabilities come from all spans; one count is collected for each rule and combination of votes, some
     thousands at most. The classifier learns from a seeded sample of ``max_training_rows`` distinct feature rows.
     """
-    spans = docs.select(F.explode_outer(_candidates(F.col("text"))).alias("span"))
+    spans = docs.select(F.explode_outer(_candidates()).alias("span"))
     tallies = materialize(spans.groupBy("span.rule", "span.votes", "span.traits").count()).where("rule IS NOT NULL")
 
     rules, votes, _, counts = _columns(tallies.groupBy("rule", "votes").agg(F.array(), F.sum("count")), n_traits=0)
@@ -64,17 +65,21 @@ def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5) -> DataFr
     The column replaces any of the same name. Null and empty texts have no spans. Each row is searched alone and
     whole, whatever its id, and nothing is shuffled. No documents give no rows.
     """
-    return docs.drop("spans").withColumn("spans", _spans(F.col("text"), model, threshold))
+    return docs.drop("spans").withColumn("spans", _spans(model, threshold))
 
 
 def redact_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5) -> DataFrame:
     """Replace what ``find_pii`` finds by tags such as ``<EMAIL>``. All else, null texts too, stays as it is."""
     text = F.col("text")
-    redacted = replace_spans(text, _spans(text, model, threshold), lambda span: F.format_string("<%S>", span.kind))
+    redacted = replace_spans(text, _spans(model, threshold), lambda span: F.format_string("<%S>", span.kind))
     return docs.withColumn("text", redacted)
 
 
-def _candidates(text: Column) -> Column:
+@cache
+def _candidates() -> Column:
+    """The candidate spans of ``text`` with their votes. Built once, as that takes thousands of calls into the JVM."""
+    text = F.col("text")
+
     def voted_on(number: int, span: Column) -> Column:
         return F.struct(
             F.lit(number).alias("rule"),
@@ -94,7 +99,7 @@ def _candidates(text: Column) -> Column:
     )
 
 
-def _spans(text: Column, model: PiiModel, threshold: float) -> Column:
+def _spans(model: PiiModel, threshold: float) -> Column:
     weights = F.split(F.lit(",".join(map(repr, model.classifier.weights.tolist()))), ",").cast("array<double>")
     intercept = F.lit(-float(model.classifier.thresholds[0]))
 
@@ -113,7 +118,7 @@ def _spans(text: Column, model: PiiModel, threshold: float) -> Column:
             (1 / (1 + F.exp(-logit))).alias("score"),
         )
 
-    accepted = F.filter(F.transform(_candidates(text), scored), lambda span: span.is_base | (span.score > threshold))
+    accepted = F.filter(F.transform(_candidates(), scored), lambda span: span.is_base | (span.score > threshold))
     return F.transform(F.sort_array(accepted), lambda span: span.dropFields("kind_order"))
 
 
