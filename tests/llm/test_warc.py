@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import id_order, with_clashing_columns
 from wakeline.llm.warc import merge_archives, read_archives, resolve_revisits, write_archives
+from wakeline.runtime.files import Location
 
 PAGES = "page_id long, url string, html string"
 ROWS = [
@@ -90,3 +91,23 @@ def test_a_damaged_archive_is_named(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "out"))
     assert read_back(spark, tmp_path / "out") == []
+
+
+def test_a_write_that_stops_shows_no_archives_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    pages = spark.range(0, 6, 1, 2).selectExpr("id AS page_id", "'http://example.org' AS url", "string(id % 2) AS html")
+    folder, publish_as = tmp_path / "crawl", Location.publish_as
+
+    def fail_on_one_file(source, target):
+        if "part-00001" in source.path:
+            raise OSError("the file system went away")
+        publish_as(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(Location, "publish_as", fail_on_one_file)
+        write_archives(pages, str(folder))
+    assert not folder.exists()
+
+    write_archives(pages, f"{folder}/")
+    with pytest.raises(FileExistsError):
+        write_archives(pages, str(folder))
+    assert sorted(row.page_id for row in read_archives(spark, str(folder)).collect()) == list(range(6))

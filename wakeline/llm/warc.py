@@ -5,6 +5,7 @@ by Spark itself, so they can be on any file system and a failed task leaves no p
 """
 
 import gzip
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wakeline.llm.rows import id_order, text_function
 from wakeline.llm.warc_records import Record, Visit, format_record, parse_archive
 from wakeline.operators.joins import lookup_join
+from wakeline.runtime.concurrency import together
 from wakeline.runtime.files import Location
 from wakeline.runtime.scratch import materialize
 
@@ -25,6 +27,7 @@ _NOT_STRINGS = {"page_id": pa.int64(), "http_head": pa.binary(), "payload_bytes"
 _RECORDS = pa.schema([(name, _NOT_STRINGS.get(name, pa.string())) for name in ("archive", *Record._fields)])
 _BATCH_BYTES = 4 << 20
 _GZIP_LEVEL = 3
+_RENAMES_AT_ONCE = 16
 
 
 def write_archives(pages: DataFrame, folder: str, min_payload_bytes: int = 0, records_per_file: int = 20_000) -> None:
@@ -36,6 +39,8 @@ def write_archives(pages: DataFrame, folder: str, min_payload_bytes: int = 0, re
     Null html is an empty payload. A null id counts as the greatest, and null ids and urls are left out of the
     header. Spaces and control characters in a url are percent-encoded. Rows that tie for the smallest id are all
     responses, so a repeated row is a repeated record. No pages give a folder without records.
+
+    The folder appears only once it is whole. A run that stops leaves a draft beside it, and can simply be repeated.
     """
     captures = pages.select(
         F.col("page_id").cast("long"),
@@ -93,6 +98,10 @@ def merge_archives(records: DataFrame, folder: str, min_payload_bytes: int = 0,
 
 
 def _write(captures: DataFrame, folder: str, min_payload_bytes: int, records_per_file: int) -> None:
+    spark = captures.sparkSession
+    target = Location(spark, folder)
+    if target.exists():
+        raise FileExistsError(folder)
     # SHA-256 decides what is equal, because pages can be made to collide in the format's SHA-1.
     captures = captures.select(
         F.unhex(F.sha2("payload", 256)).alias("digest"),
@@ -110,13 +119,22 @@ def _write(captures: DataFrame, folder: str, min_payload_bytes: int, records_per
     original = F.when(F.col("original.seniority") < F.col("seniority"), F.col("original.visit"))
     member = text_function(_members, pa.binary())("payload", "http_head", "visit", original)
     members = lookup_join(captures, materialize(originals), ["digest"]).select(member.cast("string"))
-    members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
+    draft = Location(spark, f"{target.path.rstrip('/')}.draft-{uuid.uuid4().hex}")
+    members.write.option("maxRecordsPerFile", records_per_file).text(draft.path, compression="none", lineSep="\0")
+    _name_as_archives(spark, draft)
+    draft.publish_as(target)
+
 
-    written = Location(captures.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
+def _name_as_archives(spark: SparkSession, written: Location) -> None:
+    """Give the text writer's files their true suffix, several at a time, as each rename waits for the file system."""
+    parts = [name for name in written.names() if name.endswith(".txt")]
+
+    def rename_share(first: int) -> None:
+        for name in parts[first::_RENAMES_AT_ONCE]:
             (written / name).publish_as(written / f"{name.removesuffix('.txt')}.warc.gz")
 
+    together(spark, *(partial(rename_share, first) for first in range(_RENAMES_AT_ONCE)))
+
 
 def _members(*columns: pa.Array) -> pa.Array:
     """Each record as a gzip member, less the closing zero byte that the text writer adds as its line end."""
