@@ -1,12 +1,24 @@
 """Benchmark decontamination against a search for every window at every place."""
 
+import pickle
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import alphanumeric_words, documents, prose, repetitive_corpus, with_clashing_columns
-from wakeline.llm.decontamination import find_contamination
+from tests.llm.corpora import (
+    alphanumeric_words,
+    documents,
+    invented_words,
+    prose,
+    repetitive_corpus,
+    with_clashing_columns,
+)
+from wakeline.llm import item_matcher
+from wakeline.llm.decontamination import drop_contaminated, find_contamination
+from wakeline.llm.words import ALPHANUMERIC, Words
 
 ITEMS = "item_id long, text string"
 
@@ -48,6 +60,7 @@ def test_questions_and_answers_are_mapped_back_to_the_original_text(spark):
     first, *others = find_contamination(docs, items, item_texts=("q", "a")).collect()
     assert [text[span.start : span.end] for span in first.spans] == ["WHICH port -- is this", "le\nhavre"]
     assert [row.n_hit for row in others] == [0, 0, 0]
+    assert [row.doc_id for row in drop_contaminated(docs, items, item_texts=("q", "a")).collect()] == [2, 3, 4]
 
 
 def test_a_very_long_text_and_clashing_columns(spark):
@@ -61,3 +74,43 @@ def test_empty_tables(spark):
     no_items = spark.createDataFrame([], ITEMS)
     assert find_contamination(documents(spark, [(1, "a b")]), no_items).collect() == [(1, "a b", 2, 0, [], [])]
     assert find_contamination(documents(spark, []), spark.createDataFrame([(1, "a")], ITEMS)).collect() == []
+
+
+def test_shares_of_a_benchmark_give_the_same_rows_when_their_hits_cannot_be_broadcast(cramped):
+    rows = repetitive_corpus(2, n_docs=40) + [(7, "hull ice keel mast")] * 30 + [(8, None)] * 30
+    docs = with_clashing_columns(documents(cramped, rows)).selectExpr("*", "1 AS digest", "2 AS known")
+    items = cramped.createDataFrame(list(enumerate(["hull ice", "ice keel", "keel mast", "bay of", "la la"])), ITEMS)
+    whole, shared = (find_contamination(docs, items, automaton_bytes=size).collect() for size in (1000, 20))
+    assert sorted(map(repr, shared)) == sorted(map(repr, whole))
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 4, 10, 13])
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_the_matcher_finds_every_window_and_nothing_else(monkeypatch, width, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(item_matcher, "hash_binary", lambda values: np.zeros(len(values), np.uint64))
+    rng = random.Random(width)
+    items, texts = ([rng.choices(["a", "aa"], k=n_words) for n_words in range(40)] for _ in range(2))
+    rng.shuffle(texts)
+    owners = {}
+    for number, item in enumerate(items):
+        for start in range(max(len(item) - width + 1, bool(item))):
+            owners.setdefault(tuple(item[start : start + width]), set()).add(str(number))
+    words = Words(pa.array(map(" ".join, texts)), ALPHANUMERIC)
+    expected = {
+        (origin + first, origin + stop): sorted(owners[tuple(text[first:stop])])
+        for origin, text in zip(words.bounds, texts)
+        for stop in range(len(text) + 1)
+        for first in range(stop)
+        if tuple(text[first:stop]) in owners
+    }
+    matcher = item_matcher.build_matcher(pa.array(map(str, range(40))), pa.array(map(" ".join, items)), width)
+    found = {(first, stop): sorted(matcher.owners[number].as_py()) for first, stop, number in matcher.find(words).T}
+    assert found == expected and any(stop - first == width for first, stop in found)
+
+
+def test_the_matcher_takes_a_bounded_multiple_of_its_items():
+    rng = random.Random(3)
+    texts = pa.array(" ".join(invented_words(rng, 60)) for _ in range(500))
+    matcher = item_matcher.build_matcher(pa.array(map(str, range(500))), texts, 10)
+    assert len(pickle.dumps(tuple(matcher))) < 40 * texts.nbytes

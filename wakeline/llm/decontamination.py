@@ -1,27 +1,26 @@
 """Benchmark decontamination: one Aho-Corasick automaton over the test items, and one scan of each text."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wakeline.llm.arrays import merge_spans
+from wakeline.llm.item_matcher import ItemMatcher, build_matcher
 from wakeline.llm.rows import free_name, text_function, with_fields
-from wakeline.llm.words import ALPHANUMERIC, Words, spaced, split_words
+from wakeline.llm.words import ALPHANUMERIC, Words
+from wakeline.operators.joins import lookup_join
 from wakeline.runtime.scratch import materialize
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("start", "end", "first_word", "n_words")])
-_OVERLAP = pa.struct(
-    [("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))]
-)
+_KNOWN = pa.struct([("item_ids", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))])
+_OVERLAP = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), *_KNOWN])
 
 
 def find_contamination(
@@ -29,7 +28,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     item_texts: Sequence[str] = ("text",),
-    automaton_bytes: int = 500_000,
+    automaton_bytes: int = 6_000_000,
 ) -> DataFrame:
     """Add to each document what it shares with the items of a benchmark.
 
@@ -39,8 +38,9 @@ def find_contamination(
     (words inside a match), ``item_ids`` (distinct, as sorted strings) and ``spans`` (the maximal runs of hit
     words, with ``start`` and exclusive ``end`` in code points of the original text).
 
-    An automaton takes some 400 bytes for each byte of item text, and is broadcast. A benchmark of more than
-    ``automaton_bytes`` is therefore dealt into several automata, with a pass for each and the same result.
+    The automaton and its windows are broadcast, and take some 30 bytes for each byte of item text. Of a benchmark
+    above ``automaton_bytes``, each further share of that size costs one more reading of the texts, which stores only
+    what it hits. The result is the same.
 
     Null and empty texts have no words, on either side. Each document row is judged alone, whatever its id.
     Item rows with one id are one item; an item without an id hits words but is not listed. An empty benchmark
@@ -52,54 +52,61 @@ def find_contamination(
     items = items.where(F.col("text") != "").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     n_parts = math.ceil(size / automaton_bytes)
+    if n_parts == 1:
+        return with_fields(docs, _overlap(_matcher(items, window)))
 
-    found = free_name(docs, "overlap")
-    docs = docs.withColumn(found, F.lit(None).cast(from_arrow_type(_OVERLAP)))
-    for part in range(n_parts):
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
-        matcher = docs.sparkSession.sparkContext.broadcast(_build_matcher(dealt, window))
-        scan = text_function(partial(_scan, matcher), _OVERLAP)
-        docs = (materialize(docs) if part else docs).withColumn(found, scan("text", found))
-    return with_fields(docs, F.col(found)).drop(found)
+    items = materialize(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))))
+    *others, last = (items.where(F.col("part") == part) for part in range(n_parts))
+    digest, known = free_name(docs, "digest"), free_name(docs, "known")
+    docs = lookup_join(docs.withColumn(digest, _digest()), _hits(docs, others, window).toDF(digest, known), [digest])
+    return with_fields(docs, _overlap(_matcher(last, window), F.col(known))).drop(digest, known)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, item_texts: Sequence[str] = ("text",)
+) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with their own columns unchanged."""
-    found = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, window)
+    found = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, window, item_texts)
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
-def _build_matcher(items: Iterable[Row], window: int) -> tuple:
-    """An automaton whose values number the distinct windows, and the word count and item ids of each window."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = split_words(text, ALPHANUMERIC)
-        for start in range(max(len(words) - window, 0) + bool(words)):
-            owners[spaced(words[start : start + window])].add(item_id)
-
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, key in enumerate(owners):
-        automaton.add_word(key.decode("latin-1"), number)
-    automaton.make_automaton()
-    lengths = np.array([key.count(b" ") - 1 for key in owners], np.int64)
-    return automaton, lengths, [ids - {None} for ids in owners.values()]
-
-
-def _scan(matcher: Broadcast, texts: pa.Array, earlier: pa.StructArray) -> pa.Array:
-    """The overlap of each text, together with what ``earlier`` passes found."""
-    automaton, lengths, owners = matcher.value
-    words = Words(texts, ALPHANUMERIC)
-    matches = automaton.iter(" " + words.normal.tobytes().decode("latin-1")) if owners else ()
-    ends, windows = np.fromiter(matches, np.dtype((np.int64, 2))).T
-    stop = words.word_at(ends)
-    first = stop - lengths[windows]
-    inside = words.text_of(first) == words.text_of(stop - 1)
-    first, stop, windows = first[inside], stop[inside], windows[inside]
-
-    _, _, known_items, known_spans = earlier.flatten()
+def _matcher(items: DataFrame, window: int) -> Broadcast:
+    """The matcher of a bounded share of the items, as a plain tuple that executors can load without this library."""
+    item_ids, texts = (column.combine_chunks() for column in items.select("item_id", "text").toArrow().columns)
+    return items.sparkSession.sparkContext.broadcast(tuple(build_matcher(item_ids, texts, window)))
+
+
+def _overlap(matcher: Broadcast, known: Column | None = None) -> Column:
+    return text_function(partial(_scan, matcher), _OVERLAP)("text", F.lit(known).cast(from_arrow_type(_KNOWN)))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _hits(docs: DataFrame, shares: Sequence[DataFrame], window: int) -> DataFrame:
+    """The digest of each distinct text that some shares of the items hit, and its items and spans from all of them."""
+
+    def hits_of(share: DataFrame) -> DataFrame:
+        matcher = _matcher(share, window)
+        hit = docs.select("text", _overlap(matcher).alias("found")).where("found.n_hit > 0")
+        stored = materialize(hit.select(_digest().alias("digest"), "found.item_ids", "found.spans").distinct())
+        matcher.destroy()
+        return stored
+
+    known = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _KNOWN.names))
+    return reduce(DataFrame.unionByName, map(hits_of, shares)).groupBy("digest").agg(known.alias("known"))
+
+
+def _scan(shared: Broadcast, texts: pa.Array, known: pa.StructArray) -> pa.Array:
+    """The overlap of each text, together with what is ``known`` from other shares of the items."""
+    matcher, words = ItemMatcher(*shared.value), Words(texts, ALPHANUMERIC)
+    first, stop, windows = matcher.find(words)
+
+    known_items, known_spans = known.flatten()
     item_ids = [set(ids or ()) for ids in known_items.to_pylist()]
     for text, number in set(zip(words.text_of(first).tolist(), windows.tolist())):
-        item_ids[text] |= owners[number]
+        item_ids[text].update(matcher.owners[number].as_py())
 
     _, _, known_first, known_lengths = (field.to_numpy() for field in known_spans.flatten().flatten())
     known_first = known_first + words.bounds[known_spans.value_parent_indices().to_numpy()]
