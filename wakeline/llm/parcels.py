@@ -1,10 +1,17 @@
-"""Sending many small records through a shuffle as one compressed row for each address."""
+"""Sending many small records through a shuffle as one row for each address.
+
+The larger the corpus, the more addresses there are and the fewer records share one. Small parcels are therefore
+made and opened all at once, as they are. Only those large enough to gain from it are compressed one by one.
+"""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from wakeline.llm.arrays import flatten_binary, offsets_of, run_heads, split_binary
+from wakeline.llm.arrays import as_binary, flatten_binary, offsets_of, run_heads, split_binary
+
+_COMPRESS_FROM_BYTES = 128
 
 
 class Parcels:
@@ -21,14 +28,14 @@ class Parcels:
         return np.diff(offsets_of(values[self._order])[self._bounds])
 
     def of_records(self, records: np.ndarray) -> pa.Array:
-        """A parcel of structured records for each address. Bytes of like significance lie together, to compress."""
+        """A parcel of structured records for each address."""
         matrix = records.view(np.uint8).reshape(-1, records.itemsize).take(self._order, axis=0)
-        return _compressed(matrix, self._bounds)
+        return _sealed(matrix, self._bounds)
 
     def of_binaries(self, values: pa.Array) -> pa.Array:
         """A parcel of byte strings for each address. Their lengths must travel in records."""
         data, offsets = flatten_binary(values.take(self._order))
-        return _compressed(data, offsets[self._bounds])
+        return _sealed(data[:, None], offsets[self._bounds])
 
 
 def make_records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
@@ -41,21 +48,33 @@ def make_records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
 
 def open_records(parcels: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all parcels, and how many each parcel held."""
-    parts = [part.reshape(dtype.itemsize, -1) for part in _expanded(parcels)]
-    matrix = np.hstack([np.empty((dtype.itemsize, 0), np.uint8), *parts])
-    return matrix.T.ravel().view(dtype), np.array([part.shape[1] for part in parts], np.int64)
+    data, offsets = _opened(parcels, dtype.itemsize)
+    return data.view(dtype), np.diff(offsets) // dtype.itemsize
 
 
 def open_binaries(parcels: pa.ChunkedArray, lengths: np.ndarray) -> pa.Array:
     """The byte strings of all parcels."""
-    return split_binary(np.concatenate([np.empty(0, np.uint8), *_expanded(parcels)]), offsets_of(lengths))
+    return split_binary(_opened(parcels, 1)[0], offsets_of(lengths))
 
 
-def _compressed(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    compress = zstandard.ZstdCompressor(level=3).compress
-    return pa.array([compress(rows[low:high].T.tobytes()) for low, high in zip(bounds, bounds[1:])], pa.binary())
+def _sealed(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A parcel for each stretch of the rows of a byte matrix. Its first byte tells whether it is compressed.
 
-
-def _expanded(parcels: pa.ChunkedArray) -> list[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    return [np.frombuffer(decompress(parcel), np.uint8) for parcel in parcels.to_pylist()]
+    Compression goes column by column, so that bytes of like significance lie together.
+    """
+    offsets = bounds * rows.shape[1]
+    is_large = np.diff(offsets) >= _COMPRESS_FROM_BYTES
+    compress = zstandard.ZstdCompressor(level=3).compress
+    large = [compress(rows[low:high].T.tobytes()) for low, high in zip(bounds[:-1][is_large], bounds[1:][is_large])]
+    contents = pc.replace_with_mask(split_binary(rows.ravel(), offsets), is_large, pa.array(large, pa.large_binary()))
+    marks = split_binary(is_large.view(np.uint8), np.arange(len(bounds)))
+    return pc.binary_join_element_wise(marks, contents, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+
+
+def _opened(parcels: pa.ChunkedArray, row_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all parcels, row after row, and the offsets of the parcels in them."""
+    is_large = pc.starts_with(parcels, "\x01").combine_chunks()
+    contents = as_binary(pc.binary_replace_slice(parcels, 0, 1, "")).combine_chunks()
+    expanded = map(zstandard.ZstdDecompressor().decompress, contents.filter(is_large).to_pylist())
+    large = (np.frombuffer(columns, np.uint8).reshape(row_bytes, -1).T.tobytes() for columns in expanded)
+    return flatten_binary(pc.replace_with_mask(contents, is_large, pa.array(large, pa.large_binary())))
