@@ -107,6 +107,22 @@ def test_redaction_of_overlaps_very_long_texts_and_clashing_columns(spark, model
     assert [row.text for row in redacted.collect()] == [*untouched, *changed.values()]
 
 
+def test_numbers_that_run_into_their_neighbours_are_redacted(spark, planted):
+    expected = {
+        "de +1 (843) 555-7672 108.51.216.133 et": "de <PHONE> <IP> et",
+        "try +44 20 7946 0958. 20251 came": "try <PHONE>. 20251 came",
+        "with 4539 1488 0343 6467 12/27 paid": "with <CARD> 12/27 paid",
+        "with 3782 822463 10005 09/28 paid": "with <CARD> 09/28 paid",
+        "so 9.8.7.6 5425233430109903 then": "so <IP> <CARD> then",
+        "so +1 (826) 555-4081 4539 1488 0343 6467 then": "so <PHONE> <CARD> then",
+        "in 2001 2002 2003 2004 2005 2006 it rose": "in 2001 2002 2003 2004 2005 2006 it rose",
+        "by +1.25 3.75 4.125 6.375 7.25 points": "by +1.25 3.75 4.125 6.375 7.25 points",
+    }
+    model = fit_pii(documents(spark, [(None, text) for text in [*expected, *(text for text, _ in planted)]]))
+    redacted = redact_pii(documents(spark, list(enumerate(expected))), model)
+    assert [row.text for row in redacted.collect()] == list(expected.values())
+
+
 def test_a_model_of_no_documents_finds_only_base_spans(spark):
     untrained = fit_pii(documents(spark, []))
     spans = find_pii(documents(spark, [(1, "Dear Maria Vantree, a@b.org")]), untrained).first().spans

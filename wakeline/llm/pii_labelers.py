@@ -39,11 +39,13 @@ _NO_CARD_ISSUER = r"^(?!2[2-7]|3[04-8]|4|5[1-5]|6011|62|64[4-9]|65)"
 _TITLES = "Dear Doctor Dr Frau Hello Herr Hi Madame Miss Mme Monsieur Mr Mrs Ms Patient Prof Señor Señora Sr Sra"
 _MAIL_CUES = "contact correo courriel e-mail email kontakt mail write"
 _PHONE_CUES = "appelez call cell fax handy llame mobile móvil phone tel telefon telephone teléfono tél téléphone"
+_CARD_CUES = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _NOT_PERSONAL_BEFORE = "article build commit doi invoice isbn item model order part release section serial sku version"
 _NOT_PERSONAL_AFTER = "bytes corp eur gmbh inc kg km ltd units usd"
 _PERSONAL_AFTER = "asked cvc cvv died exp expires lives said says wrote"
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_REST_OF_CARD = "[0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}+"
 
 
@@ -83,6 +85,7 @@ HINTS = {
     "bracket": lambda text: text.contains("at]") | text.contains("at)"),
     "digit": _like("[0-9]"),
     "password": lambda text: text.contains("assw") | text.contains("ASSW"),
+    "plus_sign": lambda text: text.contains("+"),
 }
 
 RULES = (
@@ -112,7 +115,7 @@ RULES = (
         r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
         hint="digit",
         prior=0.4,
-        cues="amex card carte credit debit karte kreditkarte mastercard tarjeta visa",
+        cues=_CARD_CUES,
         is_well_formed=_passes_luhn,
         listed_against=_NO_CARD_ISSUER,
         is_base=True,
@@ -127,6 +130,25 @@ RULES = (
         listed_against=r"^\+0",
         is_base=True,
     ),
+    # The two patterns above run on into a neighbouring number, such as an expiry date, and then fail their checks.
+    # The next two find a card or phone number inside such a run.
+    Rule(
+        "card",
+        rf"[0-9](?<![0-9].)(?<![0-9][.-].)(?:(?<=[0-9] .)|(?={_REST_OF_CARD} [0-9])){_REST_OF_CARD}(?![0-9])",
+        hint="digit",
+        prior=0.4,
+        cues=_CARD_CUES,
+        is_well_formed=_passes_luhn,
+        listed_against=_NO_CARD_ISSUER,
+    ),
+    Rule(
+        "phone",
+        r"\+(?=(?:[ ().-]*+[0-9]){16})[0-9](?:[ ()-]{0,2}+[0-9]){9,14}?(?=[.)]*+ )",
+        hint="plus_sign",
+        prior=0.6,
+        cues=_PHONE_CUES,
+        is_well_formed=_like(r"^\+[1-9]"),
+    ),
     Rule(
         "email",
         r"(?<![\w.+-])[\w.+-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}+(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}+){1,5}+",
