@@ -65,7 +65,7 @@ def _sealed(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = bounds * rows.shape[1]
     is_large = np.diff(offsets) >= _COMPRESS_FROM_BYTES
     compress = zstandard.ZstdCompressor(level=3).compress
-    large = [compress(rows[low:high].T.tobytes()) for low, high in zip(bounds[:-1][is_large], bounds[1:][is_large])]
+    large = [compress(_transposed(rows[low:high])) for low, high in zip(bounds[:-1][is_large], bounds[1:][is_large])]
     contents = pc.replace_with_mask(split_binary(rows.ravel(), offsets), is_large, pa.array(large, pa.large_binary()))
     marks = split_binary(is_large.view(np.uint8), np.arange(len(bounds)))
     return pc.binary_join_element_wise(marks, contents, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
@@ -76,5 +76,10 @@ def _opened(parcels: pa.ChunkedArray, row_bytes: int) -> tuple[np.ndarray, np.nd
     is_large = pc.starts_with(parcels, "\x01").combine_chunks()
     contents = as_binary(pc.binary_replace_slice(parcels, 0, 1, "")).combine_chunks()
     expanded = map(zstandard.ZstdDecompressor().decompress, contents.filter(is_large).to_pylist())
-    large = (np.frombuffer(columns, np.uint8).reshape(row_bytes, -1).T.tobytes() for columns in expanded)
+    large = (_transposed(np.frombuffer(columns, np.uint8).reshape(row_bytes, -1)) for columns in expanded)
     return flatten_binary(pc.replace_with_mask(contents, is_large, pa.array(large, pa.large_binary())))
+
+
+def _transposed(matrix: np.ndarray) -> bytes:
+    # Taken straight from the transposed view, the bytes would be copied one call at a time.
+    return matrix.T.ravel().tobytes()
