@@ -24,10 +24,19 @@ _FRESHNESS = {
 }
 
 
-def duplicate_offsets(frames: DataFrame) -> DataFrame:
-    """The log positions that are stored more than once, with their number of ``copies``."""
+def offset_blocks(frames: DataFrame) -> DataFrame:
+    """Each block of 64 log positions with its number of stored ``rows``, and whether it ``has_copies``."""
+    blocks = _with_block(frames.select(*LOG_POSITION)).groupBy(*_BLOCK)
+    return blocks.agg(F.count("*").alias("rows"), (F.count("*") > _distinct_offsets()).alias("has_copies"))
+
+
+def duplicate_offsets(frames: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """The log positions that are stored more than once, with their number of ``copies``.
+
+    Pass the frames' ``offset_blocks`` if they have been computed.
+    """
     records = _with_block(frames.select(*LOG_POSITION))
-    blocks = records.groupBy(*_BLOCK).agg((F.count("*") > _distinct_offsets()).alias("has_copies"))
+    blocks = offset_blocks(frames) if blocks is None else blocks
     suspects = lookup_join(records, blocks.where("has_copies").select(*_BLOCK), _BLOCK, "left_semi")
     return suspects.groupBy(*LOG_POSITION).agg(F.count("*").alias("copies")).where("copies > 1")
 

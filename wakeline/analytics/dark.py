@@ -5,15 +5,17 @@ A dark event is a lead, not proof of intent. Dead zones and feed outages cause s
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.tracks import VESSEL_DAY, recency
-from wakeline.functions.clock import DAY, MINUTE, day_of, epoch_seconds, minute_text, seconds_between, slot_number
+from wakeline.functions.clock import DAY, HOUR, MINUTE, day_of, epoch_seconds, minute_text, seconds_between, slot_number
 from wakeline.functions.columns import ColumnOrName, column, exact_mean, rounded
 from wakeline.operators.picking import stacked, top_rows
-from wakeline.operators.skew import hot_keys, split
+from wakeline.operators.skew import hot_among, hot_keys, split
+from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 
 LAST_KNOWN = ("latitude", "longitude", "sog")
@@ -31,16 +33,34 @@ def heard_slots(positions: DataFrame, rule: DarkRule, *more: Column) -> DataFram
     return slots.agg(*ends, *more).drop("slot")
 
 
-def dark_gaps(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE, last_known: Sequence[str] = ()) -> DataFrame:
+def stored_slots(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
+    """The ``heard_slots`` with their ``count`` of rows and their ``last`` report's ``LAST_KNOWN``, computed once.
+
+    Slots are shortened until they divide the hour. So besides the dark gaps they tell in which hours a vessel
+    was heard and which days it flooded, each of which would otherwise take a reading of all positions.
+    """
+    seconds = max(n for n in range(1, HOUR + 1) if HOUR % n == 0 and n <= rule.gap_threshold_seconds)
+    measures = _last_report(LAST_KNOWN), F.count("*").alias("count")
+    return materialize(heard_slots(positions, replace(rule, gap_threshold_seconds=seconds), *measures))
+
+
+def dark_gaps(
+    positions: DataFrame,
+    rule: DarkRule = DEFAULT_DARK_RULE,
+    last_known: Sequence[str] = (),
+    slots: DataFrame | None = None,
+) -> DataFrame:
     """``mmsi``, ``dark_start``, ``dark_end`` and ``gap_seconds`` of every gap above the threshold.
 
     The ``last_known`` columns of the report at ``dark_start`` come along as ``last_<name>``.
+    Given their ``stored_slots``, the positions are not read.
     """
-    last_report = [F.max_by(F.struct(*last_known), F.struct(*recency())).alias("last")] if last_known else []
+    if slots is None:
+        last_report = [_last_report(last_known)] if last_known else []
+        slots = heard_slots(positions, rule, *last_report)
     heard_again = F.lead("first_time").over(Window.partitionBy("mmsi").orderBy("first_time"))
     return (
-        heard_slots(positions, rule, *last_report)
-        .withColumn("dark_end", heard_again)
+        slots.withColumn("dark_end", heard_again)
         .select(
             "mmsi",
             F.col("last_time").alias("dark_start"),
@@ -79,16 +99,18 @@ def remaining_silences(silences: DataFrame, heard: DataFrame, rule: DarkRule = D
     return swept.select("mmsi", candidates).where("is_silence").drop("is_silence")
 
 
-def normal_cadence(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:
+def normal_cadence(
+    positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE, flooded: DataFrame | None = None
+) -> DataFrame:
     """Each vessel's numbers of ordinary and dark gaps, and the median of the ordinary ones.
 
     The exact median keeps one counter for each distinct gap length, so the threshold bounds its memory.
-    A vessel without ordinary gaps is given the threshold.
+    A vessel without ordinary gaps is given the threshold. Pass the ``flooded`` vessel-days if they are known.
     """
     ordinary = F.count("ordinary_gap")
     median = _estimated_median() if rule.estimate_cadence else F.median("ordinary_gap")
     return (
-        _ordinary_gaps(positions, rule)
+        _ordinary_gaps(positions, rule, flooded)
         .groupBy("mmsi")
         .agg(
             ordinary.alias("ordinary_gaps"),
@@ -110,14 +132,23 @@ def confidence(gap_seconds: ColumnOrName, normal_gap_seconds: ColumnOrName, mult
     return F.round(F.least(column(gap_seconds) / certain_at, F.lit(1.0)), 4)
 
 
-def dark_events(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE, last_known: Sequence[str] = ()) -> DataFrame:
-    """The ``dark_gaps`` with ``gap_minutes``, the vessel's ``normal_gap_seconds`` and a ``confidence``."""
-    cadence = normal_cadence(positions, rule).select("mmsi", "normal_gap_seconds")
+def dark_events(
+    positions: DataFrame,
+    rule: DarkRule = DEFAULT_DARK_RULE,
+    last_known: Sequence[str] = (),
+    slots: DataFrame | None = None,
+) -> DataFrame:
+    """The ``dark_gaps`` with ``gap_minutes``, the vessel's ``normal_gap_seconds`` and a ``confidence``.
+
+    Given their ``stored_slots``, the positions are read only for the cadence.
+    """
+    flooded = None if slots is None else _flooded_days(slots)
+    cadence = normal_cadence(positions, rule, flooded).select("mmsi", "normal_gap_seconds")
     scores = {
         "gap_minutes": F.round(F.col("gap_seconds") / MINUTE, 1),
         "confidence": confidence("gap_seconds", "normal_gap_seconds", rule.cadence_multiplier),
     }
-    return dark_gaps(positions, rule, last_known).join(cadence, "mmsi").withColumns(scores)
+    return dark_gaps(positions, rule, last_known, slots).join(cadence, "mmsi").withColumns(scores)
 
 
 def summarize(events: DataFrame) -> DataFrame:
@@ -141,7 +172,16 @@ def _estimated_median() -> Column:
     return F.percentile_approx("ordinary_gap", 0.5, _MEDIAN_ACCURACY)
 
 
-def _ordinary_gaps(positions: DataFrame, rule: DarkRule) -> DataFrame:
+def _last_report(columns: Sequence[str]) -> Column:
+    return F.max_by(F.struct(*columns), F.struct(*recency())).alias("last")
+
+
+def _flooded_days(slots: DataFrame) -> DataFrame:
+    days = slots.groupBy("mmsi", day_of("first_time").alias("day")).agg(F.sum("count").alias("count"))
+    return hot_among(days, VESSEL_DAY)
+
+
+def _ordinary_gaps(positions: DataFrame, rule: DarkRule, flooded: DataFrame | None = None) -> DataFrame:
     """One row for each vessel second, with the ``ordinary_gap`` since the previous one, else null.
 
     Each day of a track is shuffled as the set of its seconds. An ordinary gap reaches back at most one
@@ -153,7 +193,7 @@ def _ordinary_gaps(positions: DataFrame, rule: DarkRule) -> DataFrame:
     length = max(DAY, threshold)
     second, gap = F.col("second"), (F.col("second") - F.col("previous")).cast("long")
     heard = positions.select("mmsi", epoch_seconds("event_time").alias("second"), day_of("event_time").alias("day"))
-    floods, ordinary = split(heard, hot_keys(heard, VESSEL_DAY))
+    floods, ordinary = split(heard, hot_keys(heard, VESSEL_DAY) if flooded is None else flooded)
     return (
         ordinary.unionByName(floods.distinct())
         .withColumn("segment", F.explode(F.sequence(F.floor(second / length), F.floor((second + threshold) / length))))

@@ -27,6 +27,11 @@ def tanker_set(profiles: DataFrame) -> DataFrame:
     return declared.groupBy("mmsi").agg(F.max("ship_type").alias("ship_type"))
 
 
+def stored_tankers(profiles: DataFrame) -> DataFrame:
+    """The ``tanker_set``, marked ``is_tanker`` and computed once. It stands in for ``profiles`` in the jobs below."""
+    return materialize(_labels(profiles))
+
+
 def labelled_reports(positions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``is_tanker``, which is never null, to reports, of which one vessel may have any number."""
     return lookup_join(positions, _labels(profiles), ["mmsi"]).fillna({"is_tanker": False})
@@ -41,7 +46,7 @@ def of_tankers(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Only the rows whose ``mmsi`` is a tanker, marked ``is_tanker``. Marked rows are not looked up again."""
     if "is_tanker" in rows.columns:
         return rows.where("is_tanker")
-    known = tanker_set(profiles).select("mmsi")
+    known = _labels(profiles).select("mmsi")
     return lookup_join(rows, known, ["mmsi"], "left_semi").withColumn("is_tanker", F.lit(True))
 
 
@@ -169,6 +174,8 @@ def indicators(flow: DataFrame, storage: DataFrame) -> DataFrame:
 
 
 def _labels(profiles: DataFrame) -> DataFrame:
+    if profiles.columns == ["mmsi", "is_tanker"]:
+        return profiles
     return tanker_set(profiles).select("mmsi", F.lit(True).alias("is_tanker"))
 
 

@@ -1,4 +1,7 @@
-"""Gold: the analytic tables. Each run recomputes and overwrites them, so a rerun changes nothing."""
+"""Gold: the analytic tables. Each run recomputes and overwrites them, so a rerun changes nothing.
+
+Jobs that run on the same positions and dark rule can share their ``slots``, from ``dark.stored_slots``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +20,21 @@ Staged = dict[SnapshotTable, Version]
 
 
 def write_dark_events(
-    lake: Lake, positions: DataFrame, countries: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE
+    lake: Lake,
+    positions: DataFrame,
+    countries: DataFrame,
+    rule: DarkRule = DEFAULT_DARK_RULE,
+    slots: DataFrame | None = None,
 ) -> DataFrame:
     """Rewrite the dark_events table, and return it as written."""
-    return lake.dark_events.publish(stage_dark_events(lake, positions, countries, rule))
+    return lake.dark_events.publish(stage_dark_events(lake, positions, countries, rule, slots))
 
 
-def stage_dark_events(lake: Lake, positions: DataFrame, countries: DataFrame, rule: DarkRule) -> Version:
+def stage_dark_events(
+    lake: Lake, positions: DataFrame, countries: DataFrame, rule: DarkRule, slots: DataFrame | None = None
+) -> Version:
     """Write the next version of the dark_events table, which records its gap threshold, without publishing it."""
-    events = dark.dark_events(positions, rule, dark.LAST_KNOWN).select(
+    events = dark.dark_events(positions, rule, dark.LAST_KNOWN, slots).select(
         "mmsi",
         "dark_start",
         "dark_end",
@@ -67,10 +76,11 @@ def write_tanker_indicators(
     profiles: DataFrame,
     countries: DataFrame,
     rule: StorageRule = DEFAULT_STORAGE_RULE,
+    slots: DataFrame | None = None,
 ) -> DataFrame:
     """Rewrite both tanker tables, and return one row of indicators drawn from them."""
-    known = measured(tankers.tanker_set(profiles))
-    flow, storage = publish(_stage_tanker_tables(lake, positions, known, countries, rule))
+    known = tankers.stored_tankers(profiles)
+    flow, storage = publish(_stage_tanker_tables(lake, positions, known, countries, rule, slots))
     return side_by_side(known.agg(F.count("*").alias("distinct_tankers")), tankers.indicators(flow, storage))
 
 
@@ -83,10 +93,11 @@ def stage_gold(
     storage_rule: StorageRule = DEFAULT_STORAGE_RULE,
 ) -> Staged:
     """Write the next versions of the dark-event and tanker tables in full. Readers still see the standing ones."""
+    known = measured(tankers.tanker_set(profiles))
     events, tanker_tables = together(
         lake.spark,
         lambda: stage_dark_events(lake, positions, countries, dark_rule),
-        lambda: _stage_tanker_tables(lake, positions, measured(tankers.tanker_set(profiles)), countries, storage_rule),
+        lambda: _stage_tanker_tables(lake, positions, known, countries, storage_rule, None),
     )
     return {lake.dark_events: events, **tanker_tables}
 
@@ -136,13 +147,14 @@ def flagged_and_stamped(rows: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def _stage_tanker_tables(
-    lake: Lake, positions: DataFrame, known: DataFrame, countries: DataFrame, rule: StorageRule
+    lake: Lake, positions: DataFrame, known: DataFrame, countries: DataFrame, rule: StorageRule, slots: DataFrame | None
 ) -> Staged:
     def stage_storage() -> Version:
         storage = tankers.floating_storage(positions, known, rule)
         return lake.floating_storage.stage(flagged_and_stamped(storage, countries))
 
-    staged = together(lake.spark, lambda: lake.tanker_flow.stage(tankers.hourly_flow(positions, known)), stage_storage)
+    heard = positions if slots is None else slots.select("mmsi", F.col("first_time").alias("event_time"))
+    staged = together(lake.spark, lambda: lake.tanker_flow.stage(tankers.hourly_flow(heard, known)), stage_storage)
     return dict(zip((lake.tanker_flow, lake.floating_storage), staged))
 
 

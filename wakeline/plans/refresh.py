@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.analytics.dark import stored_slots
 from wakeline.operators.picking import stacked
 from wakeline.plans import gold, ledger
 from wakeline.plans.export import export_metrics, read_metrics
@@ -81,11 +83,13 @@ class Refresh:
             "ship_static": lake.ship_static.read,
         }
         tanker_tables = {"tanker_flow": lake.tanker_flow.read, "floating_storage": lake.floating_storage.read}
+        # Both gold stages use the slots, which cannot be computed before silver is complete.
+        slots = cache(lambda: stored_slots(lake.positions.read(), self.dark_rule))
         return [
             _Stage("bronze_ingest", self._ingest, {"bronze": lake.bronze.read}, self.known_duplicate_offsets),
             _Stage("silver_refine", self._refine, silver_tables),
-            _Stage("gold_dark_events", self._find_dark_events, {"dark_events": lake.dark_events.read}),
-            _Stage("gold_tanker_indicators", self._measure_tankers, tanker_tables),
+            _Stage("gold_dark_events", lambda: self._find_dark_events(slots()), {"dark_events": lake.dark_events.read}),
+            _Stage("gold_tanker_indicators", lambda: self._measure_tankers(slots()), tanker_tables),
             _Stage("metrics_export", self._export, {"metrics": lambda: read_metrics(lake)}),
         ]
 
@@ -100,13 +104,13 @@ class Refresh:
         intake = {name: F.lit(count) for name, count in ledger.unrecorded_intake(self.lake).items()}
         return silver.summarize(self.lake).withColumns({"cutoff": cutoff, **intake})
 
-    def _find_dark_events(self) -> DataFrame:
-        gold.write_dark_events(self.lake, self.lake.positions.read(), self.lookups.countries, self.dark_rule)
+    def _find_dark_events(self, slots: DataFrame) -> DataFrame:
+        gold.write_dark_events(self.lake, self.lake.positions.read(), self.lookups.countries, self.dark_rule, slots)
         return gold.summarize_dark_events(self.lake)
 
-    def _measure_tankers(self) -> DataFrame:
-        positions, profiles = self.lake.positions.read(), self.lake.ship_static.read()
-        return gold.write_tanker_indicators(self.lake, positions, profiles, self.lookups.countries, self.storage_rule)
+    def _measure_tankers(self, slots: DataFrame) -> DataFrame:
+        inputs = self.lake.positions.read(), self.lake.ship_static.read(), self.lookups.countries
+        return gold.write_tanker_indicators(self.lake, *inputs, self.storage_rule, slots)
 
     def _export(self) -> DataFrame:
         return export_metrics(self.lake, self.lookups).drop("document")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.analytics.audits import duplicate_offsets
+from wakeline.analytics.audits import duplicate_offsets, offset_blocks
 from wakeline.analytics.frames import to_bronze
 from wakeline.operators.picking import side_by_side, stacked
+from wakeline.runtime.scratch import materialize
 from wakeline.sources.lake import Lake
 from wakeline.streaming.runner import start_appending
 
@@ -22,9 +23,10 @@ def start_ingest(log: DataFrame, lake: Lake, every: str | None = None) -> Stream
 def summarize(lake: Lake) -> DataFrame:
     """One row: the ``rows`` in bronze, and its ``duplicate_groups`` of one log position, which must be 0."""
     frames = lake.bronze.read()
+    blocks = materialize(offset_blocks(frames))
     return side_by_side(
-        frames.agg(F.count("*").alias("rows")),
-        duplicate_offsets(frames).agg(F.count("*").alias("duplicate_groups")),
+        blocks.agg(F.zeroifnull(F.sum("rows")).alias("rows")),
+        duplicate_offsets(frames, blocks).agg(F.count("*").alias("duplicate_groups")),
     )
 
 
