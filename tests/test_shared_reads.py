@@ -64,3 +64,16 @@ def test_shared_slots_change_no_row_at_any_threshold(cramped, tmp_path, threshol
     gold.write_tanker_indicators(lake, reports, declared, countries, slots=slots)
     assert_holds(events, dark.dark_events(reports, rule, dark.LAST_KNOWN))
     assert_holds(lake.tanker_flow.read(), tankers.hourly_flow(reports, declared))
+
+
+@pytest.mark.parametrize("rows", [awkward_reports(), []], ids=["awkward", "empty"])
+def test_staging_gold_reads_positions_three_times_and_profiles_once(lake, rows):
+    reports, declared = positions(lake.spark, rows), profiles(lake.spark, [profile(1, ship_type=80)])
+    of_reports, of_profiles = Meter(lake.spark), Meter(lake.spark)
+    staged = gold.stage_gold(lake, of_reports.on(reports), of_profiles.on(declared), lookups(lake.spark).countries)
+    assert (of_reports.rows.value, of_profiles.rows.value) == (3 * len(rows), 1)
+
+    events, flow, storage = gold.publish(staged)
+    assert_holds(events, dark.dark_events(reports, last_known=dark.LAST_KNOWN))
+    assert_holds(flow, tankers.hourly_flow(reports, declared))
+    assert_holds(storage, tankers.floating_storage(reports, declared))

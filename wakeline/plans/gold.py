@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wakeline.analytics import dark, tankers
 from wakeline.analytics.enrichment import with_flag
 from wakeline.functions.clock import utc_now
-from wakeline.operators.joins import measured
 from wakeline.operators.picking import side_by_side
 from wakeline.runtime.concurrency import together
 from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_STORAGE_RULE, DarkRule, StorageRule
@@ -93,11 +92,15 @@ def stage_gold(
     storage_rule: StorageRule = DEFAULT_STORAGE_RULE,
 ) -> Staged:
     """Write the next versions of the dark-event and tanker tables in full. Readers still see the standing ones."""
-    known = measured(tankers.tanker_set(profiles))
+    slots, known = together(
+        lake.spark,
+        lambda: dark.stored_slots(positions, dark_rule),
+        lambda: tankers.stored_tankers(profiles),
+    )
     events, tanker_tables = together(
         lake.spark,
-        lambda: stage_dark_events(lake, positions, countries, dark_rule),
-        lambda: _stage_tanker_tables(lake, positions, known, countries, storage_rule, None),
+        lambda: stage_dark_events(lake, positions, countries, dark_rule, slots),
+        lambda: _stage_tanker_tables(lake, positions, known, countries, storage_rule, slots),
     )
     return {lake.dark_events: events, **tanker_tables}
 
