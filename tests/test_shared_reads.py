@@ -6,14 +6,28 @@ All vessels and messages here are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import SHIP, frames, lookups, position_json, positions, profile, profile_json, profiles, report
+from tests.building import (
+    SHIP,
+    frames,
+    lookups,
+    position_json,
+    positions,
+    profile,
+    profile_json,
+    profiles,
+    report,
+    table,
+    values,
+)
 from tests.comparing import assert_same_rows
 from tests.faults import crashing_after
-from wakeline.analytics import dark, tankers
+from wakeline.analytics import dark, ports, tankers, tracks
 from wakeline.functions.clock import DAY, HOUR
 from wakeline.plans import gold
 from wakeline.plans.refresh import Refresh, StageError
+from wakeline.plans.watchlist import write_watchlist
 from wakeline.settings import DarkRule
+from wakeline.sources import schemas
 from wakeline.sources.lake import Lake
 
 
@@ -77,3 +91,22 @@ def test_staging_gold_reads_positions_three_times_and_profiles_once(lake, rows):
     assert_holds(events, dark.dark_events(reports, last_known=dark.LAST_KNOWN))
     assert_holds(flow, tankers.hourly_flow(reports, declared))
     assert_holds(storage, tankers.floating_storage(reports, declared))
+
+
+def test_the_watchlist_reads_positions_five_times(lake):
+    # A call that outlasts a silence, then slow drifting at sea: over midnight, and too briefly after a silence.
+    in_port = [report(4, DAY + hours * HOUR, 1.5, 1.5, 0.0) for hours in (-6, -1.5)]
+    drifting = [report(4, DAY + hours * HOUR, 2.1, 1.5, 1.0) for hours in (-1, -0.5, 0, 0.5, 1, 2, 2.5, 3)]
+    jumping = [report(5, DAY - 1), report(5, DAY, latitude=40.0)]
+    rows = [*awkward_reports(), *in_port, *drifting, *drifting, *jumping]
+    reports, declared = positions(lake.spark, rows), profiles(lake.spark, [profile(1, ship_type=80)])
+    zones, meter = table(lake.spark, schemas.PORT_ZONES, [(1, "HARBOUR", 1.0, 1.0, 2.0, 2.0)]), Meter(lake.spark)
+    vessels = write_watchlist(lake, meter.on(reports), declared, zones, lookups(lake.spark).countries)
+    assert meter.rows.value == 5 * len(rows)
+
+    found = values(vessels, "mmsi", "port_calls", "loitering_episodes", "position_jumps")
+    assert found == [(None, 0, 0, 0), (1, 0, 0, 0), (2, 0, 0, 1), (3, 0, 0, 0), (4, 1, 1, 0), (5, 0, 0, 1)]
+    # The leg to vessel 2's report without a position counts as a jump, also outside the watchlist.
+    assert values(tracks.position_jumps(reports), "mmsi") == [2, 5]
+    assert_holds(lake.port_calls.read(), ports.port_calls(reports, zones))
+    assert_holds(lake.loitering_episodes.read(), ports.loitering_episodes(reports, zones))

Share summaries and one track sort in gold_vessel_watchlist

Symptom: Every warning sign read the positions anew, and port calls and loitering each shuffled and sorted the same tracks.
Evidence: On 200,000 reports the query scanned positions 11 times and profiles 8 times, read 2,702,765 rows and shuffled 35.2 MB in 131 stages.
Fix: Slot and day summaries and the tanker list are computed once, and one pass over the tracks finds both port stays and loitering.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1015 -> 841 s, shuffle 3.75 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.13 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 281 -> 285 MB; at 6 GB of input CPU 3757 -> 2756 s, shuffle 22.33 -> 18.81 GB, spill 0.58 -> 0.58 GB, read 32.87 -> 24.60 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1214 -> 868 s, shuffle 3.61 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 4.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 247 -> 302 MB.

@@ -44,6 +44,13 @@ def stored_slots(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> Da
     return materialize(heard_slots(positions, replace(rule, gap_threshold_seconds=seconds), *measures))
 
 
+def heard_days(slots: DataFrame) -> DataFrame:
+    """From ``stored_slots``: each vessel-day with its ``last`` report and its ``count`` of rows."""
+    last = F.max_by(F.struct(F.col("last_time").alias("event_time"), "last.*"), "last_time")
+    days = slots.groupBy("mmsi", day_of("first_time").alias("day"))
+    return days.agg(last.alias("last"), F.sum("count").alias("count"))
+
+
 def dark_gaps(
     positions: DataFrame,
     rule: DarkRule = DEFAULT_DARK_RULE,
@@ -142,7 +149,7 @@ def dark_events(
 
     Given their ``stored_slots``, the positions are read only for the cadence.
     """
-    flooded = None if slots is None else _flooded_days(slots)
+    flooded = None if slots is None else hot_among(heard_days(slots), VESSEL_DAY)
     cadence = normal_cadence(positions, rule, flooded).select("mmsi", "normal_gap_seconds")
     scores = {
         "gap_minutes": F.round(F.col("gap_seconds") / MINUTE, 1),
@@ -176,11 +183,6 @@ def _last_report(columns: Sequence[str]) -> Column:
     return F.max_by(F.struct(*columns), F.struct(*recency())).alias("last")
 
 
-def _flooded_days(slots: DataFrame) -> DataFrame:
-    days = slots.groupBy("mmsi", day_of("first_time").alias("day")).agg(F.sum("count").alias("count"))
-    return hot_among(days, VESSEL_DAY)
-
-
 def _ordinary_gaps(positions: DataFrame, rule: DarkRule, flooded: DataFrame | None = None) -> DataFrame:
     """One row for each vessel second, with the ``ordinary_gap`` since the previous one, else null.
 

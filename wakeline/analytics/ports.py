@@ -1,6 +1,6 @@
 """What vessels do in and between ports: calls, voyages, and loitering outside."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.analytics.enrichment import with_destination
@@ -18,6 +18,10 @@ from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_DARK_RULE, DarkRule
 
 _CELLS_PER_DEGREE = 2
+_CALL_SECONDS = 30 * MINUTE
+_LOITER_BELOW_KNOTS = 3.0
+_LOITER_SECONDS = 2 * HOUR
+_LOITER_GAP_SECONDS = 30 * MINUTE
 
 
 def with_port(rows: DataFrame, zones: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
@@ -29,10 +33,30 @@ def with_port(rows: DataFrame, zones: DataFrame, latitude: str = "latitude", lon
     return lookup_join(located, index, ["cell_lat", "cell_lon"]).select(*rows.columns, port_name)
 
 
-def port_calls(positions: DataFrame, zones: DataFrame, min_seconds: int = 30 * MINUTE) -> DataFrame:
-    """The stays in one port that last ``min_seconds`` and in which the vessel came to rest."""
-    stays = long_runs(_located_reports(positions, zones), "port_name", min_seconds)
-    return stays.where(F.col("min_sog") < IDLE_BELOW_KNOTS).select(
+def stored_stays(positions: DataFrame, zones: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """The runs behind ``port_calls`` and ``loitering_episodes`` at their defaults, from one sort of the tracks.
+
+    No report is both in a port and slow at sea, so one label serves both. Stays at sea have no ``port_name``.
+    ``days`` is as in ``daily_tracks``.
+    """
+    place = F.when(F.col("port_name").isNotNull() | _is_slow_at_sea(_LOITER_BELOW_KNOTS), F.struct("port_name"))
+    reports = _located_reports(positions, zones, days).withColumn("place", place)
+    at_sea = F.col("place.port_name").isNull()
+    min_seconds = F.when(at_sea, _LOITER_SECONDS).otherwise(_CALL_SECONDS)
+    stays = long_runs(reports, "place", min_seconds, F.when(at_sea, _LOITER_GAP_SECONDS))
+    return materialize(stays.select("*", "place.port_name").drop("place"))
+
+
+def port_calls(
+    positions: DataFrame, zones: DataFrame, min_seconds: int = _CALL_SECONDS, stays: DataFrame | None = None
+) -> DataFrame:
+    """The stays in one port that last ``min_seconds`` and in which the vessel came to rest.
+
+    ``stays`` from ``stored_stays`` take the place of the other arguments.
+    """
+    if stays is None:
+        stays = long_runs(_located_reports(positions, zones), "port_name", min_seconds)
+    return stays.where(F.col("port_name").isNotNull() & (F.col("min_sog") < IDLE_BELOW_KNOTS)).select(
         "mmsi",
         "port_name",
         F.col("started_at").alias("arrived_at"),
@@ -46,14 +70,21 @@ def port_calls(positions: DataFrame, zones: DataFrame, min_seconds: int = 30 * M
 def loitering_episodes(
     positions: DataFrame,
     zones: DataFrame,
-    below_knots: float = 3.0,
-    min_seconds: int = 2 * HOUR,
-    max_gap_seconds: int = 30 * MINUTE,
+    below_knots: float = _LOITER_BELOW_KNOTS,
+    min_seconds: int = _LOITER_SECONDS,
+    max_gap_seconds: int = _LOITER_GAP_SECONDS,
+    stays: DataFrame | None = None,
 ) -> DataFrame:
-    """The long stretches in which a vessel kept reporting a low speed outside every port."""
-    is_slow_at_sea = (F.col("sog") < below_knots) & F.col("port_name").isNull()
-    reports = _located_reports(positions, zones).withColumn("loiters", F.when(is_slow_at_sea, True))
-    return long_runs(reports, "loiters", min_seconds, max_gap_seconds).select(
+    """The long stretches in which a vessel kept reporting a low speed outside every port.
+
+    ``stays`` from ``stored_stays`` take the place of the other arguments.
+    """
+    if stays is None:
+        reports = _located_reports(positions, zones).withColumn("loiters", F.when(_is_slow_at_sea(below_knots), True))
+        episodes = long_runs(reports, "loiters", min_seconds, max_gap_seconds)
+    else:
+        episodes = stays.where(F.col("port_name").isNull())
+    return episodes.select(
         "mmsi",
         "started_at",
         "ended_at",
@@ -194,5 +225,9 @@ def _itinerary() -> WindowSpec:
     return Window.partitionBy("mmsi").orderBy("arrived_at")
 
 
-def _located_reports(positions: DataFrame, zones: DataFrame) -> DataFrame:
-    return with_port(daily_tracks(positions, "latitude", "longitude", "sog"), zones)
+def _is_slow_at_sea(below_knots: float) -> Column:
+    return (F.col("sog") < below_knots) & F.col("port_name").isNull()
+
+
+def _located_reports(positions: DataFrame, zones: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    return with_port(daily_tracks(positions, "latitude", "longitude", "sog", days=days), zones)

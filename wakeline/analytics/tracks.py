@@ -36,24 +36,27 @@ def latest_reports(positions: DataFrame, *columns: str) -> DataFrame:
     return highest_per_key(positions, ["mmsi"], recency(), ["event_time", *columns])
 
 
-def daily_tracks(positions: DataFrame, *columns: str) -> DataFrame:
+def daily_tracks(positions: DataFrame, *columns: str, days: DataFrame | None = None) -> DataFrame:
     """The ``distinct_reports`` with their ``day``, partitioned by vessel-day and sorted by time.
 
-    Windows over a vessel-day then need no further shuffle. ``positions`` is read more than once.
+    Windows over a vessel-day then need no further shuffle. ``positions`` is read more than once, unless ``days``
+    gives each vessel-day's ``count`` of rows and none is flooded.
     """
     dated = positions.withColumn("day", day_of("event_time"))
-    return _by_vessel_day(_without_floods(dated, hot_keys(dated, VESSEL_DAY), columns), columns)
+    flooded = hot_keys(dated, VESSEL_DAY) if days is None else hot_among(days, VESSEL_DAY)
+    return _by_vessel_day(_without_floods(dated, flooded, columns), columns)
 
 
-def report_pairs(positions: DataFrame, *columns: str) -> DataFrame:
+def report_pairs(positions: DataFrame, *columns: str, days: DataFrame | None = None) -> DataFrame:
     """Each report after a vessel's first, with its ``day``, ``prev_time``, ``prev_<column>`` and ``gap_seconds``.
 
     A track is sorted one day at a time. Each day opens with a copy of the vessel's last report before it.
-    One pass finds both those reports and the flooded days.
+    One pass finds both those reports and the flooded days, unless ``days`` gives each one's ``last`` and ``count``.
     """
     dated = positions.withColumn("day", day_of("event_time"))
-    last = F.max_by(F.struct("event_time", *columns), F.struct(*recency())).alias("last")
-    days = materialize(dated.groupBy(*VESSEL_DAY).agg(last, F.count("*").alias("count")))
+    if days is None:
+        last = F.max_by(F.struct("event_time", *columns), F.struct(*recency())).alias("last")
+        days = materialize(dated.groupBy(*VESSEL_DAY).agg(last, F.count("*").alias("count")))
     next_day = F.lead("day").over(Window.partitionBy("mmsi").orderBy("day"))
     openers = days.select("mmsi", next_day.alias("day"), "last.*").dropna(subset="day")
     in_day = Window.partitionBy(*VESSEL_DAY).orderBy("event_time")
@@ -72,23 +75,24 @@ def reporting_gaps(positions: DataFrame) -> DataFrame:
     return pairs.select(*REPORT_KEY, "prev_time", "prev_latitude", "prev_longitude", "prev_sog", "gap_seconds")
 
 
-def legs(positions: DataFrame, *columns: str) -> DataFrame:
+def legs(positions: DataFrame, *columns: str, days: DataFrame | None = None) -> DataFrame:
     """The ``report_pairs`` of the position and any more ``columns``, with the ``distance_nm`` and ``implied_knots``.
 
     ``is_jump`` marks a leg that no vessel could have sailed. A leg of up to a mile never is one,
     because position noise over a few seconds also implies absurd speeds.
     """
     return (
-        report_pairs(positions, "latitude", "longitude", *columns)
+        report_pairs(positions, "latitude", "longitude", *columns, days=days)
         .withColumn("distance_nm", distance_nm("prev_latitude", "prev_longitude", "latitude", "longitude"))
         .withColumn("implied_knots", F.col("distance_nm") / (F.col("gap_seconds") / HOUR))
         .withColumn("is_jump", (F.col("distance_nm") > NOISE_NM) & (F.col("implied_knots") > SOG_NOT_AVAILABLE))
     )
 
 
-def position_jumps(positions: DataFrame) -> DataFrame:
+def position_jumps(positions: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The impossible legs, which point to position glitches or an MMSI that several vessels share."""
-    return legs(positions).where("is_jump").select("mmsi", "prev_time", "event_time", "distance_nm", "implied_knots")
+    jumps = legs(positions, days=days).where("is_jump")
+    return jumps.select("mmsi", "prev_time", "event_time", "distance_nm", "implied_knots")
 
 
 def daily_activity(positions: DataFrame, rule: DarkRule = DEFAULT_DARK_RULE) -> DataFrame:

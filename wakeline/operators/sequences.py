@@ -38,13 +38,16 @@ def consecutive_pairs(rows: DataFrame, key: str, order: str, segment: Column, co
     return linked.unionByName(across_segments).where(has_previous).drop("segment", "opens", "closes")
 
 
-def long_runs(reports: DataFrame, label: str, min_seconds: int, max_gap_seconds: int | None = None) -> DataFrame:
+def long_runs(
+    reports: DataFrame, label: str, min_seconds: int | Column, max_gap_seconds: int | Column | None = None
+) -> DataFrame:
     """The maximal runs of a vessel's reports that share a non-null ``label`` and last ``min_seconds``.
 
     ``reports`` has one row for each (``mmsi``, ``event_time``), with its ``day``, ``latitude``, ``longitude``
     and ``sog``. A silence of more than ``max_gap_seconds`` also ends a run. The result has ``mmsi``, the
     label, ``started_at``, ``ended_at``, ``reports``, ``start_latitude``, ``start_longitude``,
     ``min_sog``, ``sog_sum`` and ``is_open``, which marks a run that holds the vessel's last report.
+    Either limit may be an expression of the label; where ``max_gap_seconds`` is null, no silence ends a run.
 
     A run inside one day is complete, so a short one is discarded there. Stitching then sees only the
     long runs and the two at the ends of each day, even of a track that changes with every report.
@@ -54,7 +57,8 @@ def long_runs(reports: DataFrame, label: str, min_seconds: int, max_gap_seconds:
         same = F.col(label).eqNullSafe(F.lag(label).over(window))
         if max_gap_seconds is None:
             return same
-        return same & (seconds_between(F.lag(end).over(window), start) <= max_gap_seconds)
+        limit = F.lit(max_gap_seconds)
+        return same & (limit.isNull() | (seconds_between(F.lag(end).over(window), start) <= limit))
 
     def run_number(window: WindowSpec) -> Column:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.analytics import encounters, ports, tankers, tracks
+from wakeline.analytics import dark, encounters, ports, tankers, tracks
 from wakeline.analytics.profiles import identity_groups, with_draughts
 from wakeline.functions.clock import utc_now
-from wakeline.operators.joins import measured
 from wakeline.operators.picking import stacked
 from wakeline.plans import gold
 from wakeline.runtime.concurrency import together
+from wakeline.runtime.scratch import materialize
 from wakeline.settings import DEFAULT_DARK_RULE, DEFAULT_STORAGE_RULE, DarkRule, StorageRule
 from wakeline.sources.lake import Lake
 from wakeline.sources.tables import SnapshotTable, Version
@@ -47,24 +47,32 @@ def write_watchlist(
     def stage(table: SnapshotTable, rows: DataFrame) -> Version:
         return table.stage(rows.withColumn("gold_computed_ts", utc_now()))
 
-    known = measured(tankers.tanker_set(profiles))
-    events, calls, episodes, tanker_signs, groups = together(
+    def stage_stays() -> tuple[Version, Version]:
+        stays = ports.stored_stays(positions, zones, days)
+        return (
+            stage(lake.port_calls, ports.port_calls(positions, zones, stays=stays)),
+            stage(lake.loitering_episodes, ports.loitering_episodes(positions, zones, stays=stays)),
+        )
+
+    known = tankers.stored_tankers(profiles)
+    slots = dark.stored_slots(positions, dark_rule)
+    days = materialize(dark.heard_days(slots))
+    events, (calls, episodes), tanker_signs, groups = together(
         lake.spark,
-        lambda: gold.stage_dark_events(lake, positions, countries, dark_rule),
-        lambda: stage(lake.port_calls, ports.port_calls(positions, zones)),
-        lambda: stage(lake.loitering_episodes, ports.loitering_episodes(positions, zones)),
+        lambda: gold.stage_dark_events(lake, positions, countries, dark_rule, slots),
+        stage_stays,
         lambda: _tanker_signs(tankers.stored_tanker_reports(positions, known), known, storage_rule),
         lambda: identity_groups(profiles),
     )
     tanker_gaps = tankers.of_tankers(events.read().select("mmsi", "dark_start", "dark_end"), known)
     moved_unseen = with_draughts(tanker_gaps, "dark_start", "dark_end", profiles).dropna(subset="direction")
     findings = stacked(
-        _each(positions, "reports"),
+        _each(days, "days_heard"),
         _each(known, "is_tanker"),
         _each(events.read(), "dark_events", F.col("gap_seconds").alias("dark_seconds")),
         _each(calls.read(), "port_calls"),
         _each(episodes.read(), "loitering_episodes"),
-        _each(tracks.position_jumps(positions), "position_jumps"),
+        _each(tracks.position_jumps(positions, days), "position_jumps"),
         _each(moved_unseen, "dark_draught_changes"),
         groups.select("mmsi", (F.col("group_size") - 1).alias("linked_identities")),
         tanker_signs,
@@ -88,7 +96,7 @@ def _by_vessel(findings: DataFrame) -> DataFrame:
     """One aggregation in place of a join for each kind of finding."""
     is_tanker, is_storage = ((F.count(name) > 0).alias(name) for name in ("is_tanker", "is_floating_storage"))
     counts = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)
-    vessels = findings.groupBy("mmsi").agg(F.count("reports").alias("reports"), is_tanker, *counts, is_storage)
+    vessels = findings.groupBy("mmsi").agg(F.count("days_heard").alias("days_heard"), is_tanker, *counts, is_storage)
     signs = [F.col("is_floating_storage"), *(F.col(name) > 0 for name in _COUNTS if name not in _HARMLESS)]
     signals = reduce(operator.add, (sign.cast("int") for sign in signs))
-    return vessels.where("reports > 0").drop("reports").withColumn("signals", signals)
+    return vessels.where("days_heard > 0").drop("days_heard").withColumn("signals", signals)
